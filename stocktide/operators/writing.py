@@ -1,0 +1,215 @@
+"""Answers and topic pages, written from the corpus.
+
+Both are extractive: every sentence is quoted from a page and names that page, so a reader can
+check it. Error pages are never quoted.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stocktide.functions import front_matter, text
+from stocktide.functions.arithmetic import array_total
+from stocktide.operators import search
+from stocktide.operators.wiki import MIN_SOURCES, citations, read_front_matter
+from stocktide.sources.scratch import materialize
+
+NO_ANSWER = "The knowledge base has nothing on this question."
+
+_DOCUMENTS_PER_QUESTION = 5
+_SENTENCES_PER_ANSWER = 3
+_SENTENCES_PER_SOURCE = 2
+_SHORTEST_FULL_SENTENCE = 4
+
+
+def answer_questions(questions: DataFrame, corpus: DataFrame, wiki: DataFrame) -> DataFrame:
+    """A short cited answer to every question, from the best-matching wiki and corpus pages.
+
+    The answer is made of those pages' sentences that hold most of the question's rare words.
+    `unmatched_terms` lists the question's words that it does not contain.
+    """
+    wiki_documents = wiki.select(
+        F.struct(F.lit("wiki").alias("section"), F.col("wiki_path").alias("name")).alias("document"),
+        front_matter.remainder(F.col("body")).alias("content"),
+    )
+    raw_documents = _quotable_pages(corpus).select(
+        F.struct(F.lit("raw").alias("section"), F.col("document").alias("name")).alias("document"),
+        "content",
+    )
+    documents = materialize(raw_documents.unionByName(wiki_documents))
+    asked = search.question_terms(questions)
+    weights = search.term_weights(documents, asked)
+    found = search.best_documents(weights, asked, _DOCUMENTS_PER_QUESTION)
+    passages = (
+        found.select("question_id", "position", "document")
+        .join(_term_rarities(asked, weights, "question_id"), "question_id")
+        .join(documents, "document")
+    )
+    quotes = (
+        _scored_sentences(passages)
+        .where(F.col("relevance") > 0)
+        .groupBy("question_id", "sentence", "relevance")
+        .agg(F.min_by("document.name", "position").alias("source"))
+    )
+    chosen = _best(quotes, ["question_id"], [F.desc("relevance"), "sentence"], _SENTENCES_PER_ANSWER)
+    answers = chosen.groupBy("question_id").agg(_in_order("place", "sentence", "source").alias("quotes"))
+
+    quoted = F.col("quotes")
+    cited = F.transform(quoted, lambda quote: F.format_string("%s [%s]", quote.sentence, quote.source))
+    used_terms = text.terms(F.concat_ws(" ", quoted.sentence))
+    return questions.join(answers, "question_id", "left").select(
+        "question_id",
+        "question",
+        quoted.isNotNull().alias("answered"),
+        F.coalesce(F.array_join(cited, " "), F.lit(NO_ANSWER)).alias("answer"),
+        F.coalesce(F.array_distinct(quoted.source), F.array()).alias("sources"),
+        F.array_except(text.terms(F.concat_ws("", "question")), used_terms).alias("unmatched_terms"),
+    )
+
+
+def write_topic_pages(wiki: DataFrame, corpus: DataFrame, min_sources: int = MIN_SOURCES) -> DataFrame:
+    """A fresh draft of every wiki topic from the current text of at least `min_sources` pages.
+
+    A topic keeps those of its citations that are still good. If they are too few, the pages that
+    best match a word of its title make up the number. A topic that still falls short is left out.
+    `body` is a complete wiki page, dated by its newest source, and `summary` is its index line.
+    """
+    pages = materialize(_quotable_pages(corpus))
+    topics = materialize(_topics(wiki))
+    title_terms = topics.select("wiki_path", F.explode(text.terms(F.col("title"))).alias("term"))
+    originals = pages.join(
+        pages.groupBy("digest").agg(F.min("document").alias("document")), "document", "left_semi"
+    )
+    weights = materialize(search.term_weights(originals, title_terms))
+    passages = (
+        _topic_sources(wiki, pages, title_terms, weights, min_sources)
+        .join(_term_rarities(title_terms, weights, "wiki_path"), "wiki_path", "left")
+        .join(pages, "document")
+    )
+    most_telling = [F.desc("is_full"), F.desc("relevance"), "sentence_no"]
+    source = ["wiki_path", "source_no", "document"]
+    sections = (
+        _best(_scored_sentences(passages), source, most_telling, _SENTENCES_PER_SOURCE)
+        .groupBy(*source, "heading", "url", "scraped_at")
+        .agg(
+            F.array_join(_in_order("sentence_no", "sentence").sentence, " ").alias("quote"),
+            F.max(F.struct("is_full", "relevance", -F.col("source_no"), "sentence")).alias("lead"),
+        )
+    )
+    # A topic has no more sections than its own page has citations, or than `min_sources`.
+    drafts = (
+        sections.groupBy("wiki_path")
+        .agg(
+            _in_order("source_no", "document", "heading", "url", "quote").alias("sections"),
+            F.regexp_replace(F.max("lead").sentence, r"\s+", " ").alias("summary"),
+            F.max("scraped_at").cast("date").alias("updated"),
+        )
+        .where(F.size("sections") >= min_sources)
+        .withColumn("sources", F.col("sections.document"))
+    )
+    return drafts.join(topics, "wiki_path").select(
+        "wiki_path", "title", "summary", "sources", "updated", _page_body().alias("body")
+    )
+
+
+def _quotable_pages(corpus: DataFrame) -> DataFrame:
+    """The pages that have prose and are not error pages, as documents named by file."""
+    content = F.col("content")
+    return corpus.where(~text.is_error_page(content) & (F.size(text.sentences(content)) > 0)).select(
+        text.file_name(F.col("slug")).alias("document"),
+        F.coalesce(F.nullif(text.first_heading(content), F.lit("")), "url").alias("heading"),
+        text.digest(content).alias("digest"),
+        "url",
+        "scraped_at",
+        "content",
+    )
+
+
+def _topics(wiki: DataFrame) -> DataFrame:
+    """Each wiki page's title, else its first heading, else its file name."""
+    fallback = F.coalesce(
+        F.nullif(text.first_heading(F.col("body")), F.lit("")),
+        F.regexp_replace("wiki_path", r"\A.*/|\.md\z", ""),
+    )
+    titled = read_front_matter(wiki).join(wiki.withColumn("fallback", fallback), "wiki_path")
+    return titled.select("wiki_path", F.coalesce("title", "fallback").alias("title"))
+
+
+def _topic_sources(
+    wiki: DataFrame, pages: DataFrame, title_terms: DataFrame, weights: DataFrame, min_sources: int
+) -> DataFrame:
+    """The documents that each topic draws on, numbered by `source_no`, no two with the same text.
+
+    A page's fit to a title is its greatest weight for any one word of it. The best few for a title
+    are then exactly the best among the best few for each word, so topics never meet all pages.
+    """
+    fit = F.round("weight", search.SCORE_DECIMALS)
+    per_term = _best(weights.withColumn("fit", fit), ["term"], [F.desc("fit"), "document"], min_sources)
+    suggested = title_terms.join(per_term, "term").select(
+        "wiki_path", "document", F.lit(False).alias("is_cited"), "fit"
+    )
+    cited = citations(wiki).select(
+        "wiki_path",
+        F.col("source_file").alias("document"),
+        F.lit(True).alias("is_cited"),
+        F.lit(0.0).alias("fit"),
+    )
+    candidates = cited.unionByName(suggested).join(pages.select("document", "digest"), "document")
+    preferred = [F.desc("is_cited"), F.desc("fit"), "document"]
+    distinct_texts = _best(candidates.repartition("wiki_path"), ["wiki_path", "digest"], preferred, 1)
+    source_no = F.row_number().over(Window.partitionBy("wiki_path").orderBy(*preferred))
+    return (
+        distinct_texts.withColumn("source_no", source_no)
+        .where(F.col("is_cited") | (F.col("source_no") <= min_sources))
+        .select("wiki_path", "source_no", "document")
+    )
+
+
+def _term_rarities(wanted: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+    """For each question or topic, `rarities`: a map from its terms to their idf."""
+    return (
+        wanted.join(weights.select("term", "idf").distinct(), "term")
+        .groupBy(key)
+        .agg(F.map_from_entries(_in_order("term", "idf")).alias("rarities"))
+    )
+
+
+def _scored_sentences(passages: DataFrame) -> DataFrame:
+    """One row per sentence of each `content`. Its `relevance` adds up the `rarities` in it."""
+    found = F.array_intersect(F.map_keys("rarities"), "terms")
+    rarity = array_total(F.transform(found, lambda term: F.element_at("rarities", term)))
+    sentences = F.posexplode(text.sentences(F.col("content"))).alias("sentence_no", "sentence")
+    return (
+        passages.select("*", sentences)
+        .withColumn("terms", text.terms(F.col("sentence")))
+        .withColumn("relevance", F.round(F.coalesce(rarity, F.lit(0.0)), search.SCORE_DECIMALS))
+        .withColumn("is_full", F.size("terms") >= _SHORTEST_FULL_SENTENCE)
+        .drop("content", "rarities", "terms")
+    )
+
+
+def _best(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first rows per key, numbered by `place`. Spark cuts each group before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
+
+
+def _page_body() -> Column:
+    def section(source: Column) -> Column:
+        layout = "## %s\n\n%s\n\nSource: [%s](%s)\n"
+        return F.format_string(layout, source.heading, source.quote, source.document, source.url)
+
+    return F.format_string(
+        "---\ntitle: %s\nsources:\n  - %s\nupdated: %s\n---\n\n# %s\n\n%s\n\n%s",
+        "title",
+        F.array_join("sources", "\n  - "),
+        F.col("updated").cast("string"),
+        "title",
+        "summary",
+        F.array_join(F.transform("sections", section), "\n"),
+    )
