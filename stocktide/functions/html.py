@@ -1,26 +1,38 @@
 """HTML to markdown by regular expressions.
 
-This extracts text and does not build a document tree. Patterns are possessive wherever they
-repeat, so a long page neither backtracks nor overflows the stack.
+This extracts text and does not build a document tree. Repeated groups are possessive, so a long
+page neither backtracks nor overflows the stack.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.literals import look_up
+
 # Decoded in this order, with the ampersand last so that nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
+BLOCK_TAGS = (
+    "address article aside blockquote dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr main nav ol p pre section table tr ul"
+).split()
+
+# What each tag turns into. Any other tag vanishes and leaves its text.
+TAG_MARKDOWN = {
+    **{slash + tag: "\n\n" for tag in BLOCK_TAGS for slash in ("", "/")},
+    **{f"h{level}": f"\n\n{'#' * level} " for level in range(1, 7)},
+    "li": "\n- ",
+    "br": "\n",
+    "td": " ",
+    "th": " ",
+}
+
 _NESTING_DEPTH = 4
-_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _HEADINGS = "h[1-6]"
-_BLOCKS = (
-    f"{_HEADINGS}|address|article|aside|blockquote|dd|div|dl|dt|figcaption|figure|footer|form"
-    "|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul"
-)
+_BLOCKS = "|".join([*BLOCK_TAGS, "li"])
+_ATTRIBUTES = r"""(?:[^<>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _ANY_TAG = rf"<(?:/?[a-zA-Z]|[!?]){_ATTRIBUTES}>"
-_LOOSE_SPACE = r"\s{2,}+|[\t\n\x0B\f\r]"
+_LOOSE_SPACE = r"\s(?:\s+|(?<! ))"
 
 
 def _opening(names: str) -> str:
@@ -28,19 +40,19 @@ def _opening(names: str) -> str:
 
 
 def _closing(names: str) -> str:
-    return rf"</(?:{names})\s*+>"
+    return rf"</(?:{names})\s*>"
 
 
 def _text_before(names: str) -> str:
     """One step through content that stops at an opening or closing tag of these names."""
-    return rf"[^<]++|<(?!/?(?:{names})[\s/>])"
+    return rf"[^<]+|<(?!/?(?:{names})[\s/>])"
 
 
 def _content(name: str, depth: int = _NESTING_DEPTH) -> str:
     """Everything up to the element's own closing tag, past nested elements of the same name."""
     if depth == 0:
-        return rf"(?:[^<]++|<(?!/{name}\s*+>))*+"
-    nested = f"{_opening(name)}{_content(name, depth - 1)}(?:{_closing(name)})?+"
+        return rf"(?:[^<]+|<(?!/{name}\s*>))*+"
+    nested = f"{_opening(name)}{_content(name, depth - 1)}(?:{_closing(name)})?"
     return f"(?:{_text_before(name)}|{nested})*+"
 
 
@@ -48,61 +60,64 @@ def _element(name: str) -> str:
     return f"{_opening(name)}{_content(name)}{_closing(name)}"
 
 
+def _any_of(*markup: str) -> str:
+    """Alternatives with their common '<' in front, so that plain text is passed over quickly."""
+    return "(?is)<(?:" + "|".join(pattern.removeprefix("<") for pattern in markup) + ")"
+
+
 # One pass for all three, because each of them hides the markup of the others.
-_UNRENDERED = "(?is)" + "|".join(
-    [r"<!--.*?(?:-->|\z)"]
-    + [rf"{_opening(name)}.*?(?:{_closing(name)}|\z)" for name in ("script", "style")]
+_UNRENDERED = _any_of(
+    r"<!--.*?(?:-->|\z)",
+    rf"{_opening('script')}.*?(?:{_closing('script')}|\z)",
+    rf"{_opening('style')}.*?(?:{_closing('style')}|\z)",
+)
+_FURNITURE = _any_of(
+    f"{_opening('head')}(?:{_text_before('head|body')})*+(?:{_closing('head')}|(?=<body))",
+    _element("nav"),
+    _element("footer"),
 )
-_HEAD = rf"{_opening('head')}(?:{_text_before('head|body')})*+(?:{_closing('head')}|(?=<body))"
-_FURNITURE = f"(?i){_HEAD}|{_element('nav')}|{_element('footer')}"
-_AROUND_ARTICLE = rf"(?is)\A.*?{_opening('article')}({_content('article')}).*+"
+_AROUND_ARTICLE = rf"(?is)\A(?:[^<]+|(?!{_opening('article')})<)*+{_ANY_TAG}({_content('article')}).*"
 
-# A heading ends at its closing tag, or at the next block if it has none.
+# A heading or link ends at its closing tag, or at the next block if it has none.
 _HEADING = (
     f"(?i){_opening(_HEADINGS)}"
     f"(?:(?:{_text_before(_HEADINGS)})*+{_closing(_HEADINGS)}|(?:{_text_before(_BLOCKS)})*+)"
 )
 _LINK = (
-    r"""(?i)<a(?=\s)(?:[^<>"']|"[^"]*+"|'[^']*+')*?\shref\s*+=\s*+"""
-    rf"""(?:"([^"]*+)"|'([^']*+)'|([^\s<>]*+)){_ATTRIBUTES}>"""
+    r"""(?i)<a(?=\s)(?:[^<>"'\s]+|"[^"]*"|'[^']*'|\s(?!href\s*=))*+\shref\s*=\s*"""
+    rf"""(?:"([^"]*)"|'([^']*)'|([^\s<>]*+)){_ATTRIBUTES}>"""
     f"(?:((?:{_text_before('a')})*+){_closing('a')}|((?:{_text_before('a|' + _BLOCKS)})*+))"
 )
-_MARKDOWN_RULES = (
-    (_LOOSE_SPACE, " "),
-    (_LINK, "[$4$5]($1$2$3)"),
-    *(("(?i)" + _opening(f"h{level}") + " ?", f"\n\n{'#' * level} ") for level in range(1, 7)),
-    (f"(?i)(?:{_closing('li')} ?)?{_opening('li')}(?: |{_opening('p|div')})*+", "\n- "),
-    ("(?i)" + _opening("br"), "\n"),
-    (f"(?i){_opening(_BLOCKS)}|{_closing(_BLOCKS)}", "\n\n"),
-    ("(?i)" + _opening("td|th"), " "),
-    (_ANY_TAG, ""),
-    (r"\n ++", "\n"),
-    (r"\n{3,}+", "\n\n"),
-)
+
+# After a line break: at most one blank line, no indent, and no gap between a marker and its text.
+_LINE_START = r"(\n) *(?:(\n)\s*)?(?:(- |#{1,6} )\s*+(?![-#]))?"
 
 
 def article(html: Column) -> Column:
     """The markup of the first article, or of the whole page, without the site's furniture."""
-    rules = ((_UNRENDERED, ""), (_FURNITURE, ""), (_AROUND_ARTICLE, "$1"))
-    return _rewrite(F.coalesce(html, F.lit("")), rules)
+    rendered = F.regexp_replace(F.coalesce(html, F.lit("")), _UNRENDERED, "")
+    return F.regexp_replace(F.regexp_replace(rendered, _FURNITURE, ""), _AROUND_ARTICLE, "$1")
 
 
 def to_markdown(markup: Column) -> Column:
-    """Headings, list items, links and paragraphs of an `article`; other tags leave their text."""
-    return _decode_entities(F.btrim(_rewrite(markup, _MARKDOWN_RULES), F.lit(" \n")))
+    """The headings, list items, links and paragraphs of an `article`."""
+    linked = F.regexp_replace(F.regexp_replace(markup, _LINK, "[$4$5]($1$2$3)"), _LOOSE_SPACE, " ")
+    tags_and_texts = F.regexp_extract_all(linked, F.lit(f"{_ANY_TAG}|<|[^<]+"), 0)
+    joined = F.array_join(F.transform(tags_and_texts, _render), "")
+    return _decode_entities(F.btrim(F.regexp_replace(joined, _LINE_START, "$1$2$3"), F.lit(" \n")))
 
 
 def first_heading(markup: Column) -> Column:
     """The plain text of an `article`'s first heading on one line, null if it has none."""
-    heading = F.regexp_substr(markup, F.lit(_HEADING))
-    text = _rewrite(heading, (("(?i)" + _opening("br"), " "), (_ANY_TAG, "")))
-    return F.trim(F.regexp_replace(_decode_entities(text), _LOOSE_SPACE, " "))
+    heading = F.regexp_replace(F.regexp_substr(markup, F.lit(_HEADING)), _any_of(_opening("br")), " ")
+    text = _decode_entities(F.regexp_replace(heading, _ANY_TAG, ""))
+    return F.trim(F.regexp_replace(text, _LOOSE_SPACE, " "))
 
 
-def _rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
-    for pattern, replacement in rules:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
+def _render(piece: Column) -> Column:
+    tag = F.lower(F.regexp_extract(piece, r"\A<(/?[^\s/>]*)", 1))
+    is_tag = piece.startswith("<") & piece.endswith(">")
+    return F.when(is_tag, look_up(TAG_MARKDOWN, tag)).otherwise(piece)
 
 
 def _decode_entities(text: Column) -> Column:

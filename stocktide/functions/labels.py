@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.literals import look_up
+
 # Industry codes of the retail feed and their display names.
 CATEGORY_NAMES = {
     "44": "Retail Trade",
@@ -36,8 +38,7 @@ NO_MONTH = "—"
 
 def category_name(code: Column, names: Mapping[str, str] = CATEGORY_NAMES) -> Column:
     """The display name of a category. A code without one is its own name."""
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup.cast("map<string, string>"), code), code)
+    return F.coalesce(look_up(names, code), code)
 
 
 def month_name(month: Column) -> Column:

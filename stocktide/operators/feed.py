@@ -192,22 +192,31 @@ def _records(payloads: DataFrame) -> DataFrame:
     """One row per record, with `record_no`, the landed fields and the response's other columns."""
     records = (
         _parse(payloads)
-        .withColumn("header", F.col("arrays")[0])
+        .withColumn("layouts", _layouts(F.col("arrays")))
         .select("*", F.posexplode_outer("arrays").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
-    # Searching backwards from the record's last value lets a repeated name take its last one.
-    names_backwards = F.reverse(F.slice("header", 1, F.size("record")))
+    layout = F.col("layouts")[F.size("record")]
+    fields = {field: F.get("record", layout[field]) for field in RECORD_FIELDS}
+    true_period = F.nullif(F.get("record", layout[PERIOD_FIELD]), F.lit(""))
+    fields["time_slot_id"] = F.coalesce(true_period, fields["time_slot_id"])
+    return records.withColumns(fields).drop("arrays", "layouts", "record")
 
-    def value_of(field: str) -> Column:
-        from_end = F.array_position("names_backwards", field).cast("int")
-        return F.when(from_end > 0, F.get("record", F.size("names_backwards") - from_end))
 
-    fields = {field: value_of(field) for field in RECORD_FIELDS}
-    true_period = F.nullif(value_of(PERIOD_FIELD), F.lit(""))
-    fields["time_slot_id"] = F.coalesce(true_period, fields["time_slot_id"])
-    return (
-        records.withColumn("names_backwards", names_backwards)
-        .withColumns(fields)
-        .drop("arrays", "header", "record", "names_backwards")
-    )
+def _layouts(arrays: Column) -> Column:
+    """For each record length in a response, the position of every field, or null if it has none.
+
+    Length matters because a repeated name takes the last value that the record reaches.
+    """
+
+    def layout(length: Column) -> Column:
+        names = F.slice(arrays[0], 1, length)
+
+        def position(field: str) -> Column:
+            from_end = F.array_position(F.reverse(names), field).cast("int")
+            return F.when(from_end > 0, F.size(names) - from_end).alias(field)
+
+        return F.struct(*map(position, (*RECORD_FIELDS, PERIOD_FIELD)))
+
+    lengths = F.array_distinct(F.transform(arrays, lambda record: F.size(record)))
+    return F.map_from_arrays(lengths, F.transform(lengths, layout))

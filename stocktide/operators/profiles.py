@@ -28,16 +28,27 @@ def rows_per_area(rows: DataFrame, area: str = "geo_level") -> DataFrame:
     return rows.groupBy(F.col(area).alias("geo_level")).agg(F.count("*").alias("row_count"))
 
 
-def raw_profile(raw: DataFrame) -> DataFrame:
-    """Each area's raw rows: their number, their range of periods and their categories."""
-    return raw.groupBy("geo_level").agg(
-        F.count("*").alias("row_count"),
-        F.min("time_slot_id").alias("first_period"),
-        F.max("time_slot_id").alias("last_period"),
-        F.count_distinct("category_code").alias("categories"),
+def period_ranges(raw: DataFrame) -> DataFrame:
+    """Each area's number of raw rows, and its first and last period in text order."""
+    # The least and greatest of texts take a sort, so the rows are counted by period beforehand.
+    return (
+        raw.groupBy("geo_level", "time_slot_id")
+        .count()
+        .groupBy("geo_level")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.min("time_slot_id").alias("first_period"),
+            F.max("time_slot_id").alias("last_period"),
+        )
     )
 
 
+def raw_profile(raw: DataFrame) -> DataFrame:
+    """`period_ranges`, with each area's number of distinct categories."""
+    categories = raw.groupBy("geo_level").agg(F.count_distinct("category_code").alias("categories"))
+    return period_ranges(raw).join(categories, "geo_level")
+
+
 def measure_frequency(raw: DataFrame) -> DataFrame:
     """The measures by number of raw rows. The ranking sees one row per code, not the table."""
     most_frequent_first = Window.orderBy(F.desc("row_count"), F.asc_nulls_last("data_type_code"))

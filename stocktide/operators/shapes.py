@@ -1,7 +1,6 @@
 """Grouping series by the shape of their year, so that planners can share a calendar per group."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.arithmetic import array_total
+from stocktide.functions.literals import constant
 from stocktide.operators.seasonality import month_profiles
 from stocktide.operators.series import SERIES, is_complete, per_month
 from stocktide.sources.scratch import materialize
@@ -18,6 +18,7 @@ CLUSTERS = 6
 _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 100
 _SHAPES_PER_PARTITION = 20_000
+_CENTRES_TYPE = "array<array<double>>"
 
 
 def seasonal_shapes(years: DataFrame) -> DataFrame:
@@ -35,13 +36,13 @@ def shape_clusters(years: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each series' `cluster` by k-means, and its `distance` from the mean shape of that cluster."""
     shapes = materialize(seasonal_shapes(years))
     centres = _fit_centres(shapes, clusters)
-    distances = F.transform(_literal(centres), _distance)
+    distances = F.transform(constant(centres, _CENTRES_TYPE), _distance)
     nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     assigned = shapes.withColumn("distances", distances).withColumn("cluster", nearest)
     # The fit stops within a tolerance, so its centres are near their clusters' means, not on them.
     means = dict(assigned.groupBy("cluster").agg(per_month("avg(shape[{slot}])")).collect())
-    exact_centres = _literal([means.get(number, centre) for number, centre in enumerate(centres)])
-    distance = _distance(F.get(exact_centres, F.col("cluster")))
+    exact_centres = [means.get(number) for number in range(len(centres))]
+    distance = _distance(F.get(constant(exact_centres, _CENTRES_TYPE), F.col("cluster")))
     return assigned.select(*SERIES, "cluster", distance.alias("distance"))
 
 
@@ -63,9 +64,5 @@ def _fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _literal(centres: Sequence[Sequence[float]]) -> Column:
-    return F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
-
-
 def _distance(centre: Column) -> Column:
     return F.sqrt(array_total(F.zip_with("shape", centre, lambda x, y: (x - y) * (x - y))))

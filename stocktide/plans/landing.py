@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.clock import utc_now
 from stocktide.operators import feed
-from stocktide.operators.profiles import raw_profile, rows_per_area
+from stocktide.operators.profiles import period_ranges, rows_per_area
 from stocktide.sources.tables import LOADED_SNAPSHOTS, RAW_OBSERVATIONS, RESPONSE_LOG
 from stocktide.sources.warehouse import Draft, Release, Warehouse
 
@@ -68,7 +68,7 @@ def area_report(load: FeedLoad, before: Release, after: Release) -> DataFrame:
     response was no newer than the stored one, 'refused' if none was usable, else 'untouched'.
     """
     earlier = rows_per_area(before.read(RAW_OBSERVATIONS)).withColumnRenamed("row_count", "rows_before")
-    stored = raw_profile(after.read(RAW_OBSERVATIONS)).withColumnRenamed("row_count", "rows_after")
+    stored = period_ranges(after.read(RAW_OBSERVATIONS)).withColumnRenamed("row_count", "rows_after")
     offered = load.responses.groupBy("geo_level").agg(
         F.bool_or(F.col("status") == feed.USABLE).alias("any_usable")
     )

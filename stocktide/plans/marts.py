@@ -11,6 +11,7 @@ from stocktide.sources.tables import (
     DIM_DATE,
     DIM_REGION,
     FACT_SALES,
+    MART_INPUT,
     RAW_OBSERVATIONS,
 )
 from stocktide.sources.warehouse import Draft, Release, Warehouse
@@ -24,9 +25,9 @@ def staging(release: Release) -> DataFrame:
 
 
 def publish_staging_view(staged: DataFrame) -> DataFrame:
-    """Make the staged rows available to this session's SQL, and return that view."""
+    """Make the staged rows available to this session's SQL as a view, and return them."""
     staged.createOrReplaceTempView(STAGING_VIEW)
-    return staged.sparkSession.table(STAGING_VIEW)
+    return staged
 
 
 def build_marts(
@@ -42,6 +43,7 @@ def build_marts(
         # The dimensions come first because they are cheap and can reject the data.
         _replace_dimensions(draft, staged, areas, strict_periods)
         draft.replace(FACT_SALES, fact_sales(staged))
+        draft.link(MART_INPUT, RAW_OBSERVATIONS)
     publish_staging_view(staged)
 
 
@@ -53,18 +55,20 @@ def refresh_marts(
 ) -> FeedLoad:
     """Reload the areas that have a newer response, and bring the marts in line in the same step.
 
-    Growth never looks across areas, so recomputing the reloaded ones equals a full rebuild,
-    provided that the marts were in line with the raw table before.
+    Growth never looks across areas, so recomputing the reloaded ones equals a full rebuild. Marts
+    that were behind the raw table already are rebuilt in full.
     """
     with warehouse.publish() as draft:
+        were_current = draft.same_files(MART_INPUT, RAW_OBSERVATIONS)
         load = reload_areas(draft, payloads)
-        if not draft.holds(FACT_SALES):
+        if not were_current:
             draft.replace(FACT_SALES, fact_sales(staging(draft)))
         elif load.rows_loaded:
             draft.add(FACT_SALES, fact_sales(stage_observations(load.rows)))
-        else:
-            return load
-        _replace_dimensions(draft, draft.read(FACT_SALES), areas, strict_periods)
+        if load.rows_loaded or not were_current:
+            _replace_dimensions(draft, draft.read(FACT_SALES), areas, strict_periods)
+        draft.link(MART_INPUT, RAW_OBSERVATIONS)
+    publish_staging_view(staging(draft))
     return load
 
 

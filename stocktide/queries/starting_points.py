@@ -6,12 +6,9 @@ from stocktide.operators.corpus import current_pages
 from stocktide.operators.series import sales_years
 from stocktide.operators.staging import stage_observations
 from stocktide.sources.inputs import input_path, read_input
-from stocktide.sources.tables import OBSERVATIONS, PAGE_HISTORY, RAW_OBSERVATIONS, SCRAPED_PAGES, Table
+from stocktide.sources.tables import LANDED_INPUTS, OBSERVATIONS, SCRAPED_PAGES, Table
 from stocktide.sources.warehouse import Warehouse
 
-# The warehouse tables that can start from data landed earlier, and the input that holds it.
-LANDED_INPUTS = {RAW_OBSERVATIONS: OBSERVATIONS, PAGE_HISTORY: SCRAPED_PAGES}
-
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged observations."""

@@ -48,6 +48,19 @@ HTML_PAGES = Table("pages", "page_id bigint, url string, html string")
 WIKI_PAGES = Table("wiki_pages", "wiki_path string, body string")
 QUESTIONS = Table("kb_questions", "question_id bigint, question string")
 
+INPUT_TABLES = (
+    OBSERVATIONS,
+    PAYLOADS,
+    AREAS,
+    REQUESTS,
+    TARGETS,
+    FETCHES,
+    SCRAPED_PAGES,
+    HTML_PAGES,
+    WIKI_PAGES,
+    QUESTIONS,
+)
+
 # The warehouse: landing.
 
 RAW_OBSERVATIONS = Table("raw_observations", OBSERVATIONS.schema, key=("geo_level",))
@@ -65,6 +78,8 @@ LOADED_SNAPSHOTS = Table(
 
 # The warehouse: marts and their checks.
 
+# The raw table as it stood when the marts were last built. It has no files of its own.
+MART_INPUT = Table("mart_input", RAW_OBSERVATIONS.schema, RAW_OBSERVATIONS.key)
 DIM_DATE = Table("dim_date", "period string, year int, month int, quarter int, season string")
 DIM_CATEGORY = Table("dim_category", "category_code string, category_name string")
 DIM_REGION = Table("dim_region", "region_code string, region_name string, region_type string")
@@ -124,6 +139,9 @@ DOWNTURN_ALERTS = Table(
     key=("geo_level", "category_code"),
 )
 
+# The warehouse tables that can start from data landed earlier, and the input that holds it.
+LANDED_INPUTS = {RAW_OBSERVATIONS: OBSERVATIONS, PAGE_HISTORY: SCRAPED_PAGES}
+
 WAREHOUSE_TABLES = (
     RAW_OBSERVATIONS,
     RESPONSE_LOG,

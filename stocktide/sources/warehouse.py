@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.scaling.joins import fits_broadcast
 from stocktide.sources.files import Files
@@ -42,14 +43,18 @@ class Release:
         """Whether the table has been created."""
         return table.name in self.folders
 
+    def same_files(self, table: Table, other: Table) -> bool:
+        """Whether both tables exist and are made of the very same files."""
+        return self.holds(table) and self.folders[table.name] == self.folders.get(other.name)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been created."""
         return self._combine(table, self.folders.get(table.name, []))
 
     def _scan(self, table: Table, *folders: str) -> DataFrame:
         if not folders:
-            no_rows = F.inline(F.lit(None).cast(f"array<struct<{table.schema}>>"))
-            return self.spark.range(1).select(no_rows).limit(0)
+            # The limit tells the optimizer that there are no rows, so it drops joins to them.
+            return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
     def _combine(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -76,9 +81,9 @@ class Draft(Release):
         super().__init__(release.spark, release.folders)
         self._root = root
 
-    def create(self, table: Table) -> None:
-        """Create the table, empty, unless it exists."""
-        self.folders.setdefault(table.name, [])
+    def link(self, table: Table, source: Table) -> None:
+        """Give the table the files that `source` has now."""
+        self.folders[table.name] = list(self.folders.get(source.name, []))
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet data the table's content without copying it.
@@ -114,7 +119,8 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
-        rows.to(self._scan(table).schema).write.parquet(folder)
+        schema = StructType.fromDDL(table.schema)
+        rows.select(*schema.names).to(schema).write.parquet(folder)
         return folder
 
     def _merge_recent_folders(self, table: Table) -> None:
