@@ -16,8 +16,10 @@ MIN_MONTHS = 24
 FORECAST_HISTORY_YEARS = 4
 MAX_YEARLY_FACTOR = 2.0
 
-_FIT_TOLERANCE = 1e-13
-_MAX_FIT_PASSES = 100_000
+# The error left after a Newton step is about the square of that step.
+_FIT_TOLERANCE = 1e-7
+_MAX_FIT_STEPS = 200
+_RIDGE = 1e-14
 
 
 def trend_fit(years: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
@@ -76,27 +78,33 @@ def balanced_seasonal_factors(years: DataFrame) -> DataFrame:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def _fit_month_factors(all_years: pa.Array) -> pa.Array:
-    """Iterative proportional fitting (Deming and Stephan, 1940) of a batch of series at once."""
+    """Damped Newton steps on the log factors of a batch of series, until month totals agree.
+
+    Scaling years and months in turn has the same solution, but all but stalls when only a small
+    year ties the months together.
+    """
     sales = all_years.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 12)
+    present, sales = ~np.isnan(sales), np.nan_to_num(sales)
     year_counts = all_years.value_lengths().to_numpy()
-    factors = np.ones((len(all_years), 12))
-    unsettled = np.arange(len(all_years))
-    for _ in range(_MAX_FIT_PASSES):
-        if not len(unsettled):
+    starts = np.cumsum(year_counts) - year_counts
+    year_totals, month_totals = sales.sum(axis=1, keepdims=True), np.add.reduceat(sales, starts)
+    factors = month_totals / np.add.reduceat(present * year_totals, starts)
+    unsettled = np.ones((len(factors), 1), dtype=bool)
+    for _ in range(_MAX_FIT_STEPS):
+        shares = present * np.repeat(factors, year_counts, axis=0)
+        shares /= shares.sum(axis=1, keepdims=True)
+        coupling = np.add.reduceat(np.einsum("ym,yn->ymn", year_totals * shares, shares), starts)
+        modelled = coupling.sum(axis=2, keepdims=True)
+        # Scaling all factors alike changes no total; the constant term rules that direction out.
+        slopes = (1 + _RIDGE) * np.eye(12) - coupling / modelled + 1 / 12
+        step = np.linalg.solve(slopes, month_totals[..., None] / modelled - 1)[..., 0]
+        reach = np.maximum(np.ptp(step, axis=1, keepdims=True), _FIT_TOLERANCE)
+        factors *= np.exp(unsettled * step * np.log1p(reach) / reach)
+        unsettled &= reach > _FIT_TOLERANCE
+        if not unsettled.any():
             break
-        present = ~np.isnan(sales)
-        starts = np.cumsum(year_counts) - year_counts
-        weights = present * np.repeat(factors[unsettled], year_counts, axis=0)
-        levels = np.nansum(sales, axis=1, keepdims=True) / weights.sum(axis=1, keepdims=True)
-        month_totals = np.add.reduceat(np.where(present, sales, 0), starts)
-        updated = month_totals / np.add.reduceat(present * levels, starts)
-        updated /= updated.mean(axis=1, keepdims=True)
-        moving = np.abs(updated / factors[unsettled] - 1).max(axis=1) > _FIT_TOLERANCE
-        factors[unsettled] = updated
-        sales = sales[np.repeat(moving, year_counts)]
-        unsettled, year_counts = unsettled[moving], year_counts[moving]
     offsets = np.arange(0, factors.size + 1, 12, dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, factors.ravel())
+    return pa.ListArray.from_arrays(offsets, (factors / factors.mean(axis=1)[:, None]).ravel())
 
 
 def demand_forecast(years: DataFrame, target_years: Sequence[int]) -> DataFrame:

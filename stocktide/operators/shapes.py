@@ -57,7 +57,8 @@ def _fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
         .sortWithinPartitions(*SERIES)
         .select(array_to_vector(F.col("shape")).alias("shape"))
     )
-    estimator = KMeans(featuresCol="shape", k=clusters, maxIter=_MAX_ITERATIONS)
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    estimator = KMeans(featuresCol="shape", k=clusters, maxIter=_MAX_ITERATIONS, solver="row")
     fits = [estimator.fit(points, {estimator.seed: seed}) for seed in _SEEDS]
     # Runs that reach the same grouping differ in the last digits of their cost, hence the format.
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
