@@ -56,8 +56,10 @@ def _content(name: str, depth: int = _NESTING_DEPTH) -> str:
     return f"(?:{_text_before(name)}|{nested})*+"
 
 
-def _element(name: str) -> str:
-    return f"{_opening(name)}{_content(name)}{_closing(name)}"
+def _element(name: str, depth: int = _NESTING_DEPTH) -> str:
+    """A closed element. The search gives up after a few unclosed ones, which keeps it linear."""
+    nested = f"|{_element(name, depth - 1)}" if depth else ""
+    return f"{_opening(name)}(?:{_text_before(name)}{nested})*+{_closing(name)}"
 
 
 def _any_of(*markup: str) -> str:
@@ -76,7 +78,8 @@ _FURNITURE = _any_of(
     _element("nav"),
     _element("footer"),
 )
-_AROUND_ARTICLE = rf"(?is)\A(?:[^<]+|(?!{_opening('article')})<)*+{_ANY_TAG}({_content('article')}).*"
+_BEFORE_ARTICLE = rf"\A(?:[^<]+|(?!{_opening('article')})<)*+"
+_AROUND_ARTICLE = f"(?is){_BEFORE_ARTICLE}{_ANY_TAG}({_content('article')}).*"
 
 # A heading or link ends at its closing tag, or at the next block if it has none.
 _HEADING = (
@@ -89,8 +92,8 @@ _LINK = (
     f"(?:((?:{_text_before('a')})*+){_closing('a')}|((?:{_text_before('a|' + _BLOCKS)})*+))"
 )
 
-# After a line break: at most one blank line, no indent, and no gap between a marker and its text.
-_LINE_START = r"(\n) *(?:(\n)\s*)?(?:(- |#{1,6} )\s*+(?![-#]))?"
+# At a line break: no spaces, at most one blank line, and no gap between a marker and its text.
+_LINE_BREAK = r" ?(\n) *(?:(\n)\s*)?(?:(- |#{1,6} )(?:\s*+(?![-#]))?)?"
 
 
 def article(html: Column) -> Column:
@@ -104,13 +107,15 @@ def to_markdown(markup: Column) -> Column:
     linked = F.regexp_replace(F.regexp_replace(markup, _LINK, "[$4$5]($1$2$3)"), _LOOSE_SPACE, " ")
     tags_and_texts = F.regexp_extract_all(linked, F.lit(f"{_ANY_TAG}|<|[^<]+"), 0)
     joined = F.array_join(F.transform(tags_and_texts, _render), "")
-    return _decode_entities(F.btrim(F.regexp_replace(joined, _LINE_START, "$1$2$3"), F.lit(" \n")))
+    lines = F.regexp_replace(joined, _LINE_BREAK, "$1$2$3")
+    return _decode_entities(F.btrim(lines, F.lit(" \n")))
 
 
 def first_heading(markup: Column) -> Column:
     """The plain text of an `article`'s first heading on one line, null if it has none."""
-    heading = F.regexp_replace(F.regexp_substr(markup, F.lit(_HEADING)), _any_of(_opening("br")), " ")
-    text = _decode_entities(F.regexp_replace(heading, _ANY_TAG, ""))
+    heading = F.regexp_substr(markup, F.lit(_HEADING))
+    one_line = F.regexp_replace(heading, _any_of(_opening("br")), " ")
+    text = _decode_entities(F.regexp_replace(one_line, _ANY_TAG, ""))
     return F.trim(F.regexp_replace(text, _LOOSE_SPACE, " "))
 
 

@@ -19,7 +19,7 @@ MARKDOWN = {
     "<a data-href='no' href=/bare>x</a> <a name=top>y</a>": "[x](/bare) y",
     "<a href='/open'>never closed<p>next": "[never closed](/open)\n\nnext",
     "<div>ad</div><article>first</article><article>second</article>": "first",
-    "<article>a <article>reply</article> b</article>ad": "a \n\nreply\n\nb",
+    "<article>a <article>reply</article> b</article>ad": "a\n\nreply\n\nb",
     "<div>ad</div><article><p>cut <b>off": "cut off",
     "<!-- <article>old</article> --><p>new": "new",
     '<script>x="</p><article><!--"</script>kept<style>p{}</style>': "kept",
