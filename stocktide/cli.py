@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.operators.answers import answer_questions
 from stocktide.operators.slices import FIRST_YEAR, LAST_YEAR
-from stocktide.operators.writing import answer_questions
 from stocktide.plans import dashboard, landing, marts, monthly, pages, quality
 from stocktide.queries.catalog import QUERIES
 from stocktide.session import build_session

@@ -32,12 +32,12 @@ def array_total(values: Column) -> Column:
     return F.aggregate(F.array_compact(values), F.lit(0.0), lambda total, value: total + value)
 
 
-def array_median(values: Column) -> Column:
-    """The median of the figures in the array, null if it has none."""
+def array_median(values: Column, min_figures: int = 1) -> Column:
+    """The median of the figures in the array, null if it has too few."""
 
     def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - n, 1)) for n in (1, 0))
+        return F.when(F.size(ordered) >= min_figures, lower / 2 + upper / 2)
 
     # Going through a one-element array sorts once, however often `middle` names the result.
     return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]

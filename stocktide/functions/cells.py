@@ -21,16 +21,10 @@ def is_published(cell: Column) -> Column:
     return cell.isNotNull() & ~is_suppressed(cell)
 
 
-def is_figure(cell: Column) -> Column:
-    """Whether the cell is a decimal number or the zero code."""
-    return (cell == ZERO_CODE) | cell.rlike(_DECIMAL_NUMBER)
-
-
-def known_figure(cell: Column) -> Column:
-    """The number in a cell that has already passed `is_figure`."""
-    return F.when(cell == ZERO_CODE, 0.0).otherwise(cell.try_cast("double"))
-
-
 def figure(cell: Column) -> Column:
-    """The number in any cell, null if it is unreadable."""
-    return F.when(is_figure(cell), known_figure(cell))
+    """The number in a cell that is a decimal number or the zero code; null for anything else."""
+    # Between a leading 1 to 9 and a final digit the cast accepts only decimal numbers, so most
+    # cells are spared the pattern, which costs more than the cast.
+    is_plain = (cell >= "1") & (cell < ":") & F.substring(cell, -1, 1).between("0", "9")
+    is_number = is_plain | cell.rlike(_DECIMAL_NUMBER)
+    return F.when(is_number, cell.try_cast("double")).when(cell == ZERO_CODE, 0.0)

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from stocktide.functions.arithmetic import TOLERANCE
 
 # The apparel action calendar; every other month takes the default action.
-ACTION_MONTHS = {
-    "Markdown Window": (1, 2),
-    "Build Inventory": (8, 9, 10),
-    "Peak Season": (11, 12),
-}
+MARKDOWN_WINDOW, BUILD_INVENTORY, PEAK_SEASON = "Markdown Window", "Build Inventory", "Peak Season"
+ACTION_MONTHS = {MARKDOWN_WINDOW: (1, 2), BUILD_INVENTORY: (8, 9, 10), PEAK_SEASON: (11, 12)}
 DEFAULT_ACTION = "Normal"
 
 # Weeks from purchase order to stock in the warehouse.

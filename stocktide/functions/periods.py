@@ -7,6 +7,8 @@ Calendar arithmetic uses real months only, numbered consecutively by `month_inde
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.literals import constant
+
 # What the feed sends in place of a period.
 MISSING_PERIOD = "0"
 
@@ -14,6 +16,7 @@ MISSING_PERIOD = "0"
 SEASON_MONTHS = {"Winter": (12, 1, 2), "Spring": (3, 4, 5), "Summer": (6, 7, 8)}
 LAST_SEASON = "Fall"
 
+MONTHS = range(1, 13)
 HOLIDAY_QUARTER = (10, 11, 12)
 
 
@@ -22,11 +25,6 @@ def has_period(period: Column) -> Column:
     return period.isNotNull() & (period != MISSING_PERIOD)
 
 
-def is_real_month(period: Column) -> Column:
-    """Whether the period is exactly `YYYY-01` to `YYYY-12`."""
-    return period.rlike(r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z")
-
-
 def period_year(period: Column) -> Column:
     """The first four characters as an integer, null if they are none."""
     return F.substring(period, 1, 4).try_cast("int")
@@ -37,6 +35,14 @@ def period_month(period: Column) -> Column:
     return F.substring(period, -2, 2).try_cast("int")
 
 
+def real_month(period: Column) -> Column:
+    """1 to 12 if the period is exactly `YYYY-01` to `YYYY-12`, else null."""
+    # Four characters that read as 1000 or more are all digits, so most periods need no pattern.
+    has_year = (period_year(period) >= 1000) | period.rlike(r"\A[0-9]{4}")
+    endings = constant({f"-{month:02d}": month for month in MONTHS}, "map<string, int>")
+    return F.when(has_year, F.try_element_at(endings, F.substring(period, 5, 4)))
+
+
 def quarter_of(month: Column) -> Column:
     """The month divided by three, rounded up."""
     return F.ceil(month / 3).cast("int")
@@ -68,7 +74,7 @@ def month_index(year: Column, month: Column) -> Column:
 
 def real_month_index(period: Column) -> Column:
     """The `month_index` of a period, null unless it is a real month."""
-    return F.when(is_real_month(period), month_index(period_year(period), period_month(period)))
+    return month_index(period_year(period), real_month(period))
 
 
 def period_label(index: Column) -> Column:

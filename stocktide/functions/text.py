@@ -55,6 +55,11 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words(text), lambda word: F.lower(word)))
 
 
+def has_prose(markdown: Column) -> Column:
+    """Whether some line or list item opens with a word, and so gives `sentences`."""
+    return markdown.rlike(r"""(?md)^[ \t]*+(?:[-*+>] +)*+[*_"'(\[]*+[\p{L}\p{Nd}]""")
+
+
 def sentences(markdown: Column) -> Column:
     """The prose of a page as an array of sentences, without headings, tables or link targets."""
     prose = F.regexp_replace(markdown, r"(?md)^[ \t]*+(?:(?:#|\||---|```).*|(?:[-*+>] +)+)", "")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.facts import SERIES_KEY
+from stocktide.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,9 @@ def repeated_cells(staged: DataFrame) -> DataFrame:
     cell = [*SERIES_KEY, "period"]
     # Counting hashes first leaves only the few repeated cells for the costly distinct counts.
     hashed = staged.withColumn("cell_hash", F.xxhash64(*cell))
-    suspects = hashed.join(repeated_keys(hashed, ["cell_hash"]), "cell_hash", "left_semi")
+    suspects = materialize(repeated_keys(hashed, ["cell_hash"]).select("cell_hash"))
     return repeated_keys(
-        suspects,
+        hashed.join(suspects, "cell_hash", "left_semi"),
         cell,
         F.count_distinct("_loaded_at").alias("loads"),
         F.count_distinct("sales_millions").alias("distinct_values"),
@@ -53,23 +54,22 @@ def repeated_cells(staged: DataFrame) -> DataFrame:
     )
 
 
-def missing_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The non-null values of a column that the parent's column of the same name lacks."""
+def broken_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """For each `column: parent`, the non-null values that the parent's column of that name lacks.
+
+    The rows are read once and counted by value, so only distinct values meet their parents.
+    """
+    key = ["column_name", "missing_key"]
+    listed = [parent.unpivot([], column, *key) for column, parent in parents.items()]
     return (
-        rows.dropna(subset=column)
-        .groupBy(column)
+        rows.unpivot([], list(parents), *key)
+        .dropna()
+        .groupBy(*key)
         .agg(F.count("*").alias("row_count"))
-        .join(parent.select(column), column, "left_anti")
-        .select(F.lit(column).alias("column_name"), F.col(column).alias("missing_key"), "row_count")
+        .join(reduce(DataFrame.unionByName, listed), key, "left_anti")
     )
 
 
-def broken_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """`missing_keys` for each `column: parent`."""
-    found = [missing_keys(rows, column, parent) for column, parent in parents.items()]
-    return reduce(DataFrame.unionByName, found)
-
-
 def quality_report(models: Mapping[str, DataFrame], declared: Sequence[ModelChecks]) -> DataFrame:
     """One row per declared test with its number of failures. A failure never stops the others."""
     results = [result for checks in declared for result in _run_checks(models, checks)]
@@ -110,7 +110,11 @@ def _run_checks(models: Mapping[str, DataFrame], checks: ModelChecks) -> list[Da
         results.append(report(rows, "not_null", nulls))
     for column in checks.unique:
         results.append(report(repeated_keys(rows, [column]), "unique", {column: F.count("*")}))
-    for column, parent in checks.relationships.items():
-        orphans = missing_keys(rows, column, models[parent])
-        results.append(report(orphans, "relationships", {column: F.sum("row_count")}))
+    if checks.relationships:
+        parents = {column: models[parent] for column, parent in checks.relationships.items()}
+        orphans = {
+            column: F.sum(F.when(F.col("column_name") == column, F.col("row_count")))
+            for column in parents
+        }
+        results.append(report(broken_relationships(rows, parents), "relationships", orphans))
     return results

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions import text
+from stocktide.operators.checks import repeated_keys
 from stocktide.scaling.joins import lookup
 from stocktide.scaling.windows import Groups
 from stocktide.sources.scratch import materialize
@@ -53,7 +54,9 @@ def pages_by_source(history: DataFrame) -> DataFrame:
     )
 
 
-def coverage(history: DataFrame, min_pages: int = MIN_PAGES, min_sites: int = MIN_SITES) -> DataFrame:
+def coverage(
+    history: DataFrame, min_pages: int = MIN_PAGES, min_sites: int = MIN_SITES
+) -> DataFrame:
     """Whether the corpus has enough pages from enough sites. It reads no page text."""
     newest = history.groupBy(text.slug(F.col("url"))).agg(
         F.max(F.struct("scraped_at", "url")).alias("page")
@@ -81,16 +84,21 @@ def quality_flags(corpus: DataFrame, short_below: int = SHORT_PAGE_CHARS) -> Dat
     return flagged.drop("digest")
 
 
+def quotable_pages(corpus: DataFrame) -> DataFrame:
+    """The pages that have prose and are not error pages, each as a `document` named by its file."""
+    content = F.col("content")
+    return corpus.where(text.has_prose(content) & ~text.is_error_page(content)).select(
+        text.file_name(F.col("slug")).alias("document"), "url", "scraped_at", content
+    )
+
+
 def page_versions(history: DataFrame) -> DataFrame:
     """Each run of scrapes in which a URL's text stayed the same, with the time it was current.
 
     Text that returns after a change is a new version. `valid_to` is null for the latest.
     """
-    content, digest, starts = F.max("content"), F.col("digest"), F.col("starts_version")
-    urls = Groups.measure(history, ["url"])
-    scrapes = history.groupBy("url", "scraped_at").agg(
-        text.digest(content).alias("digest"), F.length(content).alias("chars")
-    )
+    digest, starts = F.col("digest"), F.col("starts_version")
+    urls, scrapes = Groups.measure(history, ["url"]), _scrapes(history)
     compared = urls.with_lags(scrapes, ["scraped_at"], {"previous": ("digest", 1)}).withColumn(
         "starts_version", ~digest.eqNullSafe(F.col("previous"))
     )
@@ -111,6 +119,22 @@ def page_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def _scrapes(history: DataFrame) -> DataFrame:
+    """The `digest` and `chars` of the greatest text of each URL and time.
+
+    Texts are shuffled only for the rare scrapes whose rows disagree; digests settle all others.
+    """
+    scrape = ["url", "scraped_at"]
+
+    def summary(content: Column) -> list[Column]:
+        return [text.digest(content).alias("digest"), F.length(content).alias("chars")]
+
+    texts = materialize(history.select(*scrape, *summary(F.col("content"))).distinct())
+    disputed = materialize(repeated_keys(texts, scrape))
+    rivals = history.join(disputed, scrape, "left_semi").groupBy(*scrape)
+    return texts.join(disputed, scrape, "left_anti").union(rivals.agg(*summary(F.max("content"))))
+
+
 def _recency() -> Column:
     """Orders the pages of a slug by time. The other fields make the winner of a tie certain."""
     return F.struct("scraped_at", "url", "content", "source_name")

@@ -7,13 +7,14 @@ matters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stocktide.functions.arithmetic import growth
 from stocktide.functions.periods import real_month_index
 from stocktide.scaling.joins import lookup
-from stocktide.scaling.windows import Groups
+from stocktide.scaling.windows import Groups, first_rows
+from stocktide.sources.scratch import materialize
 
 SERIES_KEY = ("geo_level", "category_code", "data_type_code", "seasonally_adj")
 
@@ -42,23 +43,24 @@ def fact_sales_by_calendar(staged: DataFrame, series_key: Sequence[str] = SERIES
     rows = staged.withColumn("month_index", real_month_index(F.col("period"))).withColumn(
         "figure", F.when(has_figure, F.struct("_loaded_at", "sales_millions"))
     )
-    months = Window.partitionBy(*series_key).orderBy("month_index")
-    bases = {
-        _earlier("sales_millions", step): F.max("figure")
-        .over(months.rangeBetween(-step, -step))
-        .getField("sales_millions")
-        for step in GROWTH_STEPS.values()
-    }
+    series = Groups.measure(staged, series_key)
+
+    def bases(months: WindowSpec) -> dict[str, Column]:
+        latest = F.max("figure")
+        return {
+            _earlier("sales_millions", n): latest.over(months.rangeBetween(-n, -n)).sales_millions
+            for n in GROWTH_STEPS.values()
+        }
+
+    def with_bases(part: DataFrame) -> DataFrame:
+        return series.with_window(part, ["month_index"], bases)
 
     def through_monthly_figures(part: DataFrame) -> DataFrame:
         cell = [*series_key, "month_index"]
         figures = part.groupBy(*cell).agg(F.max("figure").alias("figure"))
-        return lookup(part, figures.withColumns(bases).drop("figure"), cell)
+        return lookup(part, materialize(with_bases(figures).drop("figure")), cell)
 
-    based = Groups.measure(staged, series_key).apply(
-        rows, ordinary=lambda part: part.withColumns(bases), oversized=through_monthly_figures
-    )
-    return _as_fact(based, series_key)
+    return _as_fact(series.apply(rows, with_bases, through_monthly_figures), series_key)
 
 
 def growth_alignment_audit(staged: DataFrame) -> DataFrame:
@@ -86,19 +88,17 @@ def recent_periods(
 ) -> DataFrame:
     """Each region's latest rows of one category and measure, to spot-check a build."""
     shown = ("period", "seasonally_adj", "sales_millions", "month_over_month_pct")
-    newest_first = Window.partitionBy("region_code").orderBy(
+    newest_first = [
         F.desc("period"),
         F.asc_nulls_last("seasonally_adj"),
         F.desc("sales_millions"),
         F.desc("month_over_month_pct"),
+    ]
+    rows = fact.where(
+        (F.col("category_code") == category_code) & (F.col("data_type_code") == data_type_code)
     )
-    # Spark applies the limit before the shuffle too, so a large region stays spread out.
-    return (
-        fact.where(F.col("category_code") == category_code)
-        .where(F.col("data_type_code") == data_type_code)
-        .select("region_code", F.row_number().over(newest_first).alias("position"), *shown)
-        .where(F.col("position") <= count)
-    )
+    latest = first_rows(rows, ["region_code"], newest_first, count)
+    return latest.select("region_code", "position", *shown)
 
 
 def _earlier(column: str, step: int) -> str:

@@ -7,7 +7,11 @@ one area. It may be delivered more than once; rows with the same `payload_id` ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.periods import has_period
+from stocktide.functions.arithmetic import growth
+from stocktide.functions.cells import figure
+from stocktide.functions.measures import SALES, Measure
+from stocktide.functions.periods import has_period, month_index, real_month_index
+from stocktide.scaling.joins import lookup
 from stocktide.scaling.windows import Groups
 from stocktide.sources.scratch import materialize
 
@@ -86,17 +90,37 @@ def validate_responses(payloads: DataFrame) -> DataFrame:
     return marked.drop("fetched_at")
 
 
+def freshness(statuses: DataFrame) -> DataFrame:
+    """Each area's newest usable response, and how many were refused after it.
+
+    A load keeps old rows quietly when a response is bad; `days_behind` shows for how long it has.
+    """
+    recency = F.struct("fetched_at", "payload_id")
+    newest = newest_snapshots(statuses).select("geo_level", recency.alias("newest"))
+    last_fetched, last_usable = F.max("fetched_at"), F.max("newest.fetched_at")
+    return (
+        lookup(statuses, newest, ["geo_level"])
+        .groupBy("geo_level")
+        .agg(
+            F.count("*").alias("responses"),
+            last_fetched.alias("last_fetched"),
+            last_usable.alias("last_usable"),
+            F.count_if(F.isnull("newest") | (recency > F.col("newest"))).alias("refused_since"),
+            F.date_diff(last_fetched, last_usable).alias("days_behind"),
+        )
+    )
+
+
 def decode_records(payloads: DataFrame) -> DataFrame:
     """One row per record of every usable response, with the landed fields by name."""
-    return _records(payloads.where(_succeeded()).dropDuplicates(["payload_id"])).select(
-        "payload_id", "record_no", "geo_level", *RECORD_FIELDS
-    )
+    records = _records(_delivered_once(payloads))
+    return records.select("payload_id", "record_no", "geo_level", *RECORD_FIELDS)
 
 
 def snapshot_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The records of the chosen responses, shaped like raw observations. No other is decoded."""
-    chosen = payloads.join(snapshots.select("payload_id"), "payload_id", "left_semi")
-    return decode_records(chosen).select(*RECORD_FIELDS, "geo_level")
+    chosen = _delivered_once(payloads).join(snapshots, "payload_id", "left_semi")
+    return _records(chosen).select(*RECORD_FIELDS, "geo_level")
 
 
 def header_drift(payloads: DataFrame) -> DataFrame:
@@ -125,13 +149,9 @@ def revisions(payloads: DataFrame) -> DataFrame:
     """The cells that each usable response added, revised or removed since its area's last one."""
     # Bodies are shuffled rather than their records, which are several times larger. A comparison
     # then lies in one task, and is never larger than two responses.
-    sides = (
-        payloads.join(_comparison_sides(payloads), "payload_id")
-        .repartition("comparison")
-        .dropDuplicates(["comparison", "is_later"])
-    )
+    sides = _delivered_once(payloads).join(_comparison_sides(payloads), "payload_id")
     cells = (
-        _records(sides)
+        _records(sides.repartition("comparison"))
         .withColumnRenamed("time_slot_id", "period")
         .dropna(subset=_CELL)
         .where(has_period(F.col("period")))
@@ -144,11 +164,37 @@ def revisions(payloads: DataFrame) -> DataFrame:
         .when(F.count(later_no) == 0, "removed")
         .when(~old_value.eqNullSafe(new_value), "revised")
     )
+    # Aggregating texts takes a sort, which a hash in front of the keys makes cheap.
     return (
-        cells.groupBy("comparison", *_CELL, "geo_level", "previous_payload_id")
+        cells.withColumn("cell_hash", F.xxhash64("comparison", *_CELL))
+        .groupBy("cell_hash", "comparison", *_CELL, "geo_level", "previous_payload_id")
         .agg(change.alias("change"), old_value.alias("old_value"), new_value.alias("new_value"))
         .where(F.col("change").isNotNull())
         .withColumnRenamed("comparison", "payload_id")
+        .drop("cell_hash")
+    )
+
+
+def revision_profile(payloads: DataFrame, measure: Measure = SALES) -> DataFrame:
+    """How far `revisions` moved positive figures, by their age in months when they were fetched.
+
+    It tells how long a month must lie back before its figure can be planned on.
+    """
+    fetched = month_index(F.year("fetched_at"), F.month("fetched_at"))
+    shift = growth(figure(F.col("new_value")), figure(F.col("old_value")))
+    return (
+        revisions(payloads)
+        .where(measure.matches() & shift.isNotNull())
+        .join(payloads.select("payload_id", "fetched_at").distinct(), "payload_id")
+        .groupBy((fetched - real_month_index(F.col("period"))).alias("months_old"))
+        .agg(
+            F.count("*").alias("revisions"),
+            F.count_if(shift > 0).alias("upward"),
+            F.avg(shift).alias("mean_shift"),
+            F.avg(F.abs(shift)).alias("mean_size"),
+            F.max(F.abs(shift)).alias("max_size"),
+        )
+        .dropna(subset="months_old")
     )
 
 
@@ -170,10 +216,15 @@ def _succeeded() -> Column:
     return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
 
 
+def _delivered_once(payloads: DataFrame) -> DataFrame:
+    """Each successful response once. Copies merge before the shuffle, however many there are."""
+    return payloads.where(_succeeded()).dropDuplicates(["payload_id"])
+
+
 def _parse(payloads: DataFrame) -> DataFrame:
     """Replace `body` by `arrays`, which is null for a failed or invalid response."""
     # from_json ignores whatever follows the first value. A field after it makes that an error.
-    enclosed = F.concat(F.lit('{"arrays":'), F.when(_succeeded(), F.col("body")), F.lit(',"end":0}'))
+    enclosed = F.when(_succeeded(), F.concat(F.lit('{"arrays":'), "body", F.lit(',"end":0}')))
     parsed = F.from_json(enclosed, "arrays array<array<string>>, end int", _STRICT_JSON)
     is_valid = (
         F.col("end").isNotNull()

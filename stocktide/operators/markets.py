@@ -3,13 +3,19 @@
 Categories contain one another, so sales are only ever added up within one category.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.arithmetic import array_count, array_total, growth, ratio
-from stocktide.functions.periods import month_index, period_label
 from stocktide.operators.dimensions import NATION_CODE, NATION_NAME
-from stocktide.operators.series import SERIES, by_month, is_complete, other_year, per_month
+from stocktide.operators.series import (
+    SERIES,
+    by_month,
+    is_complete,
+    other_year,
+    own_period,
+    per_month,
+)
 from stocktide.scaling.joins import lookup
 from stocktide.scaling.windows import Groups
 from stocktide.sources.scratch import materialize
@@ -22,7 +28,7 @@ _PERCENTILE_ACCURACY = 1000
 
 def regional_rollup(years: DataFrame, areas: DataFrame) -> DataFrame:
     """Monthly sales of the listed markets, added up to their regions and to a national total."""
-    regions = areas.select("geo_level", F.coalesce("parent_region", F.lit(NO_REGION)).alias("region"))
+    regions = areas.withColumn("region", F.coalesce("parent_region", F.lit(NO_REGION)))
     national, regional = ["category_code", "year"], ["category_code", "year", "region"]
     totals = (
         _markets(years)
@@ -37,7 +43,7 @@ def regional_rollup(years: DataFrame, areas: DataFrame) -> DataFrame:
         F.when(F.isnull("region"), "national").otherwise("region").alias("level"),
         F.coalesce("region", F.lit(NATION_NAME)).alias("region_name"),
         "category_code",
-        period_label(month_index(F.col("year"), F.col("month"))).alias("period"),
+        own_period(),
         "total_sales",
         F.get("counts", F.col("month") - 1).alias("areas"),
     )
@@ -80,7 +86,7 @@ def area_vs_national(years: DataFrame) -> DataFrame:
     )
     return by_month(paired, "growth", "yoy_pct").select(
         *SERIES,
-        period_label(month_index(F.col("year"), F.col("month"))).alias("period"),
+        own_period(),
         local,
         nation.alias("national_yoy_pct"),
         signal.alias("signal"),
@@ -105,11 +111,11 @@ def subcategory_share(years: DataFrame, hierarchy: DataFrame) -> DataFrame:
     years = materialize(years)
     parents = years.withColumnsRenamed({"category_code": "parent_code", "sales": "parent"})
 
-    def where_both(mine: str, other: str):
+    def where_both(mine: str, other: str) -> Column:
         return F.zip_with(mine, other, lambda value, twin: F.when(twin.isNotNull(), value))
 
     return (
-        years.join(hierarchy.select("category_code", "parent_code"), "category_code")
+        years.join(materialize(hierarchy.select("category_code", "parent_code")), "category_code")
         .join(parents, ["geo_level", "parent_code", "year"])
         .select(
             *SERIES,

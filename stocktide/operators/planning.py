@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.arithmetic import growth, ratio
 from stocktide.functions.inventory import (
     LONGEST_LEAD_WEEKS,
+    MARKDOWN_WINDOW,
+    PEAK_SEASON,
     RISK_BAND,
     SHORTEST_LEAD_WEEKS,
     inventory_action,
@@ -13,7 +16,14 @@ from stocktide.functions.inventory import (
     risk_of,
 )
 from stocktide.operators.seasonality import indexed_months, month_profiles, peak_month
-from stocktide.operators.series import SERIES, by_month, monthly_sales, per_month
+from stocktide.operators.series import (
+    SERIES,
+    by_month,
+    monthly_sales,
+    other_year,
+    own_period,
+    per_month,
+)
 from stocktide.operators.trends import TRAILING_LAGS, YOY_LAGS, is_downturn, trailing_average
 
 
@@ -27,7 +37,7 @@ def order_window(
     peak, start = F.col("peak_month"), F.col("peak_start")
     return (
         month_profiles(years)
-        .withColumn("peak_month", peak_month("means"))
+        .withColumn("peak_month", peak_month(F.col("means")))
         .withColumn("peak_start", month_start(plan_year, peak))
         .select(
             *SERIES,
@@ -64,6 +74,7 @@ def inventory_plan(
     seasonal index. `pull_receipts` warns that the series ended in a downturn.
     """
     month, index, trailing = F.col("month"), F.col("seasonal_index"), F.col("trailing")
+    with_trailing = F.when(trailing.isNotNull(), F.col("month_index"))
     outlook = (
         monthly_sales(years, sorted({*TRAILING_LAGS, *YOY_LAGS}))
         .withColumn("trailing", trailing_average())
@@ -71,7 +82,7 @@ def inventory_plan(
         .agg(
             per_month("avg(if(month = {month}, sales_millions, null))").alias("means"),
             F.avg("sales_millions").alias("typical"),
-            F.max_by(trailing, F.when(trailing.isNotNull(), F.col("month_index"))).alias("baseline"),
+            F.max_by(trailing, with_trailing).alias("baseline"),
             F.max_by(is_downturn(), "month_index").alias("pull_receipts"),
         )
     )
@@ -90,3 +101,55 @@ def inventory_plan(
             "pull_receipts",
         )
     )
+
+
+def months_of_supply(
+    years: DataFrame, inventory_years: DataFrame, band: float = RISK_BAND
+) -> DataFrame:
+    """How many months each month's stock would last at that month's sales.
+
+    Supply is seasonal itself, so `risk` compares it with the same month a year before: 'overstock'
+    if it has grown by more than the band, and 'understock' if it has shrunk by more.
+    """
+    stock = inventory_years.withColumnRenamed("sales", "stock")
+    slot, supply = F.col("month") - 1, F.col("months_of_supply")
+    change = growth(supply, F.col("last_year_supply"))
+    supplied = (
+        years.join(stock, [*SERIES, "year"])
+        .withColumn("supply", F.zip_with("stock", "sales", ratio))
+        .withColumn("last_year", other_year(-1, "supply"))
+    )
+    return (
+        by_month(supplied, "supply", "months_of_supply")
+        .select(
+            *SERIES,
+            own_period(),
+            F.get("stock", slot).alias("inventory_millions"),
+            F.get("sales", slot).alias("sales_millions"),
+            supply,
+            F.get("last_year", slot).alias("last_year_supply"),
+        )
+        .withColumn("risk", F.when(change.isNotNull(), risk_of(1 - change, band)))
+    )
+
+
+def calendar_fit(years: DataFrame) -> DataFrame:
+    """For each category, in how many areas demand peaks and bottoms out where the calendar says.
+
+    The action calendar is made for apparel; a category that seldom fits needs its own. Only series
+    with a mean for all twelve months count.
+    """
+    peak, trough = peak_month(F.col("means")), peak_month(per_month("-means[{slot}]"))
+    return (
+        month_profiles(years)
+        .where(F.array_min("counts") > 0)
+        .select("category_code", peak.alias("peak"), trough.alias("trough"))
+        .groupBy("category_code")
+        .agg(
+            F.count("*").alias("areas"),
+            F.count_if(inventory_action(F.col("peak")) == PEAK_SEASON).alias("peak_fits"),
+            F.count_if(inventory_action(F.col("trough")) == MARKDOWN_WINDOW).alias("trough_fits"),
+            peak_month(per_month("count_if(peak = {month})")).alias("usual_peak"),
+            peak_month(per_month("count_if(trough = {month})")).alias("usual_trough"),
+        )
+    )

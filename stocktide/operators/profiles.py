@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.cells import is_figure
-from stocktide.functions.periods import is_real_month
+from stocktide.functions.cells import figure
+from stocktide.functions.periods import real_month
 from stocktide.operators.facts import SERIES_KEY
+from stocktide.scaling.windows import Groups
+from stocktide.sources.scratch import materialize
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -50,13 +52,12 @@ def raw_profile(raw: DataFrame) -> DataFrame:
 
 
 def measure_frequency(raw: DataFrame) -> DataFrame:
-    """The measures by number of raw rows. The ranking sees one row per code, not the table."""
-    most_frequent_first = Window.orderBy(F.desc("row_count"), F.asc_nulls_last("data_type_code"))
-    return (
-        raw.groupBy("data_type_code")
-        .agg(F.count("*").alias("row_count"))
-        .select(F.row_number().over(most_frequent_first).alias("position"), "*")
+    """The measures by number of raw rows. A garbled load can bring any number of codes."""
+    counts = materialize(raw.groupBy("data_type_code").agg(F.count("*").alias("row_count")))
+    ranked = Groups.measure(counts, keys=[]).with_running_sums(
+        counts, [F.desc("row_count"), F.asc_nulls_last("data_type_code")], {"position": F.lit(1)}
     )
+    return ranked.select(F.col("position").cast("int"), *counts.columns)
 
 
 def dimension_profile(dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,7 +90,7 @@ def reporting_coverage(raw: DataFrame) -> DataFrame:
     """
     period = F.col("time_slot_id")
     months = (
-        raw.where(is_real_month(period) & is_figure(F.col("cell_value")))
+        raw.where(real_month(period).isNotNull() & figure(F.col("cell_value")).isNotNull())
         .groupBy(period)
         .agg(
             F.count("*").alias("row_count"),

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.measures import SALES
 from stocktide.functions.periods import calendar_columns
 from stocktide.operators import kpis
-from stocktide.operators.slices import DEFAULT_SELECTION, Selection, is_sales
+from stocktide.operators.slices import DEFAULT_SELECTION, Selection
 from stocktide.scaling.joins import lookup
 
 _SETTING = ("geo_level", "category_codes", "year_min", "year_max")
@@ -32,11 +33,10 @@ def answer_requests(
     popular setting or a crowded area costs no more than any other.
     """
     asked = normalize_requests(requests, defaults)
-    wanted = asked.select(*_SETTING).distinct().withColumn(
-        "category_code", F.explode("category_codes")
-    )
-    sales = staged.where(is_sales()).withColumns(calendar_columns(F.col("period"), strict=False))
-    totals = kpis.month_totals(sales, ["geo_level", "category_code", "year"])
+    settings = asked.select(*_SETTING).distinct()
+    wanted = settings.withColumn("category_code", F.explode("category_codes"))
+    dated = staged.withColumns(calendar_columns(F.col("period"), strict=False))
+    totals = kpis.month_totals(dated.where(SALES.matches()), ["geo_level", "category_code", "year"])
     matched = wanted.join(totals, ["geo_level", "category_code"]).where(
         F.col("year").between(F.col("year_min"), F.col("year_max"))
     )

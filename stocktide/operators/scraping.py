@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.functions import html, text
 from stocktide.scaling.joins import lookup
 
-FAILED, EMPTY, LOADED = "failed", "empty", "loaded"
+OUTCOMES = FAILED, EMPTY, LOADED = "failed", "empty", "loaded"
 
 
 def target_sources(targets: DataFrame) -> DataFrame:
@@ -36,25 +36,61 @@ def fetch_outcomes(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     return lookup(sized.distinct(), target_sources(targets), ["url"], "inner")
 
 
-def loadable_pages(fetches: DataFrame, targets: DataFrame) -> DataFrame:
-    """The page of each fetch of a target that neither failed nor came back empty, unaltered."""
-    pages = fetches.where(_outcome() == LOADED).select(
-        "fetch_id", "url", _page().alias("content"), F.col("fetched_at").alias("scraped_at")
+def loadable_pages(fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The unaltered page of each of the `fetch_outcomes` that neither failed nor came back empty.
+
+    All choosing and labelling is done on the narrow outcomes, so that pages are shuffled once.
+    """
+    pages = fetches.where(_outcome() == LOADED).select("fetch_id", _page().alias("content"))
+    return outcomes.join(pages.dropDuplicates(["fetch_id"]), "fetch_id").select(
+        "fetch_id", "url", "source_name", "content", F.col("fetched_at").alias("scraped_at")
+    )
+
+
+def target_manifest(targets: DataFrame, outcomes: DataFrame, history: DataFrame) -> DataFrame:
+    """Every target with its newest page and the `fetch_outcomes` that went wrong after that.
+
+    Its `state` is 'current' if none did, 'failing' if some did, 'never_loaded' if there have been
+    only such attempts, and 'never_fetched' if there has been none at all.
+    """
+    is_loaded = F.col("outcome") == LOADED
+    newest = (
+        history.select("url", "scraped_at")
+        .union(outcomes.where(is_loaded).select("url", "fetched_at"))
+        .groupBy("url")
+        .agg(F.max("scraped_at").alias("last_scraped"))
+    )
+    has_page, has_misses = F.isnotnull("last_scraped"), F.col("misses_since") > 0
+    misses = (
+        lookup(outcomes.where(~is_loaded), newest, ["url"])
+        .where(~has_page | (F.col("fetched_at") > F.col("last_scraped")))
+        .groupBy("url")
+        .agg(F.count("*").alias("misses_since"))
+    )
+    state = (
+        F.when(has_page & has_misses, "failing")
+        .when(has_page, "current")
+        .when(has_misses, "never_loaded")
+        .otherwise("never_fetched")
+    )
+    return (
+        target_sources(targets)
+        .join(newest, "url", "left")
+        .join(misses, "url", "left")
+        .fillna(0)
+        .withColumn("state", state)
     )
-    labelled = lookup(pages.dropDuplicates(["fetch_id"]), target_sources(targets), ["url"], "inner")
-    return labelled.select("fetch_id", "url", "source_name", "content", "scraped_at")
 
 
 def load_summary(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     """Attempts and their outcomes for every run and source, also where a run skipped a source."""
-    outcomes = (FAILED, EMPTY, LOADED)
     attempted = (
         fetch_outcomes(fetches, targets)
         .groupBy("run_date", "source_name")
         .agg(
             F.count_distinct("url").alias("fetched"),
             F.count("*").alias("attempts"),
-            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
+            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
             F.sum("chars").alias("chars_loaded"),
         )
     )
@@ -76,7 +112,7 @@ def load_summary(fetches: DataFrame, targets: DataFrame) -> DataFrame:
             "targets",
             (F.col("targets") - F.col("fetched")).alias("not_fetched"),
             "attempts",
-            *outcomes,
+            *OUTCOMES,
             "chars_loaded",
         )
     )
@@ -85,11 +121,9 @@ def load_summary(fetches: DataFrame, targets: DataFrame) -> DataFrame:
 def pages_to_markdown(pages: DataFrame) -> DataFrame:
     """Replace each page's `html` by the `heading` and `markdown` of its article."""
     article = F.col("article")
-    return (
-        pages.withColumn("article", html.article(F.col("html")))
-        .withColumns({"heading": html.first_heading(article), "markdown": html.to_markdown(article)})
-        .drop("html", "article")
-    )
+    rendered = {"heading": html.first_heading(article), "markdown": html.to_markdown(article)}
+    articles = pages.withColumn("article", html.article(F.col("html")))
+    return articles.withColumns(rendered).drop("html", "article")
 
 
 def _page() -> Column:
@@ -98,4 +132,4 @@ def _page() -> Column:
 
 
 def _outcome() -> Column:
-    return F.when(F.col("error").isNotNull(), FAILED).when(_page().isNull(), EMPTY).otherwise(LOADED)
+    return F.when(F.isnotnull("error"), FAILED).when(_page().isNull(), EMPTY).otherwise(LOADED)

@@ -3,11 +3,12 @@
 A *document* is a row with a unique `document` name and its `content`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions import text
-from stocktide.scaling.joins import broadcast_if_small, lookup
+from stocktide.scaling.joins import broadcast_if_small
+from stocktide.scaling.windows import first_rows
 from stocktide.sources.scratch import materialize
 
 # BM25's k1 and b.
@@ -50,7 +51,8 @@ def term_weights(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     relative_length = F.try_divide("length", F.lit(mean_length).cast("double"))
     damping = TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
     weight = F.col("idf") * occurrences * (TERM_SATURATION + 1) / (occurrences + damping)
-    return lookup(postings, rarity, ["term"]).select("document", "term", "idf", weight.alias("weight"))
+    weighted = postings.join(materialize(rarity), "term")
+    return weighted.select("document", "term", "idf", weight.alias("weight"))
 
 
 def best_documents(weights: DataFrame, asked: DataFrame, count: int) -> DataFrame:
@@ -59,17 +61,15 @@ def best_documents(weights: DataFrame, asked: DataFrame, count: int) -> DataFram
     A document's weights meet in one task, so its scores need no shuffle, and each task passes on
     only its own best few per question.
     """
-    best_first = Window.partitionBy("question_id").orderBy(
-        F.round("score", SCORE_DECIMALS).desc(), "document"
-    )
-    return (
+    scores = (
         weights.repartition("document")
         .join(broadcast_if_small(asked), "term")
         .groupBy("question_id", "document")
         .agg(F.sum("weight").alias("score"))
-        .select("question_id", F.row_number().over(best_first).alias("position"), "document", "score")
-        .where(F.col("position") <= count)
     )
+    best_first = [F.round("score", SCORE_DECIMALS).desc(), "document"]
+    best = first_rows(scores, ["question_id"], best_first, count)
+    return best.select("question_id", "position", "document", "score")
 
 
 def search_corpus(corpus: DataFrame, questions: DataFrame, count: int = 5) -> DataFrame:

@@ -37,7 +37,7 @@ def indexed_months(profiles: DataFrame) -> DataFrame:
     )
 
 
-def peak_month(slots: str) -> Column:
+def peak_month(slots: Column) -> Column:
     """The month with the highest figure in a twelve-slot array; the earlier wins a tie."""
     ranks = F.transform(slots, comparable)
     return F.array_position(ranks, F.array_max(ranks)).cast("int")
@@ -51,7 +51,7 @@ def seasonal_index(years: DataFrame) -> DataFrame:
 
 
 def steepest_drop(years: DataFrame) -> DataFrame:
-    """The sharpest fall from one calendar month's mean to the next, December to January included."""
+    """The sharpest fall from one calendar month's mean to the next, also across the new year."""
     means = F.col("means")
     following = F.concat(F.slice(means, 2, 11), F.slice(means, 1, 1))
     lowest = F.array_min("changes")
@@ -118,7 +118,7 @@ def holiday_season_review(years: DataFrame) -> DataFrame:
             growth(holiday_average, average).alias("q4_uplift"),
             ratio(december, average).alias("december_index"),
             growth(F.col("next_january"), december).alias("next_january_pct"),
-            peak_month("sales").alias("peak_month"),
+            peak_month(sales).alias("peak_month"),
         )
     )
 

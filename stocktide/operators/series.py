@@ -11,34 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.arithmetic import array_count
-from stocktide.functions.cells import is_figure, known_figure
-from stocktide.functions.periods import (
-    is_real_month,
-    month_index,
-    period_label,
-    period_month,
-    period_year,
-)
-from stocktide.operators.slices import is_sales
+from stocktide.functions.cells import figure, is_published
+from stocktide.functions.measures import SALES, Measure
+from stocktide.functions.periods import MONTHS, month_index, period_label, period_year, real_month
 
 SERIES = ("geo_level", "category_code")
-MONTHS = range(1, 13)
 
 
-def sales_figures(raw: DataFrame, adjusted: bool = False) -> DataFrame:
-    """The readable sales figures of real months, repeats and corrections still among them."""
+def sales_figures(raw: DataFrame, measure: Measure = SALES) -> DataFrame:
+    """The published cells of a measure, repeats and corrections still among them.
+
+    `month` is null for a stray period and `sales_millions` for an unreadable cell. Such rows fill
+    no slot later on, and filtering them here would parse every cell twice.
+    """
     cell, period = F.col("cell_value"), F.col("time_slot_id")
-    return (
-        raw.where(is_sales(adjusted) & F.col("category_code").isNotNull())
-        .where(is_real_month(period) & is_figure(cell))
-        .select(
-            *SERIES,
-            period_year(period).alias("year"),
-            period_month(period).alias("month"),
-            known_figure(cell).alias("sales_millions"),
-            "_loaded_at",
-        )
+    return raw.where(measure.matches() & F.isnotnull("category_code") & is_published(cell)).select(
+        *SERIES,
+        period_year(period).alias("year"),
+        real_month(period).alias("month"),
+        figure(cell).alias("sales_millions"),
+        "_loaded_at",
     )
 
 
@@ -48,19 +40,21 @@ def latest_by_year(figures: DataFrame) -> DataFrame:
     `loaded_at` holds the load time of each slot. Settling ties first and time second keeps both
     steps hash aggregations that combine before the shuffle; a single step would have to sort.
     """
-    loads = figures.groupBy(*SERIES, "year", "_loaded_at").agg(
-        per_month("max(if(month = {month}, sales_millions, null))").alias("sales")
+    loads = (
+        figures.groupBy(*SERIES, "year", "_loaded_at")
+        .agg(per_month("max(sales_millions) filter (where month = {month})").alias("sales"))
+        .where(F.array_max("sales").isNotNull())
     )
-    loaded_at = "if(sales[{slot}] is not null, _loaded_at, null)"
+    if_filled = "filter (where sales[{slot}] is not null)"
     return loads.groupBy(*SERIES, "year").agg(
-        per_month(f"max_by(sales[{{slot}}], {loaded_at})").alias("sales"),
-        per_month(f"max({loaded_at})").alias("loaded_at"),
+        per_month("max_by(sales[{slot}], _loaded_at) " + if_filled).alias("sales"),
+        per_month("max(_loaded_at) " + if_filled).alias("loaded_at"),
     )
 
 
-def sales_years(raw: DataFrame, adjusted: bool = False) -> DataFrame:
-    """One row per area, category and year, with the year's monthly `sales`."""
-    return latest_by_year(sales_figures(raw, adjusted)).drop("loaded_at")
+def sales_years(raw: DataFrame, measure: Measure = SALES) -> DataFrame:
+    """One row per area, category and year, with the measure's monthly figures in `sales`."""
+    return latest_by_year(sales_figures(raw, measure)).drop("loaded_at")
 
 
 def merge_figures(stored: DataFrame, figures: DataFrame) -> DataFrame:
@@ -77,13 +71,13 @@ def per_month(template: str) -> Column:
 
 def is_complete(slots: str = "sales") -> Column:
     """Whether all twelve months have a figure."""
-    return array_count(F.col(slots)) == len(MONTHS)
+    return F.expr(" and ".join(f"{slots}[{month - 1}] is not null" for month in MONTHS))
 
 
-def other_year(offset: int) -> Column:
-    """The series' `sales` that many years later, or earlier if negative; all null if absent."""
+def other_year(offset: int, slots: str = "sales") -> Column:
+    """The series' slots that many years later, or earlier if negative; all null if absent."""
     frame = Window.partitionBy(*SERIES).orderBy("year").rangeBetween(offset, offset)
-    return F.coalesce(F.first("sales").over(frame), per_month("cast(null as double)"))
+    return F.coalesce(F.first(slots).over(frame), per_month("cast(null as double)"))
 
 
 def history(years: int) -> Column:
@@ -100,6 +94,11 @@ def by_month(rows: DataFrame, slots: str = "sales", name: str = "sales_millions"
     )
 
 
+def own_period() -> Column:
+    """The `period` of a `by_month` row."""
+    return period_label(month_index(F.col("year"), F.col("month"))).alias("period")
+
+
 def monthly_sales(years: DataFrame, lags: Sequence[int] = ()) -> DataFrame:
     """One row per month with a figure, with its `month_index` and `period`.
 

@@ -1,6 +1,7 @@
 """Grouping series by the shape of their year, so that planners can share a calendar per group."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from stocktide.functions.arithmetic import array_total
 from stocktide.functions.literals import constant
 from stocktide.operators.seasonality import month_profiles
 from stocktide.operators.series import SERIES, is_complete, per_month
+from stocktide.scaling.threads import side_by_side
 from stocktide.sources.scratch import materialize
 
 CLUSTERS = 6
@@ -59,7 +61,8 @@ def _fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
     )
     # The block solver fails when there are fewer distinct shapes than clusters.
     estimator = KMeans(featuresCol="shape", k=clusters, maxIter=_MAX_ITERATIONS, solver="row")
-    fits = [estimator.fit(points, {estimator.seed: seed}) for seed in _SEEDS]
+    runs = [partial(estimator.copy({estimator.seed: seed}).fit, points) for seed in _SEEDS]
+    fits = side_by_side(shapes.sparkSession, *runs)
     # Runs that reach the same grouping differ in the last digits of their cost, hence the format.
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.labels import CATEGORY_NAMES, category_name
+from stocktide.functions.measures import SALES
 from stocktide.functions.periods import calendar_columns, period_year
 
-# The dashboard's defaults: the measure that it reads, its categories and its years.
-SALES_MEASURE = "SM"
+# The dashboard's default categories and years.
 CLOTHING_CODES = ("448", "4481")
 FIRST_YEAR = 2019
 LAST_YEAR = 2024
@@ -41,23 +41,21 @@ class Selection:
 DEFAULT_SELECTION = Selection()
 
 
-def is_sales(adjusted: bool = False) -> Column:
-    """Whether a raw, staged or fact row holds sales, by default without seasonal adjustment."""
-    variant = "yes" if adjusted else "no"
-    return (F.col("data_type_code") == SALES_MEASURE) & (F.col("seasonally_adj") == variant)
-
-
 def selected_series(rows: DataFrame, category_codes: Sequence[str]) -> DataFrame:
     """The whole history of the categories' unadjusted sales, so that growth keeps its bases."""
-    return rows.where(is_sales() & F.col("category_code").isin(list(category_codes)))
+    return rows.where(SALES.matches() & F.col("category_code").isin(list(category_codes)))
 
 
-def in_years(rows: DataFrame, year_min: int = FIRST_YEAR, year_max: int = LAST_YEAR) -> DataFrame:
-    """The rows whose period lies in the years, with the period's calendar columns."""
-    period = F.col("period")
-    return rows.where(period_year(period).between(year_min, year_max)).withColumns(
-        calendar_columns(period)
-    )
+def in_years(
+    rows: DataFrame, year_min: int = FIRST_YEAR, year_max: int = LAST_YEAR, strict: bool = True
+) -> DataFrame:
+    """The rows whose period lies in the years, with its `calendar_columns`.
+
+    With `strict` off, a period that cannot be read lies in no year instead of failing the job.
+    """
+    calendar = calendar_columns(F.col("period"), strict)
+    year = period_year(F.col("period")) if strict else calendar["year"]
+    return rows.where(year.between(year_min, year_max)).withColumns(calendar)
 
 
 def sales_slice(rows: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -84,7 +82,7 @@ def star_slice(
     """
     selection_key = [name for name in ("geo_level", "category_code") if name in categories.columns]
     return _as_slice(
-        fact.where(is_sales())
+        fact.where(SALES.matches())
         .withColumnRenamed("region_code", "geo_level")
         .join(dates.where(F.col("year").between(year_min, year_max)), "period")
         .join(categories, selection_key)
@@ -117,7 +115,8 @@ def default_selection(rows: DataFrame) -> DataFrame:
     """
     area = Window.partitionBy("geo_level")
     is_clothing = F.col("category_name").isin([CATEGORY_NAMES[code] for code in CLOTHING_CODES])
-    selected = F.when(F.bool_or(is_clothing).over(area), is_clothing).otherwise(F.col("position") <= 2)
+    has_clothing = F.bool_or(is_clothing).over(area)
+    selected = F.when(has_clothing, is_clothing).otherwise(F.col("position") <= 2)
     return (
         rows.withColumnRenamed("region_code", "geo_level")
         .select("geo_level", "category_code")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.cells import figure, is_figure, is_published, is_suppressed
+from stocktide.functions.cells import figure, is_published, is_suppressed
 from stocktide.functions.periods import has_period
 
 
@@ -36,7 +36,7 @@ def staging_losses(raw: DataFrame) -> DataFrame:
         F.when(cell.isNull(), "null_cell")
         .when(is_suppressed(cell), "suppressed")
         .when(~has_period(F.col("time_slot_id")), "no_period")
-        .when(~is_figure(cell), "unreadable")
+        .when(figure(cell).isNull(), "unreadable")
         .otherwise("kept")
     )
     category_rows = F.sum("row_count").over(Window.partitionBy("category_code"))

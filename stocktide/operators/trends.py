@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.arithmetic import growth, ratio
 from stocktide.functions.cells import is_suppressed
+from stocktide.functions.measures import SALES
 from stocktide.functions.periods import period_label, real_month_index
 from stocktide.operators.series import SERIES, monthly_sales, months_ago, sales_years
-from stocktide.operators.slices import is_sales
 
 # The lags that `monthly_sales` must supply for `trailing_average`, and for `yoy(0)` and `yoy(1)`.
 TRAILING_LAGS = tuple(range(1, 12))
@@ -110,7 +110,7 @@ def series_gaps(raw: DataFrame) -> DataFrame:
         .withColumn("month_index", F.explode(F.sequence("first", "last")))
     )
     suppressed = (
-        raw.where(is_sales() & is_suppressed(F.col("cell_value")))
+        raw.where(SALES.matches() & is_suppressed(F.col("cell_value")))
         .select(*SERIES, real_month_index(F.col("time_slot_id")).alias("month_index"))
         .distinct()
         .withColumn("suppressed", F.lit(True))

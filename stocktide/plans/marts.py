@@ -1,11 +1,14 @@
 """Building the star schema from the raw table, in full or for newly fetched areas only."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stocktide.operators import dimensions
 from stocktide.operators.facts import fact_sales
 from stocktide.operators.staging import stage_observations
 from stocktide.plans.landing import FeedLoad, reload_areas
+from stocktide.scaling.threads import side_by_side
 from stocktide.sources.tables import (
     DIM_CATEGORY,
     DIM_DATE,
@@ -39,12 +42,10 @@ def build_marts(
     build; with `strict_periods` off it gets a date row without year or month instead.
     """
     with warehouse.publish() as draft:
-        staged = staging(draft)
-        # The dimensions come first because they are cheap and can reject the data.
-        _replace_dimensions(draft, staged, areas, strict_periods)
-        draft.replace(FACT_SALES, fact_sales(staged))
+        draft.replace(FACT_SALES, fact_sales(staging(draft)))
+        _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)
-    publish_staging_view(staged)
+    publish_staging_view(staging(draft))
 
 
 def refresh_marts(
@@ -66,7 +67,7 @@ def refresh_marts(
         elif load.rows_loaded:
             draft.add(FACT_SALES, fact_sales(stage_observations(load.rows)))
         if load.rows_loaded or not were_current:
-            _replace_dimensions(draft, draft.read(FACT_SALES), areas, strict_periods)
+            _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)
     publish_staging_view(staging(draft))
     return load
@@ -83,12 +84,15 @@ def read_star(release: Release) -> DataFrame:
     )
 
 
-def _replace_dimensions(
-    draft: Draft, rows: DataFrame, areas: DataFrame | None, strict_periods: bool
-) -> None:
-    draft.replace(DIM_DATE, dimensions.dim_date(rows, strict_periods))
-    draft.replace(DIM_CATEGORY, dimensions.dim_category(rows))
+def _replace_dimensions(draft: Draft, areas: DataFrame | None, strict_periods: bool) -> None:
+    """The stored fact has the same keys as staging, in columns that are far cheaper to read."""
+    fact = draft.read(FACT_SALES)
+    models = {
+        DIM_DATE: dimensions.dim_date(fact, strict_periods),
+        DIM_CATEGORY: dimensions.dim_category(fact),
+    }
     if areas is not None:
-        draft.replace(DIM_REGION, dimensions.dim_region(areas))
+        models[DIM_REGION] = dimensions.dim_region(areas)
     elif not draft.holds(DIM_REGION):
-        draft.replace(DIM_REGION, dimensions.national_region(draft.spark))
+        models[DIM_REGION] = dimensions.national_region(draft.spark)
+    side_by_side(draft.spark, *(partial(draft.replace, *model) for model in models.items()))

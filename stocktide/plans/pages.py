@@ -3,15 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stocktide.functions.clock import utc_now
 from stocktide.operators import corpus, scraping
+from stocktide.operators.topics import write_topic_pages
 from stocktide.operators.wiki import knowledge_index
-from stocktide.operators.writing import write_topic_pages
 from stocktide.scaling.joins import broadcast_if_small
-from stocktide.sources.tables import CORPUS, KNOWLEDGE_INDEX, PAGE_HISTORY, TOPIC_PAGES
+from stocktide.sources.tables import CORPUS, FETCH_LOG, KNOWLEDGE_INDEX, PAGE_HISTORY, TOPIC_PAGES
 from stocktide.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,25 +31,17 @@ class PageLoad:
 def load_pages(warehouse: Warehouse, fetches: DataFrame, targets: DataFrame) -> PageLoad:
     """Append the fetched pages of the targets to the history, and refresh the corpus.
 
-    Failed and empty fetches are counted and skipped. A fetch that the history already holds is not
-    appended again, but a new fetch of an unchanged page is.
+    Failed and empty fetches are skipped, and the fetch log says which they were. A fetch that the
+    history already holds is not appended again, but a new fetch of an unchanged page is.
     """
-    outcomes = (scraping.FAILED, scraping.EMPTY, scraping.LOADED)
-    tally = (
-        scraping.fetch_outcomes(fetches, targets)
-        .agg(
-            F.count("*").alias("attempted"),
-            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
-            F.min("fetch_id").alias("first_id"),
-            F.max("fetch_id").alias("last_id"),
-        )
-        .first()
-    )
     with warehouse.publish() as draft:
+        outcomes = draft.add(FETCH_LOG, scraping.fetch_outcomes(fetches, targets))
+        tally = _tally(outcomes)
         # The range lets Parquet skip the parts of the history that cannot hold these fetches.
-        stored = draft.read(PAGE_HISTORY).where(F.col("fetch_id").between(tally.first_id, tally.last_id))
-        unseen = scraping.loadable_pages(fetches, targets).join(stored, "fetch_id", "left_anti")
-        appended = draft.add(PAGE_HISTORY, unseen.withColumn("_loaded_at", utc_now()))
+        in_range = F.col("fetch_id").between(tally.first_id, tally.last_id)
+        unseen = outcomes.join(draft.read(PAGE_HISTORY).where(in_range), "fetch_id", "left_anti")
+        pages = scraping.loadable_pages(fetches, unseen)
+        appended = draft.add(PAGE_HISTORY, pages.withColumn("_loaded_at", utc_now()))
         _merge_into_corpus(draft, appended if draft.holds(CORPUS) else draft.read(PAGE_HISTORY))
     load = PageLoad(tally.attempted, tally.failed, tally.empty, tally.loaded, appended.count())
     log.info(
@@ -81,6 +73,15 @@ def draft_topic_pages(warehouse: Warehouse, wiki: DataFrame) -> DataFrame:
         return draft.replace(TOPIC_PAGES, write_topic_pages(wiki, draft.read(CORPUS)))
 
 
+def _tally(outcomes: DataFrame) -> Row:
+    return outcomes.agg(
+        F.count("*").alias("attempted"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in scraping.OUTCOMES),
+        F.min("fetch_id").alias("first_id"),
+        F.max("fetch_id").alias("last_id"),
+    ).first()
+
+
 def _merge_into_corpus(draft: Draft, pages: DataFrame) -> None:
     offered = corpus.current_pages(pages)
     if draft.holds(CORPUS):

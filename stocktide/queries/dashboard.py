@@ -1,8 +1,11 @@
 """The dashboard's tables for every area. Most take a `selection` of categories and years."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.functions.measures import SALES
 from stocktide.operators import kpis, slices
 from stocktide.operators.dimensions import dim_category
 from stocktide.operators.facts import fact_sales
@@ -23,11 +26,17 @@ def action_calendar(
     return kpis.action_calendar(_totals(spark, data_dir, selection)).drop("row_count")
 
 
-def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every area's headline figures under its default filters, from stored marts."""
+def dashboard_report(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] | None = None,
+    year_min: int = slices.FIRST_YEAR,
+    year_max: int = slices.LAST_YEAR,
+) -> DataFrame:
+    """Every area's headline figures from stored marts, by default for its own default selection."""
     warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
     build_marts(warehouse, strict_periods=False)
-    return dashboard(warehouse.current()).headlines
+    return dashboard(warehouse.current(), categories, year_min, year_max).headlines
 
 
 def dashboard_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +71,7 @@ def monthly_trend(
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average sales per calendar month of every category, as if each were selected alone."""
-    sales = read_staged(spark, data_dir).where(slices.is_sales() & F.isnotnull("category_code"))
+    sales = read_staged(spark, data_dir).where(SALES.matches() & F.isnotnull("category_code"))
     return kpis.seasonal_profile(kpis.month_totals(slices.in_years(sales), SERIES), SERIES)
 
 
@@ -91,8 +100,8 @@ def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's headline figures under its default filters, as the strings a report shows."""
     staged = read_staged(spark, data_dir)
     chosen = slices.default_selection(staged).where("selected")
-    sliced = slices.in_years(staged.where(slices.is_sales()).join(chosen, list(SERIES), "left_semi"))
-    return kpis.kpi_labels(kpis.headline_figures(kpis.month_totals(sliced)))
+    totals = kpis.month_totals(slices.in_years(staged.where(SALES.matches()), strict=False), SERIES)
+    return kpis.kpi_labels(kpis.headline_figures(totals.join(chosen, list(SERIES), "left_semi")))
 
 
 def latest_kpis(

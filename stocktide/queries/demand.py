@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.operators import markets, models, seasonality, shapes, trends
+from stocktide.functions.measures import ADJUSTED_SALES, SALES_CHANGE
+from stocktide.operators import expectations, markets, models, seasonality, shapes, trends
 from stocktide.operators.dimensions import category_hierarchy
 from stocktide.queries.starting_points import read_sales_years, read_staged
 from stocktide.sources.inputs import read_input
@@ -37,7 +38,7 @@ def holiday_season_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def implied_seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's seasonal factors, recovered as a cross-check on the seasonal index."""
     return seasonality.implied_seasonal_factors(
-        read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, adjusted=True)
+        read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, ADJUSTED_SALES)
     )
 
 
@@ -76,6 +77,23 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.series_gaps(read_input(spark, data_dir, OBSERVATIONS))
 
 
+def gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for each suppressed or missing month, from its year and the usual season."""
+    return expectations.gap_estimates(read_sales_years(spark, data_dir))
+
+
+def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that lie so far from their year and season that they would distort averages."""
+    return expectations.sales_outliers(read_sales_years(spark, data_dir))
+
+
+def published_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose growth disagrees with the publisher's own percent change."""
+    return expectations.published_change_audit(
+        read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, SALES_CHANGE)
+    )
+
+
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market sales added up to regions and to a national total, per category and month."""
     areas = read_input(spark, data_dir, AREAS)

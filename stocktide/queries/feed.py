@@ -7,6 +7,7 @@ from stocktide.operators import feed, profiles
 from stocktide.plans import landing
 from stocktide.queries.starting_points import warehouse_holding
 from stocktide.sources.inputs import read_input
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import OBSERVATIONS, PAYLOADS, RAW_OBSERVATIONS, SCRAPED_PAGES
 from stocktide.sources.warehouse import Warehouse
 
@@ -31,6 +32,17 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.revisions(read_input(spark, data_dir, PAYLOADS))
 
 
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sales figures are still revised at each age, to tell when one has settled."""
+    return feed.revision_profile(read_input(spark, data_dir, PAYLOADS))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which areas live on an old snapshot because their later responses were refused."""
+    statuses = feed.response_statuses(read_input(spark, data_dir, PAYLOADS))
+    return feed.freshness(materialize(statuses))
+
+
 def feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table, loaded with the newest usable response of each area."""
     warehouse = Warehouse.temporary(spark)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import wiki
+from stocktide.operators.answers import answer_questions
 from stocktide.operators.corpus import page_versions
 from stocktide.operators.search import search_corpus
-from stocktide.operators.writing import answer_questions
 from stocktide.plans.pages import build_knowledge_base, draft_topic_pages, merge_corpus
 from stocktide.queries.starting_points import read_corpus, warehouse_holding
 from stocktide.sources.inputs import read_input
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import PAGE_HISTORY, QUESTIONS, SCRAPED_PAGES, WIKI_PAGES
 from stocktide.sources.warehouse import Warehouse
 
@@ -26,7 +27,8 @@ def wiki_front_matter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every wiki page cites at least three pages that exist in the corpus."""
-    return wiki.citation_check(read_input(spark, data_dir, WIKI_PAGES), read_corpus(spark, data_dir))
+    pages = read_input(spark, data_dir, WIKI_PAGES)
+    return wiki.citation_check(pages, read_corpus(spark, data_dir))
 
 
 def wiki_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to each analyst's question, quoted with citations from the wiki and the corpus."""
     return answer_questions(
         read_input(spark, data_dir, QUESTIONS),
-        read_corpus(spark, data_dir),
+        materialize(read_corpus(spark, data_dir)),
         read_input(spark, data_dir, WIKI_PAGES),
     )
 

@@ -7,7 +7,7 @@ from stocktide.functions.text import slug
 from stocktide.operators import corpus, scraping
 from stocktide.plans.pages import load_pages, merge_corpus
 from stocktide.queries.starting_points import read_corpus, warehouse_holding
-from stocktide.sources.inputs import read_input
+from stocktide.sources.inputs import read_for_all_cores, read_input
 from stocktide.sources.tables import (
     CORPUS,
     FETCHES,
@@ -21,7 +21,7 @@ from stocktide.sources.warehouse import Warehouse
 
 def pages_to_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched HTML as markdown, keeping the article and dropping the site's furniture."""
-    return scraping.pages_to_markdown(read_input(spark, data_dir, HTML_PAGES))
+    return scraping.pages_to_markdown(read_for_all_cores(spark, data_dir, HTML_PAGES))
 
 
 def page_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,21 @@ def page_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scraping.load_summary(*_fetches_and_targets(spark, data_dir))
 
 
+def target_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every target with its newest page and the misses since, to tell what needs a new fetch."""
+    return scraping.target_manifest(
+        read_input(spark, data_dir, TARGETS),
+        page_load_status(spark, data_dir),
+        read_input(spark, data_dir, SCRAPED_PAGES),
+    )
+
+
 def page_scrape_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page history after appending the newly fetched pages."""
     warehouse = warehouse_holding(spark, data_dir, PAGE_HISTORY)
     load_pages(warehouse, *_fetches_and_targets(spark, data_dir))
-    return warehouse.read(PAGE_HISTORY).select(*corpus.PAGE_COLUMNS, slug(F.col("url")).alias("slug"))
+    history = warehouse.read(PAGE_HISTORY)
+    return history.select(*corpus.PAGE_COLUMNS, slug(F.col("url")).alias("slug"))
 
 
 def corpus_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +66,8 @@ def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     merge_corpus(warehouse, read_input(spark, data_dir, SCRAPED_PAGES))
     before = warehouse.read(CORPUS)
-    merge_corpus(warehouse, scraping.loadable_pages(*_fetches_and_targets(spark, data_dir)))
+    fetches = read_input(spark, data_dir, FETCHES)
+    merge_corpus(warehouse, scraping.loadable_pages(fetches, page_load_status(spark, data_dir)))
     return corpus.corpus_changes(before, warehouse.read(CORPUS))
 
 

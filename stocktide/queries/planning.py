@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.functions.measures import INVENTORIES
 from stocktide.operators import models, planning, trends
 from stocktide.queries.starting_points import read_sales_years
 
@@ -18,6 +19,18 @@ def stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.stock_risk(read_sales_years(spark, data_dir))
 
 
+def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long reported stock would last, and where it has outgrown or fallen behind sales."""
+    return planning.months_of_supply(
+        read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, INVENTORIES)
+    )
+
+
+def calendar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which categories the action calendar's peak and markdown months hold true."""
+    return planning.calendar_fit(read_sales_years(spark, data_dir))
+
+
 def negative_yoy_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months by which a category has run below last year twice or more in a row."""
     return trends.negative_yoy_streaks(read_sales_years(spark, data_dir))

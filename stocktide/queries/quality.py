@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.functions.measures import SALES
 from stocktide.operators import checks, dimensions, facts, profiles
-from stocktide.operators.slices import CLOTHING_CODES, SALES_MEASURE
+from stocktide.operators.slices import CLOTHING_CODES
+from stocktide.operators.staging import stage_observations
 from stocktide.plans import quality
 from stocktide.plans.landing import load_feed
 from stocktide.plans.marts import build_marts
-from stocktide.operators.staging import stage_observations
 from stocktide.queries.starting_points import read_staged, warehouse_holding
+from stocktide.scaling.threads import side_by_side
 from stocktide.sources.inputs import read_input
 from stocktide.sources.tables import (
     AREAS,
@@ -43,17 +45,21 @@ def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact keys that have no row in their dimension."""
+    """The fact keys that have no row in their dimension. They are those of the staged rows."""
+    fact_keys = read_staged(spark, data_dir).withColumnRenamed("geo_level", "region_code")
     parents = {rows.columns[0]: rows for rows in _dimensions(spark, data_dir).values()}
-    return checks.broken_relationships(facts.fact_sales(read_staged(spark, data_dir)), parents)
+    return checks.broken_relationships(fact_keys, parents)
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's row counts from response to landing, staging to fact, and fact to star."""
     landed = Warehouse.temporary(spark)
-    load_feed(landed, read_input(spark, data_dir, PAYLOADS))
     built = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
-    build_marts(built, strict_periods=False)
+    side_by_side(
+        spark,
+        lambda: load_feed(landed, read_input(spark, data_dir, PAYLOADS)),
+        lambda: build_marts(built, strict_periods=False),
+    )
     return quality.reconcile_landing(landed.current()).unionByName(
         quality.reconcile_marts(built.current())
     )
@@ -77,7 +83,7 @@ def growth_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest clothing sales rows of every area, to spot-check a build."""
     fact = facts.fact_sales(read_staged(spark, data_dir))
-    return facts.recent_periods(fact, CLOTHING_CODES[0], SALES_MEASURE)
+    return facts.recent_periods(fact, CLOTHING_CODES[0], SALES.code)
 
 
 def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

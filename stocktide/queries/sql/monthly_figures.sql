@@ -1,8 +1,4 @@
 -- The winning sales figure of every area, category, adjustment variant and real month.
-SELECT DISTINCT ON (geo_level, category_code, seasonally_adj, month_index)
-    geo_level, category_code, seasonally_adj, period, month_index,
-    (month_index // 12)::INT AS year, (month_index % 12 + 1)::INT AS month, sales_millions AS sales
-FROM {{staged_rows}}
-WHERE data_type_code = 'SM' AND outcome = 'kept' AND category_code IS NOT NULL
-  AND month_index IS NOT NULL
-ORDER BY _loaded_at DESC, sales_millions DESC
+SELECT * EXCLUDE (data_type_code) RENAME (figure AS sales)
+FROM {{winning_figures}}
+WHERE data_type_code = 'SM'

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.functions.measures import SALES, Measure
 from stocktide.operators.corpus import current_pages
 from stocktide.operators.series import sales_years
 from stocktide.operators.staging import stage_observations
@@ -15,9 +16,9 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_observations(read_input(spark, data_dir, OBSERVATIONS))
 
 
-def read_sales_years(spark: SparkSession, data_dir: str, adjusted: bool = False) -> DataFrame:
-    """The clean sales series, one row per year."""
-    return sales_years(read_input(spark, data_dir, OBSERVATIONS), adjusted)
+def read_sales_years(spark: SparkSession, data_dir: str, measure: Measure = SALES) -> DataFrame:
+    """The clean series of a measure, one row per year."""
+    return sales_years(read_input(spark, data_dir, OBSERVATIONS), measure)
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

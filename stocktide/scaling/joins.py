@@ -19,8 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows, marked for broadcast if they fit; otherwise the join is left to shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """The rows, marked for broadcast if they fit.
+
+    Otherwise they get a shuffle of their own, so that a hot key on the other side can be split.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("rebalance")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,7 +8,7 @@ Both ways give the same rows, so a misjudged size can cost time but never change
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocktide.scaling.joins import lookup
@@ -24,6 +24,16 @@ _MAX_LISTED_GROUPS = 1000
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """The first rows of each group, numbered by `position`.
+
+    Spark cuts every group to that many rows before the shuffle too, so no group is too large.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 @dataclass(frozen=True)
@@ -38,11 +48,12 @@ class Groups:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Estimate the group sizes in one narrow pass.
 
-        The result also serves any table made from `rows` that has no more rows per group.
+        The result also serves any table made from `rows` that has no more rows per group. Without
+        keys, all rows form one group.
         """
         max_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-        group_hash = F.xxhash64(*keys)
+        group_hash = _group_hash(keys)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group_hash).count()
         large = sizes.where(F.col("count") > max_rows * fraction).take(_MAX_LISTED_GROUPS + 1)
         if not large:
@@ -59,17 +70,25 @@ class Groups:
             oversized(rows.where(self.is_oversized))
         )
 
+    def with_window(self, rows: DataFrame, order: Order, columns: WindowColumns) -> DataFrame:
+        """Add columns over a plain window, which is the way for ordinary groups."""
+        window = Window.partitionBy("_group", *self.keys).orderBy(*order)
+        # Shuffling by the keys alone lets a later aggregation by them stay where it is.
+        return (
+            rows.repartition(*self.keys or [1])
+            .withColumn("_group", _group_hash(self.keys))
+            .withColumns(columns(window))
+            .drop("_group")
+        )
+
     def with_lags(
         self, rows: DataFrame, order: Order, lags: Mapping[str, tuple[str, int]]
     ) -> DataFrame:
         """Add a column for each `name: (column, offset)`: the value that many rows earlier."""
 
-        def lagged(window) -> dict[str, Column]:
+        def lagged(window: WindowSpec) -> dict[str, Column]:
             return {name: F.lag(*lag).over(window) for name, lag in lags.items()}
 
-        def ordinary(part: DataFrame) -> DataFrame:
-            return part.withColumns(lagged(Window.partitionBy(*self.keys).orderBy(*order)))
-
         def oversized(part: DataFrame) -> DataFrame:
             # Cut each group into blocks, and lend the last rows of a block to the next one.
             reach = max(offset for _, offset in lags.values())
@@ -85,29 +104,23 @@ class Groups:
                 .select(*part.columns, *lags)
             )
 
-        return self.apply(rows, ordinary, oversized)
+        return self.apply(rows, lambda part: self.with_window(part, order, lagged), oversized)
 
     def with_running_sums(
         self, rows: DataFrame, order: Order, amounts: Mapping[str, Column]
     ) -> DataFrame:
         """Add a column for each `name: amount`: the sum up to this row. Amounts are not null."""
 
-        def running(amount: Column, window) -> Column:
-            return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-        def ordinary(part: DataFrame) -> DataFrame:
-            window = Window.partitionBy(*self.keys).orderBy(*order)
-            return part.withColumns({name: running(x, window) for name, x in amounts.items()})
+        def running(window: WindowSpec) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+            return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
 
         def oversized(part: DataFrame) -> DataFrame:
-            window = Window.partitionBy("_range", *self.keys).orderBy("_row")
-            sums = [
-                (F.col(f"_earlier_{name}") + running(amount, window)).alias(name)
-                for name, amount in amounts.items()
-            ]
+            in_range = running(Window.partitionBy("_range", *self.keys).orderBy("_row"))
+            sums = [(F.col(f"_earlier_{name}") + in_range[name]).alias(name) for name in amounts]
             return self._in_ranges(part, order, amounts).select(*part.columns, *sums)
 
-        return self.apply(rows, ordinary, oversized)
+        return self.apply(rows, lambda part: self.with_window(part, order, running), oversized)
 
     def _in_ranges(self, rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
         """Sort the rows into ranges and tell each what its group holds in earlier ranges.
@@ -121,7 +134,8 @@ class Groups:
         ranged = materialize(
             told_apart.repartitionByRange(*self.keys, *order, "_row")
             .sortWithinPartitions(*self.keys, *order)
-            .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+            .withColumn("_range", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
         )
         subtotals = ranged.groupBy(*self.keys, "_range").agg(
             F.min("_row").alias("_first_row"),
@@ -135,3 +149,13 @@ class Groups:
         names = [f"_earlier_{name}" for name in amounts]
         earlier = {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in names}
         return lookup(ranged, materialize(subtotals.withColumns(earlier)), [*self.keys, "_range"])
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    """One number per group, by which rows sort much faster than by several texts.
+
+    The first key gives the low half only. Groups that differ in nothing else, such as one category
+    in all areas, thus stay together in written files, and a filter on them skips the other pages.
+    """
+    high, low = (F.xxhash64(F.lit(0), *part) for part in (keys[1:], keys[:1]))
+    return F.shiftleft(high, 32).bitwiseOR(F.shiftrightunsigned(low, 32))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.clock import in_utc
+from stocktide.sources.files import Files
 from stocktide.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def input_path(data_dir: str, table: Table) -> str:
     """Where a table lies in the data folder."""
@@ -21,6 +24,18 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """`read_input` ahead of costly work per row.
+
+    Parquet splits only between row groups, so a small table is dealt out to the cores. A large one
+    has row groups enough and is not shuffled.
+    """
+    rows, path = read_input(spark, data_dir, table), input_path(data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Files(spark, path).size(path) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

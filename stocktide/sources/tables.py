@@ -102,6 +102,12 @@ REFRESH_LOG = Table(
 
 # The warehouse: pages and the knowledge base.
 
+FETCH_LOG = Table(
+    "fetch_log",
+    "fetch_id bigint, run_date date, url string, source_name string, fetched_at timestamp_ntz, "
+    "outcome string, chars int",
+    key=("fetch_id",),
+)
 PAGE_HISTORY = Table("page_history", f"fetch_id bigint, {SCRAPED_PAGES.schema}")
 CORPUS = Table(
     "corpus",
@@ -152,6 +158,7 @@ WAREHOUSE_TABLES = (
     FACT_SALES,
     QUALITY_REPORT,
     REFRESH_LOG,
+    FETCH_LOG,
     PAGE_HISTORY,
     CORPUS,
     KNOWLEDGE_INDEX,

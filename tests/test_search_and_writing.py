@@ -6,9 +6,10 @@ import re
 import pytest
 
 from stocktide.operators import wiki
+from stocktide.operators.answers import NO_ANSWER, answer_questions
 from stocktide.operators.corpus import current_pages
 from stocktide.operators.search import search_corpus
-from stocktide.operators.writing import NO_ANSWER, answer_questions, write_topic_pages
+from stocktide.operators.topics import write_topic_pages
 from stocktide.queries import knowledge
 from stocktide.queries.starting_points import read_corpus
 from stocktide.sources.inputs import read_input
