@@ -110,7 +110,13 @@ class Commands:
         """Store the files that have landed since a stream last ran."""
         follow, followed, static = STREAMS[self.options.stream]
         arrivals = stream_input(self.spark, self.options.data, followed)
-        follow(self._warehouse(), arrivals, *map(self._read, static), interval=self.options.interval)
+        lookups = [self._read(table) for table in static]
+        follow(self._warehouse(), arrivals, *lookups, interval=self.options.interval)
+
+    def unused(self) -> None:
+        """List the data folders that the newest release no longer needs. Nothing is removed."""
+        for folder in self._warehouse().unused_folders():
+            print(folder)
 
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
@@ -145,9 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made reports.")
 
-    def add(method: Callable, *option_groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(method: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = method.__name__.replace("_", "-"), method.__doc__
-        command = commands.add_parser(name, help=summary, description=summary, parents=option_groups)
+        command = commands.add_parser(name, help=summary, description=summary, parents=parents)
         command.set_defaults(method=method)
         return command
 
@@ -162,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.check, warehouse, output)
     add(Commands.knowledge_base, data, warehouse)
     add(Commands.ask, data, warehouse).add_argument("question")
+    add(Commands.unused, warehouse)
 
     tabs = add(Commands.dashboard, warehouse, output)
     tabs.add_argument("--category", action="append", help="a code or name; may be repeated")

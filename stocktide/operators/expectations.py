@@ -8,7 +8,7 @@ function starts from `sales_years`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.arithmetic import TOLERANCE, array_count, array_median, growth, ratio
+from stocktide.functions.arithmetic import TOLERANCE, array_median, growth, ratio
 from stocktide.functions.periods import month_index, period_label
 from stocktide.operators.series import SERIES, by_month, history, own_period, per_month
 

@@ -52,7 +52,8 @@ def action_calendar(
     rules: Mapping[str, Sequence[int]] = ACTION_MONTHS,
 ) -> DataFrame:
     """The `seasonal_profile` with the inventory action for each month."""
-    return seasonal_profile(totals, by).withColumn("action", inventory_action(F.col("month"), rules))
+    action = inventory_action(F.col("month"), rules)
+    return seasonal_profile(totals, by).withColumn("action", action)
 
 
 def headline_figures(totals: DataFrame, by: Sequence[str] = PER_AREA) -> DataFrame:
@@ -75,7 +76,8 @@ def dec_jan_drop(totals: DataFrame, by: Sequence[str] = PER_AREA) -> DataFrame:
     return (
         _summary(totals, by)
         .where("has_dec_and_jan")
-        .withColumnsRenamed({"dec_avg": "December", "jan_avg": "January", "dec_jan_pct": "drop_pct"})
+        .withColumnsRenamed({"dec_avg": "December", "jan_avg": "January"})
+        .withColumnRenamed("dec_jan_pct", "drop_pct")
         .unpivot([*by, "drop_pct"], ["December", "January"], "month_label", "avg_sales")
         .select(*by, "month_label", "avg_sales", "drop_pct")
     )

@@ -83,28 +83,36 @@ def _fit_month_factors(all_years: pa.Array) -> pa.Array:
     Scaling years and months in turn has the same solution, but all but stalls when only a small
     year ties the months together.
     """
-    sales = all_years.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 12)
-    present, sales = ~np.isnan(sales), np.nan_to_num(sales)
-    year_counts = all_years.value_lengths().to_numpy()
-    starts = np.cumsum(year_counts) - year_counts
-    year_totals, month_totals = sales.sum(axis=1, keepdims=True), np.add.reduceat(sales, starts)
-    factors = month_totals / np.add.reduceat(present * year_totals, starts)
-    unsettled = np.ones((len(factors), 1), dtype=bool)
-    for _ in range(_MAX_FIT_STEPS):
-        shares = present * np.repeat(factors, year_counts, axis=0)
-        shares /= shares.sum(axis=1, keepdims=True)
-        coupling = np.add.reduceat(np.einsum("ym,yn->ymn", year_totals * shares, shares), starts)
-        modelled = coupling.sum(axis=2, keepdims=True)
-        # Scaling all factors alike changes no total; the constant term rules that direction out.
-        slopes = (1 + _RIDGE) * np.eye(12) - coupling / modelled + 1 / 12
-        step = np.linalg.solve(slopes, month_totals[..., None] / modelled - 1)[..., 0]
-        reach = np.maximum(np.ptp(step, axis=1, keepdims=True), _FIT_TOLERANCE)
-        factors *= np.exp(unsettled * step * np.log1p(reach) / reach)
-        unsettled &= reach > _FIT_TOLERANCE
-        if not unsettled.any():
-            break
-    offsets = np.arange(0, factors.size + 1, 12, dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, (factors / factors.mean(axis=1)[:, None]).ravel())
+
+    def fit(grids: np.ndarray) -> np.ndarray:
+        """The axes are series, year and month."""
+        present, sales = ~np.isnan(grids), np.nan_to_num(grids)
+        year_totals, month_totals = (sales.sum(axis, keepdims=True) for axis in (2, 1))
+        factors = month_totals / (present * year_totals).sum(1, keepdims=True)
+        unsettled = np.ones((len(grids), 1, 1), dtype=bool)
+        for _ in range(_MAX_FIT_STEPS):
+            shares = present * factors
+            shares /= shares.sum(2, keepdims=True)
+            coupling = shares.swapaxes(1, 2) @ (shares * year_totals)
+            modelled = coupling.sum(2, keepdims=True)
+            # Scaling all factors alike changes no total; the constant rules that direction out.
+            slopes = (1 + _RIDGE) * np.eye(12) + 1 / 12 - coupling / modelled
+            step = np.linalg.solve(slopes, month_totals.swapaxes(1, 2) / modelled - 1)
+            reach = np.maximum(np.ptp(step, 1, keepdims=True), _FIT_TOLERANCE)
+            factors *= np.exp(unsettled * step.swapaxes(1, 2) * np.log1p(reach) / reach)
+            unsettled &= reach > _FIT_TOLERANCE
+            if not unsettled.any():
+                break
+        return factors[:, 0] / factors.mean(2)
+
+    year_rows = all_years.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 12)
+    lengths = all_years.value_lengths().to_numpy()
+    fitted = np.empty((len(lengths), 12))
+    for length in np.unique(lengths):
+        alike = lengths == length
+        fitted[alike] = fit(year_rows[np.repeat(alike, lengths)].reshape(-1, length, 12))
+    offsets = np.arange(0, fitted.size + 1, 12, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, fitted.ravel())
 
 
 def demand_forecast(years: DataFrame, target_years: Sequence[int]) -> DataFrame:

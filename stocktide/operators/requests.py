@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stocktide.functions.measures import SALES
 from stocktide.functions.periods import calendar_columns
 from stocktide.operators import kpis
+from stocktide.operators.series import SERIES
 from stocktide.operators.slices import DEFAULT_SELECTION, Selection
-from stocktide.scaling.joins import lookup
+from stocktide.scaling.joins import lookup, prefilter
 
 _SETTING = ("geo_level", "category_codes", "year_min", "year_max")
 
@@ -35,9 +36,9 @@ def answer_requests(
     asked = normalize_requests(requests, defaults)
     settings = asked.select(*_SETTING).distinct()
     wanted = settings.withColumn("category_code", F.explode("category_codes"))
-    dated = staged.withColumns(calendar_columns(F.col("period"), strict=False))
-    totals = kpis.month_totals(dated.where(SALES.matches()), ["geo_level", "category_code", "year"])
-    matched = wanted.join(totals, ["geo_level", "category_code"]).where(
+    sales = prefilter(staged.where(SALES.matches()), wanted.select(*SERIES).distinct())
+    dated = sales.withColumns(calendar_columns(F.col("period"), strict=False))
+    matched = wanted.join(kpis.month_totals(dated, [*SERIES, "year"]), list(SERIES)).where(
         F.col("year").between(F.col("year_min"), F.col("year_max"))
     )
     status = (

@@ -85,6 +85,7 @@ def knowledge_index(corpus: DataFrame, wiki: DataFrame) -> DataFrame:
     )
     return (
         raw_pages.unionByName(wiki_pages, allowMissingColumns=True)
-        .withColumns({"heading": text.first_heading(F.col("content")), "chars": F.length("content")})
+        .withColumn("heading", text.first_heading(F.col("content")))
+        .withColumn("chars", F.length("content"))
         .drop("content")
     )

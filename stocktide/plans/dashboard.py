@@ -48,7 +48,9 @@ def dashboard(
     )
 
 
-def run_sql(release: Release, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_sql(
+    release: Release, sql: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run SQL over the release's tables and `staging`. Values are bound to `:name` markers."""
     for table in WAREHOUSE_TABLES:
         release.read(table).createOrReplaceTempView(table.name)

@@ -67,8 +67,8 @@ def area_report(load: FeedLoad, before: Release, after: Release) -> DataFrame:
     The `action` is 'replaced' or 'added' for a loaded area. Otherwise it is 'current' if a usable
     response was no newer than the stored one, 'refused' if none was usable, else 'untouched'.
     """
-    earlier = rows_per_area(before.read(RAW_OBSERVATIONS)).withColumnRenamed("row_count", "rows_before")
-    stored = period_ranges(after.read(RAW_OBSERVATIONS)).withColumnRenamed("row_count", "rows_after")
+    earlier = rows_per_area(before.read(RAW_OBSERVATIONS))
+    stored = period_ranges(after.read(RAW_OBSERVATIONS))
     offered = load.responses.groupBy("geo_level").agg(
         F.bool_or(F.col("status") == feed.USABLE).alias("any_usable")
     )
@@ -81,12 +81,12 @@ def area_report(load: FeedLoad, before: Release, after: Release) -> DataFrame:
         .otherwise("untouched")
     )
     return (
-        stored.join(earlier, "geo_level", "left")
+        stored.withColumnRenamed("row_count", "rows_after")
+        .join(earlier.withColumnRenamed("row_count", "rows_before"), "geo_level", "left")
         .join(offered.join(load.snapshots, "geo_level", "left"), "geo_level", "full")
         .fillna(0, ["rows_before", "rows_after"])
-        .select(
-            "geo_level", action.alias("action"), "payload_id", "rows_before", "rows_after", "last_period"
-        )
+        .withColumn("action", action)
+        .select("geo_level", "action", "payload_id", "rows_before", "rows_after", "last_period")
     )
 
 

@@ -1,5 +1,7 @@
 """The monthly job: reload the feed, load the pages, rebuild the marts and test them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def monthly_refresh(warehouse: Warehouse, data_dir: str) -> Outcome:
     An error stops the later stages. Each stage skips what it has already loaded, so after a stop
     the job is simply started again. Failed checks mark the run as failed but do not undo it.
     """
-    spark = warehouse.spark
-    reload_feed(warehouse, read_input(spark, data_dir, PAYLOADS))
-    load_pages(warehouse, read_input(spark, data_dir, FETCHES), read_input(spark, data_dir, TARGETS))
-    build_marts(warehouse, read_input(spark, data_dir, AREAS))
+    read = partial(read_input, warehouse.spark, data_dir)
+    reload_feed(warehouse, read(PAYLOADS))
+    load_pages(warehouse, read(FETCHES), read(TARGETS))
+    build_marts(warehouse, read(AREAS))
     checks = check_marts(warehouse)
     run = {"run_passed": F.lit(checks.passed), "finished_at": utc_now()}
     with warehouse.publish() as draft:

@@ -10,7 +10,7 @@ from stocktide.functions.clock import utc_now
 from stocktide.operators import corpus, scraping
 from stocktide.operators.topics import write_topic_pages
 from stocktide.operators.wiki import knowledge_index
-from stocktide.scaling.joins import broadcast_if_small
+from stocktide.scaling.joins import prefilter
 from stocktide.sources.tables import CORPUS, FETCH_LOG, KNOWLEDGE_INDEX, PAGE_HISTORY, TOPIC_PAGES
 from stocktide.sources.warehouse import Draft, Warehouse
 
@@ -85,6 +85,6 @@ def _tally(outcomes: DataFrame) -> Row:
 def _merge_into_corpus(draft: Draft, pages: DataFrame) -> None:
     offered = corpus.current_pages(pages)
     if draft.holds(CORPUS):
-        slugs = broadcast_if_small(offered.select("slug"))
-        offered = corpus.winning_pages(draft.read(CORPUS).join(slugs, "slug", "left_semi"), offered)
+        stored = prefilter(draft.read(CORPUS), offered.select("slug"))
+        offered = corpus.winning_pages(stored, offered)
     draft.add(CORPUS, offered)

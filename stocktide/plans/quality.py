@@ -58,14 +58,15 @@ def check_marts(warehouse: Warehouse) -> Outcome:
     failed = report.where(~F.col("passed")).collect()
     for check in failed:
         log.warning(
-            "%s.%s fails %s %d times", check.model, check.column_name, check.check_name, check.failures
+            "%(model)s.%(column_name)s fails %(check_name)s %(failures)d times", check.asDict()
         )
     return Outcome(report, passed=not failed)
 
 
 def reconcile_landing(release: Release) -> DataFrame:
     """Whether each loaded area has as many raw rows as its response had records."""
-    fetched = release.read(LOADED_SNAPSHOTS).select("geo_level", F.col("records").alias("row_count"))
+    snapshots = release.read(LOADED_SNAPSHOTS)
+    fetched = snapshots.select("geo_level", F.col("records").alias("row_count"))
     landed = rows_per_area(release.read(RAW_OBSERVATIONS)).join(fetched, "geo_level", "left_semi")
     return reconcile_counts("landed_equals_fetched", fetched, landed)
 
@@ -76,7 +77,8 @@ def reconcile_marts(release: Release) -> DataFrame:
     joined = fact.join(release.read(DIM_DATE), "period").join(
         release.read(DIM_CATEGORY), "category_code"
     )
-    fact_rows = rows_per_area(fact, "region_code")
-    return reconcile_counts(
-        "fact_equals_staging", rows_per_area(staging(release)), fact_rows
-    ).unionByName(reconcile_counts("star_equals_fact", fact_rows, rows_per_area(joined, "region_code")))
+    staged_rows = rows_per_area(staging(release))
+    fact_rows, star_rows = (rows_per_area(rows, "region_code") for rows in (fact, joined))
+    return reconcile_counts("fact_equals_staging", staged_rows, fact_rows).unionByName(
+        reconcile_counts("star_equals_fact", fact_rows, star_rows)
+    )

@@ -26,6 +26,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("rebalance")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the rows that match none of the keys, if that takes no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was aggregated on the join keys. Null keys match each other.
 

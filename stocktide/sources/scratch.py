@@ -30,9 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's own choice. A machine's temporary folder will do only without a cluster."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
+    if spark.sparkContext.master.startswith("local"):
+        return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")

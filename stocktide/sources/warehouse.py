@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ class Warehouse:
         self.root = self._files.absolute(root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, adopt: Mapping[Table, str] | None = None) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, adopt: Mapping[Table, str] | None = None) -> Self:
         """A warehouse in a scratch folder, starting from the Parquet data named in `adopt`."""
         warehouse = cls(spark, scratch_folder(spark))
         with warehouse.publish() as draft:

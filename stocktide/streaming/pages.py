@@ -1,5 +1,7 @@
 """Streams over scraped pages. See `run_stream` for `interval`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stocktide.plans.pages import load_pages, merge_corpus
@@ -15,11 +17,10 @@ def follow_fetches(
     The history itself remembers which fetches it holds, so a copy is recognised however late it
     comes, and the stream needs no state of its own.
     """
-    run_stream(
-        warehouse, "fetches", fetches, lambda batch: load_pages(warehouse, batch, targets), interval
-    )
+    store = partial(load_pages, warehouse, targets=targets)
+    run_stream(warehouse, "fetches", fetches, store, interval)
 
 
 def follow_history(warehouse: Warehouse, history: DataFrame, interval: str | None = None) -> None:
     """Keep the corpus current from a page history that another system appends to."""
-    run_stream(warehouse, "history", history, lambda batch: merge_corpus(warehouse, batch), interval)
+    run_stream(warehouse, "history", history, partial(merge_corpus, warehouse), interval)

@@ -45,7 +45,8 @@ WIKI_BODIES = [
     "--- \r\ntitle:\r\ntitle: second\r\nsources: \t\r\n  -   .md \r\n  - \r\n  - lost.md\r\n"
     "updated: 2026-02-30\r\n---\t",
     "---\ntags:\n  - tag\nsources:\n  - A_example_x_y.md\n  - HTTPS_A_example.md\n\t- tab.md\n---",
-    "---\ntitle:\tTabbed\nsources: inline\nsources:\nsources:\n  - late.md\nupdated:2025-12-31\n---\n",
+    "---\ntitle:\tTabbed\nsources: inline\nsources:\nsources:\n  - late.md\n"
+    "updated:2025-12-31\n---\n",
     "---\ntitle: never closed\nsources:\n  - no_scheme.md\n----\n",
     "\n---\ntitle: not first\n---\n",
     "---\n---\ntitle: after\n---\n",
@@ -71,7 +72,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         tables.QUESTIONS: _questions(),
         tables.HTML_PAGES: [{"page_id": 1}, {"page_id": 2, "url": "u", "html": "<h1>cut<p>off <"}],
     }
-    repeated = {table: rows + dice.choices(rows, k=len(rows) // 8) for table, rows in repeatable.items()}
+    repeated = {
+        table: rows + dice.choices(rows, k=len(rows) // 8) for table, rows in repeatable.items()
+    }
     for table, rows in (repeated | unique).items():
         dice.shuffle(rows)
         land(folder, table, rows[::2])
@@ -82,22 +85,40 @@ def _observations(dice: Random) -> list[dict]:
     rows = []
     for area in AREAS:
         for code in dice.sample(CODES[2:] if area == "north" else CODES, 5):
-            for measure, adjusted in [("SM", "no"), ("SM", dice.choice(["yes", None])), (None, "no")]:
+            measures = [("SM", "no"), ("SM", dice.choice(["yes", None])), (None, "no")]
+            for measure, adjusted in measures:
                 figures = [value * dice.choice([1, 1, 2]) for value in HOLIDAY_YEAR * 4]
                 shape = dice.choice([figures] * 4 + [[5] * 48, [0] * 30, [-4] * 13, figures[:11]])
-                series = {"category_code": code, "data_type_code": measure, "seasonally_adj": adjusted}
+                series = {
+                    "category_code": code,
+                    "data_type_code": measure,
+                    "seasonally_adj": adjusted,
+                }
                 rows += months(shape, dice.choice([2018, 2022]), geo_level=area, **series)
-    rows = [row for row in rows if not (row["geo_level"] == "west" and "2023" in row["time_slot_id"])]
+    rows = [
+        row for row in rows if not (row["geo_level"] == "west" and "2023" in row["time_slot_id"])
+    ]
     for row in dice.sample(rows, 90):
         row["cell_value"] = dice.choice(JUNK_CELLS + ODD_NUMBERS)
     corrections = [
-        row | {"cell_value": dice.choice(JUNK_CELLS + ODD_NUMBERS), "_loaded_at": day(dice.randint(-1, 1))}
+        row | {
+            "cell_value": dice.choice(JUNK_CELLS + ODD_NUMBERS),
+            "_loaded_at": day(dice.randint(-1, 1)),
+        }
         for row in dice.sample(rows, 150)
     ]
     strays = [row | {"time_slot_id": dice.choice(STRAY_PERIODS)} for row in dice.sample(rows, 90)]
-    crowd = [cell(dice.choice([7, 7, 7, 9, "z"]), "2023-05", _loaded_at=day(n % 3)) for n in range(1200)]
+    crowd = [
+        cell(dice.choice([7, 7, 7, 9, "z"]), "2023-05", _loaded_at=day(n % 3)) for n in range(1200)
+    ]
     valueless = [cell("z", period, geo_level="blank") for period in ("2024-01", "2024-12")]
-    return rows + corrections + strays + crowd + valueless
+    other_measures = [
+        row | {"data_type_code": code}
+        for row in rows + corrections + strays
+        if row["data_type_code"] is None
+        for code in ("IM", "PCSM")
+    ]
+    return rows + corrections + strays + crowd + valueless + other_measures
 
 
 def _payloads(dice: Random) -> list[dict]:

@@ -42,7 +42,9 @@ def test_each_of_the_fourteen_checks_can_fail(built):
             one = one.withColumns({"period": F.lit("1900-01"), "category_code": F.lit("")})
         return rows.unionByName(one).unionByName(blank)
 
-    models = {name: spoil(name, rows) for name, rows in quality.mart_models(built.current()).items()}
+    models = {
+        name: spoil(name, rows) for name, rows in quality.mart_models(built.current()).items()
+    }
     report = checks.quality_report(models, quality.MART_CHECKS)
     assert values(report, "failures", "passed") == [(1, False)] * 14
 
@@ -62,8 +64,14 @@ def test_reconciliation_counts_each_side_from_its_own_table(built):
 
 
 def test_a_row_is_listed_once_per_null_column(spark):
-    rows = [cell("z", category_code=None), cell(1, category_code=""), cell("(S)", category_code=None)]
-    found = checks.null_rows(stage_observations(frame(OBSERVATIONS, rows)), quality.REQUIRED_COLUMNS)
+    rows = [
+        cell("z", category_code=None),
+        cell(1, category_code=""),
+        cell("(S)", category_code=None),
+    ]
+    found = checks.null_rows(
+        stage_observations(frame(OBSERVATIONS, rows)), quality.REQUIRED_COLUMNS
+    )
     assert values(found, "column_name") == ["category_code", "sales_millions"]
 
 

@@ -30,19 +30,48 @@ def test_slugs_and_their_collisions(spark):
 
 def test_the_summary_also_shows_sources_that_a_run_skipped(spark):
     listed = frame(TARGETS, targets("a", "b") + targets("a", "c", source="weekly"))
-    fetches = [fetch(1, "a", "🧵 "), fetch(1, "a", "🧵 "), fetch(2, "a", "x", error=""), fetch(3, "a", "")]
+    fetches = [
+        fetch(1, "a", "🧵 "),
+        fetch(1, "a", "🧵 "),
+        fetch(2, "a", "x", error=""),
+        fetch(3, "a", ""),
+    ]
     summary = scraping.load_summary(frame(FETCHES, fetches), listed)
-    assert values(summary.drop("run_date")) == [("daily", 2, 1, 3, 1, 1, 1, 2), ("weekly", 1, 1, 0, 0, 0, 0, 0)]
+    assert values(summary.drop("run_date")) == [
+        ("daily", 2, 1, 3, 1, 1, 1, 2),
+        ("weekly", 1, 1, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_the_manifest_tells_which_targets_need_a_new_fetch(spark):
+    listed = frame(TARGETS, targets("recovered", "broke", "never worked", "new"))
+    history = frame(SCRAPED_PAGES, [page("broke", "text", 3), page("dropped", "text")])
+    misses = [fetch(1, "recovered"), fetch(2, "broke"), fetch(4, "broke"), fetch(5, "never worked")]
+    fetches = frame(FETCHES, [*misses, fetch(6, "recovered", "text")])
+    manifest = scraping.target_manifest(listed, scraping.fetch_outcomes(fetches, listed), history)
+    assert keyed(manifest, "url", "last_scraped", "misses_since", "state") == {
+        "recovered": (day(6), 0, "current"),
+        "broke": (day(3), 1, "failing"),
+        "never worked": (None, 1, "never_loaded"),
+        "new": (None, 0, "never_fetched"),
+    }
 
 
 def test_the_newest_page_of_a_slug_wins_even_if_it_is_an_error(spark):
-    pages = current(page("a/b", "good"), page("a-b", "z", 1), page("a_b", "Not found", 1), page("A/b", "x"))
-    assert keyed(pages, "slug", "url", "content") == {"a_b": ("a_b", "Not found"), "A_b": ("A/b", "x")}
+    pages = current(
+        page("a/b", "good"), page("a-b", "z", 1), page("a_b", "Not found", 1), page("A/b", "x")
+    )
+    assert keyed(pages, "slug", "url", "content") == {
+        "a_b": ("a_b", "Not found"),
+        "A_b": ("A/b", "x"),
+    }
 
 
 def test_quality_flags(spark):
     padded_error = "Shop now. " * 60 + "Nothing Found"
-    pages = current(page("a", "x" * 499), page("b", "x" * 500), page("c", padded_error), page("d", padded_error))
+    pages = current(
+        page("a", "x" * 499), page("b", "x" * 500), page("c", padded_error), page("d", padded_error)
+    )
     assert keyed(corpus.quality_flags(pages), "slug", "is_short", "is_error_page", "copies") == {
         "a": (True, False, 1),
         "b": (False, False, 1),
@@ -68,6 +97,12 @@ def test_text_that_returns_is_a_new_version(spark):
     ]
 
 
+def test_the_greatest_text_counts_where_a_scrape_has_several(spark):
+    scrapes = [page("a", text) for text in ("apple", "zinc", "mango")] + [page("a", "zinc", 1)]
+    versions = corpus.page_versions(frame(SCRAPED_PAGES, scrapes))
+    assert values(versions, "version", "scrapes", "chars") == [(1, 2, 4)]
+
+
 def test_front_matter_is_read_only_between_the_fences(spark):
     pages = wiki_pages(
         full="---\r\ntitle:  Peak \r\nsources:\r\n  - b.md\r\n- a.md\r\ntags:\r\n  - t\r\n"
@@ -89,10 +124,19 @@ def test_citations_are_counted_and_audited(spark):
         undated="---\nsources:\n  - same.md\n---\n",
         bare="No front matter",
     )
-    scrapes = [page("same", "x", 0.9), page("same", "x", 5), page("changed", "y", 1), page("gone", "not found")]
+    scrapes = [
+        page("same", "x", 0.9),
+        page("same", "x", 5),
+        page("changed", "y", 1),
+        page("gone", "not found"),
+    ]
     history = frame(SCRAPED_PAGES, scrapes)
     check = wiki.citation_check(pages, current(*scrapes))
-    assert values(check) == [("bare", 0, 0, 0, False), ("dated", 4, 3, 1, True), ("undated", 1, 1, 0, False)]
+    assert values(check) == [
+        ("bare", 0, 0, 0, False),
+        ("dated", 4, 3, 1, True),
+        ("undated", 1, 1, 0, False),
+    ]
     audit = wiki.source_audit(pages, current(*scrapes), corpus.page_versions(history))
     assert values(audit, "wiki_path", "source_file", "status") == [
         ("dated", "SAME.md", "missing"),

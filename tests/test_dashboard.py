@@ -100,7 +100,9 @@ def test_narrowing_the_years_keeps_the_growth_bases(spark):
 
 def test_the_latest_row_is_taken_whole(spark):
     latest = kpis.latest_kpis(slices.sales_slice(fact_sales(staged(months([1, 2, "z"])))))
-    assert values(latest, "period", "sales_millions", "month_over_month_pct") == [("2023-03", None, None)]
+    assert values(latest, "period", "sales_millions", "month_over_month_pct") == [
+        ("2023-03", None, None)
+    ]
 
 
 def test_the_slice_is_delivered_in_display_order(spark, tiny_data):
@@ -110,16 +112,25 @@ def test_the_slice_is_delivered_in_display_order(spark, tiny_data):
 
 def test_an_area_without_clothing_selects_its_first_two_names(spark):
     offered = {"US": ["441", "4481"], "east": ["441", "444", "9"]}
-    rows = [cell(1, geo_level=area, category_code=code) for area in offered for code in offered[area]]
+    rows = [
+        cell(1, geo_level=area, category_code=code) for area in offered for code in offered[area]
+    ]
     selected = slices.default_selection(staged(rows)).where("selected")
-    assert values(selected, "geo_level", "category_code") == [("US", "4481"), ("east", "444"), ("east", "9")]
+    assert values(selected, "geo_level", "category_code") == [
+        ("US", "4481"),
+        ("east", "444"),
+        ("east", "9"),
+    ]
 
 
 @pytest.mark.parametrize(
     ("label", "expected"),
     [
         (labels.money_label, {1234.4: "$1,234M", 2.5: "$2M", 3.5: "$4M", -0.2: "$-0M", None: None}),
-        (labels.percent_label, {-0.536: "-54%", 0.125: "12%", 12.0: "1200%", -0.0: "0%", -1e-3: "-0%"}),
+        (
+            labels.percent_label,
+            {-0.536: "-54%", 0.125: "12%", 12.0: "1200%", -0.0: "0%", -1e-3: "-0%"},
+        ),
         (labels.signed_percent_label, {0.245: "+24.5%", 0.0: "+0.0%", -0.0001: "-0.0%"}),
     ],
 )
@@ -169,6 +180,9 @@ def test_an_empty_selection_or_slice_gives_no_figures(release, filters):
 
 
 def test_sql_binds_its_values(release):
-    sql = "SELECT count(*) FROM fact_sales JOIN staging USING (period, category_code) WHERE category_code = :code"
+    sql = """
+        SELECT count(*) FROM fact_sales JOIN staging USING (period, category_code)
+        WHERE category_code = :code
+    """
     assert values(run_sql(release, sql, {"code": "4482"})) == [2]
     assert values(run_sql(release, sql, {"code": HOSTILE_CODE})) == [0]

@@ -16,14 +16,17 @@ DEFINED = [name for name in QUERIES if has_sql(name)]
 # The queries that work differently once a group is too large for a task or a side for a broadcast.
 SIZE_DEPENDENT = [
     "area_ranking",
+    "check_unique_grain",
     "corpus_search",
     "corpus_upsert",
+    "dashboard_request_batch",
     "fact_sales",
     "fact_sales_calendar",
     "fact_sales_mixed_variants",
     "feed_revisions",
     "growth_alignment_audit",
     "landing_reload",
+    "measure_frequency",
     "page_versions",
 ]
 EVERYTHING_IS_LARGE = {

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from stocktide.functions.measures import INVENTORIES
 from stocktide.operators import markets, planning, seasonality, trends
 from stocktide.operators.dimensions import category_hierarchy
 from stocktide.operators.series import sales_years
@@ -19,7 +20,11 @@ def years(rows):
 
 def test_the_latest_readable_figure_wins_and_then_the_greatest(spark):
     january = [cell(900), cell(5, _loaded_at=day(1)), cell(7, _loaded_at=day(1))]
-    ignored = [cell("(S)", _loaded_at=day(2)), cell(1, "2024-13"), cell(1, "2024-03", seasonally_adj="yes")]
+    ignored = [
+        cell("(S)", _loaded_at=day(2)),
+        cell(1, "2024-13"),
+        cell(1, "2024-03", seasonally_adj="yes"),
+    ]
     found = years([*january, cell("Z", "2024-02"), *ignored])
     assert values(found, "year", "sales") == [(2024, [7, 0] + [None] * 10)]
 
@@ -60,7 +65,9 @@ def test_the_holiday_review_pairs_december_with_the_following_january(spark):
 
 def test_the_trailing_average_needs_twelve_months_in_a_row(spark):
     rolling = trends.rolling_average(years(months([*HOLIDAY_YEAR, 160, "(S)", 1])))
-    assert keyed(rolling.where("period > '2023-10'"), "period", "months_present", "rolling_avg") == {
+    assert keyed(
+        rolling.where("period > '2023-10'"), "period", "months_present", "rolling_avg"
+    ) == {
         "2023-11": (11, None),
         "2023-12": (12, 100),
         "2024-01": (12, 110),
@@ -91,7 +98,9 @@ def test_gaps_lie_between_figures_and_count_their_suppressed_months(spark):
 
 
 def test_orders_for_a_december_peak_fall_in_october(spark):
-    window = planning.order_window(years(months(TWO_YEARS) + months([5, 5], geo_level="flat")), 2026)
+    window = planning.order_window(
+        years(months(TWO_YEARS) + months([5, 5], geo_level="flat")), 2026
+    )
     assert keyed(window, "geo_level", "order_from", "order_by") == {
         "US": (date(2026, 10, 6), date(2026, 10, 20)),
         "flat": (date(2025, 11, 6), date(2025, 11, 20)),
@@ -100,7 +109,10 @@ def test_orders_for_a_december_peak_fall_in_october(spark):
 
 def test_an_index_on_the_edge_of_the_band_is_no_risk(spark):
     risks = planning.stock_risk(years(months([90, 110, 89, 111])))
-    assert keyed(risks, "month", "risk", "gap_millions") == {3: ("overstock", -11), 4: ("understock", 11)}
+    assert keyed(risks, "month", "risk", "gap_millions") == {
+        3: ("overstock", -11),
+        4: ("understock", 11),
+    }
 
 
 def test_the_plan_scales_the_latest_full_year_and_warns_of_a_downturn(spark):
@@ -130,7 +142,9 @@ def test_regions_add_up_to_the_national_total_without_the_nations_own_figure(spa
 def test_markets_with_a_complete_year_are_ranked(spark):
     sales = {"US": [9] * 12, "b": [1] * 12, "a": [1] * 12, "c": [2] * 12, "partial": [9] * 11}
     rows = [row for area, figures in sales.items() for row in months(figures, geo_level=area)]
-    assert keyed(markets.area_ranking(years(rows)), "geo_level", "position", "cumulative_share") == {
+    assert keyed(
+        markets.area_ranking(years(rows)), "geo_level", "position", "cumulative_share"
+    ) == {
         "c": (1, 0.5),
         "a": (2, 0.75),
         "b": (3, 1.0),
@@ -150,6 +164,31 @@ def test_the_national_signal_tells_local_trouble_from_a_weak_category(spark):
 
 
 def test_a_share_uses_only_the_months_that_child_and_parent_both_have(spark):
-    raw = frame(OBSERVATIONS, months([10, 30, "(S)", 99]) + months([4, 6, 99], category_code="4481"))
+    raw = frame(
+        OBSERVATIONS, months([10, 30, "(S)", 99]) + months([4, 6, 99], category_code="4481")
+    )
     shares = markets.subcategory_share(sales_years(raw), category_hierarchy(raw))
-    assert values(shares, "category_code", "parent_code", "months", "share") == [("4481", "448", 2, 0.25)]
+    assert values(shares, "category_code", "parent_code", "months", "share") == [
+        ("4481", "448", 2, 0.25)
+    ]
+
+
+def test_supply_is_judged_against_the_same_month_a_year_before(spark):
+    sales = months([10, 10, 10, 0] + [None] * 8 + [5, 20, 10, 10])
+    stock = months([20] * 14 + [22, 20], data_type_code="IM")
+    inventories = sales_years(frame(OBSERVATIONS, stock), INVENTORIES)
+    supply = planning.months_of_supply(years(sales), inventories).where("period > '2023-02'")
+    assert keyed(supply, "period", "months_of_supply", "risk") == {
+        "2023-03": (2, None),
+        "2024-01": (4, "overstock"),
+        "2024-02": (1, "understock"),
+        "2024-03": (2.2, "balanced"),
+        "2024-04": (2, None),
+    }
+
+
+def test_the_calendar_fits_a_holiday_area_but_not_a_summer_one(spark):
+    summer_year = HOLIDAY_YEAR[6:] + HOLIDAY_YEAR[:6]
+    rows = months(HOLIDAY_YEAR) + months(HOLIDAY_YEAR[:11], geo_level="incomplete")
+    rows += months(summer_year, geo_level="coast") + months(summer_year, geo_level="lakes")
+    assert values(planning.calendar_fit(years(rows))) == [("448", 3, 1, 1, 6, 7)]

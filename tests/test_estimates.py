@@ -39,7 +39,9 @@ def test_the_trend_fit_recovers_exact_growth_across_gaps(spark):
     sales = growing(1.1, 3)
     sales[4], sales[17] = "(S)", 0
     fit = models.trend_fit(years(months(sales) + months([1] * 23, geo_level="too short")))
-    assert values(fit, "months", "annual_growth_factor", "error_factor") == [pytest.approx((34, 1.1, 1))]
+    assert values(fit, "months", "annual_growth_factor", "error_factor") == [
+        pytest.approx((34, 1.1, 1))
+    ]
 
 
 def test_a_month_missing_from_a_strong_year_does_not_bias_the_factors(spark):
@@ -51,7 +53,9 @@ def test_a_month_missing_from_a_strong_year_does_not_bias_the_factors(spark):
 def test_factors_converge_when_only_a_tiny_year_ties_the_months_together(spark):
     first_half = [1e6 * value for value in HOLIDAY_YEAR[:6]] + [None] * 6
     second_half = [None] * 6 + [3e6 * value for value in HOLIDAY_YEAR[6:]]
-    factors = models.balanced_seasonal_factors(years(months(HOLIDAY_YEAR + first_half + second_half)))
+    factors = models.balanced_seasonal_factors(
+        years(months(HOLIDAY_YEAR + first_half + second_half))
+    )
     found = keyed(factors, "month", "seasonal_factor")
     assert [*found.values()] == pytest.approx([value / 100 for value in HOLIDAY_YEAR], rel=1e-7)
 
@@ -74,7 +78,9 @@ def test_balanced_factors_reproduce_every_years_and_months_total(spark, data_dir
 def test_the_forecast_continues_a_trend_and_ignores_an_outlier(spark):
     sales = growing(1.1, 4)
     sales[40] *= 50
-    forecast = keyed(models.demand_forecast(years(months(sales, 2021)), [2025]), "period", "forecast")
+    forecast = keyed(
+        models.demand_forecast(years(months(sales, 2021)), [2025]), "period", "forecast"
+    )
     assert [*forecast.values()] == pytest.approx(growing(1.1, 5)[48:])
 
 
@@ -87,7 +93,10 @@ def test_forecasts_cover_exactly_the_series_with_enough_history(spark, data_dir,
             if (series.year < year).sum() >= 24 and (series.year == year - 1).sum() == 12:
                 for month in range(1, 13):
                     period, before = f"{year}-{month:02d}", f"{year - 1}-{month:02d}"
-                    expected[*key, period] = {"actual": sales.get(period), "last_year": sales[before]}
+                    expected[*key, period] = {
+                        "actual": sales.get(period),
+                        "last_year": sales[before],
+                    }
     found = forecasts.set_index([*KEY, "period"])[["actual", "last_year"]].replace({np.nan: None})
     assert expected and found.to_dict("index") == expected
     assert np.isfinite(forecasts.forecast).all() and (forecasts.forecast >= 0).all()
@@ -132,13 +141,16 @@ def test_clusters_explain_most_of_the_variation_whatever_the_layout(spark, small
     history = read_sales_years(spark, small_data)
     clusters = shapes.shape_clusters(history)
     points = np.array(values(shapes.seasonal_shapes(history), "shape"))
-    assert np.square(values(clusters, "distance")).sum() <= 0.3 * points.var(axis=0).sum() * len(points)
+    variation = points.var(axis=0).sum() * len(points)
+    assert np.square(values(clusters, "distance")).sum() <= 0.3 * variation
     assert_same_rows(shapes.shape_clusters(history.repartition(5)), clusters)
 
 
 def test_equal_shapes_share_a_cluster(spark):
     scaled = [value * 3 for value in HOLIDAY_YEAR]
-    rows = months(HOLIDAY_YEAR) + months(scaled, geo_level="east") + months([4] * 12, geo_level="flat")
+    rows = months(HOLIDAY_YEAR) + months(scaled, geo_level="east") + months(
+        [4] * 12, geo_level="flat"
+    )
     found = keyed(shapes.shape_clusters(years(rows)), "geo_level", "cluster")
     assert found["US"] == found["east"] != found["flat"]
 
@@ -176,6 +188,8 @@ def test_coverage_estimates_ignore_repeats_and_order(spark):
     area = F.explode(F.sequence(F.lit(1), F.lit(30_000)).cast("array<string>"))
     raw = frame(OBSERVATIONS, months([1])).withColumn("geo_level", area)
     reshuffled = raw.unionByName(raw).repartition(7)
-    once, twice = (profiles.reporting_coverage(rows).drop("row_count") for rows in (raw, reshuffled))
+    once, twice = (
+        profiles.reporting_coverage(rows).drop("row_count") for rows in (raw, reshuffled)
+    )
     assert_same_rows(once, twice)
     assert values(once, "approx_areas") == pytest.approx([30_000] * 3, rel=0.03)

@@ -61,7 +61,9 @@ def test_ragged_records_pair_with_the_header_by_position(spark):
         [13, "0", "448", "2024-04", "extra"],
         [],
     )
-    assert keyed(records, "record_no", "cell_value", "time_slot_id", "category_code", "error_data") == {
+    assert keyed(
+        records, "record_no", "cell_value", "time_slot_id", "category_code", "error_data"
+    ) == {
         1: ("10", "2024-01", "448", None),
         2: ("11", "2024-02", "448", None),
         3: ("12", "0", None, None),
@@ -71,7 +73,9 @@ def test_ragged_records_pair_with_the_header_by_position(spark):
 
 
 def test_a_repeated_name_takes_the_last_value_that_the_record_has(spark):
-    records = decode(["cell_value", "us", "cell_value"], ["a", "1", "b"], ["a", "1"], ["a", "1", None])
+    records = decode(
+        ["cell_value", "us", "cell_value"], ["a", "1", "b"], ["a", "1"], ["a", "1", None]
+    )
     assert keyed(records, "record_no", "cell_value") == {1: "b", 2: "a", 3: None}
 
 
@@ -110,3 +114,24 @@ def test_saved_files_become_responses_of_their_folders_area(spark, tmp_path):
         assert keyed(responses, "geo_level", "fetched_at") == {"US": day(0), "007": day(1)}
     decoded = keyed(feed.decode_records(responses), "geo_level", "cell_value")
     assert decoded == {"US": "for US", "007": "for 007"}
+
+
+def test_freshness_counts_the_refusals_after_the_newest_usable_response(spark):
+    recovered = [payload(1, "[]"), snapshot(2, "US", [1])]
+    stale = [snapshot(3, "stale", [1]), payload(5, "[]", "stale"), payload(9, None, "stale")]
+    responses = frame(PAYLOADS, [*recovered, *stale, *stale, payload(4, "[]", "never")])
+    found = feed.freshness(feed.response_statuses(responses))
+    assert keyed(found, "geo_level", "responses", "refused_since", "days_behind") == {
+        "US": (2, 0, 0),
+        "stale": (3, 2, 6),
+        "never": (1, 1, None),
+    }
+
+
+def test_revisions_are_profiled_by_the_age_of_their_figure(spark):
+    vintages = [[100, 0, 50, 7], [150, 5, "(S)", 7], [112.5, 5, 60, 14]]
+    responses = [snapshot(number, "US", figures) for number, figures in enumerate(vintages)]
+    assert values(feed.revision_profile(frame(PAYLOADS, responses))) == [
+        (21, 1, 1, 1.0, 1.0, 1.0),
+        (24, 2, 1, 0.125, 0.375, 0.5),
+    ]

@@ -31,7 +31,9 @@ MARKDOWN = {
 }
 HEADINGS = {
     "<p>no heading": None,
-    "<nav><h1>Menu</h1></nav><h3> A\n<i>b</i> &amp;&nbsp;<a href='/c'>c</a> </h3><h1>d</h1>": "A b & c",
+    "<nav><h1>Menu</h1></nav><h3> A\n<i>b</i> &amp;&nbsp;<a href='/c'>c</a> </h3><h1>d</h1>": (
+        "A b & c"
+    ),
     "<h1>Site</h1><article><h2>Story</h2></article>": "Story",
     "<h1>Unclosed<p>body": "Unclosed",
     "<h1><div>Two<br>lines</div></h1>": "Two lines",

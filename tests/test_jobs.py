@@ -10,6 +10,7 @@ from stocktide.sources.tables import (
     DIM_CATEGORY,
     DIM_DATE,
     FACT_SALES,
+    FETCH_LOG,
     FETCHES,
     KNOWLEDGE_INDEX,
     PAGE_HISTORY,
@@ -22,7 +23,18 @@ from stocktide.sources.tables import (
     TARGETS,
     WIKI_PAGES,
 )
-from tests.building import HEADER, fetch, frame, keyed, land, page, payload, snapshot, targets, values
+from tests.building import (
+    HEADER,
+    fetch,
+    frame,
+    keyed,
+    land,
+    page,
+    payload,
+    snapshot,
+    targets,
+    values,
+)
 from tests.comparing import assert_same_rows
 
 UNREADABLE = payload(9, [HEADER, ["1", "0", "no", "448", "SM", "2024-Q1"]])
@@ -53,14 +65,18 @@ def test_a_full_load_replaces_the_table_and_reports_what_it_refused(warehouse):
 
 def test_a_load_without_a_usable_response_keeps_the_old_rows(warehouse):
     landing.load_feed(warehouse, responses(snapshot(1, "US", [1])))
-    load = landing.load_feed(warehouse, responses(payload(2, [HEADER]), payload(3, "", http_status=503)))
+    load = landing.load_feed(
+        warehouse, responses(payload(2, [HEADER]), payload(3, "", http_status=503))
+    )
     assert (load.rows_loaded, load.refused) == (0, {"empty": 1, "http_error": 1})
     assert raw_cells(warehouse) == [("US", "1")]
 
 
 def test_a_reload_works_area_by_area(warehouse):
     areas = ("replaced", "current", "refused", "untouched")
-    landing.load_feed(warehouse, responses(*(snapshot(n + 5, x, [1, 2]) for n, x in enumerate(areas))))
+    landing.load_feed(
+        warehouse, responses(*(snapshot(n + 5, x, [1, 2]) for n, x in enumerate(areas)))
+    )
     before = warehouse.current()
     offered = responses(
         snapshot(10, "replaced", [9]),
@@ -69,7 +85,9 @@ def test_a_reload_works_area_by_area(warehouse):
         payload(12, "[]", "refused"),
         snapshot(13, "added", [9]),
     )
-    report = landing.area_report(landing.reload_feed(warehouse, offered), before, warehouse.current())
+    report = landing.area_report(
+        landing.reload_feed(warehouse, offered), before, warehouse.current()
+    )
     assert values(report) == [
         ("added", "added", 13, 0, 1, "2024-01"),
         ("current", "current", None, 2, 2, "2024-02"),
@@ -77,7 +95,9 @@ def test_a_reload_works_area_by_area(warehouse):
         ("replaced", "replaced", 10, 2, 1, "2024-01"),
         ("untouched", "untouched", None, 2, 2, "2024-02"),
     ]
-    restamped = warehouse.read(RAW_OBSERVATIONS).join(before.read(RAW_OBSERVATIONS), "_loaded_at", "left_anti")
+    restamped = warehouse.read(RAW_OBSERVATIONS).join(
+        before.read(RAW_OBSERVATIONS), "_loaded_at", "left_anti"
+    )
     assert values(restamped, "geo_level") == ["added", "replaced"]
 
 
@@ -95,14 +115,18 @@ def test_a_failed_build_leaves_the_previous_marts(warehouse):
 
 
 def test_a_refresh_equals_a_rebuild_but_writes_only_the_new_areas(warehouse):
-    marts.refresh_marts(warehouse, responses(snapshot(1, "US", [1, 2]), snapshot(2, "east", [1, 2, 3], "722")))
+    marts.refresh_marts(
+        warehouse, responses(snapshot(1, "US", [1, 2]), snapshot(2, "east", [1, 2, 3], "722"))
+    )
     (first_fact,) = warehouse.current().folders[FACT_SALES.name]
     with pytest.raises(PySparkException, match="Unreadable period"):
         marts.refresh_marts(warehouse, responses(UNREADABLE))
     assert warehouse.read(FACT_SALES).count() == len(raw_cells(warehouse)) == 5
 
     for _ in range(2):
-        marts.refresh_marts(warehouse, responses(snapshot(3, "east", [4, 8]), snapshot(4, "west", [1])))
+        marts.refresh_marts(
+            warehouse, responses(snapshot(3, "east", [4, 8]), snapshot(4, "west", [1]))
+        )
     merged = warehouse.current()
     assert merged.folders[FACT_SALES.name][:-1] == [first_fact]
     assert values(merged.read(DIM_CATEGORY), "category_code") == ["448"]
@@ -131,14 +155,24 @@ def test_a_page_load_skips_bad_fetches_and_never_appends_one_twice(warehouse):
     assert load == pages.PageLoad(attempted=4, failed=1, empty=1, loaded=2, appended=2)
     load = pages.load_pages(warehouse, frame(FETCHES, [*first, fetch(6, "a", "first")]), listed)
     assert (load.loaded, load.appended) == (3, 1)
-    assert keyed(warehouse.read(PAGE_HISTORY), "fetch_id", "content") == {1: "first", 2: " ", 6: "first"}
+    assert keyed(warehouse.read(PAGE_HISTORY), "fetch_id", "content") == {
+        1: "first",
+        2: " ",
+        6: "first",
+    }
     assert keyed(warehouse.read(CORPUS), "slug", "content") == {"a": "first", "b": " "}
+    skipped = warehouse.read(FETCH_LOG).where("outcome != 'loaded'")
+    assert keyed(skipped, "fetch_id", "outcome") == {3: "failed", 4: "empty"}
 
 
 def test_a_late_page_does_not_replace_a_newer_one(warehouse):
-    pages.merge_corpus(warehouse, frame(SCRAPED_PAGES, [page("a", "stored", 5), page("b", "stored", 5)]))
+    pages.merge_corpus(
+        warehouse, frame(SCRAPED_PAGES, [page("a", "stored", 5), page("b", "stored", 5)])
+    )
     for _ in range(2):
-        pages.merge_corpus(warehouse, frame(SCRAPED_PAGES, [page("a", "late", 4), page("b", "new", 6)]))
+        pages.merge_corpus(
+            warehouse, frame(SCRAPED_PAGES, [page("a", "late", 4), page("b", "new", 6)])
+        )
         assert keyed(warehouse.read(CORPUS), "slug", "content") == {"a": "stored", "b": "new"}
 
 
@@ -163,7 +197,8 @@ def test_a_stopped_monthly_run_finishes_on_restart(warehouse, tmp_path, monkeypa
         patch.setattr(marts, "fact_sales", stop)
         monthly.monthly_refresh(warehouse, str(tmp_path))
     stopped = warehouse.current()
-    assert stopped.holds(PAGE_HISTORY) and not stopped.holds(DIM_DATE) and not stopped.holds(QUALITY_REPORT)
+    assert stopped.holds(PAGE_HISTORY)
+    assert not stopped.holds(DIM_DATE) and not stopped.holds(QUALITY_REPORT)
 
     outcome = monthly.monthly_refresh(warehouse, str(tmp_path))
     assert keyed(outcome.report, "table_name", "row_count", "checks_run", "checks_failed") == {

@@ -23,7 +23,14 @@ def monthly_growth(fact):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_staging_types_numbers_and_keeps_junk_as_null(spark, ansi):
-    numbers = {"100": 100.0, "-0.5": -0.5, "1e3": 1000.0, " 12 ": 12.0, "Z": 0.0, "16777217": 16777217}
+    numbers = {
+        "100": 100.0,
+        "-0.5": -0.5,
+        "1e3": 1000.0,
+        " 12 ": 12.0,
+        "Z": 0.0,
+        "16777217": 16777217,
+    }
     junk = dict.fromkeys(["z", "(Z)", "(s)", " (S)", "1,234", "", "12d", "NaN", "Infinity", "1\n"])
     raw = frame(OBSERVATIONS, map(cell, numbers | junk))
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):

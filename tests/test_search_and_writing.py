@@ -17,10 +17,12 @@ from stocktide.sources.tables import QUESTIONS, SCRAPED_PAGES, WIKI_PAGES
 from tests.building import frame, keyed, page, values
 from tests.comparing import assert_same_rows
 
+HOLIDAY = "# Holiday\r\n\r\n| Year | Units |\r\n\r\n- Holiday demand peaks in December, up 4.5%\r\n"
+FREIGHT = "Ships are slow. Ocean freight adds [three weeks](https://x.example) to lead time."
 PAGES = {
-    "freight": "# Freight\n\nShips are slow. Ocean freight adds [three weeks](https://x.example) to lead time.",
-    "holiday": "# Holiday\r\n\r\n| Year | Units |\r\n\r\n- Holiday demand peaks in December, up 4.5%\r\n",
-    "copy": "# Holiday\r\n\r\n| Year | Units |\r\n\r\n- Holiday demand peaks in December, up 4.5%\r\n",
+    "freight": f"# Freight\n\n{FREIGHT}",
+    "holiday": HOLIDAY,
+    "copy": HOLIDAY,
     "gifts": "Sets sell well. Gift sets drive holiday demand for lounge wear.",
     "swim": "Swim demand peaks in June and fades by August.",
     "broken": "Holiday freight demand: page not found.",
@@ -55,7 +57,11 @@ def test_a_score_worked_out_by_hand(spark):
 def test_search_reads_to_the_end_of_a_page_and_breaks_ties_by_slug(spark):
     pages = corpus_of({"long": "filler " * 100_000 + "needle"} | dict.fromkeys("cba", "thread"))
     found = search_corpus(pages, questions("needle", "thread"), count=2)
-    assert values(found, "question_id", "position", "slug") == [(0, 1, "long"), (1, 1, "a"), (1, 2, "b")]
+    assert values(found, "question_id", "position", "slug") == [
+        (0, 1, "long"),
+        (1, 1, "a"),
+        (1, 2, "b"),
+    ]
 
 
 def test_answers_quote_and_cite_the_relevant_sentence(spark):
@@ -65,7 +71,8 @@ def test_answers_quote_and_cite_the_relevant_sentence(spark):
     assert keyed(answers, "question_id", "answered", "answer", "sources", "unmatched_terms") == {
         0: (
             True,
-            "Ocean freight adds three weeks to lead time. [freight.md] Ships are slow. [freight.md]",
+            "Ocean freight adds three weeks to lead time. [freight.md] "
+            "Ships are slow. [freight.md]",
             ["freight.md"],
             ["how", "is"],
         ),
@@ -76,7 +83,7 @@ def test_answers_quote_and_cite_the_relevant_sentence(spark):
 
 
 def test_every_sample_answer_is_found_word_for_word_in_its_source(spark, small_data):
-    texts = {f"{slug}.md": x for slug, x in keyed(read_corpus(spark, small_data), "slug", "content").items()}
+    texts = {f"{row.slug}.md": row.content for row in read_corpus(spark, small_data).collect()}
     texts |= keyed(read_input(spark, small_data, WIKI_PAGES), "wiki_path", "body")
     answers = knowledge.question_answering(spark, small_data).collect()
     assert len(answers) == 100 and sum(row.answered for row in answers) >= 90
@@ -88,7 +95,8 @@ def test_every_sample_answer_is_found_word_for_word_in_its_source(spark, small_d
 
 def test_a_topic_keeps_good_citations_and_fills_up_by_its_title(spark):
     topics = wiki_pages(
-        peak="---\ntitle: Holiday\nsources:\n  - freight.md\n  - broken.md\n  - blank.md\n  - lost.md\n---\n",
+        peak="---\ntitle: Holiday\nsources:\n"
+        "  - freight.md\n  - broken.md\n  - blank.md\n  - lost.md\n---\n",
         obscure="# Zebra",
     )
     (draft,) = write_topic_pages(topics, corpus_of(PAGES)).collect()

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stocktide.cli import STREAMS
 from stocktide.queries.catalog import defining_sql
 from stocktide.sources import tables
 from stocktide.sources.files import Files
 from stocktide.sources.inputs import input_path, read_input, stream_input
-from stocktide.streaming.pages import follow_fetches, follow_history
-from stocktide.streaming.sales import follow_action_calendar, follow_downturns, follow_snapshots
+from stocktide.streaming.sales import follow_downturns, follow_snapshots
 from tests.building import cell, day, frame, land, months, snapshot, values
 from tests.comparing import assert_same_rows, connect
 
@@ -29,19 +29,19 @@ def stop_after_publishing(patch):
 
 
 @pytest.mark.parametrize(
-    ("definition", "follow", "followed", "static", "stored"),
+    ("stream", "definition", "stored"),
     [
-        ("stream_snapshot_refresh", follow_snapshots, tables.PAYLOADS, [tables.AREAS], tables.FACT_SALES),
-        ("stream_page_append", follow_fetches, tables.FETCHES, [tables.TARGETS], tables.PAGE_HISTORY),
-        ("stream_corpus_current", follow_history, tables.SCRAPED_PAGES, [], tables.CORPUS),
-        ("stream_action_calendar", follow_action_calendar, tables.OBSERVATIONS, [], tables.ACTION_CALENDAR),
-        ("stream_downturn_alerts", follow_downturns, tables.OBSERVATIONS, [], tables.DOWNTURN_ALERTS),
+        ("snapshots", "stream_snapshot_refresh", tables.FACT_SALES),
+        ("fetches", "stream_page_append", tables.PAGE_HISTORY),
+        ("history", "stream_corpus_current", tables.CORPUS),
+        ("calendar", "stream_action_calendar", tables.ACTION_CALENDAR),
+        ("downturns", "stream_downturn_alerts", tables.DOWNTURN_ALERTS),
     ],
-    ids=["snapshots", "fetches", "history", "calendar", "downturns"],
 )
 def test_shuffled_batches_and_a_replay_change_nothing(
-    spark, warehouse, odd_data, tmp_path, monkeypatch, definition, follow, followed, static, stored
+    spark, warehouse, odd_data, tmp_path, monkeypatch, stream, definition, stored
 ):
+    follow, followed, static = STREAMS[stream]
     rows = pq.read_table(input_path(odd_data, followed)).to_pylist()
     Random(1).shuffle(rows)
     land(tmp_path, followed, rows[0::3])
@@ -51,9 +51,10 @@ def test_shuffled_batches_and_a_replay_change_nothing(
     run()
     land(tmp_path, followed, rows[1::3])
     land(tmp_path, followed, rows[2::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch:
         stop_after_publishing(patch)
-        run()
+        with pytest.raises(StreamingQueryException, match="by the test"):
+            run()
     run()
 
     expected = connect(odd_data).sql(defining_sql(definition)).to_arrow_table()

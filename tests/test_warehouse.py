@@ -49,7 +49,9 @@ def test_a_failing_write_publishes_nothing(warehouse):
     add(warehouse, STOCK, ("a", 1))
     with pytest.raises(PySparkException, match="disk full"), warehouse.publish() as draft:
         draft.replace(STOCK, stock(("b", 2)))
-        draft.replace(LOG, stock(("c", 3)).withColumn("units", F.raise_error("disk full").cast("int")))
+        draft.replace(
+            LOG, stock(("c", 3)).withColumn("units", F.raise_error("disk full").cast("int"))
+        )
     assert values(warehouse.read(STOCK)) == [("a", 1)]
 
 
