@@ -61,6 +61,11 @@ class Commands:
         """Append newly fetched pages to the history and refresh the corpus."""
         pages.load_pages(self._warehouse(), self._read(tables.FETCHES), self._read(tables.TARGETS))
 
+    def load_html(self) -> None:
+        """Convert fetched HTML pages to markdown, and load them like other pages."""
+        html, targets = self._read(tables.HTML_PAGES), self._read(tables.TARGETS)
+        pages.load_html_pages(self._warehouse(), html, targets)
+
     def build_marts(self) -> None:
         """Rebuild the fact and its dimensions from the raw table."""
         marts.build_marts(self._warehouse(), self._read(tables.AREAS))
@@ -163,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.load_feed, data, warehouse, responses)
     add(Commands.reload_feed, data, warehouse, responses, output)
     add(Commands.load_pages, data, warehouse)
+    add(Commands.load_html, data, warehouse)
     add(Commands.build_marts, data, warehouse)
     add(Commands.refresh_marts, data, warehouse, responses)
     add(Commands.check, warehouse, output)

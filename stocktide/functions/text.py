@@ -61,8 +61,9 @@ def has_prose(markdown: Column) -> Column:
 
 
 def sentences(markdown: Column) -> Column:
-    """The prose of a page as an array of sentences, without headings, tables or link targets."""
+    """The prose of a page as sentences, without headings, tables, link targets or bold marks."""
     prose = F.regexp_replace(markdown, r"(?md)^[ \t]*+(?:(?:#|\||---|```).*|(?:[-*+>] +)+)", "")
     prose = F.regexp_replace(prose, r"!?\[([^\[\]]*+)\]\([^()]*+\)", "$1")
+    prose = F.replace(prose, F.lit("**"))
     sentence = r"""(?md)[\p{L}\p{Nd}"'($].*?(?:[.!?](?=\s)|(?<=\S)(?=[ \t\r]*+$))"""
     return F.regexp_extract_all(prose, F.lit(sentence), 0)

@@ -23,7 +23,7 @@ SENTENCES_PER_ANSWER = 3
 def answer_questions(questions: DataFrame, corpus: DataFrame, wiki: DataFrame) -> DataFrame:
     """A short cited answer to every question, from the best-matching wiki and corpus pages.
 
-    The answer is made of those pages' sentences that hold most of the question's rare words.
+    The answer is made of those pages' sentences that together cover the question's rarest words.
     `unmatched_terms` lists the question's words that it does not contain. The corpus is read twice,
     to search and to quote, so it should be a stored table.
     """
@@ -71,17 +71,23 @@ def _passages(questions: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _best_sentences(passages: DataFrame) -> DataFrame:
-    """Each question's sentences with the rarest terms, each from the best document that has it."""
+    """For each of a question's terms, rarest first, the sentence with it that matches most."""
+    rarity = F.element_at("rarities", F.col("term"))
+    all_rarities = F.transform("found", lambda term: F.element_at("rarities", term))
     found = F.array_intersect(F.map_keys("rarities"), text.terms(F.col("sentence")))
-    rarity = array_total(F.transform(found, lambda term: F.element_at("rarities", term)))
     sentences = (
         passages.withColumn("sentence", F.explode_outer(text.sentences(F.col("content"))))
-        .groupBy("question_id", "sentence")
-        .agg(
-            F.round(F.max(rarity), search.SCORE_DECIMALS).alias("relevance"),
-            F.min_by("document.name", "position").alias("source"),
-        )
-        .where(F.col("relevance") > 0)
+        .withColumn("found", found)
+        .withColumn("relevance", F.round(array_total(all_rarities), search.SCORE_DECIMALS))
+        .withColumn("term", F.explode_outer("found"))
+        .dropna(subset="term")
+        .withColumnRenamed("position", "document_no")
     )
-    most_relevant = [F.desc("relevance"), "sentence"]
-    return first_rows(sentences, ["question_id"], most_relevant, SENTENCES_PER_ANSWER)
+    most_relevant = [F.desc("relevance"), "document_no", "sentence"]
+    quotes = (
+        first_rows(sentences, ["question_id", "term"], most_relevant, 1)
+        .groupBy("question_id", "sentence", "relevance", F.col("document.name").alias("source"))
+        .agg(F.max(rarity).alias("rarity"))
+    )
+    rarest_first = [F.desc("rarity"), F.desc("relevance"), "sentence"]
+    return first_rows(quotes, ["question_id"], rarest_first, SENTENCES_PER_ANSWER)

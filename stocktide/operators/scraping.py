@@ -126,6 +126,21 @@ def pages_to_markdown(pages: DataFrame) -> DataFrame:
     return articles.withColumns(rendered).drop("html", "article")
 
 
+def html_fetches(pages: DataFrame, fetched_at: Column) -> DataFrame:
+    """HTML pages converted into fetches, so that they can be loaded without a scraping service.
+
+    A fetch is identified by its page as a whole, so loading the same pages again adds nothing.
+    """
+    return pages.select(
+        F.xxhash64("page_id", "url", "html").alias("fetch_id"),
+        fetched_at.cast("date").alias("run_date"),
+        "url",
+        fetched_at.alias("fetched_at"),
+        html.to_markdown(html.article(F.col("html"))).alias("markdown"),
+        *(F.lit(None).cast("string").alias(name) for name in ("content", "error")),
+    )
+
+
 def _page() -> Column:
     """The first of `markdown` and `content` that is not empty. White space counts as a page."""
     return F.coalesce(F.nullif("markdown", F.lit("")), F.nullif("content", F.lit("")))

@@ -3,7 +3,7 @@
 A *document* is a row with a unique `document` name and its `content`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions import text
@@ -58,12 +58,15 @@ def term_weights(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def best_documents(weights: DataFrame, asked: DataFrame, count: int) -> DataFrame:
     """The top documents for each question of `question_terms`, given their `term_weights`.
 
-    A document's weights meet in one task, so its scores need no shuffle, and each task passes on
-    only its own best few per question.
+    Only documents with a decisive term are scored, but those are scored on all terms. The result is
+    exact, and a word such as "the" never pairs every question with every document.
     """
+    terms = materialize(_mark_decisive(asked, weights, count))
+    candidates = weights.join(terms.where("is_decisive"), "term").select("question_id", "document")
     scores = (
-        weights.repartition("document")
-        .join(broadcast_if_small(asked), "term")
+        candidates.distinct()
+        .join(terms, "question_id")
+        .join(weights, ["document", "term"])
         .groupBy("question_id", "document")
         .agg(F.sum("weight").alias("score"))
     )
@@ -77,3 +80,26 @@ def search_corpus(corpus: DataFrame, questions: DataFrame, count: int = 5) -> Da
     asked = question_terms(questions)
     weights = term_weights(corpus.withColumnRenamed("slug", "document"), asked)
     return best_documents(weights, asked, count).withColumnRenamed("document", "slug")
+
+
+def _mark_decisive(asked: DataFrame, weights: DataFrame, count: int) -> DataFrame:
+    """Add `is_decisive`, which holds for at least one term in each of a question's top documents.
+
+    This is MaxScore (Turtle and Flood, 1995). One term's best `count` weights give a score that the
+    top documents are sure to reach. The weakest terms are not decisive for as long as their
+    greatest weights together stay below it.
+    """
+    bounds = (
+        first_rows(weights, ["term"], [F.desc("weight")], count)
+        .groupBy("term")
+        .agg(
+            F.max("weight").alias("greatest"),
+            F.when(F.count("*") == count, F.min("weight")).otherwise(0.0).alias("assured"),
+        )
+    )
+    question = Window.partitionBy("question_id")
+    with_weaker_terms = F.sum("greatest").over(question.orderBy("greatest", "term"))
+    enough_to_tie = F.max("assured").over(question) - 2 * 10**-SCORE_DECIMALS
+    return asked.join(bounds, "term").select(
+        "question_id", "term", (with_weaker_terms >= enough_to_tie).alias("is_decisive")
+    )

@@ -19,7 +19,6 @@ CLUSTERS = 6
 
 _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 100
-_SHAPES_PER_PARTITION = 20_000
 _CENTRES_TYPE = "array<array<double>>"
 
 
@@ -53,9 +52,11 @@ def _fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
     count = shapes.count()
     if count == 0:
         return []
-    # Seeding draws by partition and position, so both must follow from the data alone.
+    # Seeding draws by partition and position, so both must follow from the data alone. Every
+    # iteration starts a task per partition, so partitions grow in size as well as in number.
+    partitions = math.isqrt(count // 1000) + 1
     points = (
-        shapes.repartition(math.ceil(count / _SHAPES_PER_PARTITION), *SERIES)
+        shapes.repartition(partitions, *SERIES)
         .sortWithinPartitions(*SERIES)
         .select(array_to_vector(F.col("shape")).alias("shape"))
     )

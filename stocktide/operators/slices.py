@@ -58,14 +58,16 @@ def in_years(
     return rows.where(year.between(year_min, year_max)).withColumns(calendar)
 
 
-def sales_slice(rows: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """The slice of staged or fact rows. Only the fact's has the two growth columns."""
+def sales_slice(
+    rows: DataFrame, selection: Selection = DEFAULT_SELECTION, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The slice of staged or fact rows. Only the fact's has the two growth columns.
+
+    `keep` names further columns to report by, such as a store or a brand.
+    """
     series = selected_series(rows, selection.category_codes)
-    return _as_slice(
-        in_years(series, selection.year_min, selection.year_max).withColumn(
-            "category_name", category_name(F.col("category_code"))
-        )
-    )
+    dated = in_years(series, selection.year_min, selection.year_max)
+    return _as_slice(dated.withColumn("category_name", category_name(F.col("category_code"))), keep)
 
 
 def star_slice(
@@ -128,7 +130,7 @@ def default_selection(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_slice(rows: DataFrame) -> DataFrame:
+def _as_slice(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     renamed = rows.withColumnRenamed("region_code", "geo_level")
     present = set(renamed.columns)
-    return renamed.select(*(name for name in SLICE_COLUMNS if name in present))
+    return renamed.select(*(name for name in SLICE_COLUMNS if name in present), *keep)

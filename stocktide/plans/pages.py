@@ -11,6 +11,7 @@ from stocktide.operators import corpus, scraping
 from stocktide.operators.topics import write_topic_pages
 from stocktide.operators.wiki import knowledge_index
 from stocktide.scaling.joins import prefilter
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import CORPUS, FETCH_LOG, KNOWLEDGE_INDEX, PAGE_HISTORY, TOPIC_PAGES
 from stocktide.sources.warehouse import Draft, Warehouse
 
@@ -54,6 +55,11 @@ def load_pages(warehouse: Warehouse, fetches: DataFrame, targets: DataFrame) ->
     return load
 
 
+def load_html_pages(warehouse: Warehouse, pages: DataFrame, targets: DataFrame) -> PageLoad:
+    """`load_pages` for fetched HTML, which is converted to markdown once and dated now."""
+    return load_pages(warehouse, materialize(scraping.html_fetches(pages, utc_now())), targets)
+
+
 def merge_corpus(warehouse: Warehouse, pages: DataFrame) -> None:
     """Store each page that is the newest of its slug. Older and repeated pages change nothing."""
     with warehouse.publish() as draft:

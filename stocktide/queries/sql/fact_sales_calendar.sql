@@ -11,8 +11,8 @@ WITH staged AS (
 )
 SELECT period, category_code, data_type_code, seasonally_adj, geo_level AS region_code,
     sales_millions,
-    sales_millions / last_month.base - 1 AS month_over_month_pct,
-    sales_millions / last_year.base - 1 AS year_over_year_pct
+    (sales_millions - last_month.base) / last_month.base AS month_over_month_pct,
+    (sales_millions - last_year.base) / last_year.base AS year_over_year_pct
 FROM staged
 LEFT JOIN figures AS last_month
     ON last_month.series IS NOT DISTINCT FROM staged.series

@@ -8,8 +8,8 @@ WITH monthly AS {{monthly_sales}}, years AS (
 ), januaries AS (
     SELECT geo_level, category_code, year - 1 AS year, sales AS january FROM monthly WHERE month = 1
 )
-SELECT geo_level, category_code, year, annual_avg, q4_avg / annual_avg - 1 AS q4_uplift,
+SELECT geo_level, category_code, year, annual_avg, (q4_avg - annual_avg) / annual_avg AS q4_uplift,
     december / annual_avg AS december_index,
-    if(december > 0, january / december - 1, NULL) AS next_january_pct, peak_month
+    if(december > 0, (january - december) / december, NULL) AS next_january_pct, peak_month
 FROM years
 LEFT JOIN januaries USING (geo_level, category_code, year)

@@ -1,9 +1,9 @@
 -- The fact's rows, with how many calendar months back each growth base really lies.
 SELECT *,
-    sales_millions / nullif(greatest(lag(sales_millions, 1) OVER series, 0), 0) - 1
-        AS month_over_month_pct,
-    sales_millions / nullif(greatest(lag(sales_millions, 12) OVER series, 0), 0) - 1
-        AS year_over_year_pct,
+    (sales_millions - lag(sales_millions, 1) OVER series)
+        / nullif(greatest(lag(sales_millions, 1) OVER series, 0), 0) AS month_over_month_pct,
+    (sales_millions - lag(sales_millions, 12) OVER series)
+        / nullif(greatest(lag(sales_millions, 12) OVER series, 0), 0) AS year_over_year_pct,
     month_index - lag(month_index, 1) OVER series AS mom_distance,
     month_index - lag(month_index, 12) OVER series AS yoy_distance
 FROM {{staged_rows}}

@@ -8,6 +8,6 @@ WITH seasons AS (
     SELECT geo_level, category_code, season_year + 1 AS season_year, season, avg_sales AS prior_avg
     FROM seasons
 )
-SELECT *, if(prior_avg > 0, avg_sales / prior_avg - 1, NULL) AS change_pct
+SELECT *, if(prior_avg > 0, (avg_sales - prior_avg) / prior_avg, NULL) AS change_pct
 FROM seasons
 LEFT JOIN year_before USING (geo_level, category_code, season_year, season)

@@ -74,12 +74,9 @@ class Groups:
         """Add columns over a plain window, which is the way for ordinary groups."""
         window = Window.partitionBy("_group", *self.keys).orderBy(*order)
         # Shuffling by the keys alone lets a later aggregation by them stay where it is.
-        return (
-            rows.repartition(*self.keys or [1])
-            .withColumn("_group", _group_hash(self.keys))
-            .withColumns(columns(window))
-            .drop("_group")
-        )
+        gathered = rows.repartition(*self.keys) if self.keys else rows
+        hashed = gathered.withColumn("_group", _group_hash(self.keys))
+        return hashed.withColumns(columns(window)).drop("_group")
 
     def with_lags(
         self, rows: DataFrame, order: Order, lags: Mapping[str, tuple[str, int]]

@@ -1,4 +1,7 @@
-"""The batch jobs: what they store, what a failure leaves behind, and what a second run does."""
+"""The batch jobs: what they store, what a failure leaves behind, and what a second run does.
+
+The broken responses and pages are made up for the tests.
+"""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +15,7 @@ from stocktide.sources.tables import (
     FACT_SALES,
     FETCH_LOG,
     FETCHES,
+    HTML_PAGES,
     KNOWLEDGE_INDEX,
     PAGE_HISTORY,
     PAYLOADS,
@@ -165,6 +169,16 @@ def test_a_page_load_skips_bad_fetches_and_never_appends_one_twice(warehouse):
     assert keyed(skipped, "fetch_id", "outcome") == {3: "failed", 4: "empty"}
 
 
+def test_html_is_loaded_as_markdown_and_only_once(warehouse):
+    fetched = [("a", "<h1>Title</h1>Text"), ("b", "<nav>only a menu</nav>"), (None, "no address")]
+    rows = [{"page_id": n, "url": url, "html": html} for n, (url, html) in enumerate(fetched)]
+    listed = frame(TARGETS, targets("a", "b"))
+    for appended in (1, 0):
+        load = pages.load_html_pages(warehouse, frame(HTML_PAGES, rows), listed)
+        assert (load.attempted, load.empty, load.appended) == (2, 1, appended)
+    assert keyed(warehouse.read(CORPUS), "slug", "content") == {"a": "# Title\n\nText"}
+
+
 def test_a_late_page_does_not_replace_a_newer_one(warehouse):
     pages.merge_corpus(
         warehouse, frame(SCRAPED_PAGES, [page("a", "stored", 5), page("b", "stored", 5)])

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stocktide.operators import dimensions, facts
+from stocktide.operators.slices import sales_slice
 from stocktide.operators.staging import stage_observations, staging_losses
 from stocktide.sources.tables import AREAS, OBSERVATIONS
 from tests.building import HOLIDAY_YEAR, cell, day, frame, keyed, months, settings, values
@@ -31,6 +32,7 @@ def test_staging_types_numbers_and_keeps_junk_as_null(spark, ansi):
         "Z": 0.0,
         "16777217": 16777217,
     }
+    # The garbled cells are made up for the test.
     junk = dict.fromkeys(["z", "(Z)", "(s)", " (S)", "1,234", "", "12d", "NaN", "Infinity", "1\n"])
     raw = frame(OBSERVATIONS, map(cell, numbers | junk))
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -141,3 +143,4 @@ def test_an_extra_key_column_splits_series_and_is_carried_through(spark):
     rows = stage_observations(raw.withColumn("store", F.col("error_data")), keep=["store"])
     fact = facts.fact_sales(rows, [*facts.SERIES_KEY, "store"]).where("period = '2023-02'")
     assert keyed(fact, "store", "month_over_month_pct") == {"a": 1.0, "b": -0.5}
+    assert keyed(sales_slice(fact, keep=["store"]), "store", "sales_millions") == {"a": 20, "b": 5}

@@ -2,13 +2,15 @@
 
 import math
 import re
+from collections import Counter
+from random import Random
 
 import pytest
 
 from stocktide.operators import wiki
 from stocktide.operators.answers import NO_ANSWER, answer_questions
 from stocktide.operators.corpus import current_pages
-from stocktide.operators.search import search_corpus
+from stocktide.operators.search import best_documents, search_corpus
 from stocktide.operators.topics import write_topic_pages
 from stocktide.queries import knowledge
 from stocktide.queries.starting_points import read_corpus
@@ -42,8 +44,8 @@ def wiki_pages(**bodies):
     return frame(WIKI_PAGES, [{"wiki_path": path, "body": body} for path, body in bodies.items()])
 
 
-def without_links(markdown):
-    return re.sub(r"!?\[([^\[\]]*)\]\([^()]*\)", r"\1", markdown)
+def without_markup(markdown):
+    return re.sub(r"!?\[([^\[\]]*)\]\([^()]*\)", r"\1", markdown).replace("**", "")
 
 
 def test_a_score_worked_out_by_hand(spark):
@@ -64,6 +66,35 @@ def test_search_reads_to_the_end_of_a_page_and_breaks_ties_by_slug(spark):
     ]
 
 
+@pytest.mark.parametrize("count", [1, 4])
+def test_skipping_weak_terms_finds_the_same_documents_as_scoring_all(spark, count):
+    dice = Random(2)
+    # The commoner a term, the less it weighs; whole weights make many documents tie.
+    weights = {
+        (f"page {number:02d}", term): dice.randint(1, rarity)
+        for number in range(60)
+        for rarity, term in enumerate("abcdefgh", start=1)
+        if dice.random() < rarity**-1.5
+    }
+    asked = [dice.sample("abcdefgh", dice.randint(1, 6)) for _ in range(80)]
+    expected = []
+    for question_id, terms in enumerate(asked):
+        scores = Counter()
+        for (document, term), weight in weights.items():
+            scores[document] += weight * (term in terms)
+        best = (+scores).most_common(count)
+        expected += [(question_id, place, *found) for place, found in enumerate(best, start=1)]
+
+    weight_rows = [(*key, float(weight)) for key, weight in weights.items()]
+    term_rows = [(number, term) for number, terms in enumerate(asked) for term in terms]
+    found = best_documents(
+        spark.createDataFrame(weight_rows, "document string, term string, weight double"),
+        spark.createDataFrame(term_rows, "question_id bigint, term string"),
+        count,
+    )
+    assert values(found) == expected
+
+
 def test_answers_quote_and_cite_the_relevant_sentence(spark):
     notes = wiki_pages(notes="---\ntitle: zebra\n---\n# Notes\n\nMarkdowns start in January.")
     asked = questions("How slow is ocean freight?", "Markdowns?", "zebra", None)
@@ -82,6 +113,12 @@ def test_answers_quote_and_cite_the_relevant_sentence(spark):
     }
 
 
+def test_an_answer_covers_each_word_instead_of_repeating_one(spark):
+    pages = {"a": "Denim is up. Denim is blue. Denim fades.", "b": "**Wool** sells.", "c": "Wool?"}
+    (answer,) = answer_questions(questions("denim wool"), corpus_of(pages), wiki_pages()).collect()
+    assert answer.answer == "Denim fades. [a.md] Wool? [c.md]" and not answer.unmatched_terms
+
+
 def test_every_sample_answer_is_found_word_for_word_in_its_source(spark, small_data):
     texts = {f"{row.slug}.md": row.content for row in read_corpus(spark, small_data).collect()}
     texts |= keyed(read_input(spark, small_data, WIKI_PAGES), "wiki_path", "body")
@@ -90,7 +127,7 @@ def test_every_sample_answer_is_found_word_for_word_in_its_source(spark, small_d
     for row in filter(lambda row: row.answered, answers):
         quotes = re.findall(r"(.+?) \[([^\[\]]+\.md)\] ?", row.answer)
         assert {source for _, source in quotes} == set(row.sources)
-        assert all(sentence in without_links(texts[source]) for sentence, source in quotes)
+        assert all(sentence in without_markup(texts[source]) for sentence, source in quotes)
 
 
 def test_a_topic_keeps_good_citations_and_fills_up_by_its_title(spark):
@@ -117,4 +154,4 @@ def test_drafted_pages_read_back_and_pass_the_citation_check(spark, small_data):
     for summary, sources in values(drafts, "summary", "sources"):
         cited = [texts[name.removesuffix(".md")] for name in sources]
         assert len(set(cited)) == len(cited) and "\n" not in summary
-        assert any(summary in without_links(text) for text in cited)
+        assert any(summary in without_markup(text) for text in cited)
