@@ -62,9 +62,8 @@ class Commands:
         pages.load_pages(self._warehouse(), self._read(tables.FETCHES), self._read(tables.TARGETS))
 
     def load_html(self) -> None:
-        """Convert fetched HTML pages to markdown, and load them like other pages."""
-        html, targets = self._read(tables.HTML_PAGES), self._read(tables.TARGETS)
-        pages.load_html_pages(self._warehouse(), html, targets)
+        """Convert fetched HTML pages to markdown, and load each under the name of its site."""
+        pages.load_html_pages(self._warehouse(), self._read(tables.HTML_PAGES))
 
     def build_marts(self) -> None:
         """Rebuild the fact and its dimensions from the raw table."""

@@ -17,6 +17,11 @@ def target_sources(targets: DataFrame) -> DataFrame:
     return targets.groupBy("url").agg(F.min("source_name").alias("source_name"))
 
 
+def site_targets(pages: DataFrame) -> DataFrame:
+    """A target list for pages that came without one: each URL under the name of its site."""
+    return pages.select("url", text.site(F.col("url")).alias("source_name")).dropna()
+
+
 def target_slugs(targets: DataFrame) -> DataFrame:
     """Each target URL's slug, and how many URLs share it and so overwrite one another."""
     slugs = targets.select("url").distinct().withColumn("slug", text.slug(F.col("url")))

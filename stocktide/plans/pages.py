@@ -55,9 +55,16 @@ def load_pages(warehouse: Warehouse, fetches: DataFrame, targets: DataFrame) ->
     return load
 
 
-def load_html_pages(warehouse: Warehouse, pages: DataFrame, targets: DataFrame) -> PageLoad:
-    """`load_pages` for fetched HTML, which is converted to markdown once and dated now."""
-    return load_pages(warehouse, materialize(scraping.html_fetches(pages, utc_now())), targets)
+def load_html_pages(
+    warehouse: Warehouse, pages: DataFrame, targets: DataFrame | None = None
+) -> PageLoad:
+    """`load_pages` for fetched HTML, which is converted to markdown once and dated now.
+
+    Without `targets`, every page that has an address is loaded under the name of its site.
+    """
+    fetches = materialize(scraping.html_fetches(pages, utc_now()))
+    listed = scraping.site_targets(fetches) if targets is None else targets
+    return load_pages(warehouse, fetches, listed)
 
 
 def merge_corpus(warehouse: Warehouse, pages: DataFrame) -> None:

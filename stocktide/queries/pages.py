@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.text import slug
 from stocktide.operators import corpus, scraping
-from stocktide.plans.pages import load_pages, merge_corpus
+from stocktide.plans.pages import load_html_pages, load_pages, merge_corpus
 from stocktide.queries.starting_points import read_corpus, warehouse_holding
 from stocktide.sources.inputs import read_for_all_cores, read_input
 from stocktide.sources.tables import (
@@ -56,6 +56,13 @@ def page_scrape_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*corpus.PAGE_COLUMNS, slug(F.col("url")).alias("slug"))
 
 
+def html_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored corpus made from fetched HTML alone, for sites that no scraper converts."""
+    warehouse = Warehouse.temporary(spark)
+    load_html_pages(warehouse, read_for_all_cores(spark, data_dir, HTML_PAGES))
+    return warehouse.read(CORPUS).drop("scraped_at")
+
+
 def corpus_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last page written under each slug."""
     return read_corpus(spark, data_dir)

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # A few compressed megabytes hold a million observations, too many to leave to one task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Responses and pages run to megabytes each, and a reader holds a whole batch of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A stream repeats a few hundred generated classes in every batch; keep them all compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.

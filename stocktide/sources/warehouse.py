@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktide.scaling.joins import fits_broadcast
+from stocktide.scaling.joins import fits_broadcast, lookup
 from stocktide.sources.files import Files
 from stocktide.sources.scratch import scratch_folder
 from stocktide.sources.tables import Table
@@ -110,7 +110,7 @@ class Draft(Release):
         stored = self.folders.setdefault(table.name, [])
         keys = added.select(*table.key).distinct()
         if stored and table.key and not fits_broadcast(keys):
-            kept = self.read(table).join(keys, list(table.key), "left_anti")
+            kept = lookup(self.read(table), keys, table.key, "left_anti")
             self.replace(table, kept.unionByName(added))
         else:
             stored.append(folder)

@@ -2,13 +2,15 @@
 
 import html
 import re
+from urllib.parse import urlsplit
 
 import pytest
 
 from stocktide.operators.scraping import pages_to_markdown
+from stocktide.queries.pages import html_page_load
 from stocktide.sources.inputs import read_input
 from stocktide.sources.tables import HTML_PAGES
-from tests.building import frame, keyed
+from tests.building import frame, keyed, values
 
 MARKDOWN = {
     None: "",
@@ -70,3 +72,13 @@ def test_sample_articles_keep_their_whole_text(spark, small_data):
         heading, markdown = converted[page_id]
         assert heading == " ".join(html.unescape(title).split())
         assert markdown.split() == ["#", *html.unescape(re.sub("<.*?>", " ", article)).split()]
+
+
+def test_the_corpus_holds_the_last_converted_page_of_every_slug(spark, small_data):
+    converted = pages_to_markdown(read_input(spark, small_data, HTML_PAGES))
+    expected = {}
+    for url, markdown in values(converted, "url", "markdown"):
+        slug = "_".join(re.findall("[A-Za-z0-9]+", re.sub("https?://", "", url)))[:100]
+        expected[slug] = (url, urlsplit(url).hostname, markdown)
+    corpus = html_page_load(spark, small_data)
+    assert keyed(corpus, "slug", "url", "source_name", "content") == expected
