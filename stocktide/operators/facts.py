@@ -3,6 +3,9 @@
 The published fact counts *rows* to find a growth base, so a gap or a repeat shifts it.
 `fact_sales_by_calendar` counts months instead, and `growth_alignment_audit` shows where that
 matters.
+
+All three stage the raw observations themselves. That lets them size the series beforehand from the
+raw key columns alone, without reading a cell.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.arithmetic import growth
 from stocktide.functions.periods import real_month_index
+from stocktide.operators.staging import stage_observations
 from stocktide.scaling.joins import lookup
 from stocktide.scaling.windows import Groups, first_rows
 from stocktide.sources.scratch import materialize
@@ -26,24 +30,25 @@ MIXED_VARIANTS_KEY = ("geo_level", "category_code", "data_type_code")
 GROWTH_STEPS = {"month_over_month_pct": 1, "year_over_year_pct": 12}
 
 
-def fact_sales(staged: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
+def fact_sales(raw: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Growth against the rows one and twelve places earlier in the same series.
 
     Further columns in `series_key`, such as a store or a brand, are carried into the result.
     """
-    return _as_fact(_with_earlier_rows(staged, series_key, ["sales_millions"]), series_key)
+    staged, series = _staged(raw, series_key), Groups.measure(raw, series_key)
+    return _as_fact(_with_earlier_rows(staged, series, ["sales_millions"]), series_key)
 
 
-def fact_sales_by_calendar(staged: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
+def fact_sales_by_calendar(raw: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Growth against the previous calendar month and the same month a year before.
 
     A month's figure is its latest readable one, the greatest among those loaded together.
     """
+    staged, series = _staged(raw, series_key), Groups.measure(raw, series_key)
     has_figure = F.col("sales_millions").isNotNull() & F.col("month_index").isNotNull()
-    rows = staged.withColumn("month_index", real_month_index(F.col("period"))).withColumn(
+    rows = _with_month_index(staged).withColumn(
         "figure", F.when(has_figure, F.struct("_loaded_at", "sales_millions"))
     )
-    series = Groups.measure(staged, series_key)
 
     def bases(months: WindowSpec) -> dict[str, Column]:
         latest = F.max("figure")
@@ -63,10 +68,10 @@ def fact_sales_by_calendar(staged: DataFrame, series_key: Sequence[str] = SERIES
     return _as_fact(series.apply(rows, with_bases, through_monthly_figures), series_key)
 
 
-def growth_alignment_audit(staged: DataFrame) -> DataFrame:
+def growth_alignment_audit(raw: DataFrame) -> DataFrame:
     """The series in which `fact_sales` compares months that are not one or twelve apart."""
-    dated = staged.withColumn("month_index", real_month_index(F.col("period")))
-    rows = _with_earlier_rows(dated, SERIES_KEY, ["sales_millions", "month_index"])
+    staged, series = _staged(raw, SERIES_KEY), Groups.measure(raw, SERIES_KEY)
+    rows = _with_earlier_rows(_with_month_index(staged), series, ["sales_millions", "month_index"])
 
     def misaligned(step: int) -> Column:
         months_apart = F.col("month_index") - F.col(_earlier("month_index", step))
@@ -109,21 +114,31 @@ def _growth(step: int) -> Column:
     return growth(F.col("sales_millions"), F.col(_earlier("sales_millions", step)))
 
 
-def _with_earlier_rows(
-    staged: DataFrame, series_key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def _extra_keys(series_key: Sequence[str]) -> list[str]:
+    return [column for column in series_key if column not in SERIES_KEY]
+
+
+def _staged(raw: DataFrame, series_key: Sequence[str]) -> DataFrame:
+    return stage_observations(raw, keep=_extra_keys(series_key)).drop("error_data")
+
+
+def _with_month_index(staged: DataFrame) -> DataFrame:
+    return staged.withColumn("month_index", real_month_index(F.col("period")))
+
+
+def _with_earlier_rows(staged: DataFrame, series: Groups, columns: Sequence[str]) -> DataFrame:
     """Rows that tie in this order are interchangeable, so the input's order does not matter."""
     order = [
         F.asc_nulls_last(column)
         for column in ("period", "seasonally_adj", "_loaded_at", "sales_millions")
-        if column not in series_key
+        if column not in series.keys
     ]
     lags = {
         _earlier(column, step): (column, step)
         for column in columns
         for step in GROWTH_STEPS.values()
     }
-    return Groups.measure(staged, series_key).with_lags(staged.drop("error_data"), order, lags)
+    return series.with_lags(staged, order, lags)
 
 
 def _as_fact(based: DataFrame, series_key: Sequence[str]) -> DataFrame:
@@ -133,7 +148,7 @@ def _as_fact(based: DataFrame, series_key: Sequence[str]) -> DataFrame:
         "data_type_code",
         "seasonally_adj",
         F.col("geo_level").alias("region_code"),
-        *(column for column in series_key if column not in SERIES_KEY),
+        *_extra_keys(series_key),
         "sales_millions",
         *(_growth(step).alias(name) for name, step in GROWTH_STEPS.items()),
     )

@@ -59,7 +59,7 @@ def best_documents(weights: DataFrame, asked: DataFrame, count: int) -> DataFram
     """The top documents for each question of `question_terms`, given their `term_weights`.
 
     Only documents with a decisive term are scored, but those are scored on all terms. The result is
-    exact, and a word such as "the" never pairs every question with every document.
+    exact, and a word such as "the" does not pair every question with every document.
     """
     terms = materialize(_mark_decisive(asked, weights, count))
     candidates = weights.join(terms.where("is_decisive"), "term").select("question_id", "document")

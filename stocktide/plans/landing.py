@@ -97,5 +97,7 @@ def _landed_rows(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
 def _report(responses: DataFrame, snapshots: DataFrame, rows: DataFrame) -> FeedLoad:
     by_status = responses.where(F.col("status") != feed.USABLE).groupBy("status").count()
     load = FeedLoad(responses, snapshots, rows, rows.count(), dict(by_status.collect()))
-    log.info("Loaded %d rows; refused responses: %s", load.rows_loaded, load.refused or "none")
+    log.info("Loaded %d rows", load.rows_loaded)
+    for status, count in sorted(load.refused.items()):
+        log.warning("Refused %d responses as %s", count, status)
     return load

@@ -42,7 +42,7 @@ def build_marts(
     build; with `strict_periods` off it gets a date row without year or month instead.
     """
     with warehouse.publish() as draft:
-        draft.replace(FACT_SALES, fact_sales(staging(draft)))
+        draft.replace(FACT_SALES, fact_sales(draft.read(RAW_OBSERVATIONS)))
         _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)
     publish_staging_view(staging(draft))
@@ -63,9 +63,9 @@ def refresh_marts(
         were_current = draft.same_files(MART_INPUT, RAW_OBSERVATIONS)
         load = reload_areas(draft, payloads)
         if not were_current:
-            draft.replace(FACT_SALES, fact_sales(staging(draft)))
+            draft.replace(FACT_SALES, fact_sales(draft.read(RAW_OBSERVATIONS)))
         elif load.rows_loaded:
-            draft.add(FACT_SALES, fact_sales(stage_observations(load.rows)))
+            draft.add(FACT_SALES, fact_sales(load.rows))
         if load.rows_loaded or not were_current:
             _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)

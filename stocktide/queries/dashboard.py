@@ -14,7 +14,7 @@ from stocktide.operators.series import SERIES
 from stocktide.operators.slices import DEFAULT_SELECTION, Selection
 from stocktide.plans.dashboard import dashboard
 from stocktide.plans.marts import build_marts
-from stocktide.queries.starting_points import read_staged, warehouse_holding
+from stocktide.queries.starting_points import read_raw, read_staged, warehouse_holding
 from stocktide.sources.inputs import read_input
 from stocktide.sources.tables import RAW_OBSERVATIONS, REQUESTS
 
@@ -124,5 +124,5 @@ def _totals(spark: SparkSession, data_dir: str, selection: Selection) -> DataFra
 
 def _slice_with_growth(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     """Growth comes before the choice of years, or the first year would lose its bases."""
-    history = slices.selected_series(read_staged(spark, data_dir), selection.category_codes)
+    history = slices.selected_series(read_raw(spark, data_dir), selection.category_codes)
     return slices.sales_slice(fact_sales(history), selection)

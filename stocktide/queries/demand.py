@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.functions.measures import ADJUSTED_SALES, SALES_CHANGE
 from stocktide.operators import expectations, markets, models, seasonality, shapes, trends
 from stocktide.operators.dimensions import category_hierarchy
-from stocktide.queries.starting_points import read_sales_years, read_staged
+from stocktide.queries.starting_points import read_raw, read_sales_years, read_staged
 from stocktide.sources.inputs import read_input
-from stocktide.sources.tables import AREAS, OBSERVATIONS
+from stocktide.sources.tables import AREAS
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def demand_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in every series, and how much of each is due to suppression."""
-    return trends.series_gaps(read_input(spark, data_dir, OBSERVATIONS))
+    return trends.series_gaps(read_raw(spark, data_dir))
 
 
 def gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators import feed, profiles
 from stocktide.plans import landing
-from stocktide.queries.starting_points import warehouse_holding
+from stocktide.queries.starting_points import read_raw, warehouse_holding
 from stocktide.sources.inputs import read_input
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import OBSERVATIONS, PAYLOADS, RAW_OBSERVATIONS, SCRAPED_PAGES
@@ -67,14 +67,14 @@ def landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, period range and number of categories of each area's raw rows."""
-    return profiles.raw_profile(read_input(spark, data_dir, OBSERVATIONS))
+    return profiles.raw_profile(read_raw(spark, data_dir))
 
 
 def measure_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures in the raw table, most frequent first."""
-    return profiles.measure_frequency(read_input(spark, data_dir, OBSERVATIONS))
+    return profiles.measure_frequency(read_raw(spark, data_dir))
 
 
 def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many areas and series report in each month and year, to spot partial loads."""
-    return profiles.reporting_coverage(read_input(spark, data_dir, OBSERVATIONS))
+    return profiles.reporting_coverage(read_raw(spark, data_dir))

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import dimensions, facts, staging
 from stocktide.plans import marts, monthly
-from stocktide.queries.starting_points import read_staged, warehouse_holding
+from stocktide.queries.starting_points import read_raw, read_staged, warehouse_holding
 from stocktide.sources.inputs import read_input
-from stocktide.sources.tables import (
-    AREAS,
-    FACT_SALES,
-    OBSERVATIONS,
-    PAGE_HISTORY,
-    PAYLOADS,
-    RAW_OBSERVATIONS,
-)
+from stocktide.sources.tables import AREAS, FACT_SALES, PAGE_HISTORY, PAYLOADS, RAW_OBSERVATIONS
 
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +16,7 @@ def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows of each category staging keeps, drops or cannot read."""
-    return staging.staging_losses(read_input(spark, data_dir, OBSERVATIONS))
+    return staging.staging_losses(read_raw(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +41,17 @@ def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with its growth against one and twelve rows earlier in its series."""
-    return facts.fact_sales(read_staged(spark, data_dir))
+    return facts.fact_sales(read_raw(spark, data_dir))
 
 
 def fact_sales_mixed_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with adjusted and unadjusted rows in one series, for parity when migrating."""
-    return facts.fact_sales(read_staged(spark, data_dir), facts.MIXED_VARIANTS_KEY)
+    return facts.fact_sales(read_raw(spark, data_dir), facts.MIXED_VARIANTS_KEY)
 
 
 def fact_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with growth against the true previous month and the same month a year before."""
-    return facts.fact_sales_by_calendar(read_staged(spark, data_dir))
+    return facts.fact_sales_by_calendar(read_raw(spark, data_dir))
 
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:

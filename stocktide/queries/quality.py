@@ -9,7 +9,7 @@ from stocktide.operators.staging import stage_observations
 from stocktide.plans import quality
 from stocktide.plans.landing import load_feed
 from stocktide.plans.marts import build_marts
-from stocktide.queries.starting_points import read_staged, warehouse_holding
+from stocktide.queries.starting_points import read_raw, read_staged, warehouse_holding
 from stocktide.scaling.threads import side_by_side
 from stocktide.sources.inputs import read_input
 from stocktide.sources.tables import (
@@ -17,7 +17,6 @@ from stocktide.sources.tables import (
     DIM_CATEGORY,
     DIM_DATE,
     DIM_REGION,
-    OBSERVATIONS,
     PAYLOADS,
     RAW_OBSERVATIONS,
 )
@@ -33,7 +32,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that lack a required value, with the raw cell that they came from."""
-    staged = stage_observations(read_input(spark, data_dir, OBSERVATIONS), keep=["cell_value"])
+    staged = stage_observations(read_raw(spark, data_dir), keep=["cell_value"])
     return checks.null_rows(staged, quality.REQUIRED_COLUMNS).select(
         "column_name", *facts.SERIES_KEY, "period", "cell_value", "_loaded_at"
     )
@@ -72,17 +71,17 @@ def dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each area's fact rows carry each growth figure."""
-    return profiles.growth_coverage(facts.fact_sales(read_staged(spark, data_dir)))
+    return profiles.growth_coverage(facts.fact_sales(read_raw(spark, data_dir)))
 
 
 def growth_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series whose growth compares the wrong months, through gaps, repeats or stray periods."""
-    return facts.growth_alignment_audit(read_staged(spark, data_dir))
+    return facts.growth_alignment_audit(read_raw(spark, data_dir))
 
 
 def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest clothing sales rows of every area, to spot-check a build."""
-    fact = facts.fact_sales(read_staged(spark, data_dir))
+    fact = facts.fact_sales(read_raw(spark, data_dir))
     return facts.recent_periods(fact, CLOTHING_CODES[0], SALES.code)
 
 

@@ -11,14 +11,19 @@ from stocktide.sources.tables import LANDED_INPUTS, OBSERVATIONS, SCRAPED_PAGES,
 from stocktide.sources.warehouse import Warehouse
 
 
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw observations."""
+    return read_input(spark, data_dir, OBSERVATIONS)
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged observations."""
-    return stage_observations(read_input(spark, data_dir, OBSERVATIONS))
+    return stage_observations(read_raw(spark, data_dir))
 
 
 def read_sales_years(spark: SparkSession, data_dir: str, measure: Measure = SALES) -> DataFrame:
     """The clean series of a measure, one row per year."""
-    return sales_years(read_input(spark, data_dir, OBSERVATIONS), measure)
+    return sales_years(read_raw(spark, data_dir), measure)
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ def _group_hash(keys: Sequence[str]) -> Column:
     """One number per group, by which rows sort much faster than by several texts.
 
     The first key gives the low half only. Groups that differ in nothing else, such as one category
-    in all areas, thus stay together in written files, and a filter on them skips the other pages.
+    in all areas, thus stay together in written files, where a filter on them can skip pages.
     """
     high, low = (F.xxhash64(F.lit(0), *part) for part in (keys[1:], keys[:1]))
     return F.shiftleft(high, 32).bitwiseOR(F.shiftrightunsigned(low, 32))

@@ -94,12 +94,14 @@ def test_categories_are_averaged_and_an_empty_by_pools_the_areas(spark):
 
 
 def test_narrowing_the_years_keeps_the_growth_bases(spark):
-    sliced = slices.sales_slice(fact_sales(staged(months(TWO_YEARS))), Selection(year_min=2024))
+    fact = fact_sales(frame(OBSERVATIONS, months(TWO_YEARS)))
+    sliced = slices.sales_slice(fact, Selection(year_min=2024))
     assert values(kpis.yoy_series(sliced), "year_over_year_pct") == [0.5] * 12
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    latest = kpis.latest_kpis(slices.sales_slice(fact_sales(staged(months([1, 2, "z"])))))
+    fact = fact_sales(frame(OBSERVATIONS, months([1, 2, "z"])))
+    latest = kpis.latest_kpis(slices.sales_slice(fact))
     assert values(latest, "period", "sales_millions", "month_over_month_pct") == [
         ("2023-03", None, None)
     ]

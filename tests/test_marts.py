@@ -14,8 +14,12 @@ from tests.comparing import assert_same_rows
 WITH_A_GAP = [100, 125, "(S)", 250, 0, -10, 50, "n/a", 80]
 
 
+def observed(rows):
+    return frame(OBSERVATIONS, rows)
+
+
 def staged(rows):
-    return stage_observations(frame(OBSERVATIONS, rows))
+    return stage_observations(observed(rows))
 
 
 def monthly_growth(fact):
@@ -104,35 +108,35 @@ def test_the_hierarchy_skips_prefixes_that_were_never_staged(spark):
 
 
 def test_growth_by_rows_reaches_across_a_gap(spark):
-    growth = monthly_growth(facts.fact_sales(staged(months(WITH_A_GAP))))
+    growth = monthly_growth(facts.fact_sales(observed(months(WITH_A_GAP))))
     assert growth == [None, 0.25, 1.0, -1.0, None, None, None, None]
 
 
 def test_growth_by_calendar_stops_at_a_gap(spark):
-    growth = monthly_growth(facts.fact_sales_by_calendar(staged(months(WITH_A_GAP))))
+    growth = monthly_growth(facts.fact_sales_by_calendar(observed(months(WITH_A_GAP))))
     assert growth == [None, 0.25, None, -1.0, None, None, None, None]
 
 
 def test_the_calendar_base_is_the_latest_readable_figure(spark):
     january = [cell(500), cell(80, _loaded_at=day(1)), cell(100, _loaded_at=day(1))]
     rows = [*january, cell("n/a", _loaded_at=day(2)), cell(150, "2024-02")]
-    assert monthly_growth(facts.fact_sales_by_calendar(staged(rows)))[-1] == 0.5
+    assert monthly_growth(facts.fact_sales_by_calendar(observed(rows)))[-1] == 0.5
 
 
 def test_both_alignments_agree_on_a_series_without_gaps(spark):
-    rows = staged(months(HOLIDAY_YEAR + [1.5 * value for value in HOLIDAY_YEAR]))
+    rows = observed(months(HOLIDAY_YEAR + [1.5 * value for value in HOLIDAY_YEAR]))
     assert_same_rows(facts.fact_sales(rows), facts.fact_sales_by_calendar(rows))
     assert values(facts.fact_sales(rows), "year_over_year_pct") == [None] * 12 + [0.5] * 12
     assert facts.growth_alignment_audit(rows).isEmpty()
 
 
 def test_the_audit_counts_growth_that_spans_a_gap(spark):
-    audit = facts.growth_alignment_audit(staged(months(WITH_A_GAP)))
+    audit = facts.growth_alignment_audit(observed(months(WITH_A_GAP)))
     assert values(audit, "row_count", "mom_misaligned", "yoy_misaligned") == [(8, 1, 0)]
 
 
 def test_adjustment_variants_are_separate_series_unless_mixed_on_purpose(spark):
-    rows = staged(months([100, 150]) + months([200, 225], seasonally_adj="yes"))
+    rows = observed(months([100, 150]) + months([200, 225], seasonally_adj="yes"))
     assert monthly_growth(facts.fact_sales(rows)) == [None, None, 0.5, 0.125]
     mixed = facts.fact_sales(rows, facts.MIXED_VARIANTS_KEY)
     assert monthly_growth(mixed) == [None, 1.0, -0.25, 0.5]
@@ -140,7 +144,7 @@ def test_adjustment_variants_are_separate_series_unless_mixed_on_purpose(spark):
 
 def test_an_extra_key_column_splits_series_and_is_carried_through(spark):
     raw = frame(OBSERVATIONS, months([10, 20], error_data="a") + months([10, 5], error_data="b"))
-    rows = stage_observations(raw.withColumn("store", F.col("error_data")), keep=["store"])
+    rows = raw.withColumn("store", F.col("error_data"))
     fact = facts.fact_sales(rows, [*facts.SERIES_KEY, "store"]).where("period = '2023-02'")
     assert keyed(fact, "store", "month_over_month_pct") == {"a": 1.0, "b": -0.5}
     assert keyed(sales_slice(fact, keep=["store"]), "store", "sales_millions") == {"a": 20, "b": 5}
