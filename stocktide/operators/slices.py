@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.labels import CATEGORY_NAMES, category_name
 from stocktide.functions.measures import SALES
 from stocktide.functions.periods import calendar_columns, period_year
+from stocktide.sources.scratch import materialize
 
 # The dashboard's default categories and years.
 CLOTHING_CODES = ("448", "4481")
@@ -77,18 +78,13 @@ def star_slice(
     year_min: int = FIRST_YEAR,
     year_max: int = LAST_YEAR,
 ) -> DataFrame:
-    """The slice from stored marts.
-
-    `categories` holds the selected rows of the category dimension. If it also has a `geo_level`,
-    each area gets its own selection.
-    """
-    selection_key = [name for name in ("geo_level", "category_code") if name in categories.columns]
-    return _as_slice(
+    """The slice from stored marts, for some rows of the category dimension, with their codes."""
+    joined = (
         fact.where(SALES.matches())
-        .withColumnRenamed("region_code", "geo_level")
         .join(dates.where(F.col("year").between(year_min, year_max)), "period")
-        .join(categories, selection_key)
+        .join(categories, "category_code")
     )
+    return _as_slice(joined, keep=["category_code"])
 
 
 def in_display_order(sliced: DataFrame) -> DataFrame:
@@ -130,6 +126,17 @@ def default_selection(rows: DataFrame) -> DataFrame:
     )
 
 
+def under_default_selection(totals: DataFrame, rows: DataFrame) -> DataFrame:
+    """Of totals by area and category, those in the `default_selection` of the staged or fact rows.
+
+    Passing totals keeps a crowded series from meeting its selection in one task. If the selection
+    is small, Spark applies it before they are added up.
+    """
+    series = ["geo_level", "category_code"]
+    selected = materialize(default_selection(rows).where("selected").select(*series))
+    return totals.join(selected, series, "left_semi")
+
+
 def _as_slice(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     renamed = rows.withColumnRenamed("region_code", "geo_level")
     present = set(renamed.columns)

@@ -33,13 +33,14 @@ def dashboard(
     Without `categories` each area shows its default selection. An empty selection, like an empty
     slice, gives empty tables. The fact is sliced once and all four tables share the result.
     """
-    fact = release.read(FACT_SALES)
+    fact, shown = release.read(FACT_SALES), release.read(DIM_CATEGORY)
+    if categories is not None:
+        shown = slices.resolve_categories(shown, categories)
+    sliced = slices.star_slice(fact, release.read(DIM_DATE), shown, year_min, year_max)
+    totals = kpis.month_totals(sliced, [*kpis.PER_AREA, "category_code", "year"])
     if categories is None:
-        chosen = slices.default_selection(fact).where("selected")
-    else:
-        chosen = slices.resolve_categories(release.read(DIM_CATEGORY), categories)
-    sliced = slices.star_slice(fact, release.read(DIM_DATE), chosen, year_min, year_max)
-    totals = materialize(kpis.month_totals(sliced, [*kpis.PER_AREA, "year"]))
+        totals = slices.under_default_selection(totals, fact)
+    totals = materialize(totals)
     return Dashboard(
         headlines=kpis.headline_figures(totals),
         monthly_trend=kpis.monthly_trend(totals),

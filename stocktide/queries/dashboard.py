@@ -99,9 +99,8 @@ def peak_trough(
 def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's headline figures under its default filters, as the strings a report shows."""
     staged = read_staged(spark, data_dir)
-    chosen = slices.default_selection(staged).where("selected")
     totals = kpis.month_totals(slices.in_years(staged.where(SALES.matches()), strict=False), SERIES)
-    return kpis.kpi_labels(kpis.headline_figures(totals.join(chosen, list(SERIES), "left_semi")))
+    return kpis.kpi_labels(kpis.headline_figures(slices.under_default_selection(totals, staged)))
 
 
 def latest_kpis(

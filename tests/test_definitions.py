@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
     "fact_sales_mixed_variants",
     "feed_revisions",
     "growth_alignment_audit",
+    "kpi_labels",
     "landing_reload",
     "measure_frequency",
     "page_versions",
