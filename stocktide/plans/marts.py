@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stocktide.operators import dimensions
 from stocktide.operators.facts import fact_sales
@@ -65,7 +66,9 @@ def refresh_marts(
         if not were_current:
             draft.replace(FACT_SALES, fact_sales(draft.read(RAW_OBSERVATIONS)))
         elif load.rows_loaded:
-            draft.add(FACT_SALES, fact_sales(load.rows))
+            # An area may have been reloaded with nothing but rows that staging drops.
+            reloaded = load.snapshots.select(F.col("geo_level").alias("region_code"))
+            draft.add(FACT_SALES, fact_sales(load.rows), keys=reloaded)
         if load.rows_loaded or not were_current:
             _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)

@@ -99,23 +99,28 @@ class Draft(Release):
         self.folders[table.name] = [folder]
         return self._scan(table, folder)
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
+    def add(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Add the rows, displacing stored rows with the same key, and return them as written.
 
-        Normally only the new rows are written. If they have too many keys to broadcast, the table
-        is rewritten instead, so that reading a table never needs to shuffle it.
+        If a key may be left without any rows, pass all keys to displace, each once, in `keys`.
+
+        Normally only the new rows are written. If a key does lose all its rows, or the keys are too
+        many to broadcast, the table is rewritten instead, so that reading never has to shuffle it.
         """
         folder = self._write(table, rows)
         added = self._scan(table, folder)
         stored = self.folders.setdefault(table.name, [])
-        keys = added.select(*table.key).distinct()
-        if stored and table.key and not fits_broadcast(keys):
-            kept = lookup(self.read(table), keys, table.key, "left_anti")
-            self.replace(table, kept.unionByName(added))
-        else:
-            stored.append(folder)
-            if len(stored) > MAX_FOLDERS_PER_TABLE:
-                self._merge_recent_folders(table)
+        if stored and table.key:
+            filled = added.select(*table.key).distinct()
+            empties_a_key = keys is not None and not keys.subtract(filled).isEmpty()
+            if empties_a_key or not fits_broadcast(filled):
+                displaced = keys if empties_a_key else filled
+                kept = lookup(self.read(table), displaced, table.key, "left_anti")
+                self.replace(table, kept.unionByName(added))
+                return added
+        stored.append(folder)
+        if len(stored) > MAX_FOLDERS_PER_TABLE:
+            self._merge_recent_folders(table)
         return added
 
     def _write(self, table: Table, rows: DataFrame) -> str:

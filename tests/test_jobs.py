@@ -139,6 +139,14 @@ def test_a_refresh_equals_a_rebuild_but_writes_only_the_new_areas(warehouse):
         assert_same_rows(merged.read(table), warehouse.read(table))
 
 
+def test_an_area_whose_new_snapshot_is_all_suppressed_leaves_the_marts(warehouse):
+    first = responses(snapshot(1, "US", [1]), snapshot(2, "east", [2], "722"))
+    marts.refresh_marts(warehouse, first)
+    marts.refresh_marts(warehouse, responses(snapshot(3, "east", ["(S)"], "722")))
+    assert values(warehouse.read(FACT_SALES), "region_code") == ["US"]
+    assert values(warehouse.read(DIM_CATEGORY), "category_code") == ["448"]
+
+
 def test_a_refresh_catches_up_with_a_raw_table_that_was_reloaded_alone(warehouse):
     marts.refresh_marts(warehouse, responses(snapshot(1, "US", [1])))
     landing.reload_feed(warehouse, responses(snapshot(2, "US", [7])))
