@@ -8,7 +8,7 @@ Both ways give the same rows, so a misjudged size can cost time but never change
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stocktide.scaling.joins import lookup
@@ -27,6 +27,11 @@ Step = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is split over tasks."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first rows of each group, numbered by `position`.
 
@@ -51,7 +56,7 @@ class Groups:
         The result also serves any table made from `rows` that has no more rows per group. Without
         keys, all rows form one group.
         """
-        max_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+        max_rows = max_group_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
         group_hash = _group_hash(keys)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group_hash).count()

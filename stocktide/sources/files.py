@@ -38,9 +38,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file that does not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
