@@ -1,128 +1,194 @@
-"""HTML to markdown by regular expressions.
+"""HTML to markdown by native expressions.
 
-This extracts text and does not build a document tree. Repeated groups are possessive, so a long
-page neither backtracks nor overflows the stack.
+A page is split once into tags and text, so nothing inside a comment, a script or an attribute is
+ever taken for markup. Depth counters over the tags find the article and the site's furniture at any
+nesting. What remains is written as an *outline*: markup with only the few bare tags that markdown
+can show, and with every other angle bracket as an entity.
+
+Repeated groups are possessive, so a long page neither backtracks nor overflows the stack.
 """
 
+from collections.abc import Callable
+from functools import partial
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import let, running
 from stocktide.functions.literals import look_up
 
 # Decoded in this order, with the ampersand last so that nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 BLOCK_TAGS = (
-    "address article aside blockquote dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 "
-    "header hr main nav ol p pre section table tr ul"
+    "p div address article aside blockquote dd dl dt figcaption figure footer form header hr main "
+    "nav ol pre section table tr ul"
 ).split()
-
-# What each tag turns into. Any other tag vanishes and leaves its text.
+FURNITURE_TAGS = ("nav", "footer")
+
+# What each tag becomes in the outline. Any other tag vanishes and leaves its text.
+OUTLINE_TAGS = {
+    **{slash + tag: "<p>" for tag in BLOCK_TAGS for slash in ("", "/")},
+    **{f"h{level}": f"<h{level}>" for level in range(1, 7)},
+    **{f"/h{level}": "</h>" for level in range(1, 7)},
+    **{"li": "<li>", "/li": "</li>", "/ul": "</li><p>", "/ol": "</li><p>"},
+    **{"br": "<br>", "/a": "</a>", "td": " ", "th": " "},
+}
+# What each tag of the outline becomes in markdown.
 TAG_MARKDOWN = {
-    **{slash + tag: "\n\n" for tag in BLOCK_TAGS for slash in ("", "/")},
-    **{f"h{level}": f"\n\n{'#' * level} " for level in range(1, 7)},
-    "li": "\n- ",
-    "br": "\n",
-    "td": " ",
-    "th": " ",
+    **{"<p>": "\n\n", "</h>": "\n\n", "<br>": "\n", "</li><li>": "\n- ", "<li>": "\n- "},
+    **{f"<h{level}>": f"\n\n{'#' * level} " for level in range(1, 7)},
+    "</li>": "\n",
 }
 
-_NESTING_DEPTH = 4
-_HEADINGS = "h[1-6]"
-_BLOCKS = "|".join([*BLOCK_TAGS, "li"])
 _ATTRIBUTES = r"""(?:[^<>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
-_ANY_TAG = rf"<(?:/?[a-zA-Z]|[!?]){_ATTRIBUTES}>"
+_ANY_TAG = rf"<(?:/?[a-z]|[!?]){_ATTRIBUTES}>"
 _LOOSE_SPACE = r"\s(?:\s+|(?<! ))"
+_HREF = (
+    r"""(?i)\A<a(?:[^"'\s]+|"[^"]*"|'[^']*'|\s(?!href\s*=))*+\shref\s*=\s*+["']?+"""
+    r"""((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+)
 
 
 def _opening(names: str) -> str:
     return rf"<(?:{names})(?=[\s/>]){_ATTRIBUTES}>"
 
 
-def _closing(names: str) -> str:
-    return rf"</(?:{names})\s*>"
+def _raw_element(name: str) -> str:
+    return rf"{_opening(name)}.*?(?:</{name}\s*>|\z)"
 
 
-def _text_before(names: str) -> str:
-    """One step through content that stops at an opening or closing tag of these names."""
-    return rf"[^<]+|<(?!/?(?:{names})[\s/>])"
+_UNRENDERED = rf"<!--.*?(?:-->|\z)|{_raw_element('script')}|{_raw_element('style')}"
+# A head that neither closes nor meets a body ends at the first thing that cannot be part of one.
+_HEAD = (
+    rf"{_opening('head')}(?:"
+    rf"(?:[^<]+|(?!</?(?:head|body)[\s/>])(?:{_UNRENDERED}|{_ANY_TAG}|<))*+(?=</head|<body)"
+    rf"|(?:\s+|{_UNRENDERED}|{_opening('title')}[^<]*+|</title\s*>|{_opening('meta|link|base')})*+)"
+)
+_TOKEN = f"(?is)[^<]+|{_UNRENDERED}|{_HEAD}|{_ANY_TAG}|<"
 
+# In the outline, a heading or link ends at its closing tag, or at the next block if it has none.
+_HEADING_TEXT = r"(?:[^<]+|<(?!/?h))*+(?=</h>)|(?:\s|<p>)*+(?:[^<]+|<(?=br|/?a))*+"
+_LINK_TEXT = r"(?:[^<]+|<(?!/a))*+(?=</a>)|(?:[^<]+|<br>)*+"
 
-def _content(name: str, depth: int = _NESTING_DEPTH) -> str:
-    """Everything up to the element's own closing tag, past nested elements of the same name."""
-    if depth == 0:
-        return rf"(?:[^<]+|<(?!/{name}\s*>))*+"
-    nested = f"{_opening(name)}{_content(name, depth - 1)}(?:{_closing(name)})?"
-    return f"(?:{_text_before(name)}|{nested})*+"
 
+def article(html: Column) -> Column:
+    """The outline of the first article, or of the whole page, without the site's furniture."""
 
-def _element(name: str, depth: int = _NESTING_DEPTH) -> str:
-    """A closed element. The search gives up after a few unclosed ones, which keeps it linear."""
-    nested = f"|{_element(name, depth - 1)}" if depth else ""
-    return f"{_opening(name)}(?:{_text_before(name)}{nested})*+{_closing(name)}"
+    def named(token: Column) -> Column:
+        name = F.lower(F.regexp_extract(token, r"\A<(/?[^\s/>]*)", 1))
+        is_tag = token.startswith("<") & (token != "<")
+        return F.struct(F.when(is_tag, name).alias("tag"), token.alias("source"))
 
+    tokens = F.transform(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TOKEN), 0), named)
+    for name in FURNITURE_TAGS:
+        tokens = let(tokens, partial(_without_elements, name))
+    return F.array_join(F.transform(let(tokens, _first_article), _outlined), "")
 
-def _any_of(*markup: str) -> str:
-    """Alternatives with their common '<' in front, so that plain text is passed over quickly."""
-    return "(?is)<(?:" + "|".join(pattern.removeprefix("<") for pattern in markup) + ")"
 
+def to_markdown(outline: Column) -> Column:
+    """The headings, list items, links and paragraphs of an `article`."""
+    text = _rewrite_each(outline, r"<h\d>", _on_one_line)
+    text = F.replace(_rewrite_each(text, "<a ", _as_link), F.lit("</a>"))
+    text = F.regexp_replace(text, _LOOSE_SPACE, " ")
+    text = F.regexp_replace(text, r"(<li>)(?: |<p>|<br>)++|(>) | (?=<)", "$1$2")
+    for tag, markdown in TAG_MARKDOWN.items():
+        text = F.replace(text, F.lit(tag), F.lit(markdown))
+    return _decode_entities(F.btrim(F.regexp_replace(text, r"\n{3,}", "\n\n"), F.lit(" \n")))
 
-# One pass for all three, because each of them hides the markup of the others.
-_UNRENDERED = _any_of(
-    r"<!--.*?(?:-->|\z)",
-    rf"{_opening('script')}.*?(?:{_closing('script')}|\z)",
-    rf"{_opening('style')}.*?(?:{_closing('style')}|\z)",
-)
-_FURNITURE = _any_of(
-    f"{_opening('head')}(?:{_text_before('head|body')})*+(?:{_closing('head')}|(?=<body))",
-    _element("nav"),
-    _element("footer"),
-)
-_BEFORE_ARTICLE = rf"\A(?:[^<]+|(?!{_opening('article')})<)*+"
-_AROUND_ARTICLE = f"(?is){_BEFORE_ARTICLE}{_ANY_TAG}({_content('article')}).*"
 
-# A heading or link ends at its closing tag, or at the next block if it has none.
-_HEADING = (
-    f"(?i){_opening(_HEADINGS)}"
-    f"(?:(?:{_text_before(_HEADINGS)})*+{_closing(_HEADINGS)}|(?:{_text_before(_BLOCKS)})*+)"
-)
-_LINK = (
-    r"""(?i)<a(?=\s)(?:[^<>"'\s]+|"[^"]*"|'[^']*'|\s(?!href\s*=))*+\shref\s*=\s*"""
-    rf"""(?:"([^"]*)"|'([^']*)'|([^\s<>]*+)){_ATTRIBUTES}>"""
-    f"(?:((?:{_text_before('a')})*+){_closing('a')}|((?:{_text_before('a|' + _BLOCKS)})*+))"
-)
+def first_heading(outline: Column) -> Column:
+    """The plain text of an `article`'s first heading on one line, null if it has none."""
+    heading = F.regexp_substr(outline, F.lit(rf"<h\d>(?:{_HEADING_TEXT})"))
+    text = F.regexp_replace(F.regexp_replace(heading, "</?a[^>]*>", ""), "<[^>]*>", " ")
+    return F.trim(F.regexp_replace(_decode_entities(text), _LOOSE_SPACE, " "))
 
-# At a line break: no spaces, at most one blank line, and no gap between a marker and its text.
-_LINE_BREAK = r" ?(\n) *(?:(\n)\s*)?(?:(- |#{1,6} )(?:\s*+(?![-#]))?)?"
 
+def _places(tokens: Column, name: str) -> Column:
+    """Where the opening and closing tags of this name stand, counting from 1."""
+    return F.array_compact(
+        F.transform(tokens, lambda token, i: F.when(token["tag"].isin(name, f"/{name}"), i + 1))
+    )
 
-def article(html: Column) -> Column:
-    """The markup of the first article, or of the whole page, without the site's furniture."""
-    rendered = F.regexp_replace(F.coalesce(html, F.lit("")), _UNRENDERED, "")
-    return F.regexp_replace(F.regexp_replace(rendered, _FURNITURE, ""), _AROUND_ARTICLE, "$1")
 
+def _depths(tokens: Column, places: Column, name: str) -> Column:
+    """After each of the `_places`, the number of opening tags so far less that of closing ones."""
+    steps = F.transform(places, lambda at: F.when(tokens[at - 1]["tag"] == name, 1).otherwise(-1))
+    return running(steps, add)
 
-def to_markdown(markup: Column) -> Column:
-    """The headings, list items, links and paragraphs of an `article`."""
-    linked = F.regexp_replace(F.regexp_replace(markup, _LINK, "[$4$5]($1$2$3)"), _LOOSE_SPACE, " ")
-    tags_and_texts = F.regexp_extract_all(linked, F.lit(f"{_ANY_TAG}|<|[^<]+"), 0)
-    joined = F.array_join(F.transform(tags_and_texts, _render), "")
-    lines = F.regexp_replace(joined, _LINE_BREAK, "$1$2$3")
-    return _decode_entities(F.btrim(lines, F.lit(" \n")))
 
+def _without_elements(name: str, tokens: Column) -> Column:
+    """Drop closed elements of this name: whatever has a lesser depth both before and after it."""
 
-def first_heading(markup: Column) -> Column:
-    """The plain text of an `article`'s first heading on one line, null if it has none."""
-    heading = F.regexp_substr(markup, F.lit(_HEADING))
-    one_line = F.regexp_replace(heading, _any_of(_opening("br")), " ")
-    text = _decode_entities(F.regexp_replace(one_line, _ANY_TAG, ""))
-    return F.trim(F.regexp_replace(text, _LOOSE_SPACE, " "))
+    def are_enclosed(depths: Column) -> Column:
+        least_before = running(depths, F.least)
+        least_after = F.reverse(running(F.reverse(depths), F.least))
+        outside = F.zip_with(least_before, least_after, lambda a, b: F.greatest(a, b))
+        return F.zip_with(depths, outside, lambda depth, level: depth > level)
+
+    def between(places: Column) -> Column:
+        def stretch(is_enclosed: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(places, i - 1), F.lit(1))
+            end = F.coalesce(F.get(places, i), F.size(tokens) + 1)
+            return F.slice(tokens, start, F.when(is_enclosed, 0).otherwise(end - start))
+
+        depths = F.array_prepend(_depths(tokens, places, name), 0)
+        return F.flatten(F.transform(let(depths, are_enclosed), stretch))
+
+    return let(_places(tokens, name), between)
+
+
+def _first_article(tokens: Column) -> Column:
+    def until_closed(rest: Column) -> Column:
+        def end(places: Column) -> Column:
+            closing = F.array_position(_depths(rest, places, "article"), 0).cast("int")
+            return F.coalesce(F.get(places, closing - 1), F.size(rest))
+
+        return F.slice(rest, 1, let(_places(rest, "article"), end))
+
+    start = F.array_position(tokens["tag"], "article").cast("int")
+    from_start = F.slice(tokens, start, F.size(tokens))
+    return F.when(start > 0, let(from_start, until_closed)).otherwise(tokens)
+
+
+def _outlined(token: Column) -> Column:
+    def escaped(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+
+    tag, source = token["tag"], token["source"]
+    link = F.concat(F.lit("<a "), escaped(F.regexp_extract(source, _HREF, 1)), F.lit(">"))
+    return (
+        F.when(tag.isNull(), escaped(source))
+        .when((tag == "a") & source.rlike(_HREF), link)
+        .otherwise(look_up(OUTLINE_TAGS, tag))
+    )
+
+
+def _rewrite_each(outline: Column, opening: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Rewrite each piece of the outline that runs from such an opening tag to the next."""
+    pieces = F.split(outline, f"(?={opening})")
+    rewritten = F.transform(
+        pieces, lambda piece: F.when(piece.rlike(f"^{opening}"), rewrite(piece)).otherwise(piece)
+    )
+    return F.array_join(rewritten, "")
+
+
+def _on_one_line(piece: Column) -> Column:
+    parts = rf"(?s)\A(<h\d>(?:{_HEADING_TEXT}))(.*)"
+    heading, rest = (F.regexp_extract(piece, parts, group) for group in (1, 2))
+    return F.concat(F.regexp_replace(heading, "<p>|<br>", " "), rest)
 
 
-def _render(piece: Column) -> Column:
-    tag = F.lower(F.regexp_extract(piece, r"\A<(/?[^\s/>]*)", 1))
-    is_tag = piece.startswith("<") & piece.endswith(">")
-    return F.when(is_tag, look_up(TAG_MARKDOWN, tag)).otherwise(piece)
+def _as_link(piece: Column) -> Column:
+    """A markdown link cannot span lines, so each line of the text gets a link of its own."""
+    parts = rf"(?s)\A<a ([^>]*)>({_LINK_TEXT})(.*)"
+    address, text, rest = (F.regexp_extract(piece, parts, group) for group in (1, 2, 3))
+    template = F.concat(F.lit("$1[$2]("), F.regexp_replace(address, r"[\\$]", r"\\$0"), F.lit(")"))
+    line = r"(?<![^>])(\s*+)([^<]*[^<\s])"
+    wordless = F.concat(F.lit("[]("), address, F.lit(")"), text)
+    linked = F.when(text.rlike(line), F.regexp_replace(text, line, template)).otherwise(wordless)
+    return F.concat(linked, rest)
 
 
 def _decode_entities(text: Column) -> Column:

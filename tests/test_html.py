@@ -30,6 +30,17 @@ MARKDOWN = {
     "<!DOCTYPE html><head><title>t</title><body><header>kept</header>": "kept",
     "&amp;lt; &lt;b&gt; &quot;&#39;&nbsp;$1 \\ 🧵": "&lt; <b> \"' $1 \\ 🧵",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a b\n\nc",
+    '<img alt="<script>"><p>kept?</p>': "kept?",
+    '<p title="<!--">one</p><p>two</p>': "one\n\ntwo",
+    '<div data-t="<article>">x</div><article>real</article>': "real",
+    '<nav><a title="</nav>">menu</a></nav>kept': "kept",
+    "<head><title>T</title><p>body</p>": "body",
+    "<head><noscript>n</noscript><script>'</head>'</script></head>body": "body",
+    "<h2><div>#1 seller</div></h2>": "## #1 seller",
+    "<li><p>-5% in May</p></li>": "- -5% in May",
+    '<a href="/x"><h2>Title</h2><p>teaser</p></a>': "## [Title](/x)\n\n[teaser](/x)",
+    "see<a href='$1\\<'> this </a>and <a href=i><img></a>": "see [this]($1\\<) and [](i)",
+    "</nav>a<nav>b<nav>hidden</nav>c": "a\n\nb\n\nc",
 }
 HEADINGS = {
     "<p>no heading": None,
@@ -57,7 +68,19 @@ def test_headings(spark):
     assert convert(HEADINGS, "heading") == HEADINGS
 
 
-@pytest.mark.parametrize("piece", ["<p>word <b>word</b></p>", "word <a word ", "<nav>word word "])
+@pytest.mark.parametrize("depth", [6, 50, 3000])
+@pytest.mark.parametrize("name", ["article", "nav", "footer"])
+def test_elements_nest_to_any_depth(spark, name, depth):
+    page = "before " + f"<{name}>in " * depth + f"out </{name}>" * depth + " after"
+    (markdown,) = convert([page], "markdown").values()
+    expected = ["in"] * depth + ["out"] * depth if name == "article" else ["before", "after"]
+    assert markdown.split() == expected
+
+
+@pytest.mark.parametrize(
+    "piece",
+    ["<p>word <b>word</b></p>", "word <a word ", "<nav>word word ", "<h1>word<a href=x>word"],
+)
 def test_a_very_long_page_keeps_every_word(spark, piece):
     (markdown,) = convert(["<article>" + piece * 50_000], "markdown").values()
     assert markdown.count("word") == 100_000

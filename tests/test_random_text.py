@@ -41,23 +41,38 @@ def front_matter_of(body):
 
 
 class Renderer(HTMLParser):
-    """Markdown from parser events, with no care for white space."""
+    """Markdown from parser events, with no care for white space. Each line of a link is a link."""
 
     def __init__(self):
         super().__init__()
-        self.text, self.hidden, self.href = "", 0, None
+        self.text, self.hidden, self.href, self.link_start, self.label = "", 0, None, None, ""
 
     def handle_starttag(self, tag, attrs):
         self.hidden += tag in HIDDEN_TAGS
-        self.href = dict(attrs).get("href", self.href)
-        self.handle_data({"h1": "#", "h3": "###", "li": "-", "a": "["}.get(tag, ""))
+        if not self.hidden:
+            self.end_line(tag)
+            self.text += {"h1": "#", "h3": "###", "li": "-"}.get(tag, "")
+            if tag == "a":
+                self.href, self.link_start = dict(attrs)["href"], len(self.text)
 
     def handle_endtag(self, tag):
         self.hidden -= tag in HIDDEN_TAGS
-        self.handle_data(f"]({self.href})" if tag == "a" else "")
+        if not self.hidden:
+            self.end_line(tag)
+            if tag == "a":
+                before, inside = self.text[: self.link_start], self.text[self.link_start :]
+                self.text = before + ("" if "[" in inside else f"[]({self.href})") + inside
+                self.href = None
 
     def handle_data(self, data):
-        self.text += "" if self.hidden else data
+        if not self.hidden:
+            self.label += data
+
+    def end_line(self, tag="p"):
+        if tag not in ("b", "script", "style"):
+            is_link = self.href and self.label.strip(" \n")
+            self.text += f"[{self.label}]({self.href})" if is_link else self.label
+            self.label = ""
 
 
 def random_markup(dice, depth, tags=("p", "div", "b", "h1", "H3", "li", "a", "nav", "footer")):
@@ -65,12 +80,18 @@ def random_markup(dice, depth, tags=("p", "div", "b", "h1", "H3", "li", "a", "na
     if depth == 0 or dice.random() < 0.3:
         return dice.choice([*leaves, '<script>"</p><h1>"</script>', "<style>a>b{}</style>"])
     tag = dice.choice(tags)
-    attributes = ' href="/x?y=1&amp;z"' if tag == "a" else dice.choice(["", " id=x", " title='>'"])
+    others = ["", " id=x", " title='>'", ' alt="<nav><!--"']
+    attributes = ' href="/x?y=1&amp;z"' if tag == "a" else dice.choice(others)
     inner_tags = [other for other in tags if other != "a" or tag != "a"]
     inner = "".join(random_markup(dice, depth - 1, inner_tags) for _ in range(dice.randint(0, 3)))
     return f"<{tag}{attributes}>{inner}</{tag}>"
 
 
+def without_layout(markdown):
+    """No white space, and the lines of a link joined again."""
+    return re.sub(r"\s", "", markdown).replace("](/x?y=1&z)[", "")
+
+
 def test_front_matter(spark):
     dice = Random(4)
     bodies = {
@@ -109,4 +130,5 @@ def test_markdown(spark):
         renderer = Renderer()
         renderer.feed(pages[page_id])
         renderer.close()
-        assert re.sub(r"\s", "", markdown) == re.sub(r"\s", "", renderer.text), pages[page_id]
+        renderer.end_line()
+        assert without_layout(markdown) == without_layout(renderer.text), pages[page_id]
