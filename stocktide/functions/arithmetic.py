@@ -1,11 +1,18 @@
 """Ratios that guard their base, and summaries of short arrays in which null means "no figure"."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import let
+
 # Differences below this are floating-point noise, not a fact about demand.
 TOLERANCE = 1e-9
 
+# Enough for a mean of one figure per year, and for reading and dividing the figures.
+_SPARE_ROUNDINGS = 64
+
 
 def ratio(value: Column, base: Column) -> Column:
     """`value / base`, null unless the base is positive."""
@@ -17,9 +24,11 @@ def growth(value: Column, base: Column) -> Column:
     return F.when(base > 0, (value - base) / base)
 
 
-def comparable(mean: Column) -> Column:
-    """A sort key under which equal means tie, in whatever order their terms were added up."""
-    return F.rint(mean / TOLERANCE)
+def difference(mean: Column, other: Column, terms: Column | int = 0) -> Column:
+    """`mean - other`, but 0 where rounding while adding up that many terms can explain it."""
+    relative = F.least((F.lit(terms) + _SPARE_ROUNDINGS) * sys.float_info.epsilon, F.lit(TOLERANCE))
+    noise = relative * F.greatest(F.least(F.abs(mean), F.abs(other)), F.lit(1.0))
+    return F.when((mean == other) | (F.abs(mean - other) <= noise), 0.0).otherwise(mean - other)
 
 
 def array_count(values: Column) -> Column:
@@ -39,5 +48,19 @@ def array_median(values: Column, min_figures: int = 1) -> Column:
         lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - n, 1)) for n in (1, 0))
         return F.when(F.size(ordered) >= min_figures, lower / 2 + upper / 2)
 
-    # Going through a one-element array sorts once, however often `middle` names the result.
-    return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
+    return let(F.sort_array(F.array_compact(values)), middle)
+
+
+def weighted_median(pairs: Column) -> Column:
+    """Of structs of a `value` and its `weight`, the value at which half the weight is reached."""
+
+    def middle(ordered: Column) -> Column:
+        def walk(state: Column, pair: Column) -> Column:
+            onward = F.struct((state.left - pair.weight).alias("left"), pair.value.alias("value"))
+            return F.when(state.left > 0, onward).otherwise(state)
+
+        half = array_total(ordered.weight) / 2
+        start = F.struct(half.alias("left"), F.lit(None).cast("double").alias("value"))
+        return F.aggregate(ordered, start, walk).value
+
+    return let(F.sort_array(F.filter(pairs, lambda pair: pair.value.isNotNull())), middle)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions import labels
-from stocktide.functions.arithmetic import comparable
+from stocktide.functions.arithmetic import difference
 from stocktide.functions.inventory import ACTION_MONTHS, inventory_action
 from stocktide.functions.periods import HOLIDAY_QUARTER
 
@@ -131,10 +131,8 @@ def _summary(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every headline figure in one aggregation. Spark drops those that a caller leaves out."""
     month, mean = F.col("month"), F.col("avg_sales")
     has_dec_and_jan = F.bool_or(month == 12) & F.bool_or(month == 1)
-
-    def first_month_by(rank: Column) -> Column:
-        return F.min_by(month, F.when(mean.isNotNull(), F.struct(rank, month)))
-
+    # A month is read from two characters, so a report has hardly more than a hundred.
+    means = F.collect_list(F.when(mean.isNotNull(), F.struct(month, mean)))
     summary = roll_up(totals, by).groupBy(*by).agg(
         F.sum("row_count").alias("row_count"),
         _average().alias("full_avg"),
@@ -142,15 +140,23 @@ def _summary(totals: DataFrame, by: Sequence[str]) -> DataFrame:
         has_dec_and_jan.alias("has_dec_and_jan"),
         F.when(has_dec_and_jan, _average(12)).alias("dec_avg"),
         F.when(has_dec_and_jan, _average(1)).alias("jan_avg"),
-        first_month_by(-comparable(mean)).alias("peak_month"),
+        means.alias("means"),
         F.max(mean).alias("peak_avg"),
-        first_month_by(comparable(mean)).alias("trough_month"),
         F.min(mean).alias("trough_avg"),
     )
-    full, december = F.col("full_avg"), F.col("dec_avg")
+
+    def above(value: Column, base: str) -> Column:
+        return difference(value, F.col(base), terms=F.col("row_count"))
+
+    def first_month_at(level: str) -> Column:
+        return F.array_min(F.filter("means", lambda one: above(one.avg_sales, level) == 0).month)
+
+    uplift = above(F.col("q4_avg"), "full_avg") / F.col("full_avg")
     return summary.where(F.col("row_count") > 0).withColumns(
         {
-            "dec_jan_pct": F.try_divide(F.col("jan_avg") - december, december),
-            "q4_uplift": F.when(full > 0, (F.col("q4_avg") - full) / full).otherwise(0.0),
+            "peak_month": first_month_at("peak_avg"),
+            "trough_month": first_month_at("trough_avg"),
+            "dec_jan_pct": F.try_divide(above(F.col("jan_avg"), "dec_avg"), "dec_avg"),
+            "q4_uplift": F.when(F.col("full_avg") > 0, uplift).otherwise(0.0),
         }
     )

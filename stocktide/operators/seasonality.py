@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.arithmetic import TOLERANCE, array_total, comparable, growth, ratio
+from stocktide.functions.arithmetic import TOLERANCE, array_total, difference, growth, ratio
+from stocktide.functions.arrays import let
 from stocktide.functions.periods import HOLIDAY_QUARTER, quarter_of, season_of
 from stocktide.operators.series import SERIES, by_month, is_complete, other_year, per_month
 
@@ -39,8 +40,12 @@ def indexed_months(profiles: DataFrame) -> DataFrame:
 
 def peak_month(slots: Column) -> Column:
     """The month with the highest figure in a twelve-slot array; the earlier wins a tie."""
-    ranks = F.transform(slots, comparable)
-    return F.array_position(ranks, F.array_max(ranks)).cast("int")
+
+    def shortfalls(figures: Column) -> Column:
+        highest = F.array_max(figures)
+        return let(highest, lambda top: F.transform(figures, lambda one: difference(top, one)))
+
+    return F.array_position(let(slots, shortfalls), 0.0).cast("int")
 
 
 def seasonal_index(years: DataFrame) -> DataFrame:
