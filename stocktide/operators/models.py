@@ -1,5 +1,7 @@
 """Small statistical models, fitted to every series of `sales_years` at once."""
 
+import sys
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from stocktide.functions.arithmetic import array_count, array_median, ratio
+from stocktide.functions.arithmetic import array_count, weighted_median
 from stocktide.functions.periods import month_index, period_label, period_year
-from stocktide.operators.series import SERIES, by_month, history, is_complete, other_year, per_month
+from stocktide.operators.series import SERIES, by_month, is_complete, other_year, per_month
 
 MIN_MONTHS = 24
-FORECAST_HISTORY_YEARS = 4
-MAX_YEARLY_FACTOR = 2.0
+# In a forecast, each year counts this much against the year after it.
+YEARLY_WEIGHT = 0.8
 
 # The error left after a Newton step is about the square of that step.
 _FIT_TOLERANCE = 1e-7
@@ -103,6 +105,8 @@ def _fit_month_factors(all_years: pa.Array) -> pa.Array:
             unsettled &= reach > _FIT_TOLERANCE
             if not unsettled.any():
                 break
+        else:
+            warnings.warn(f"The factors of {unsettled.sum()} series did not converge.", stacklevel=2)
         return factors[:, 0] / factors.mean(2)
 
     year_rows = all_years.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 12)
@@ -115,38 +119,41 @@ def _fit_month_factors(all_years: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, fitted.ravel())
 
 
-def demand_forecast(years: DataFrame, target_years: Sequence[int]) -> DataFrame:
-    """Twelve monthly forecasts per series and target year, from earlier years alone.
+def demand_forecast(
+    years: DataFrame, target_years: Sequence[int], yearly_weight: float = YEARLY_WEIGHT
+) -> DataFrame:
+    """Twelve monthly forecasts per series and target year, from all earlier years.
 
-    The trend is the median yearly growth between like months of recent years (the seasonal slope
-    of Hirsch, Slack and Smith, 1982). Each of those years is carried forward by that trend, and a
-    month's forecast is the median of the results, so an outlier or a shock year does not move it.
-    A series needs `MIN_MONTHS` figures and a complete last year. `actual` allows a backtest.
+    The trend is the median yearly growth between like months (after Hirsch, Slack and Smith, 1982).
+    Every year is carried forward by that trend, and a month's forecast is the median of the results,
+    so an outlier or a shock year does not move it. Both medians weigh recent years more. A series
+    needs `MIN_MONTHS` figures and a complete last year. `actual` allows a backtest.
     """
-    months_so_far = F.sum(array_count(F.col("sales"))).over(
-        Window.partitionBy(*SERIES).orderBy("year")
-    )
+    so_far = Window.partitionBy(*SERIES).orderBy("year")
     origins = (
         years.withColumns(
             {
-                "months_so_far": months_so_far,
-                "history": history(FORECAST_HISTORY_YEARS),
+                "months_so_far": F.sum(array_count(F.col("sales"))).over(so_far),
+                "history": F.collect_list(F.struct("year", "sales")).over(so_far),
                 "actuals": other_year(1),
             }
         )
         .where((F.col("year") + 1).isin(list(target_years)))
         .where(is_complete() & (F.col("months_so_far") >= MIN_MONTHS))
-        .withColumn("trend", _yearly_factor(F.col("history")))
+        .withColumn("trend", _yearly_log_growth(F.col("history"), yearly_weight))
     )
     slot = F.col("month") - 1
-    carried_forward = [
-        F.get("history", slot + 12 * year) * F.pow("trend", FORECAST_HISTORY_YEARS - year)
-        for year in range(FORECAST_HISTORY_YEARS)
-    ]
+
+    def carried_forward(past: Column) -> Column:
+        sales, years_ahead = past.sales[slot], F.col("year") + 1 - past.year
+        grown = F.when(sales <= 0, 0.0).otherwise(sales * F.exp(F.col("trend") * years_ahead))
+        return _weighted(grown, past, yearly_weight)
+
+    forecast = weighted_median(F.transform("history", carried_forward))
     return by_month(origins, "sales", "last_year").select(
         *SERIES,
         period_label(month_index(F.col("year") + 1, F.col("month"))).alias("period"),
-        F.greatest(array_median(F.array(*carried_forward)), F.lit(0.0)).alias("forecast"),
+        F.least(forecast, F.lit(sys.float_info.max)).alias("forecast"),
         F.get("actuals", slot).alias("actual"),
         "last_year",
     )
@@ -172,17 +179,24 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_factor(sales: Column) -> Column:
-    """The median growth per year between like months; 1 without any, and never extreme."""
+def _yearly_log_growth(history: Column, yearly_weight: float) -> Column:
+    """The median over like months from each year to the next and to the last; 0 without any."""
+
+    def rates(past: Column, later: Column) -> Column:
+        def rate(before: Column, after: Column) -> Column:
+            per_year = (F.ln(after) - F.ln(before)) / (later.year - past.year)
+            return _weighted(per_year, past, yearly_weight)
+
+        return F.zip_with(past.sales, later.sales, rate)
+
+    last = F.element_at(history, -1)
+    by_year = F.transform(
+        F.slice(history, 1, F.size(history) - 1),
+        lambda past, i: F.concat(rates(past, history[i + 1]), rates(past, last)),
+    )
+    return F.coalesce(weighted_median(F.flatten(by_year)), F.lit(0.0))
 
-    def rates(gap: int) -> Column:
-        length = 12 * (FORECAST_HISTORY_YEARS - gap)
-        return F.zip_with(
-            F.slice(sales, 12 * gap + 1, length),
-            F.slice(sales, 1, length),
-            lambda later, earlier: F.when(later > 0, F.ln(ratio(later, earlier)) / gap),
-        )
 
-    all_rates = F.concat(*(rates(gap) for gap in range(1, FORECAST_HISTORY_YEARS)))
-    factor = F.exp(F.coalesce(array_median(all_rates), F.lit(0.0)))
-    return F.least(F.greatest(factor, F.lit(1 / MAX_YEARLY_FACTOR)), F.lit(MAX_YEARLY_FACTOR))
+def _weighted(value: Column, past: Column, yearly_weight: float) -> Column:
+    weight = F.pow(yearly_weight, F.col("year") - past.year)
+    return F.struct(value.alias("value"), weight.alias("weight"))

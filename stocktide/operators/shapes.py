@@ -1,5 +1,6 @@
 """Grouping series by the shape of their year, so that planners can share a calendar per group."""
 
+import logging
 import math
 from functools import partial
 
@@ -8,16 +9,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.arithmetic import array_total
+from stocktide.functions.arithmetic import TOLERANCE, array_total
 from stocktide.functions.literals import constant
 from stocktide.operators.seasonality import month_profiles
 from stocktide.operators.series import SERIES, is_complete, per_month
 from stocktide.scaling.threads import side_by_side
 from stocktide.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 6
+# Clusters that leave more than this share of the variation are worth further attempts.
+GOOD_ENOUGH_SHARE = 0.3
 
-_SEEDS = (1, 2, 3)
+_SEED_ROUNDS = (range(1, 4), range(4, 12), range(12, 20))
+_SHAPES_PER_TASK = 50_000
 _MAX_ITERATIONS = 100
 _CENTRES_TYPE = "array<array<double>>"
 
@@ -48,13 +54,12 @@ def shape_clusters(years: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def _fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
-    """The best of a few k-means runs over all shapes, in a fixed order."""
-    count = shapes.count()
+    """The best of several k-means runs over all shapes, in a fixed order."""
+    count, variances = shapes.agg(F.count("*"), per_month("var_pop(shape[{slot}])")).first()
     if count == 0:
         return []
-    # Seeding draws by partition and position, so both must follow from the data alone. Every
-    # iteration starts a task per partition, so partitions grow in size as well as in number.
-    partitions = math.isqrt(count // 1000) + 1
+    # Seeding draws by partition and position, so both must follow from the data alone.
+    partitions = math.ceil(count / _SHAPES_PER_TASK)
     points = (
         shapes.repartition(partitions, *SERIES)
         .sortWithinPartitions(*SERIES)
@@ -62,10 +67,16 @@ def _fit_centres(shapes: DataFrame, clusters: int) -> list[list[float]]:
     )
     # The block solver fails when there are fewer distinct shapes than clusters.
     estimator = KMeans(featuresCol="shape", k=clusters, maxIter=_MAX_ITERATIONS, solver="row")
-    runs = [partial(estimator.copy({estimator.seed: seed}).fit, points) for seed in _SEEDS]
-    fits = side_by_side(shapes.sparkSession, *runs)
-    # Runs that reach the same grouping differ in the last digits of their cost, hence the format.
-    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    fits = []
+    for seeds in _SEED_ROUNDS:
+        runs = [partial(estimator.copy({estimator.seed: seed}).fit, points) for seed in seeds]
+        fits += side_by_side(shapes.sparkSession, *runs)
+        # Runs that reach the same grouping differ in the last digits of their cost.
+        best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+        if best.summary.trainingCost <= (GOOD_ENOUGH_SHARE * sum(variances) + TOLERANCE) * count:
+            break
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("The clusters were still moving after %d iterations", _MAX_ITERATIONS)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

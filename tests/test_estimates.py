@@ -1,6 +1,7 @@
 """Models and sketches against brute force, known answers and held-out years."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,31 @@ def test_the_forecast_continues_a_trend_and_ignores_an_outlier(spark):
     assert [*forecast.values()] == pytest.approx(growing(1.1, 5)[48:])
 
 
+def test_even_the_earliest_year_can_move_the_forecast(spark):
+    def forecast_after(first_july):
+        julys = [first_july, 30, 10, 30, 10, 30, 10]
+        sales = [july if month == 6 else 20 for july in julys for month in range(12)]
+        found = models.demand_forecast(years(months(sales, 2019)), [2026], yearly_weight=1)
+        return keyed(found, "period", "forecast")["2026-07"]
+
+    assert (forecast_after(5), forecast_after(50)) == (10, 30)
+
+
+def test_a_steep_trend_is_not_clamped(spark):
+    forecast = models.demand_forecast(years(months(growing(3, 3))), [2026])
+    assert [*keyed(forecast, "period", "forecast").values()] == pytest.approx(growing(3, 4)[36:])
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, tiny_data, monkeypatch, caplog):
+    monkeypatch.setattr(models, "_MAX_FIT_STEPS", 1)
+    uneven = pa.array([[HOLIDAY_YEAR, [900.0] * 3 + [None] * 9]])
+    with pytest.warns(UserWarning, match="did not converge"):
+        models._fit_month_factors.func(uneven)
+    monkeypatch.setattr(shapes, "_MAX_ITERATIONS", 1)
+    shapes.shape_clusters(read_sales_years(spark, tiny_data))
+    assert "still moving" in caplog.text
+
+
 def test_forecasts_cover_exactly_the_series_with_enough_history(spark, data_dir, monthly):
     forecasts = planning.demand_forecast(spark, data_dir).toPandas()
     expected = {}
