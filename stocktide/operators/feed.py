@@ -4,6 +4,8 @@ A response is a JSON array of arrays, the first being the header, and holds the
 one area. It may be delivered more than once; rows with the same `payload_id` are copies.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from stocktide.functions.arithmetic import growth
 from stocktide.functions.cells import figure
 from stocktide.functions.measures import SALES, Measure
 from stocktide.functions.periods import has_period, month_index, real_month_index
-from stocktide.scaling.joins import lookup
+from stocktide.scaling.joins import lookup, prefilter
 from stocktide.scaling.windows import Groups
 from stocktide.sources.scratch import materialize
 
@@ -119,7 +121,8 @@ def decode_records(payloads: DataFrame) -> DataFrame:
 
 def snapshot_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The records of the chosen responses, shaped like raw observations. No other is decoded."""
-    chosen = _delivered_once(payloads).join(snapshots, "payload_id", "left_semi")
+    likely = prefilter(payloads, snapshots.select("payload_id"))
+    chosen = _delivered_once(likely).join(snapshots, "payload_id", "left_semi")
     return _records(chosen).select(*RECORD_FIELDS, "geo_level")
 
 
@@ -223,19 +226,23 @@ def _delivered_once(payloads: DataFrame) -> DataFrame:
 
 def _parse(payloads: DataFrame) -> DataFrame:
     """Replace `body` by `arrays`, which is null for a failed or invalid response."""
-    # from_json ignores whatever follows the first value. A field after it makes that an error.
-    enclosed = F.when(_succeeded(), F.concat(F.lit('{"arrays":'), "body", F.lit(',"end":0}')))
-    parsed = F.from_json(enclosed, "arrays array<array<string>>, end int", _STRICT_JSON)
+    # from_json ignores whatever follows the first value. The body is therefore put into an array,
+    # whose only other element must be a marker that no body can know.
+    marker = uuid.uuid4().hex
+    enclosed = F.when(_succeeded(), F.concat(F.lit("["), "body", F.lit(f',[["{marker}"]]]')))
+    parsed = F.from_json(enclosed, "array<array<array<string>>>", _STRICT_JSON)
+    arrays = F.get("parts", 0)
     is_valid = (
-        F.col("end").isNotNull()
-        & (F.size("arrays") > 0)
-        & F.forall("arrays", lambda row: row.isNotNull())
+        (F.size("parts") == 2)
+        & (F.get("parts", 1) == F.array(F.array(F.lit(marker))))
+        & (F.size(arrays) > 0)
+        & F.forall(arrays, lambda row: row.isNotNull())
     )
     # A generator keeps the optimizer from copying the parse into each filter that follows.
     return (
-        payloads.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("arrays", F.when(is_valid, F.col("arrays")))
-        .drop("body", "end")
+        payloads.withColumn("parts", F.explode_outer(F.array(parsed)))
+        .withColumn("arrays", F.when(is_valid, arrays))
+        .drop("body", "parts")
     )
 
 

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.sources.scratch import materialize
+
 BROADCAST_BYTES_SETTING = "spark.stocktide.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _BYTES_PER_ROW = 32
+_ASKERS_PER_TASK = 1000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to send to every executor. Runs a job to measure them."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.concat_ws(",", *rows.columns)) + _BYTES_PER_ROW
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -27,8 +29,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join, drop the rows that match none of the keys, if that takes no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    """Ahead of a join, and without a shuffle, drop rows that match none of the keys.
+
+    Keys that are too many to broadcast are hashed into a bitmap that is not. Some rows without a
+    match then get through, and the join drops them.
+    """
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    words = _broadcast_limit(keys) // _BYTES_PER_ROW
+    if not words:
+        return rows
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*keys.columns))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,3 +56,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
     joined = rows.withColumns(packed).join(table.withColumns(packed).drop(*keys), list(packed), how)
     return joined.drop(*packed)
+
+
+def fan_out(askers: DataFrame, rows: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+    """Give each asker all rows of its keys, dealing the askers of a popular key out by `spread`.
+
+    Adaptive execution goes by a join's input, so it overlooks a key that is large only as output.
+    """
+    needed = F.ceil(F.count("*") / _ASKERS_PER_TASK).alias("_salts")
+    salts, count = materialize(askers.groupBy(*keys).agg(needed)), F.col("_salts")
+    dealt = askers.join(salts, list(keys)).withColumn("_salt", F.pmod(F.xxhash64(spread), count))
+    each_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    copied = rows.join(salts, list(keys)).withColumn("_salt", each_salt)
+    return dealt.join(copied, [*keys, "_salts", "_salt"]).drop("_salts", "_salt")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -22,6 +22,10 @@ def test_only_a_complete_array_of_arrays_is_valid(spark):
         '[["a"],["1"]': "invalid",
         '[["a"],["1"]] and more': "invalid",
         '[["a"],["1"]]}': "invalid",
+        '[["a"],["1"]],"x":1': "invalid",
+        '[["a"],["1"]],"end":0} <html>': "invalid",
+        '[["a"],["1"]],[["b"]]': "invalid",
+        '[["a"],["1"]],[["b"]]] <html>': "invalid",
         '[["a"],null]': "invalid",
         '[["a"],"1"]': "invalid",
         "[['a'],['1']]": "invalid",
