@@ -6,32 +6,41 @@ from stocktide.functions.measures import SALES, Measure
 from stocktide.operators.corpus import current_pages
 from stocktide.operators.series import sales_years
 from stocktide.operators.staging import stage_observations
-from stocktide.sources.inputs import input_path, read_input
+from stocktide.sources.inputs import DataFolder, input_path, read_input, release_holding
 from stocktide.sources.tables import LANDED_INPUTS, OBSERVATIONS, SCRAPED_PAGES, Table
 from stocktide.sources.warehouse import Warehouse
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The raw observations."""
     return read_input(spark, data_dir, OBSERVATIONS)
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_staged(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The staged observations."""
     return stage_observations(read_raw(spark, data_dir))
 
 
-def read_sales_years(spark: SparkSession, data_dir: str, measure: Measure = SALES) -> DataFrame:
+def read_sales_years(
+    spark: SparkSession, data_dir: DataFolder, measure: Measure = SALES
+) -> DataFrame:
     """The clean series of a measure, one row per year."""
     return sales_years(read_raw(spark, data_dir), measure)
 
 
-def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The newest page per slug."""
     return current_pages(read_input(spark, data_dir, SCRAPED_PAGES))
 
 
-def warehouse_holding(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+def warehouse_holding(spark: SparkSession, data_dir: DataFolder, *tables: Table) -> Warehouse:
     """A temporary warehouse in which the given tables start from the data folder's."""
-    paths = {table: input_path(data_dir, LANDED_INPUTS[table]) for table in tables}
-    return Warehouse.temporary(spark, paths)
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.publish() as draft:
+        for table in tables:
+            release = release_holding(data_dir, table)
+            if release:
+                draft.adopt(table, *release.folders[table.name])
+            else:
+                draft.adopt(table, input_path(data_dir, LANDED_INPUTS[table]))
+    return warehouse

@@ -1,43 +1,57 @@
 """Readers for a data folder, which holds each input as `<name>.parquet`: a file or a folder."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.functions.clock import in_utc
-from stocktide.sources.files import Files
-from stocktide.sources.tables import Table
+from stocktide.sources.tables import LANDED_INPUTS, Table
+from stocktide.sources.warehouse import Release
 
 FILES_PER_BATCH = 1000
 
-_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
+@dataclass(frozen=True)
+class RefreshedFolder:
+    """A data folder whose observations and page history give way to those that a release holds.
 
-def input_path(data_dir: str, table: Table) -> str:
-    """Where a table lies in the data folder."""
-    return f"{data_dir}/{table.name}.parquet"
+    Reports over it see everything loaded since. Without a `path` it has no other tables.
+    """
 
+    release: Release
+    path: str | None = None
 
-def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The whole table, with its declared schema."""
-    return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
+DataFolder = str | RefreshedFolder
 
-def read_for_all_cores(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """`read_input` ahead of costly work per row.
 
-    Parquet splits only between row groups, so a small table is dealt out to the cores. A large one
-    has row groups enough and is not shuffled.
-    """
-    rows, path = read_input(spark, data_dir, table), input_path(data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Files(spark, path).size(path) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+def input_path(data_dir: DataFolder, table: Table) -> str:
+    """Where a table lies in the data folder."""
+    path = data_dir.path if isinstance(data_dir, RefreshedFolder) else data_dir
+    if path is None:
+        raise ValueError(f"Name a data folder that holds {table.name}.")
+    return f"{path}/{table.name}.parquet"
+
+
+def release_holding(data_dir: DataFolder, table: Table) -> Release | None:
+    """The release of a `RefreshedFolder`, if it has this warehouse table."""
+    is_held = isinstance(data_dir, RefreshedFolder) and data_dir.release.holds(table)
+    return data_dir.release if is_held else None
+
+
+def read_input(spark: SparkSession, data_dir: DataFolder, table: Table) -> DataFrame:
+    """The whole table, with its declared schema."""
+    for stored, landed in LANDED_INPUTS.items():
+        if landed == table and (release := release_holding(data_dir, stored)):
+            return release.read(stored).select(*StructType.fromDDL(table.schema).names)
+    return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: DataFolder, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of its files, those that land later included."""
     # A plain path must name a folder, whereas a pattern may also match a single file.

@@ -3,6 +3,14 @@
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class Partition:
+    """Subfolders by a SQL expression with a few safe values, which raw text would not have."""
+
+    name: str
+    sql: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A named Parquet table.
@@ -14,6 +22,12 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    partition: Partition | None = None
+
+    @property
+    def stored_schema(self) -> str:
+        """The schema with the column that names the subfolders, if there are any."""
+        return f"{self.schema}, {self.partition.name} string" if self.partition else self.schema
 
 
 # Inputs, as the fetchers and the dashboard deliver them.
@@ -89,7 +103,16 @@ FACT_SALES = Table(
     "region_code string, sales_millions double, month_over_month_pct double, "
     "year_over_year_pct double",
     key=("region_code",),
+    partition=Partition("measure", "if(data_type_code = 'SM', 'SM', 'other')"),
+)
+# How often each tested value occurs in each area's staging and fact rows.
+MART_COUNTS = Table(
+    "mart_counts",
+    "region_code string, model string, column_name string, value string, row_count bigint",
+    key=("region_code",),
 )
+# Those counts as they stood when the marts were last tested. It has no files of its own.
+CHECKED_COUNTS = Table("checked_counts", MART_COUNTS.schema, MART_COUNTS.key)
 QUALITY_REPORT = Table(
     "quality_report",
     "model string, column_name string, check_name string, failures bigint, passed boolean",
@@ -108,6 +131,7 @@ FETCH_LOG = Table(
     "outcome string, chars int",
     key=("fetch_id",),
 )
+HTML_LOADS = Table("html_loads", "load_no bigint, digest string, started_at timestamp_ntz")
 PAGE_HISTORY = Table("page_history", f"fetch_id bigint, {SCRAPED_PAGES.schema}")
 CORPUS = Table(
     "corpus",
@@ -118,12 +142,34 @@ KNOWLEDGE_INDEX = Table(
     "knowledge_index",
     "section string, file_name string, url string, source_name string, heading string, chars int",
 )
+INDEX_SUMMARIES = Table(
+    "index_summaries", "section string, file_name string, url string, summary string"
+)
+UNWRITTEN_TOPICS = Table("unwritten_topics", "wiki_path string")
 TOPIC_PAGES = Table(
     "topic_pages",
     "wiki_path string, title string, summary string, sources array<string>, updated date, "
     "body string",
 )
 
+# The warehouse: the buying plan.
+
+INVENTORY_PLAN = Table(
+    "inventory_plan",
+    "geo_level string, category_code string, month int, seasonal_index double, baseline double, "
+    "planned_sales double, risk string, action string, order_by date, pull_receipts boolean",
+)
+ORDER_WINDOW = Table(
+    "order_window",
+    "geo_level string, category_code string, peak_month int, peak_avg double, peak_start date, "
+    "order_from date, order_by date",
+)
+DEMAND_FORECAST = Table(
+    "demand_forecast",
+    "geo_level string, category_code string, period string, forecast double, actual double, "
+    "last_year double",
+)
+
 # The warehouse: tables that the streams keep current.
 
 ACTION_CALENDAR = Table(
@@ -132,6 +178,7 @@ ACTION_CALENDAR = Table(
     "action string",
     key=("geo_level", "month"),
 )
+UNDATED_ROWS = Table("undated_rows", "geo_level string, row_count bigint", key=("geo_level",))
 SALES_YEARS = Table(
     "sales_years",
     "geo_level string, category_code string, year int, sales array<double>, "
@@ -156,14 +203,22 @@ WAREHOUSE_TABLES = (
     DIM_CATEGORY,
     DIM_REGION,
     FACT_SALES,
+    MART_COUNTS,
     QUALITY_REPORT,
     REFRESH_LOG,
     FETCH_LOG,
+    HTML_LOADS,
     PAGE_HISTORY,
     CORPUS,
     KNOWLEDGE_INDEX,
+    INDEX_SUMMARIES,
     TOPIC_PAGES,
+    UNWRITTEN_TOPICS,
+    INVENTORY_PLAN,
+    ORDER_WINDOW,
+    DEMAND_FORECAST,
     ACTION_CALENDAR,
+    UNDATED_ROWS,
     SALES_YEARS,
     DOWNTURN_ALERTS,
 )

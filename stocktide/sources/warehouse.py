@@ -6,6 +6,7 @@ Readers follow the newest release, so they see all of a job's tables or none of
 
     <root>/_releases/0000000007.json
     <root>/fact_sales/<id>/part-*.parquet
+    <root>/fact_sales/<id>.keys/        the keys that this folder takes over from earlier ones
 
 A warehouse takes one writing job at a time. Nothing in it is ever changed or deleted.
 """
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktide.scaling.joins import fits_broadcast, lookup
 from stocktide.sources.files import Files
 from stocktide.sources.scratch import scratch_folder
 from stocktide.sources.tables import Table
@@ -48,31 +48,29 @@ class Release:
         """Whether both tables exist and are made of the very same files."""
         return self.holds(table) and self.folders[table.name] == self.folders.get(other.name)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has not been created."""
-        return self._combine(table, self.folders.get(table.name, []))
-
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops joins to them.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*folders)
-
-    def _combine(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows of the folders, each key taken from the last folder that has it."""
-        if not table.key or len(folders) < 2:
-            return self._scan(table, *folders)
-        scans = [self._scan(table, folder) for folder in folders]
-        first, *rest = [scan.withColumn("_folder", F.lit(n)) for n, scan in enumerate(scans)]
-        later = reduce(DataFrame.unionByName, rest)
-        # `Draft.add` admits a later folder only after checking that its keys fit a broadcast.
-        owners = F.broadcast(later.groupBy(*table.key).agg(F.max("_folder").alias("_owner")))
-        return (
-            first.unionByName(later)
-            .join(owners, list(table.key), "left")
-            .where(F.col("_folder") == F.coalesce("_owner", F.lit(0)))
-            .select(*scans[0].columns)
-        )
+    def read(self, table: Table, partition: str | None = None) -> DataFrame:
+        """The table's rows, or those in one of its partitions; none if it has not been created."""
+        return self._combine(table, self.folders.get(table.name, []), partition)
+
+    def _combine(
+        self, table: Table, folders: Sequence[str], partition: str | None = None
+    ) -> DataFrame:
+        """The rows of the folders, without those whose key a later folder has taken over."""
+        schema, parts = StructType.fromDDL(table.schema), []
+        for number, folder in enumerate(folders, start=1):
+            rows = self.spark.read.schema(table.stored_schema).parquet(folder)
+            if partition:
+                rows = rows.where(F.col(table.partition.name) == partition)
+            if table.key and folders[number:]:
+                rows = rows.join(self._keys(table, folders[number:]), list(table.key), "left_anti")
+            parts.append(rows.select(*schema.names))
+        # The limit tells the optimizer that there are no rows, so it drops joins to them.
+        return reduce(DataFrame.union, parts or [self.spark.createDataFrame([], schema).limit(0)])
+
+    def _keys(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Their size on disk tells Spark whether it may broadcast them."""
+        paths = [f"{folder}.keys" for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths).select(*table.key)
 
 
 class Draft(Release):
@@ -86,39 +84,32 @@ class Draft(Release):
         """Give the table the files that `source` has now."""
         self.folders[table.name] = list(self.folders.get(source.name, []))
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Make existing Parquet data the table's content without copying it.
 
         The data is only ever read, and must stay as it is for as long as releases list it.
         """
-        self.folders[table.name] = [Files(self.spark, path).absolute(path)]
+        self.folders[table.name] = [Files(self.spark, path).absolute(path) for path in paths]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        folder = self._write(table, rows)
-        self.folders[table.name] = [folder]
-        return self._scan(table, folder)
+        self.folders[table.name] = [self._write(table, rows)]
+        return self.read(table)
 
     def add(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Add the rows, displacing stored rows with the same key, and return them as written.
 
-        If a key may be left without any rows, pass all keys to displace, each once, in `keys`.
-
-        Normally only the new rows are written. If a key does lose all its rows, or the keys are too
-        many to broadcast, the table is rewritten instead, so that reading never has to shuffle it.
+        Only the rows and their keys are written, however many they are. If a key may be left
+        without any rows, pass all keys to displace in `keys`.
         """
         folder = self._write(table, rows)
-        added = self._scan(table, folder)
+        added = change = self._combine(table, [folder])
         stored = self.folders.setdefault(table.name, [])
         if stored and table.key:
-            filled = added.select(*table.key).distinct()
-            empties_a_key = keys is not None and not keys.subtract(filled).isEmpty()
-            if empties_a_key or not fits_broadcast(filled):
-                displaced = keys if empties_a_key else filled
-                kept = lookup(self.read(table), displaced, table.key, "left_anti")
-                self.replace(table, kept.unionByName(added))
-                return added
-        stored.append(folder)
+            (keys or added).select(*table.key).distinct().write.parquet(f"{folder}.keys")
+            change = self._keys(table, [folder])
+        if not (stored and change.isEmpty()):
+            stored.append(folder)
         if len(stored) > MAX_FOLDERS_PER_TABLE:
             self._merge_recent_folders(table)
         return added
@@ -126,7 +117,8 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         schema = StructType.fromDDL(table.schema)
-        rows.select(*schema.names).to(schema).write.parquet(folder)
+        by = {table.partition.name: F.expr(table.partition.sql)} if table.partition else {}
+        rows.select(*schema.names).to(schema).withColumns(by).write.partitionBy(*by).parquet(folder)
         return folder
 
     def _merge_recent_folders(self, table: Table) -> None:
@@ -137,7 +129,8 @@ class Draft(Release):
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         self.folders[table.name] = stored[:start]
-        self.add(table, self._combine(table, stored[start:]))
+        keys = self._keys(table, stored[start:]) if table.key and start else None
+        self.add(table, self._combine(table, stored[start:]), keys)
 
 
 class Warehouse:
@@ -149,13 +142,9 @@ class Warehouse:
         self.root = self._files.absolute(root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, adopt: Mapping[Table, str] | None = None) -> Self:
-        """A warehouse in a scratch folder, starting from the Parquet data named in `adopt`."""
-        warehouse = cls(spark, scratch_folder(spark))
-        with warehouse.publish() as draft:
-            for table, path in (adopt or {}).items():
-                draft.adopt(table, path)
-        return warehouse
+    def temporary(cls, spark: SparkSession) -> Self:
+        """An empty warehouse in a scratch folder."""
+        return cls(spark, scratch_folder(spark))
 
     def current(self) -> Release:
         """The newest release. Read several tables from one release to have them agree."""
@@ -185,7 +174,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Data folders that the newest release does not list, for a retention job to review."""
         used = {folder for folders in self.current().folders.values() for folder in folders}
-        return [path for path in self._files.matching(f"{self.root}/[!_]*/*") if path not in used]
+        present = self._files.matching(f"{self.root}/[!_]*/*")
+        return [path for path in present if path.removesuffix(".keys") not in used]
 
     def _newest(self) -> tuple[int, Release]:
         path = self._files.last_matching(f"{self.root}/_releases/*.json")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stocktide.scaling.joins import BROADCAST_BYTES_SETTING
 from stocktide.sources.tables import Table
 
 HEADER = ["cell_value", "time_slot_id", "seasonally_adj", "category_code", "data_type_code", "time"]
@@ -20,6 +21,8 @@ HEADER = ["cell_value", "time_slot_id", "seasonally_adj", "category_code", "data
 # A year with a January trough and a December peak. Its mean is 100.
 HOLIDAY_YEAR = [40, 60, 90, 90, 90, 90, 90, 90, 90, 100, 130, 240]
 
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(number: float) -> datetime:
     """A moment that many days into the tests' calendar."""

@@ -28,13 +28,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_data(sample_folder: str) -> str:
+    return f"{sample_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small_data(sample_folder: str) -> str:
+    return f"{sample_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")

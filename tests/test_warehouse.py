@@ -8,11 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stocktide.scaling.joins import BROADCAST_BYTES_SETTING
 from stocktide.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from stocktide.sources.tables import Table
 from stocktide.sources.warehouse import MAX_FOLDERS_PER_TABLE, ConcurrentPublishError, Warehouse
-from tests.building import frame, land, settings, values
+from tests.building import NO_BROADCASTS, frame, land, settings, values
 
 STOCK = Table("stock", "store string, units int", key=("store",))
 LOG = Table("log", STOCK.schema)
@@ -62,13 +61,33 @@ def test_the_slower_of_two_writers_is_refused(warehouse):
     assert values(warehouse.read(STOCK), "store") == ["fast"]
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "folders"), [("1000", 2), ("0", 1)])
-def test_added_rows_displace_all_rows_of_their_key(warehouse, broadcast_bytes, folders):
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
+def test_added_rows_displace_all_rows_of_their_key_and_leave_the_base(warehouse, changes):
     add(warehouse, STOCK, ("a", 1), ("a", 2), ("b", 3), ("b", 3))
-    with settings(warehouse.spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+    base = warehouse.current().folders[STOCK.name]
+    with settings(warehouse.spark, changes):
         add(warehouse, STOCK, ("a", 9), ("c", 4))
-    assert values(warehouse.read(STOCK)) == [("a", 9), ("b", 3), ("b", 3), ("c", 4)]
-    assert len(warehouse.current().folders[STOCK.name]) == folders
+        assert values(warehouse.read(STOCK)) == [("a", 9), ("b", 3), ("b", 3), ("c", 4)]
+    assert warehouse.current().folders[STOCK.name][:-1] == base
+    assert warehouse.unused_folders() == []
+
+
+def test_an_emptied_key_stays_empty_when_folders_are_merged(warehouse):
+    add(warehouse, STOCK, *((f"store {n}", n) for n in range(5000)))
+    base = warehouse.current().folders[STOCK.name]
+    with warehouse.publish() as draft:
+        draft.add(STOCK, stock(), keys=stock(("store 1", 0)))
+    for number in range(MAX_FOLDERS_PER_TABLE):
+        add(warehouse, STOCK, ("store 2", -number))
+    assert values(warehouse.read(STOCK).where("units < 3"), "store") == ["store 0", "store 2"]
+    assert warehouse.current().folders[STOCK.name][:1] == base
+
+
+def test_adding_nothing_changes_nothing(warehouse):
+    add(warehouse, STOCK, ("a", 1))
+    before = warehouse.current().folders
+    add(warehouse, STOCK)
+    assert warehouse.current().folders == before
 
 
 def test_many_small_additions_are_merged_without_rewriting_the_large_one(warehouse):
