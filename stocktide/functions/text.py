@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import let
+
 # How a page's file name is made from its URL.
 URL_SCHEME = "https?://"
 SLUG_SEPARATORS = "[^a-zA-Z0-9]+"
@@ -12,6 +14,8 @@ PAGE_SUFFIX = ".md"
 # Phrases by which a site says that it has no such page.
 ERROR_PHRASES = ("not found", "nothing found")
 
+WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+
 
 def slug(url: Column) -> Column:
     """The name under which a URL's page is kept. Different URLs can share one."""
@@ -47,7 +51,7 @@ def first_heading(markdown: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of letters and decimal digits in the text, in order and in their own case."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
 def terms(text: Column) -> Column:
@@ -55,15 +59,29 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words(text), lambda word: F.lower(word)))
 
 
-def has_prose(markdown: Column) -> Column:
-    """Whether some line or list item opens with a word, and so gives `sentences`."""
-    return markdown.rlike(r"""(?md)^[ \t]*+(?:[-*+>] +)*+[*_"'(\[]*+[\p{L}\p{Nd}]""")
+def has_words(text: Column) -> Column:
+    """Whether the text has any `words`."""
+    return text.rlike(WORD_CHARACTER)
+
+
+def plain(markdown: Column) -> Column:
+    """All that a reader sees of a page: its text without link targets and bold marks."""
+    labels_only = F.regexp_replace(markdown, r"!?\[([^\[\]]*+)\]\([^()]*+\)", "$1")
+    return F.replace(labels_only, F.lit("**"))
 
 
 def sentences(markdown: Column) -> Column:
-    """The prose of a page as sentences, without headings, tables, link targets or bold marks."""
-    prose = F.regexp_replace(markdown, r"(?md)^[ \t]*+(?:(?:#|\||---|```).*|(?:[-*+>] +)+)", "")
-    prose = F.regexp_replace(prose, r"!?\[([^\[\]]*+)\]\([^()]*+\)", "$1")
-    prose = F.replace(prose, F.lit("**"))
-    sentence = r"""(?md)[\p{L}\p{Nd}"'($].*?(?:[.!?](?=\s)|(?<=\S)(?=[ \t\r]*+$))"""
-    return F.regexp_extract_all(prose, F.lit(sentence), 0)
+    """Every word of the `plain` page in a `sentence`. Headings and tables are not `is_prose`."""
+    start = rf"""(?:{WORD_CHARACTER}|["'($]|[-+](?=[0-9]))"""
+    sentence = rf"(?d){start}.*?(?:[.!?](?=\s)|(?<=[^\s|])(?=[\s|]*+$))"
+
+    def of_line(line: Column) -> Column:
+        def flagged(is_prose: Column) -> Column:
+            return F.transform(
+                F.regexp_extract_all(line, F.lit(sentence), 0),
+                lambda found: F.struct(found.alias("sentence"), is_prose.alias("is_prose")),
+            )
+
+        return let(~line.rlike(r"\A[ \t]*+(?:#|\||---|```)"), flagged)
+
+    return F.flatten(F.transform(F.split(plain(markdown), "\n"), of_line))

@@ -18,12 +18,15 @@ NO_ANSWER = "The knowledge base has nothing on this question."
 
 DOCUMENTS_PER_QUESTION = 5
 SENTENCES_PER_ANSWER = 3
+# How much a match counts on a page that may be an error page.
+SUSPECT_WEIGHT = 0.25
 
 
 def answer_questions(questions: DataFrame, corpus: DataFrame, wiki: DataFrame) -> DataFrame:
     """A short cited answer to every question, from the best-matching wiki and corpus pages.
 
-    The answer is made of those pages' sentences that together cover the question's rarest words.
+    The answer is made of those pages' sentences, headings and table rows that together cover the
+    question's rarest words. The search sees the very text that can be quoted, so every hit counts.
     `unmatched_terms` lists the question's words that it does not contain. The corpus is read twice,
     to search and to quote, so it should be a stored table.
     """
@@ -48,25 +51,30 @@ def answer_questions(questions: DataFrame, corpus: DataFrame, wiki: DataFrame) -
 def _documents(corpus: DataFrame, wiki: DataFrame) -> DataFrame:
     """Both kinds of page, told apart by section because they may share a name."""
 
-    def named(section: str, name: str) -> Column:
-        return F.struct(F.lit(section).alias("section"), F.col(name).alias("name"))
+    def named(section: str, name: str, trust: Column) -> Column:
+        fields = {"section": F.lit(section), "name": F.col(name), "trust": trust}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
-    raw_pages = quotable_pages(corpus).select(named("raw", "document"), "content")
-    wiki_pages = wiki.select(named("wiki", "wiki_path"), front_matter.remainder(F.col("body")))
+    trust = F.when(F.col("is_suspect"), SUSPECT_WEIGHT).otherwise(1.0)
+    raw_pages = quotable_pages(corpus).select(named("raw", "document", trust), "content")
+    body = front_matter.remainder(F.col("body"))
+    wiki_pages = wiki.select(named("wiki", "wiki_path", F.lit(1.0)), body)
     return raw_pages.union(wiki_pages).toDF("document", "content")
 
 
 def _passages(questions: DataFrame, documents: DataFrame) -> DataFrame:
     """Each question's best documents with their `content`, and the `rarities` of its terms."""
     asked = search.question_terms(questions)
-    weights = search.term_weights(documents, asked)
+    visible = documents.withColumn("content", text.plain(F.col("content")))
+    weights = search.term_weights(visible, asked)
     by_term = F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "idf"))))
     rarities = (
         asked.join(weights.select("term", "idf").distinct(), "term")
         .groupBy("question_id")
         .agg(by_term.alias("rarities"))
     )
-    found = search.best_documents(weights, asked, DOCUMENTS_PER_QUESTION)
+    trusted = weights.withColumn("weight", F.col("weight") * F.col("document.trust"))
+    found = search.best_documents(trusted, asked, DOCUMENTS_PER_QUESTION)
     return materialize(found.join(rarities, "question_id")).join(documents, "document")
 
 
@@ -75,15 +83,16 @@ def _best_sentences(passages: DataFrame) -> DataFrame:
     rarity = F.element_at("rarities", F.col("term"))
     all_rarities = F.transform("found", lambda term: F.element_at("rarities", term))
     found = F.array_intersect(F.map_keys("rarities"), text.terms(F.col("sentence")))
+    relevance = array_total(all_rarities) * F.col("document.trust")
     sentences = (
-        passages.withColumn("sentence", F.explode_outer(text.sentences(F.col("content"))))
+        passages.select("*", F.inline_outer(text.sentences(F.col("content"))))
         .withColumn("found", found)
-        .withColumn("relevance", F.round(array_total(all_rarities), search.SCORE_DECIMALS))
+        .withColumn("relevance", F.round(relevance, search.SCORE_DECIMALS))
         .withColumn("term", F.explode_outer("found"))
         .dropna(subset="term")
         .withColumnRenamed("position", "document_no")
     )
-    most_relevant = [F.desc("relevance"), "document_no", "sentence"]
+    most_relevant = [F.desc("relevance"), F.desc("is_prose"), "document_no", "sentence"]
     quotes = (
         first_rows(sentences, ["question_id", "term"], most_relevant, 1)
         .groupBy("question_id", "sentence", "relevance", F.col("document.name").alias("source"))

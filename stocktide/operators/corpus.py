@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions import text
 from stocktide.operators.checks import repeated_keys
-from stocktide.scaling.joins import lookup
+from stocktide.scaling.joins import lookup, prefilter
 from stocktide.scaling.windows import Groups
 from stocktide.sources.scratch import materialize
 
@@ -26,12 +26,21 @@ def current_pages(history: DataFrame) -> DataFrame:
 
 
 def winning_pages(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered corpus rows that are new or beat the stored row of their slug."""
-    return (
-        offered.join(stored.select("slug", _recency().alias("stored")), "slug", "left")
-        .where(F.col("stored").isNull() | (_recency() > F.col("stored")))
-        .drop("stored")
-    )
+    """The offered corpus rows that are new or beat the stored row of their slug.
+
+    Time and URL settle nearly every contest, so stored text is read only where both of them tie.
+    """
+    stamp, rival = F.struct("scraped_at", "url"), F.col("rival")
+    stamps = stored.select("slug", stamp.alias("rival"))
+    compared = offered.join(stamps, "slug", "left")
+    unbeaten = materialize(compared.where(rival.isNull() | (stamp >= rival)))
+    tied = unbeaten.where(stamp == rival).drop(rival)
+    times = tied.agg(F.min("scraped_at").cast("string"), F.max("scraped_at").cast("string")).first()
+    in_range = F.col("scraped_at").between(*(F.lit(time).cast("timestamp_ntz") for time in times))
+    rivals = prefilter(stored.where(in_range), tied.select("slug"))
+    on_text = tied.join(rivals.select("slug", _recency().alias("rival")), "slug")
+    outright = unbeaten.where(~stamp.eqNullSafe(rival)).drop(rival)
+    return outright.unionByName(on_text.where(_recency() > rival).drop(rival))
 
 
 def corpus_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -85,10 +94,18 @@ def quality_flags(corpus: DataFrame, short_below: int = SHORT_PAGE_CHARS) -> Dat
 
 
 def quotable_pages(corpus: DataFrame) -> DataFrame:
-    """The pages that have prose and are not error pages, each as a `document` named by its file."""
+    """Every page with a word, as a `document` named by its file.
+
+    A page with an error phrase `is_suspect`. Real articles use such phrases too, so it stays, and
+    is only ranked lower.
+    """
     content = F.col("content")
-    return corpus.where(text.has_prose(content) & ~text.is_error_page(content)).select(
-        text.file_name(F.col("slug")).alias("document"), "url", "scraped_at", content
+    return corpus.where(text.has_words(text.plain(content))).select(
+        text.file_name(F.col("slug")).alias("document"),
+        "url",
+        "scraped_at",
+        content,
+        text.is_error_page(content).alias("is_suspect"),
     )
 
 

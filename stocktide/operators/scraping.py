@@ -10,6 +10,7 @@ from stocktide.functions import html, text
 from stocktide.scaling.joins import lookup
 
 OUTCOMES = FAILED, EMPTY, LOADED = "failed", "empty", "loaded"
+UNKNOWN_SITE = "unknown site"
 
 
 def target_sources(targets: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def target_sources(targets: DataFrame) -> DataFrame:
 
 def site_targets(pages: DataFrame) -> DataFrame:
     """A target list for pages that came without one: each URL under the name of its site."""
-    return pages.select("url", text.site(F.col("url")).alias("source_name")).dropna()
+    source_name = F.coalesce(text.site(F.col("url")), F.lit(UNKNOWN_SITE))
+    return pages.select("url", source_name.alias("source_name"))
 
 
 def target_slugs(targets: DataFrame) -> DataFrame:
@@ -131,18 +133,20 @@ def pages_to_markdown(pages: DataFrame) -> DataFrame:
     return articles.withColumns(rendered).drop("html", "article")
 
 
-def html_fetches(pages: DataFrame, fetched_at: Column) -> DataFrame:
+def html_fetches(pages: DataFrame, load_no: int, fetched_at: Column) -> DataFrame:
     """HTML pages converted into fetches, so that they can be loaded without a scraping service.
 
-    A fetch is identified by its page as a whole, so loading the same pages again adds nothing.
+    A fetch is identified by its page and the number of its load, so repeating a load adds nothing,
+    whereas text that returns in a later one is new. A page without an address counts as failed.
     """
     return pages.select(
-        F.xxhash64("page_id", "url", "html").alias("fetch_id"),
+        F.xxhash64(F.lit(load_no), "page_id", "url", "html").alias("fetch_id"),
         fetched_at.cast("date").alias("run_date"),
         "url",
         fetched_at.alias("fetched_at"),
         html.to_markdown(html.article(F.col("html"))).alias("markdown"),
-        *(F.lit(None).cast("string").alias(name) for name in ("content", "error")),
+        F.lit(None).cast("string").alias("content"),
+        F.when(F.isnull("url"), "no address").alias("error"),
     )
 
 

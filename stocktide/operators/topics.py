@@ -28,7 +28,8 @@ def write_topic_pages(
     """A fresh draft of every wiki topic from the current text of at least `min_sources` pages.
 
     A topic keeps those of its citations that are still good. If they are too few, the pages that
-    best match a word of its title make up the number. A topic that still falls short is left out.
+    best match a word of its title make up the number, and after them any that may be error pages.
+    A topic that still falls short gets no draft; `draft_topic_pages` reports those.
     `body` is a complete wiki page, dated by its newest source, and `summary` is its index line.
     The corpus is read three times, so it should be a stored table.
     """
@@ -38,7 +39,7 @@ def write_topic_pages(
     title_terms = topics.select("wiki_path", F.explode(text.terms(F.col("title"))).alias("term"))
     weights = search.term_weights(texts, title_terms)
     sources = materialize(_sources(topics, title_terms, pages, weights, min_sources))
-    lead = F.struct("is_full", "relevance", -F.col("source_no"), "sentence")
+    lead = F.struct("fluency", "relevance", -F.col("source_no"), "sentence")
     sections = (
         _quotes(sources, title_terms, texts, weights)
         .groupBy(*_SOURCE)
@@ -101,12 +102,12 @@ def _sources(
     )
     cited = topics.select("wiki_path", F.explode("cited"), F.lit(True), F.lit(0.0))
     candidates = suggested.union(cited).join(pages, "document").repartition("wiki_path")
-    preferred = [F.desc("is_cited"), F.desc("fit"), "document"]
+    preferred = ["is_suspect", F.desc("is_cited"), F.desc("fit"), "document"]
     source_no = F.row_number().over(Window.partitionBy("wiki_path").orderBy(*preferred))
     return (
         first_rows(candidates, ["wiki_path", "digest"], preferred, 1)
         .withColumn("source_no", source_no)
-        .where(F.col("is_cited") | (F.col("source_no") <= count))
+        .where((F.col("is_cited") & ~F.col("is_suspect")) | (F.col("source_no") <= count))
         .select(*_SOURCE)
     )
 
@@ -116,32 +117,35 @@ def _quotes(
 ) -> DataFrame:
     """Each source's first full sentences with the rarest word of the title that it has.
 
-    A page is split into sentences once, however many topics cite it.
+    Headings and table rows serve where prose runs out. A page is split into sentences once, however
+    many topics cite it.
     """
     shared = sources.join(title_terms, "wiki_path").join(weights, ["document", "term"])
     fallback = sources.select(*_SOURCE, F.lit(_ANY_TERM), F.lit(0.0))
     cues = materialize(shared.select(*_SOURCE, "term", "idf").union(fallback))
     # These are words of the page itself, so the set is never larger than the page.
     wanted = cues.groupBy("document").agg(F.collect_set("term").alias("wanted"))
-    numbered = F.posexplode_outer(text.sentences(F.col("content"))).alias("sentence_no", "sentence")
+    numbered = F.posexplode_outer(text.sentences(F.col("content"))).alias("sentence_no", "found")
     found = F.array_append(F.array_intersect("terms", "wanted"), _ANY_TERM)
+    is_full = F.size("terms") >= _WORDS_IN_A_FULL_SENTENCE
     sentences = (
         texts.join(wanted, "document")
         .select("document", "wanted", numbered)
+        .select("document", "wanted", "sentence_no", "found.*")
         .withColumn("terms", text.terms(F.col("sentence")))
-        .withColumn("is_full", F.size("terms") >= _WORDS_IN_A_FULL_SENTENCE)
+        .withColumn("fluency", 2 * F.col("is_prose").cast("int") + is_full.cast("int"))
         .withColumn("term", F.explode(found))
     )
     earliest = first_rows(
-        sentences, ["document", "term"], [F.desc("is_full"), "sentence_no"], SENTENCES_PER_SOURCE
+        sentences, ["document", "term"], [F.desc("fluency"), "sentence_no"], SENTENCES_PER_SOURCE
     )
     candidates = (
         lookup(cues, earliest, ["document", "term"], "inner")
         .repartition("wiki_path")
-        .groupBy(*_SOURCE, "sentence_no", "sentence", "is_full")
+        .groupBy(*_SOURCE, "sentence_no", "sentence", "fluency")
         .agg(F.max("idf").alias("relevance"))
     )
-    most_telling = [F.desc("is_full"), F.desc("relevance"), "sentence_no"]
+    most_telling = [F.desc("fluency"), F.desc("relevance"), "sentence_no"]
     return first_rows(candidates, _SOURCE, most_telling, SENTENCES_PER_SOURCE)
 
 

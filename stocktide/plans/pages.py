@@ -3,16 +3,25 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stocktide.functions.clock import utc_now
 from stocktide.operators import corpus, scraping
+from stocktide.operators.summaries import page_summaries
 from stocktide.operators.topics import write_topic_pages
 from stocktide.operators.wiki import knowledge_index
-from stocktide.scaling.joins import prefilter
 from stocktide.sources.scratch import materialize
-from stocktide.sources.tables import CORPUS, FETCH_LOG, KNOWLEDGE_INDEX, PAGE_HISTORY, TOPIC_PAGES
+from stocktide.sources.tables import (
+    CORPUS,
+    FETCH_LOG,
+    HTML_LOADS,
+    INDEX_SUMMARIES,
+    KNOWLEDGE_INDEX,
+    PAGE_HISTORY,
+    TOPIC_PAGES,
+    UNWRITTEN_TOPICS,
+)
 from stocktide.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,9 +69,11 @@ def load_html_pages(
 ) -> PageLoad:
     """`load_pages` for fetched HTML, which is converted to markdown once and dated now.
 
-    Without `targets`, every page that has an address is loaded under the name of its site.
+    Without `targets`, every page is attempted under the name of its site. Offering the pages of the
+    latest load again restarts that load and appends nothing twice.
     """
-    fetches = materialize(scraping.html_fetches(pages, utc_now()))
+    load_no, started_at = _open_html_load(warehouse, pages)
+    fetches = materialize(scraping.html_fetches(pages, load_no, started_at))
     listed = scraping.site_targets(fetches) if targets is None else targets
     return load_pages(warehouse, fetches, listed)
 
@@ -80,10 +91,42 @@ def build_knowledge_base(warehouse: Warehouse, wiki: DataFrame) -> DataFrame:
         return draft.replace(KNOWLEDGE_INDEX, knowledge_index(pages, wiki))
 
 
+def summarize_knowledge_base(warehouse: Warehouse, wiki: DataFrame) -> DataFrame:
+    """Replace the index of one-line summaries of the stored corpus and the wiki, and return it."""
+    with warehouse.publish() as draft:
+        return draft.replace(INDEX_SUMMARIES, page_summaries(draft.read(CORPUS), wiki))
+
+
 def draft_topic_pages(warehouse: Warehouse, wiki: DataFrame) -> DataFrame:
-    """Write a fresh draft of each wiki topic from the stored corpus, and return the drafts."""
+    """Write a fresh draft of each wiki topic from the stored corpus, and return the drafts.
+
+    Topics for which the corpus has too few sources are logged and listed in `unwritten_topics`.
+    """
     with warehouse.publish() as draft:
-        return draft.replace(TOPIC_PAGES, write_topic_pages(wiki, draft.read(CORPUS)))
+        drafts = draft.replace(TOPIC_PAGES, write_topic_pages(wiki, draft.read(CORPUS)))
+        unwritten = draft.replace(UNWRITTEN_TOPICS, wiki.join(drafts, "wiki_path", "left_anti"))
+    if count := unwritten.count():
+        log.warning("Found too few sources for %d topics; see %s", count, UNWRITTEN_TOPICS.name)
+    return drafts
+
+
+def _open_html_load(warehouse: Warehouse, pages: DataFrame) -> tuple[int, Column]:
+    """The number and time of the load: those of the latest one if it had these very pages."""
+    hashes = F.sum(F.xxhash64("page_id", "url", "html").cast("decimal(28)"))
+    (digest,) = pages.agg(F.concat_ws(":", F.count("*"), hashes)).first()
+    with warehouse.publish() as draft:
+
+        def latest() -> Row | None:
+            loads = draft.read(HTML_LOADS).withColumn("time", F.col("started_at").cast("string"))
+            return loads.orderBy(F.desc("load_no")).first()
+
+        load = latest()
+        if load is None or load.digest != digest:
+            number = F.lit(load.load_no + 1 if load else 1)
+            row = {"load_no": number, "digest": F.lit(digest), "started_at": utc_now()}
+            draft.add(HTML_LOADS, draft.spark.range(1, numPartitions=1).withColumns(row))
+            load = latest()
+    return load.load_no, F.lit(load.time).cast("timestamp_ntz")
 
 
 def _tally(outcomes: DataFrame) -> Row:
@@ -98,6 +141,5 @@ def _tally(outcomes: DataFrame) -> Row:
 def _merge_into_corpus(draft: Draft, pages: DataFrame) -> None:
     offered = corpus.current_pages(pages)
     if draft.holds(CORPUS):
-        stored = prefilter(draft.read(CORPUS), offered.select("slug"))
-        offered = corpus.winning_pages(stored, offered)
+        offered = corpus.winning_pages(draft.read(CORPUS), offered)
     draft.add(CORPUS, offered)

@@ -6,32 +6,44 @@ from stocktide.operators import wiki
 from stocktide.operators.answers import answer_questions
 from stocktide.operators.corpus import page_versions
 from stocktide.operators.search import search_corpus
-from stocktide.plans.pages import build_knowledge_base, draft_topic_pages, merge_corpus
+from stocktide.plans.pages import (
+    build_knowledge_base,
+    draft_topic_pages,
+    merge_corpus,
+    summarize_knowledge_base,
+)
 from stocktide.queries.starting_points import read_corpus, warehouse_holding
-from stocktide.sources.inputs import read_input
+from stocktide.sources.inputs import DataFolder, read_input
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import PAGE_HISTORY, QUESTIONS, SCRAPED_PAGES, WIKI_PAGES
 from stocktide.sources.warehouse import Warehouse
 
 
-def knowledge_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def knowledge_base_build(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The stored index of all corpus pages and wiki pages."""
     warehouse = warehouse_holding(spark, data_dir, PAGE_HISTORY)
     return build_knowledge_base(warehouse, read_input(spark, data_dir, WIKI_PAGES))
 
 
-def wiki_front_matter(spark: SparkSession, data_dir: str) -> DataFrame:
+def knowledge_index_summaries(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """The stored index with a one-line summary of every corpus page and wiki page."""
+    warehouse = Warehouse.temporary(spark)
+    merge_corpus(warehouse, read_input(spark, data_dir, SCRAPED_PAGES))
+    return summarize_knowledge_base(warehouse, read_input(spark, data_dir, WIKI_PAGES))
+
+
+def wiki_front_matter(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The title, update date and cited sources of every wiki page."""
     return wiki.read_front_matter(read_input(spark, data_dir, WIKI_PAGES))
 
 
-def citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_check(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether every wiki page cites at least three pages that exist in the corpus."""
     pages = read_input(spark, data_dir, WIKI_PAGES)
     return wiki.citation_check(pages, read_corpus(spark, data_dir))
 
 
-def wiki_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def wiki_source_audit(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which citations need a look because their page is missing, an error page or has changed."""
     return wiki.source_audit(
         read_input(spark, data_dir, WIKI_PAGES),
@@ -40,12 +52,12 @@ def wiki_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def corpus_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_search(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The five corpus pages that best match each analyst's question."""
     return search_corpus(read_corpus(spark, data_dir), read_input(spark, data_dir, QUESTIONS))
 
 
-def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_answering(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """An answer to each analyst's question, quoted with citations from the wiki and the corpus."""
     return answer_questions(
         read_input(spark, data_dir, QUESTIONS),
@@ -54,7 +66,7 @@ def question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wiki_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
+def wiki_synthesis(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A stored draft of each wiki topic that quotes at least three corpus pages, with a summary."""
     warehouse = Warehouse.temporary(spark)
     merge_corpus(warehouse, read_input(spark, data_dir, SCRAPED_PAGES))

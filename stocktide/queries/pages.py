@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.text import slug
-from stocktide.operators import corpus, scraping
+from stocktide.operators import corpus, products, scraping
 from stocktide.plans.pages import load_html_pages, load_pages, merge_corpus
 from stocktide.queries.starting_points import read_corpus, warehouse_holding
-from stocktide.sources.inputs import read_for_all_cores, read_input
+from stocktide.sources.inputs import DataFolder, read_input
 from stocktide.sources.tables import (
     CORPUS,
     FETCHES,
@@ -19,27 +19,27 @@ from stocktide.sources.tables import (
 from stocktide.sources.warehouse import Warehouse
 
 
-def pages_to_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_markdown(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Fetched HTML as markdown, keeping the article and dropping the site's furniture."""
-    return scraping.pages_to_markdown(read_for_all_cores(spark, data_dir, HTML_PAGES))
+    return scraping.pages_to_markdown(read_input(spark, data_dir, HTML_PAGES))
 
 
-def page_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_slugs(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each target URL's slug, and how many URLs would overwrite one another under it."""
     return scraping.target_slugs(read_input(spark, data_dir, TARGETS))
 
 
-def page_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_load_status(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether each fetch of a target failed, came back empty or can be loaded."""
     return scraping.fetch_outcomes(*_fetches_and_targets(spark, data_dir))
 
 
-def page_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_load_summary(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Per run and source, how many pages loaded out of those attempted, and why not the rest."""
     return scraping.load_summary(*_fetches_and_targets(spark, data_dir))
 
 
-def target_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_manifest(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every target with its newest page and the misses since, to tell what needs a new fetch."""
     return scraping.target_manifest(
         read_input(spark, data_dir, TARGETS),
@@ -48,7 +48,7 @@ def target_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_scrape_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_scrape_load(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The stored page history after appending the newly fetched pages."""
     warehouse = warehouse_holding(spark, data_dir, PAGE_HISTORY)
     load_pages(warehouse, *_fetches_and_targets(spark, data_dir))
@@ -56,19 +56,19 @@ def page_scrape_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*corpus.PAGE_COLUMNS, slug(F.col("url")).alias("slug"))
 
 
-def html_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_page_load(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The stored corpus made from fetched HTML alone, for sites that no scraper converts."""
     warehouse = Warehouse.temporary(spark)
-    load_html_pages(warehouse, read_for_all_cores(spark, data_dir, HTML_PAGES))
+    load_html_pages(warehouse, read_input(spark, data_dir, HTML_PAGES))
     return warehouse.read(CORPUS).drop("scraped_at")
 
 
-def corpus_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_current(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The last page written under each slug."""
     return read_corpus(spark, data_dir)
 
 
-def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_upsert(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The stored corpus after merging in the newly fetched pages, and what changed."""
     warehouse = Warehouse.temporary(spark)
     merge_corpus(warehouse, read_input(spark, data_dir, SCRAPED_PAGES))
@@ -78,25 +78,30 @@ def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.corpus_changes(before, warehouse.read(CORPUS))
 
 
-def pages_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_by_source(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many pages each source has stored, and when it was first scraped."""
     return corpus.pages_by_source(read_input(spark, data_dir, SCRAPED_PAGES))
 
 
-def corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_coverage(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether the corpus has at least fifteen pages from at least three sites."""
     return corpus.coverage(read_input(spark, data_dir, SCRAPED_PAGES))
 
 
-def page_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_quality_flags(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which corpus pages are suspiciously short, are error pages, or repeat another page."""
     return corpus.quality_flags(read_corpus(spark, data_dir))
 
 
-def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_versions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each page's versions, with the time for which each was current."""
     return corpus.page_versions(read_input(spark, data_dir, SCRAPED_PAGES))
 
 
-def _fetches_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def product_catalog(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """The products that the corpus's shop pages list, each with its newest name and price."""
+    return products.product_catalog(read_corpus(spark, data_dir))
+
+
+def _fetches_and_targets(spark: SparkSession, data_dir: DataFolder) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, FETCHES), read_input(spark, data_dir, TARGETS)

@@ -12,10 +12,11 @@ from stocktide.operators.answers import NO_ANSWER, answer_questions
 from stocktide.operators.corpus import current_pages
 from stocktide.operators.search import best_documents, search_corpus
 from stocktide.operators.topics import write_topic_pages
+from stocktide.plans.pages import draft_topic_pages
 from stocktide.queries import knowledge
 from stocktide.queries.starting_points import read_corpus
 from stocktide.sources.inputs import read_input
-from stocktide.sources.tables import QUESTIONS, SCRAPED_PAGES, WIKI_PAGES
+from stocktide.sources.tables import CORPUS, QUESTIONS, SCRAPED_PAGES, UNWRITTEN_TOPICS, WIKI_PAGES
 from tests.building import frame, keyed, page, values
 from tests.comparing import assert_same_rows
 
@@ -119,6 +120,27 @@ def test_an_answer_covers_each_word_instead_of_repeating_one(spark):
     assert answer.answer == "Denim fades. [a.md] Wool? [c.md]" and not answer.unmatched_terms
 
 
+def test_tables_headings_and_articles_that_say_not_found_all_answer(spark):
+    pages = {
+        "table": "| Year | Revenue |\n|---|---|\n| 2023 | -5.1% |",
+        "heading": "## Linen sold out",
+        "article": "Researchers have not found a summer peak.",
+        "sound": "Wool sells.",
+        "error": "Wool wool: not found",
+        **{f"links{n}": "[x](https://velvet.example/velvet)" for n in range(6)},
+        "velvet": "Of the many cloths that were shown this year, velvet did best.",
+    }
+    asked = questions("revenue 2023", "linen", "summer", "wool", "velvet")
+    answers = answer_questions(asked, corpus_of(pages), wiki_pages())
+    assert keyed(answers, "question_id", "answer") == {
+        0: "2023 | -5.1% [table.md] Year | Revenue [table.md]",
+        1: "Linen sold out [heading.md]",
+        2: "Researchers have not found a summer peak. [article.md]",
+        3: "Wool sells. [sound.md]",
+        4: f"{pages['velvet']} [velvet.md]",
+    }
+
+
 def test_every_sample_answer_is_found_word_for_word_in_its_source(spark, small_data):
     texts = {f"{row.slug}.md": row.content for row in read_corpus(spark, small_data).collect()}
     texts |= keyed(read_input(spark, small_data, WIKI_PAGES), "wiki_path", "body")
@@ -142,9 +164,18 @@ def test_a_topic_keeps_good_citations_and_fills_up_by_its_title(spark):
     assert "## Freight\n\nShips are slow. Ocean freight adds three weeks" in draft.body
 
 
+def test_a_suspect_page_is_a_last_resort_and_an_unwritten_topic_is_reported(warehouse, caplog):
+    with warehouse.publish() as draft:
+        draft.replace(CORPUS, corpus_of(PAGES))
+    drafts = draft_topic_pages(warehouse, wiki_pages(peak="# Holiday", obscure="# Zebra"))
+    assert values(drafts, "sources") == [["copy.md", "gifts.md", "broken.md"]]
+    assert values(warehouse.read(UNWRITTEN_TOPICS)) == ["obscure"]
+    assert "too few sources for 1 topics" in caplog.text
+
+
 def test_drafted_pages_read_back_and_pass_the_citation_check(spark, small_data):
     drafts, corpus = knowledge.wiki_synthesis(spark, small_data), read_corpus(spark, small_data)
-    assert drafts.count() >= 0.9 * read_input(spark, small_data, WIKI_PAGES).count()
+    assert drafts.count() == read_input(spark, small_data, WIKI_PAGES).count()
     fields = ("wiki_path", "title", "updated", "sources")
     pages = drafts.select("wiki_path", "body")
     assert_same_rows(wiki.read_front_matter(pages).select(*fields), drafts.select(*fields))
