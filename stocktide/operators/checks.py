@@ -7,9 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.literals import constant
 from stocktide.operators.facts import SERIES_KEY
 from stocktide.sources.scratch import materialize
 
+_TEST_FIELDS = "model string, column_name string, check_name string, parent string"
+
 
 @dataclass(frozen=True)
 class ModelChecks:
@@ -72,8 +75,52 @@ def broken_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> D
 
 def quality_report(models: Mapping[str, DataFrame], declared: Sequence[ModelChecks]) -> DataFrame:
     """One row per declared test with its number of failures. A failure never stops the others."""
-    results = [result for checks in declared for result in _run_checks(models, checks)]
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
+    return report_from_counts(value_counts(models, declared), declared)
+
+
+def value_counts(
+    models: Mapping[str, DataFrame], declared: Sequence[ModelChecks], by: Sequence[str] = ()
+) -> DataFrame:
+    """All that the tests need of the models, from one scan each: rows by `column_name` and `value`.
+
+    Where only nulls are tested, all other values count as ''. Counts add up, so they can be kept
+    for the parts of a table, named by `by`, and be renewed part by part.
+    """
+    counts = []
+    for model, rows in models.items():
+        if columns := _tested_values(model, declared):
+            values = rows.select(*by, *(value.alias(name) for name, value in columns.items()))
+            counts.append(
+                values.unpivot(list(by), list(columns), "column_name", "value")
+                .groupBy(*by, F.lit(model).alias("model"), "column_name", "value")
+                .agg(F.count("*").alias("row_count"))
+            )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def report_from_counts(counts: DataFrame, declared: Sequence[ModelChecks]) -> DataFrame:
+    """The `quality_report` for the `value_counts` of all models that the tests name."""
+    column, value, rows = ["model", "column_name"], F.col("value"), F.col("row_count")
+    listed = F.inline(constant(_listed_tests(declared), f"array<struct<{_TEST_FIELDS}>>"))
+    tests = counts.sparkSession.range(1, numPartitions=1).select(listed)
+    totals = materialize(counts.groupBy(*column, value).agg(F.sum(rows).alias("row_count")))
+    parents = totals.select(
+        F.col("model").alias("parent"), "column_name", value, F.lit(True).alias("has_parent")
+    )
+    check = F.col("check_name")
+    failures = (
+        F.when(value.isNull(), F.when(check == "not_null", rows))
+        .when((check == "unique") & (rows > 1), 1)
+        .when((check == "relationships") & F.isnull("has_parent"), rows)
+    )
+    return (
+        totals.join(F.broadcast(tests), column)
+        .join(parents, ["parent", "column_name", "value"], "left")
+        .unionByName(tests, allowMissingColumns=True)
+        .groupBy(*column, check)
+        .agg(F.coalesce(F.sum(failures), F.lit(0)).alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
 def reconcile_counts(check_name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -92,29 +139,25 @@ def reconcile_counts(check_name: str, expected: DataFrame, actual: DataFrame) ->
     )
 
 
-def _run_checks(models: Mapping[str, DataFrame], checks: ModelChecks) -> list[DataFrame]:
-    rows = models[checks.model]
-
-    def report(offenders: DataFrame, check_name: str, failures: Mapping[str, Column]) -> DataFrame:
-        totals = offenders.agg(*(count.alias(column) for column, count in failures.items()))
-        return totals.unpivot([], list(failures), "column_name", "failures").select(
-            F.lit(checks.model).alias("model"),
-            "column_name",
-            F.lit(check_name).alias("check_name"),
-            F.coalesce("failures", F.lit(0)).alias("failures"),
+def _listed_tests(declared: Sequence[ModelChecks]) -> list[dict[str, str | None]]:
+    return [
+        {"model": checks.model, "column_name": column, "check_name": name, "parent": parent}
+        for checks in declared
+        for name, parents in (
+            ("not_null", dict.fromkeys(checks.not_null)),
+            ("unique", dict.fromkeys(checks.unique)),
+            ("relationships", checks.relationships),
         )
-
-    results = []
-    if checks.not_null:
-        nulls = {column: F.count_if(F.isnull(column)) for column in checks.not_null}
-        results.append(report(rows, "not_null", nulls))
-    for column in checks.unique:
-        results.append(report(repeated_keys(rows, [column]), "unique", {column: F.count("*")}))
-    if checks.relationships:
-        parents = {column: models[parent] for column, parent in checks.relationships.items()}
-        orphans = {
-            column: F.sum(F.when(F.col("column_name") == column, F.col("row_count")))
-            for column in parents
-        }
-        results.append(report(broken_relationships(rows, parents), "relationships", orphans))
-    return results
+        for column, parent in parents.items()
+    ]
+
+
+def _tested_values(model: str, declared: Sequence[ModelChecks]) -> dict[str, Column]:
+    values = {}
+    for test in _listed_tests(declared):
+        name = test["column_name"]
+        if test["check_name"] != "not_null" and model in (test["model"], test["parent"]):
+            values[name] = F.col(name).cast("string")
+        elif model == test["model"]:
+            values.setdefault(name, F.when(F.isnotnull(name), ""))
+    return values

@@ -88,6 +88,11 @@ def growth_alignment_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def is_series_of(category_code: str, data_type_code: str) -> Column:
+    """Whether a raw, staged or fact row has this category and measure."""
+    return (F.col("category_code") == category_code) & (F.col("data_type_code") == data_type_code)
+
+
 def recent_periods(
     fact: DataFrame, category_code: str, data_type_code: str, count: int = 5
 ) -> DataFrame:
@@ -99,9 +104,7 @@ def recent_periods(
         F.desc("sales_millions"),
         F.desc("month_over_month_pct"),
     ]
-    rows = fact.where(
-        (F.col("category_code") == category_code) & (F.col("data_type_code") == data_type_code)
-    )
+    rows = fact.where(is_series_of(category_code, data_type_code))
     latest = first_rows(rows, ["region_code"], newest_first, count)
     return latest.select("region_code", "position", *shown)
 

@@ -33,22 +33,20 @@ def rows_per_area(rows: DataFrame, area: str = "geo_level") -> DataFrame:
 def period_ranges(raw: DataFrame) -> DataFrame:
     """Each area's number of raw rows, and its first and last period in text order."""
     # The least and greatest of texts take a sort, so the rows are counted by period beforehand.
-    return (
-        raw.groupBy("geo_level", "time_slot_id")
-        .count()
-        .groupBy("geo_level")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.min("time_slot_id").alias("first_period"),
-            F.max("time_slot_id").alias("last_period"),
-        )
-    )
+    by_period = raw.groupBy("geo_level", "time_slot_id").count()
+    return by_period.groupBy("geo_level").agg(*_period_range())
 
 
 def raw_profile(raw: DataFrame) -> DataFrame:
     """`period_ranges`, with each area's number of distinct categories."""
-    categories = raw.groupBy("geo_level").agg(F.count_distinct("category_code").alias("categories"))
-    return period_ranges(raw).join(categories, "geo_level")
+    area, period, category = F.col("geo_level"), F.col("time_slot_id"), F.col("category_code")
+    # One scan counts the rows by period and lists the categories.
+    return (
+        raw.groupingSets([[area, period], [area, category]], area, period, category)
+        .agg((F.count("*") * F.grouping(category)).alias("count"))
+        .groupBy(area)
+        .agg(*_period_range(), F.count(category).alias("categories"))
+    )
 
 
 def measure_frequency(raw: DataFrame) -> DataFrame:
@@ -109,6 +107,14 @@ def reporting_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
+def _period_range() -> list[Column]:
+    return [
+        F.sum("count").alias("row_count"),
+        F.min("time_slot_id").alias("first_period"),
+        F.max("time_slot_id").alias("last_period"),
+    ]
+
+
 def _sketch(*columns: str) -> Column:
     # A hash skips nulls, so the flags are what tells (null, 'a') from ('a', null).
     return F.hll_sketch_agg(F.xxhash64(*columns, *map(F.isnull, columns)), _SKETCH_BITS)

@@ -57,6 +57,8 @@ def reload_areas(draft: Draft, payloads: DataFrame) -> FeedLoad:
     responses = draft.add(RESPONSE_LOG, feed.response_statuses(payloads))
     newer = feed.newer_snapshots(feed.newest_snapshots(responses), draft.read(LOADED_SNAPSHOTS))
     snapshots = draft.add(LOADED_SNAPSHOTS, newer)
+    if snapshots.isEmpty():
+        return _report(responses, snapshots, draft.read(RAW_OBSERVATIONS).limit(0))
     rows = draft.add(RAW_OBSERVATIONS, _landed_rows(payloads, snapshots))
     return _report(responses, snapshots, rows)
 

@@ -1,11 +1,13 @@
 """Building the star schema from the raw table, in full or for newly fetched areas only."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators import dimensions
+from stocktide.operators.checks import ModelChecks, value_counts
 from stocktide.operators.facts import fact_sales
 from stocktide.operators.staging import stage_observations
 from stocktide.plans.landing import FeedLoad, reload_areas
@@ -15,13 +17,29 @@ from stocktide.sources.tables import (
     DIM_DATE,
     DIM_REGION,
     FACT_SALES,
+    MART_COUNTS,
     MART_INPUT,
     RAW_OBSERVATIONS,
+    Table,
 )
 from stocktide.sources.warehouse import Draft, Release, Warehouse
 
 STAGING_VIEW = "staging"
 
+REQUIRED_COLUMNS = ("period", "category_code", "sales_millions")
+
+MART_CHECKS = (
+    ModelChecks(STAGING_VIEW, not_null=REQUIRED_COLUMNS),
+    ModelChecks(DIM_DATE.name, not_null=["period"], unique=["period"]),
+    ModelChecks(DIM_CATEGORY.name, not_null=["category_code"], unique=["category_code"]),
+    ModelChecks(DIM_REGION.name, not_null=["region_code"], unique=["region_code"]),
+    ModelChecks(
+        FACT_SALES.name,
+        not_null=REQUIRED_COLUMNS,
+        relationships={"period": DIM_DATE.name, "category_code": DIM_CATEGORY.name},
+    ),
+)
+
 
 def staging(release: Release) -> DataFrame:
     """The staging model. It is never stored, so it cannot fall behind the raw table."""
@@ -43,7 +61,7 @@ def build_marts(
     build; with `strict_periods` off it gets a date row without year or month instead.
     """
     with warehouse.publish() as draft:
-        draft.replace(FACT_SALES, fact_sales(draft.read(RAW_OBSERVATIONS)))
+        _store_fact(draft.replace, draft.read(RAW_OBSERVATIONS))
         _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)
     publish_staging_view(staging(draft))
@@ -64,11 +82,11 @@ def refresh_marts(
         were_current = draft.same_files(MART_INPUT, RAW_OBSERVATIONS)
         load = reload_areas(draft, payloads)
         if not were_current:
-            draft.replace(FACT_SALES, fact_sales(draft.read(RAW_OBSERVATIONS)))
+            _store_fact(draft.replace, draft.read(RAW_OBSERVATIONS))
         elif load.rows_loaded:
             # An area may have been reloaded with nothing but rows that staging drops.
             reloaded = load.snapshots.select(F.col("geo_level").alias("region_code"))
-            draft.add(FACT_SALES, fact_sales(load.rows), keys=reloaded)
+            _store_fact(partial(draft.add, keys=reloaded), load.rows)
         if load.rows_loaded or not were_current:
             _replace_dimensions(draft, areas, strict_periods)
         draft.link(MART_INPUT, RAW_OBSERVATIONS)
@@ -87,12 +105,25 @@ def read_star(release: Release) -> DataFrame:
     )
 
 
+def _store_fact(store: Callable[[Table, DataFrame], DataFrame], raw: DataFrame) -> None:
+    """Store the fact of some areas' raw rows, and count its values as they were written."""
+    models = {
+        FACT_SALES.name: store(FACT_SALES, fact_sales(raw)),
+        STAGING_VIEW: stage_observations(raw).withColumnRenamed("geo_level", "region_code"),
+    }
+    store(MART_COUNTS, value_counts(models, MART_CHECKS, by=MART_COUNTS.key))
+
+
 def _replace_dimensions(draft: Draft, areas: DataFrame | None, strict_periods: bool) -> None:
-    """The stored fact has the same keys as staging, in columns that are far cheaper to read."""
-    fact = draft.read(FACT_SALES)
+    """The stored counts hold every key of the fact, so the fact itself is not read."""
+    counts = draft.read(MART_COUNTS).where(F.col("model") == FACT_SALES.name)
+
+    def keys(column: str) -> DataFrame:
+        return counts.where(F.col("column_name") == column).select(F.col("value").alias(column))
+
     models = {
-        DIM_DATE: dimensions.dim_date(fact, strict_periods),
-        DIM_CATEGORY: dimensions.dim_category(fact),
+        DIM_DATE: dimensions.dim_date(keys("period"), strict_periods),
+        DIM_CATEGORY: dimensions.dim_category(keys("category_code")),
     }
     if areas is not None:
         models[DIM_REGION] = dimensions.dim_region(areas)

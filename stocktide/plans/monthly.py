@@ -10,12 +10,13 @@ from stocktide.operators.profiles import table_sizes
 from stocktide.plans.landing import reload_feed
 from stocktide.plans.marts import build_marts
 from stocktide.plans.pages import load_pages
-from stocktide.plans.quality import Outcome, check_marts, mart_models
+from stocktide.plans.quality import Outcome, check_built_marts, dimension_models
 from stocktide.sources.inputs import read_input
 from stocktide.sources.tables import (
     AREAS,
     CORPUS,
     FETCHES,
+    MART_COUNTS,
     PAGE_HISTORY,
     PAYLOADS,
     RAW_OBSERVATIONS,
@@ -35,7 +36,7 @@ def monthly_refresh(warehouse: Warehouse, data_dir: str) -> Outcome:
     reload_feed(warehouse, read(PAYLOADS))
     load_pages(warehouse, read(FETCHES), read(TARGETS))
     build_marts(warehouse, read(AREAS))
-    checks = check_marts(warehouse)
+    checks = check_built_marts(warehouse)
     run = {"run_passed": F.lit(checks.passed), "finished_at": utc_now()}
     with warehouse.publish() as draft:
         logged = draft.add(REFRESH_LOG, _table_report(draft, checks.report).withColumns(run))
@@ -49,4 +50,12 @@ def _table_report(release: Release, quality: DataFrame) -> DataFrame:
         F.count_if(~F.col("passed")).alias("checks_failed"),
         F.sum("failures").alias("failures"),
     )
-    return table_sizes(landed | mart_models(release)).join(checks, "table_name", "left").fillna(0)
+    # Every row of staging and of the fact has been counted once under its period.
+    counted = (
+        release.read(MART_COUNTS)
+        .where(F.col("column_name") == "period")
+        .groupBy(F.col("model").alias("table_name"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+    sizes = table_sizes(landed | dimension_models(release)).unionByName(counted)
+    return sizes.join(checks, "table_name", "full").fillna(0)

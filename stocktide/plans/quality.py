@@ -6,36 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.checks import ModelChecks, quality_report, reconcile_counts
+from stocktide.operators.checks import reconcile_counts, report_from_counts, value_counts
 from stocktide.operators.profiles import rows_per_area
-from stocktide.plans.marts import STAGING_VIEW, staging
+from stocktide.plans.marts import MART_CHECKS, STAGING_VIEW, staging
 from stocktide.sources.tables import (
+    CHECKED_COUNTS,
     DIM_CATEGORY,
     DIM_DATE,
     DIM_REGION,
     FACT_SALES,
     LOADED_SNAPSHOTS,
+    MART_COUNTS,
+    MART_INPUT,
     QUALITY_REPORT,
     RAW_OBSERVATIONS,
 )
-from stocktide.sources.warehouse import Release, Warehouse
+from stocktide.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
-REQUIRED_COLUMNS = ("period", "category_code", "sales_millions")
-
-MART_CHECKS = (
-    ModelChecks(STAGING_VIEW, not_null=REQUIRED_COLUMNS),
-    ModelChecks(DIM_DATE.name, not_null=["period"], unique=["period"]),
-    ModelChecks(DIM_CATEGORY.name, not_null=["category_code"], unique=["category_code"]),
-    ModelChecks(DIM_REGION.name, not_null=["region_code"], unique=["region_code"]),
-    ModelChecks(
-        FACT_SALES.name,
-        not_null=REQUIRED_COLUMNS,
-        relationships={"period": DIM_DATE.name, "category_code": DIM_CATEGORY.name},
-    ),
-)
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -45,22 +34,36 @@ class Outcome:
     passed: bool
 
 
+def dimension_models(release: Release) -> dict[str, DataFrame]:
+    """The three dimensions, by name."""
+    return {table.name: release.read(table) for table in (DIM_DATE, DIM_CATEGORY, DIM_REGION)}
+
+
 def mart_models(release: Release) -> dict[str, DataFrame]:
     """Staging and the four mart tables, by name."""
-    tables = (DIM_DATE, DIM_CATEGORY, DIM_REGION, FACT_SALES)
-    return {STAGING_VIEW: staging(release), **{table.name: release.read(table) for table in tables}}
+    large = {STAGING_VIEW: staging(release), FACT_SALES.name: release.read(FACT_SALES)}
+    return large | dimension_models(release)
 
 
 def check_marts(warehouse: Warehouse) -> Outcome:
-    """Run all declared tests and store their report. The tested tables stay as they are."""
+    """Run all declared tests on the rows themselves, and store their report."""
     with warehouse.publish() as draft:
-        report = draft.replace(QUALITY_REPORT, quality_report(mart_models(draft), MART_CHECKS))
-    failed = report.where(~F.col("passed")).collect()
-    for check in failed:
-        log.warning(
-            "%(model)s.%(column_name)s fails %(check_name)s %(failures)d times", check.asDict()
-        )
-    return Outcome(report, passed=not failed)
+        _store_report(draft, value_counts(mart_models(draft), MART_CHECKS))
+    return _outcome(draft)
+
+
+def check_built_marts(warehouse: Warehouse) -> Outcome:
+    """`check_marts` from the counts that builds keep, without reading the raw table or the fact.
+
+    A report that covers the current counts is not made again.
+    """
+    if not warehouse.current().same_files(MART_INPUT, RAW_OBSERVATIONS):
+        return check_marts(warehouse)
+    with warehouse.publish() as draft:
+        if not draft.same_files(CHECKED_COUNTS, MART_COUNTS):
+            counts = value_counts(dimension_models(draft), MART_CHECKS)
+            _store_report(draft, counts.union(draft.read(MART_COUNTS).select(*counts.columns)))
+    return _outcome(draft)
 
 
 def reconcile_landing(release: Release) -> DataFrame:
@@ -82,3 +85,18 @@ def reconcile_marts(release: Release) -> DataFrame:
     return reconcile_counts("fact_equals_staging", staged_rows, fact_rows).unionByName(
         reconcile_counts("star_equals_fact", fact_rows, star_rows)
     )
+
+
+def _store_report(draft: Draft, counts: DataFrame) -> None:
+    draft.replace(QUALITY_REPORT, report_from_counts(counts, MART_CHECKS))
+    draft.link(CHECKED_COUNTS, MART_COUNTS)
+
+
+def _outcome(release: Release) -> Outcome:
+    report = release.read(QUALITY_REPORT)
+    failed = report.where(~F.col("passed")).collect()
+    for check in failed:
+        log.warning(
+            "%(model)s.%(column_name)s fails %(check_name)s %(failures)d times", check.asDict()
+        )
+    return Outcome(report, passed=not failed)

@@ -8,10 +8,10 @@ from stocktide.operators.slices import CLOTHING_CODES
 from stocktide.operators.staging import stage_observations
 from stocktide.plans import quality
 from stocktide.plans.landing import load_feed
-from stocktide.plans.marts import build_marts
+from stocktide.plans.marts import REQUIRED_COLUMNS, build_marts
 from stocktide.queries.starting_points import read_raw, read_staged, warehouse_holding
 from stocktide.scaling.threads import side_by_side
-from stocktide.sources.inputs import read_input
+from stocktide.sources.inputs import DataFolder, read_input
 from stocktide.sources.tables import (
     AREAS,
     DIM_CATEGORY,
@@ -23,34 +23,34 @@ from stocktide.sources.tables import (
 from stocktide.sources.warehouse import Warehouse
 
 
-def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_quality_report(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The failures of each of the fourteen declared tests, run on freshly built marts."""
     warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
     build_marts(warehouse, read_input(spark, data_dir, AREAS), strict_periods=False)
     return quality.check_marts(warehouse).report
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The staged rows that lack a required value, with the raw cell that they came from."""
     staged = stage_observations(read_raw(spark, data_dir), keep=["cell_value"])
-    return checks.null_rows(staged, quality.REQUIRED_COLUMNS).select(
+    return checks.null_rows(staged, REQUIRED_COLUMNS).select(
         "column_name", *facts.SERIES_KEY, "period", "cell_value", "_loaded_at"
     )
 
 
-def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_grain(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The cells staged more than once, telling plain repeats from conflicting figures."""
     return checks.repeated_cells(read_staged(spark, data_dir))
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The fact keys that have no row in their dimension. They are those of the staged rows."""
     fact_keys = read_staged(spark, data_dir).withColumnRenamed("geo_level", "region_code")
     parents = {rows.columns[0]: rows for rows in _dimensions(spark, data_dir).values()}
     return checks.broken_relationships(fact_keys, parents)
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_row_counts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each area's row counts from response to landing, staging to fact, and fact to star."""
     landed = Warehouse.temporary(spark)
     built = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
@@ -64,28 +64,29 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The size and key range of each dimension."""
     return profiles.dimension_profile(_dimensions(spark, data_dir))
 
 
-def growth_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_coverage(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many of each area's fact rows carry each growth figure."""
     return profiles.growth_coverage(facts.fact_sales(read_raw(spark, data_dir)))
 
 
-def growth_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_alignment_audit(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The series whose growth compares the wrong months, through gaps, repeats or stray periods."""
     return facts.growth_alignment_audit(read_raw(spark, data_dir))
 
 
-def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_periods(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The five latest clothing sales rows of every area, to spot-check a build."""
-    fact = facts.fact_sales(read_raw(spark, data_dir))
-    return facts.recent_periods(fact, CLOTHING_CODES[0], SALES.code)
+    wanted = CLOTHING_CODES[0], SALES.code
+    series = read_raw(spark, data_dir).where(facts.is_series_of(*wanted))
+    return facts.recent_periods(facts.fact_sales(series), *wanted)
 
 
-def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _dimensions(spark: SparkSession, data_dir: DataFolder) -> dict[str, DataFrame]:
     staged = read_staged(spark, data_dir)
     return {
         DIM_DATE.name: dimensions.dim_date(staged, strict=False),

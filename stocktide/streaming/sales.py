@@ -1,18 +1,25 @@
 """Streams over API responses and raw observations. See `run_stream` for `interval`."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stocktide.functions.periods import period_month, period_year
 from stocktide.operators import kpis, series
-from stocktide.operators.slices import DEFAULT_SELECTION, Selection, sales_slice
+from stocktide.operators.slices import DEFAULT_SELECTION, Selection, selected_series
 from stocktide.operators.staging import stage_observations
 from stocktide.operators.trends import downturn_alerts
 from stocktide.plans.marts import refresh_marts
-from stocktide.plans.quality import check_marts
+from stocktide.plans.quality import check_built_marts
 from stocktide.scaling.joins import broadcast_if_small
-from stocktide.sources.tables import ACTION_CALENDAR, DOWNTURN_ALERTS, SALES_YEARS
+from stocktide.sources.scratch import materialize
+from stocktide.sources.tables import ACTION_CALENDAR, DOWNTURN_ALERTS, SALES_YEARS, UNDATED_ROWS
 from stocktide.sources.warehouse import Warehouse
 from stocktide.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
 
 def follow_snapshots(
     warehouse: Warehouse, payloads: DataFrame, areas: DataFrame, interval: str | None = None
@@ -25,7 +32,7 @@ def follow_snapshots(
 
     def store(batch: DataFrame) -> None:
         refresh_marts(warehouse, batch, areas, strict_periods=False)
-        check_marts(warehouse)
+        check_built_marts(warehouse)
 
     run_stream(warehouse, "snapshots", payloads, store, interval)
 
@@ -39,14 +46,25 @@ def follow_action_calendar(
     """Keep every area's action calendar current as observations land.
 
     Spark's state holds a sum and two counts per area and month. A batch publishes the months that
-    it changed, as whole values and not as increments.
+    it changed, as whole values and not as increments. Selected rows whose month cannot be read are
+    set aside: they are logged and counted in `undated_rows`, and the stream carries on.
     """
 
-    def store(changed_totals: DataFrame) -> None:
+    def store(batch: DataFrame) -> None:
+        changed = materialize(batch)
+        undated = changed.where(F.isnull("month"))
         with warehouse.publish() as draft:
-            draft.add(ACTION_CALENDAR, kpis.action_calendar(changed_totals))
-
-    totals = kpis.month_totals(sales_slice(stage_observations(observations), selection))
+            draft.add(ACTION_CALENDAR, kpis.action_calendar(changed.dropna(subset="month")))
+            if areas := undated.count():
+                draft.add(UNDATED_ROWS, undated)
+                log.warning("Set aside rows with an unreadable period in %d areas", areas)
+
+    period = F.col("period")
+    totals = kpis.month_totals(
+        selected_series(stage_observations(observations), selection.category_codes)
+        .where(period_year(period).between(selection.year_min, selection.year_max))
+        .withColumn("month", period_month(period))
+    )
     run_stream(warehouse, "action_calendar", totals, store, interval)
 
 

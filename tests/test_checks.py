@@ -7,7 +7,7 @@ from stocktide.operators import checks
 from stocktide.operators.staging import stage_observations
 from stocktide.plans import quality
 from stocktide.plans.landing import load_feed
-from stocktide.plans.marts import build_marts
+from stocktide.plans.marts import MART_CHECKS, REQUIRED_COLUMNS, build_marts
 from stocktide.sources.tables import (
     DIM_DATE,
     FACT_SALES,
@@ -45,7 +45,7 @@ def test_each_of_the_fourteen_checks_can_fail(built):
     models = {
         name: spoil(name, rows) for name, rows in quality.mart_models(built.current()).items()
     }
-    report = checks.quality_report(models, quality.MART_CHECKS)
+    report = checks.quality_report(models, MART_CHECKS)
     assert values(report, "failures", "passed") == [(1, False)] * 14
 
 
@@ -70,7 +70,7 @@ def test_a_row_is_listed_once_per_null_column(spark):
         cell("(S)", category_code=None),
     ]
     found = checks.null_rows(
-        stage_observations(frame(OBSERVATIONS, rows)), quality.REQUIRED_COLUMNS
+        stage_observations(frame(OBSERVATIONS, rows)), REQUIRED_COLUMNS
     )
     assert values(found, "column_name") == ["category_code", "sales_millions"]
 

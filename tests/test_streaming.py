@@ -6,17 +6,26 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stocktide.cli import STREAMS
+from stocktide.plans.quality import check_marts
 from stocktide.queries.catalog import defining_sql
 from stocktide.sources import tables
 from stocktide.sources.files import Files
 from stocktide.sources.inputs import input_path, read_input, stream_input
-from stocktide.streaming.sales import follow_downturns, follow_snapshots
-from tests.building import cell, day, frame, land, months, snapshot, values
+from stocktide.sources.warehouse import Release
+from stocktide.streaming.sales import follow_action_calendar, follow_downturns, follow_snapshots
+from tests.building import NO_BROADCASTS, cell, day, frame, land, months, settings, snapshot, values
 from tests.comparing import assert_same_rows, connect
 
 
+@pytest.fixture(params=[{}, NO_BROADCASTS], ids=["broadcasts", "shuffles"])
+def with_and_without_broadcasts(spark, request):
+    with settings(spark, request.param):
+        yield
+
+
 def stop_after_publishing(patch):
     """The worst moment to stop: a batch is published, but Spark has not recorded it yet."""
     publish = Files.rename_if_free
@@ -38,6 +47,7 @@ def stop_after_publishing(patch):
         ("downturns", "stream_downturn_alerts", tables.DOWNTURN_ALERTS),
     ],
 )
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_shuffled_batches_and_a_replay_change_nothing(
     spark, warehouse, odd_data, tmp_path, monkeypatch, stream, definition, stored
 ):
@@ -82,3 +92,41 @@ def test_the_checks_run_after_each_snapshot(spark, warehouse, tmp_path):
 
     assert failed_checks_after(snapshot(1, "US", ["n/a"])) == ["fact_sales", "staging"]
     assert failed_checks_after(snapshot(2, "US", [5])) == []
+
+
+def test_later_snapshots_scan_no_stored_rows_and_still_report_as_a_full_check_does(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def follow(*responses):
+        if responses:
+            land(tmp_path, tables.PAYLOADS, responses)
+        arrivals = stream_input(spark, str(tmp_path), tables.PAYLOADS)
+        follow_snapshots(warehouse, arrivals, frame(tables.AREAS, []))
+        return warehouse.current().folders
+
+    def guarded_read(release, table, partition=None):
+        rows = read(release, table, partition)
+        is_large = table in (tables.RAW_OBSERVATIONS, tables.FACT_SALES)
+        return rows.where(F.raise_error("scanned").cast("boolean")) if is_large else rows
+
+    read, faulty = Release.read, snapshot(3, "east", ["n/a", 2, "?"], category=None)
+    follow(snapshot(1, "US", [1, "n/a"]), snapshot(2, "east", [1]))
+    with monkeypatch.context() as guard:
+        guard.setattr(Release, "read", guarded_read)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the"):
+            stop_after_publishing(patch)
+            follow(faulty)
+        before, after = follow(), follow(faulty, snapshot(4, "US", []))
+    assert [name for name in after if after[name] != before[name]] == [tables.RESPONSE_LOG.name]
+    report = warehouse.read(tables.QUALITY_REPORT)
+    assert_same_rows(report, check_marts(warehouse).report)
+    assert sum(values(report, "failures")) == 13
+
+
+def test_the_calendar_carries_on_past_an_unreadable_period(spark, warehouse, tmp_path, caplog):
+    for rows in ([cell(4), cell(9, "2020-Q2")], [cell(6), cell(9, "2021-Q1")]):
+        land(tmp_path, tables.OBSERVATIONS, rows)
+        follow_action_calendar(warehouse, stream_input(spark, str(tmp_path), tables.OBSERVATIONS))
+    assert values(warehouse.read(tables.ACTION_CALENDAR), "month", "avg_sales") == [(1, 5)]
+    assert values(warehouse.read(tables.UNDATED_ROWS)) == [("US", 2)]
+    assert "unreadable period" in caplog.text
