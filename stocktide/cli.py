@@ -1,18 +1,26 @@
 """Run stocktide's jobs, streams and reports from the command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators.answers import answer_questions
-from stocktide.operators.slices import FIRST_YEAR, LAST_YEAR
-from stocktide.plans import dashboard, landing, marts, monthly, pages, quality
+from stocktide.operators.slices import possible_codes
+from stocktide.plans import buying, dashboard, landing, marts, monthly, pages, quality
 from stocktide.queries.catalog import QUERIES
 from stocktide.session import build_session
 from stocktide.sources import tables
-from stocktide.sources.inputs import input_path, read_input, read_response_files, stream_input
+from stocktide.sources.inputs import (
+    RefreshedFolder,
+    input_path,
+    read_input,
+    read_response_files,
+    stream_input,
+)
 from stocktide.sources.warehouse import Warehouse
 from stocktide.streaming.pages import follow_fetches, follow_history
 from stocktide.streaming.sales import follow_action_calendar, follow_downturns, follow_snapshots
@@ -35,9 +43,11 @@ class Commands:
         self.options = options
 
     def query(self) -> None:
-        """Run a ready-made report over a data folder."""
-        name = self.options.name
-        self._deliver(name, QUERIES[name](self.spark, self.options.data))
+        """Run a ready-made report over a data folder, or over what a warehouse has loaded."""
+        name, data = self.options.name, self.options.data
+        if self.options.warehouse:
+            data = RefreshedFolder(self._warehouse().current(), data)
+        self._deliver(name, QUERIES[name](self.spark, data, **self._filters(QUERIES[name])))
 
     def adopt(self) -> None:
         """Start the raw tables that a warehouse lacks from data landed earlier, without copying."""
@@ -85,10 +95,17 @@ class Commands:
         self._deliver("monthly_refresh", outcome.report)
         return outcome.passed
 
+    def replan(self) -> None:
+        """Reload the feed, then redo the buying plan, the order windows and the forecast."""
+        plan = buying.replan(self._warehouse(), self._payloads(), **self._filters(buying.replan))
+        for name, rows in vars(plan).items():
+            self._deliver(name, rows)
+
     def knowledge_base(self) -> None:
-        """Rebuild the corpus and its index, and draft the wiki's topics afresh."""
+        """Rebuild the corpus, its index and its summaries, and draft the wiki's topics afresh."""
         warehouse, wiki = self._warehouse(), self._read(tables.WIKI_PAGES)
         pages.build_knowledge_base(warehouse, wiki)
+        pages.summarize_knowledge_base(warehouse, wiki)
         pages.draft_topic_pages(warehouse, wiki)
 
     def ask(self) -> None:
@@ -100,10 +117,15 @@ class Commands:
     def dashboard(self) -> None:
         """Produce the dashboard's tables from the published marts."""
         release = self._warehouse().current()
-        tabs = dashboard.dashboard(release, self.options.category, *self.options.years)
+        tabs = dashboard.dashboard(release, **self._filters(dashboard.dashboard))
         for name, rows in vars(tabs).items():
             self._deliver(name, rows)
 
+    def export(self) -> None:
+        """Export the published sales rows behind every submitted dashboard setting."""
+        rows = dashboard.requested_rows(self._warehouse().current(), self._read(tables.REQUESTS))
+        self._deliver("requested_rows", rows)
+
     def sql(self) -> None:
         """Run SQL over the warehouse's tables."""
         values = dict(pair.split("=", 1) for pair in self.options.param)
@@ -133,6 +155,22 @@ class Commands:
             return read_response_files(self.spark, f"{self.options.data}/{self.options.responses}")
         return self._read(tables.PAYLOADS)
 
+    def _filters(self, function: Callable) -> dict[str, object]:
+        """The categories, years and plan year that were given, as the function's arguments."""
+        parameters, options = inspect.signature(function).parameters, self.options
+        given = dict(zip(("year_min", "year_max"), options.years or ()))
+        if "selection" in parameters:
+            if options.category:
+                given["category_codes"] = possible_codes(options.category)
+            given = {"selection": replace(parameters["selection"].default, **given)}
+        elif options.category:
+            given["categories"] = options.category
+        if options.plan_year:
+            given["plan_year"] = options.plan_year
+        if refused := given.keys() - parameters.keys():
+            raise SystemExit(f"{function.__name__} does not take {', '.join(sorted(refused))}.")
+        return given
+
     def _deliver(self, name: str, rows: DataFrame) -> None:
         if self.options.output:
             rows.write.parquet(f"{self.options.output}/{name}")
@@ -150,6 +188,11 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     responses.add_argument("--responses", help="read saved JSON files in this subfolder of --data")
 
+    filters = argparse.ArgumentParser(add_help=False)
+    filters.add_argument("--category", action="append", help="a code or name; may be repeated")
+    filters.add_argument("--years", nargs=2, type=int, metavar="YEAR", help="the first and last")
+    filters.add_argument("--plan-year", type=int, help="the year to plan or forecast")
+
     parser = argparse.ArgumentParser(prog="stocktide", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -161,7 +204,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    add(Commands.query, data, output).add_argument("name", choices=QUERIES, metavar="name")
+    query = add(Commands.query, filters, output)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--data", help="folder that holds the input tables")
+    query.add_argument("--warehouse", help="take observations, pages and marts from here instead")
+
     add(Commands.monthly, data, warehouse, output)
     add(Commands.adopt, data, warehouse)
     add(Commands.load_feed, data, warehouse, responses)
@@ -171,14 +218,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.build_marts, data, warehouse)
     add(Commands.refresh_marts, data, warehouse, responses)
     add(Commands.check, warehouse, output)
+    add(Commands.replan, data, warehouse, responses, filters, output)
+    add(Commands.dashboard, warehouse, filters, output)
+    add(Commands.export, data, warehouse, output)
     add(Commands.knowledge_base, data, warehouse)
     add(Commands.ask, data, warehouse).add_argument("question")
     add(Commands.unused, warehouse)
 
-    tabs = add(Commands.dashboard, warehouse, output)
-    tabs.add_argument("--category", action="append", help="a code or name; may be repeated")
-    tabs.add_argument("--years", nargs=2, type=int, default=(FIRST_YEAR, LAST_YEAR), metavar="YEAR")
-
     sql = add(Commands.sql, warehouse, output)
     sql.add_argument("statement")
     sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")

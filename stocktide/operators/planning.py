@@ -25,6 +25,7 @@ from stocktide.operators.series import (
     per_month,
 )
 from stocktide.operators.trends import TRAILING_LAGS, YOY_LAGS, is_downturn, trailing_average
+from stocktide.scaling.joins import lookup
 
 
 def order_window(
@@ -103,6 +104,26 @@ def inventory_plan(
     )
 
 
+def plan_changes(old: DataFrame, new: DataFrame, reloaded_areas: DataFrame) -> DataFrame:
+    """Every row of either `inventory_plan`: the new figures, the old decisions and the `change`.
+
+    That is 'added' or 'removed' for a row of one plan only. Otherwise it is 'replanned' in the
+    `reloaded_areas`, even if nothing moved, and 'kept' elsewhere.
+    """
+    key, decisions = [*SERIES, "month"], ("planned_sales", "risk", "pull_receipts")
+    before = old.select(*key, *(F.col(name).alias(f"old_{name}") for name in decisions))
+    reloaded = reloaded_areas.select("geo_level", F.lit(True).alias("is_reloaded")).distinct()
+    # Every planned month has a risk, so a null shows that the plan lacks the row.
+    change = (
+        F.when(F.isnull("old_risk"), "added")
+        .when(F.isnull("risk"), "removed")
+        .when(F.col("is_reloaded"), "replanned")
+        .otherwise("kept")
+    )
+    both = lookup(new.join(before, key, "full"), reloaded, ["geo_level"])
+    return both.withColumn("change", change).drop("is_reloaded")
+
+
 def months_of_supply(
     years: DataFrame, inventory_years: DataFrame, band: float = RISK_BAND
 ) -> DataFrame:

@@ -1,14 +1,19 @@
 """Answering a whole log of dashboard filter settings in one job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.measures import SALES
 from stocktide.functions.periods import calendar_columns
 from stocktide.operators import kpis
 from stocktide.operators.series import SERIES
-from stocktide.operators.slices import DEFAULT_SELECTION, Selection
-from stocktide.scaling.joins import lookup, prefilter
+from stocktide.operators.slices import (
+    DEFAULT_SELECTION,
+    SLICE_COLUMNS,
+    Selection,
+    in_display_order,
+)
+from stocktide.scaling.joins import fan_out, lookup, prefilter
 
 _SETTING = ("geo_level", "category_codes", "year_min", "year_max")
 
@@ -38,9 +43,8 @@ def answer_requests(
     wanted = settings.withColumn("category_code", F.explode("category_codes"))
     sales = prefilter(staged.where(SALES.matches()), wanted.select(*SERIES).distinct())
     dated = sales.withColumns(calendar_columns(F.col("period"), strict=False))
-    matched = wanted.join(kpis.month_totals(dated, [*SERIES, "year"]), list(SERIES)).where(
-        F.col("year").between(F.col("year_min"), F.col("year_max"))
-    )
+    totals = kpis.month_totals(dated, [*SERIES, "year"])
+    matched = fan_out(wanted, totals, SERIES, F.struct(*_SETTING)).where(_in_asked_years())
     status = (
         F.when(F.size("category_codes") == 0, "no_categories")
         .when(F.col("row_count").isNull(), "no_data")
@@ -56,3 +60,22 @@ def answer_requests(
         "peak_month",
         "trough_month",
     )
+
+
+def export_requests(
+    requests: DataFrame, sales: DataFrame, defaults: Selection = DEFAULT_SELECTION
+) -> DataFrame:
+    """The rows behind every request, in display order, from a slice of all categories and years."""
+    wanted = normalize_requests(requests, defaults).select(
+        "request_id",
+        "geo_level",
+        "year_min",
+        "year_max",
+        F.explode("category_codes").alias("category_code"),
+    )
+    matched = fan_out(wanted, sales, SERIES, F.col("request_id")).where(_in_asked_years())
+    return in_display_order(matched.select("request_id", *SLICE_COLUMNS), by="request_id")
+
+
+def _in_asked_years() -> Column:
+    return F.col("year").between(F.col("year_min"), F.col("year_max"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.labels import CATEGORY_NAMES, category_name
@@ -32,19 +32,27 @@ SLICE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Selection:
-    """Categories and an inclusive range of years. They are values and never become query text."""
+    """Categories, or None for all, and inclusive years. They are values, never query text."""
 
-    category_codes: Sequence[str] = CLOTHING_CODES
+    category_codes: Sequence[str] | None = CLOTHING_CODES
     year_min: int = FIRST_YEAR
     year_max: int = LAST_YEAR
 
 
 DEFAULT_SELECTION = Selection()
+EVERYTHING = Selection(None, 0, 9999)
 
 
-def selected_series(rows: DataFrame, category_codes: Sequence[str]) -> DataFrame:
+def in_categories(category_codes: Sequence[str] | None) -> Column:
+    """Whether a row has one of the codes; None lets every row pass."""
+    if category_codes is None:
+        return F.lit(True)
+    return F.col("category_code").isin(list(category_codes))
+
+
+def selected_series(rows: DataFrame, category_codes: Sequence[str] | None) -> DataFrame:
     """The whole history of the categories' unadjusted sales, so that growth keeps its bases."""
-    return rows.where(SALES.matches() & F.col("category_code").isin(list(category_codes)))
+    return rows.where(SALES.matches() & in_categories(category_codes))
 
 
 def in_years(
@@ -59,6 +67,13 @@ def in_years(
     return rows.where(year.between(year_min, year_max)).withColumns(calendar)
 
 
+def may_lie_in_years(year_min: int, year_max: int) -> Column:
+    """A range of `period` texts, which a scan can use. Only four-digit years sort as text does."""
+    if not 1000 <= year_min <= year_max < 9999:
+        return F.lit(True)
+    return (F.col("period") >= str(year_min)) & (F.col("period") < str(year_max + 1))
+
+
 def sales_slice(
     rows: DataFrame, selection: Selection = DEFAULT_SELECTION, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,25 +86,19 @@ def sales_slice(
     return _as_slice(dated.withColumn("category_name", category_name(F.col("category_code"))), keep)
 
 
-def star_slice(
-    fact: DataFrame,
-    dates: DataFrame,
-    categories: DataFrame,
-    year_min: int = FIRST_YEAR,
-    year_max: int = LAST_YEAR,
-) -> DataFrame:
-    """The slice from stored marts, for some rows of the category dimension, with their codes."""
-    joined = (
-        fact.where(SALES.matches())
-        .join(dates.where(F.col("year").between(year_min, year_max)), "period")
-        .join(categories, "category_code")
-    )
+def star_slice(fact: DataFrame, dates: DataFrame, categories: DataFrame) -> DataFrame:
+    """The slice from stored marts, for some rows of both dimensions, with the categories' codes."""
+    joined = fact.where(SALES.matches()).join(dates, "period").join(categories, "category_code")
     return _as_slice(joined, keep=["category_code"])
 
 
-def in_display_order(sliced: DataFrame) -> DataFrame:
-    """Each area's rows by period, then category name."""
-    return sliced.orderBy("geo_level", "period", "category_name")
+def in_display_order(sliced: DataFrame, by: str = "geo_level") -> DataFrame:
+    """The rows of each value of `by`, by period and then category name.
+
+    The figures come last in the order, so that a sort can split a much-corrected cell over tasks.
+    """
+    figures = [name for name in SLICE_COLUMNS[-3:] if name in sliced.columns]
+    return sliced.orderBy(by, "period", "category_name", *figures)
 
 
 def category_list(categories: DataFrame) -> DataFrame:
@@ -97,6 +106,11 @@ def category_list(categories: DataFrame) -> DataFrame:
     return categories.orderBy(F.asc_nulls_last("category_name"), "category_code")
 
 
+def possible_codes(wanted: Sequence[str]) -> list[str]:
+    """The codes that categories may have, given by display name or by code."""
+    return [*wanted, *(code for code, name in CATEGORY_NAMES.items() if name in wanted)]
+
+
 def resolve_categories(categories: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The rows of the category dimension that are wanted by display name or by code."""
     wanted = list(wanted)
@@ -126,15 +140,20 @@ def default_selection(rows: DataFrame) -> DataFrame:
     )
 
 
+def default_series(rows: DataFrame) -> DataFrame:
+    """The areas and categories in the `default_selection`, as a table of known size."""
+    selected = default_selection(rows).where("selected")
+    return materialize(selected.select("geo_level", "category_code"))
+
+
 def under_default_selection(totals: DataFrame, rows: DataFrame) -> DataFrame:
     """Of totals by area and category, those in the `default_selection` of the staged or fact rows.
 
     Passing totals keeps a crowded series from meeting its selection in one task. If the selection
     is small, Spark applies it before they are added up.
     """
-    series = ["geo_level", "category_code"]
-    selected = materialize(default_selection(rows).where("selected").select(*series))
-    return totals.join(selected, series, "left_semi")
+    selected = default_series(rows)
+    return totals.join(selected, selected.columns, "left_semi")
 
 
 def _as_slice(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,8 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stocktide.functions.measures import SALES
 from stocktide.operators import kpis, slices
+from stocktide.operators.requests import export_requests
 from stocktide.plans.marts import publish_staging_view, staging
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import DIM_CATEGORY, DIM_DATE, FACT_SALES, WAREHOUSE_TABLES
@@ -14,12 +17,13 @@ from stocktide.sources.warehouse import Release
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The headline figures and the tables behind the three tabs, for every area."""
+    """The headline figures, the three tabs and the sales rows behind them, for every area."""
 
     headlines: DataFrame
     monthly_trend: DataFrame
     seasonal_profile: DataFrame
     action_calendar: DataFrame
+    sales_slice: DataFrame
 
 
 def dashboard(
@@ -31,24 +35,38 @@ def dashboard(
     """The dashboard for some categories, given by code or name, and an inclusive range of years.
 
     Without `categories` each area shows its default selection. An empty selection, like an empty
-    slice, gives empty tables. The fact is sliced once and all four tables share the result.
+    slice, gives empty tables. The four summaries share one pass over the fact.
     """
-    fact, shown = release.read(FACT_SALES), release.read(DIM_CATEGORY)
+    # The joins decide, but only filters on the fact's own columns reach its scan.
+    fact, shown = release.read(FACT_SALES, partition=SALES.code), release.read(DIM_CATEGORY)
+    fact = fact.where(slices.may_lie_in_years(year_min, year_max))
     if categories is not None:
+        fact = fact.where(slices.in_categories(slices.possible_codes(categories)))
         shown = slices.resolve_categories(shown, categories)
-    sliced = slices.star_slice(fact, release.read(DIM_DATE), shown, year_min, year_max)
+    dates = release.read(DIM_DATE).where(F.col("year").between(year_min, year_max))
+    sliced = slices.star_slice(fact, dates, shown)
     totals = kpis.month_totals(sliced, [*kpis.PER_AREA, "category_code", "year"])
     if categories is None:
-        totals = slices.under_default_selection(totals, fact)
+        selected = slices.default_series(release.read(FACT_SALES))
+        sliced = sliced.join(selected, selected.columns, "left_semi")
+        totals = totals.join(selected, selected.columns, "left_semi")
     totals = materialize(totals)
     return Dashboard(
         headlines=kpis.headline_figures(totals),
         monthly_trend=kpis.monthly_trend(totals),
         seasonal_profile=kpis.seasonal_profile(totals),
         action_calendar=kpis.action_calendar(totals),
+        sales_slice=slices.in_display_order(sliced.select(*slices.SLICE_COLUMNS)),
     )
 
 
+def requested_rows(release: Release, requests: DataFrame) -> DataFrame:
+    """The stored sales rows, with their growth, behind every submitted dashboard setting."""
+    fact = release.read(FACT_SALES, partition=SALES.code)
+    sales = slices.star_slice(fact, release.read(DIM_DATE), release.read(DIM_CATEGORY))
+    return export_requests(requests, sales)
+
+
 def run_sql(
     release: Release, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -18,8 +18,9 @@ from stocktide.queries import (
     quality,
     streams,
 )
+from stocktide.sources.inputs import DataFolder
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, DataFolder], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function

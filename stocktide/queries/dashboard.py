@@ -12,15 +12,16 @@ from stocktide.operators.facts import fact_sales
 from stocktide.operators.requests import answer_requests
 from stocktide.operators.series import SERIES
 from stocktide.operators.slices import DEFAULT_SELECTION, Selection
-from stocktide.plans.dashboard import dashboard
-from stocktide.plans.marts import build_marts
+from stocktide.plans.dashboard import dashboard, requested_rows
+from stocktide.plans.marts import build_marts, refresh_marts
 from stocktide.queries.starting_points import read_raw, read_staged, warehouse_holding
-from stocktide.sources.inputs import read_input
-from stocktide.sources.tables import RAW_OBSERVATIONS, REQUESTS
+from stocktide.sources.inputs import DataFolder, read_input, release_holding
+from stocktide.sources.tables import FACT_SALES, MART_INPUT, PAYLOADS, RAW_OBSERVATIONS, REQUESTS
+from stocktide.sources.warehouse import Release
 
 
 def action_calendar(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Average demand in each calendar month, and the inventory action that applies."""
     return kpis.action_calendar(_totals(spark, data_dir, selection)).drop("row_count")
@@ -28,75 +29,85 @@ def action_calendar(
 
 def dashboard_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataFolder,
     categories: Sequence[str] | None = None,
     year_min: int = slices.FIRST_YEAR,
     year_max: int = slices.LAST_YEAR,
 ) -> DataFrame:
     """Every area's headline figures from stored marts, by default for its own default selection."""
-    warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
-    build_marts(warehouse, strict_periods=False)
-    return dashboard(warehouse.current(), categories, year_min, year_max).headlines
+    release = _current_marts(data_dir)
+    if not release:
+        warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
+        build_marts(warehouse, strict_periods=False)
+        release = warehouse.current()
+    return dashboard(release, categories, year_min, year_max).headlines
 
 
-def dashboard_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_request_batch(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The headline figures for every filter setting that analysts submitted."""
     return answer_requests(read_input(spark, data_dir, REQUESTS), read_staged(spark, data_dir))
 
 
-def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh_export(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """The rows behind every submitted setting, from marts refreshed with the newest responses."""
+    warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
+    refresh_marts(warehouse, read_input(spark, data_dir, PAYLOADS), strict_periods=False)
+    return requested_rows(warehouse.current(), read_input(spark, data_dir, REQUESTS))
+
+
+def category_list(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """All categories in the order in which the picker lists them."""
     return slices.category_list(dim_category(read_staged(spark, data_dir)))
 
 
-def default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_selection(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each area's categories by name, and which are selected before anyone chooses."""
     return slices.default_selection(read_staged(spark, data_dir))
 
 
 def sales_slice(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """The selected sales rows with their dates, names and growth, in display order."""
     return slices.in_display_order(_slice_with_growth(spark, data_dir, selection))
 
 
 def monthly_trend(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Average sales per year and month, to lay the years' curves over one another."""
     sliced = slices.sales_slice(read_staged(spark, data_dir), selection)
     return kpis.monthly_trend(kpis.month_totals(sliced, [*kpis.PER_AREA, "year"]))
 
 
-def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Average sales per calendar month of every category, as if each were selected alone."""
     sales = read_staged(spark, data_dir).where(SALES.matches() & F.isnotnull("category_code"))
     return kpis.seasonal_profile(kpis.month_totals(slices.in_years(sales), SERIES), SERIES)
 
 
 def dec_jan_drop(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """December's and January's average demand, and the drop between them."""
     return kpis.dec_jan_drop(_totals(spark, data_dir, selection))
 
 
 def q4_uplift(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """How far fourth-quarter demand lies above the all-year average."""
     return kpis.q4_uplift(_totals(spark, data_dir, selection))
 
 
 def peak_trough(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """The calendar months of highest and lowest average demand."""
     return kpis.peak_trough(_totals(spark, data_dir, selection))
 
 
-def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_labels(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every area's headline figures under its default filters, as the strings a report shows."""
     staged = read_staged(spark, data_dir)
     totals = kpis.month_totals(slices.in_years(staged.where(SALES.matches()), strict=False), SERIES)
@@ -104,24 +115,34 @@ def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_kpis(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """The latest month's sales and growth of each selected category."""
     return kpis.latest_kpis(_slice_with_growth(spark, data_dir, selection))
 
 
 def yoy_series(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """The year-over-year growth curve of each selected category."""
     return kpis.yoy_series(_slice_with_growth(spark, data_dir, selection))
 
 
-def _totals(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: DataFolder, selection: Selection) -> DataFrame:
     return kpis.month_totals(slices.sales_slice(read_staged(spark, data_dir), selection))
 
 
-def _slice_with_growth(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+def _slice_with_growth(
+    spark: SparkSession, data_dir: DataFolder, selection: Selection
+) -> DataFrame:
     """Growth comes before the choice of years, or the first year would lose its bases."""
+    if release := _current_marts(data_dir):
+        return slices.sales_slice(release.read(FACT_SALES, partition=SALES.code), selection)
     history = slices.selected_series(read_raw(spark, data_dir), selection.category_codes)
     return slices.sales_slice(fact_sales(history), selection)
+
+
+def _current_marts(data_dir: DataFolder) -> Release | None:
+    """The folder's release, if it has one whose marts were built from its current raw table."""
+    release = release_holding(data_dir, FACT_SALES)
+    return release if release and release.same_files(MART_INPUT, RAW_OBSERVATIONS) else None

@@ -6,116 +6,116 @@ from stocktide.functions.measures import ADJUSTED_SALES, SALES_CHANGE
 from stocktide.operators import expectations, markets, models, seasonality, shapes, trends
 from stocktide.operators.dimensions import category_hierarchy
 from stocktide.queries.starting_points import read_raw, read_sales_years, read_staged
-from stocktide.sources.inputs import read_input
+from stocktide.sources.inputs import DataFolder, read_input
 from stocktide.sources.tables import AREAS
 
 
-def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_index(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each calendar month's demand as a multiple of a typical month."""
     return seasonality.seasonal_index(read_sales_years(spark, data_dir))
 
 
-def steepest_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def steepest_drop(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The sharpest fall between neighbouring calendar months."""
     return seasonality.steepest_drop(read_sales_years(spark, data_dir))
 
 
-def quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_sales(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Sales by quarter, showing which quarters are incomplete."""
     return seasonality.quarterly_sales(read_sales_years(spark, data_dir))
 
 
-def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_over_season(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each season's average demand against the same season a year before."""
     return seasonality.season_over_season(read_sales_years(spark, data_dir))
 
 
-def holiday_season_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_season_review(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Year by year, the holiday uplift, December's lead and the fall into January."""
     return seasonality.holiday_season_review(read_sales_years(spark, data_dir))
 
 
-def implied_seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_seasonal_factors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The publisher's seasonal factors, recovered as a cross-check on the seasonal index."""
     return seasonality.implied_seasonal_factors(
         read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, ADJUSTED_SALES)
     )
 
 
-def balanced_seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_seasonal_factors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Seasonal factors that suppressed months in strong or weak years do not bias."""
     return models.balanced_seasonal_factors(read_sales_years(spark, data_dir))
 
 
-def seasonal_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_shape_clusters(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """All series in six groups by the shape of their year."""
     return shapes.shape_clusters(read_sales_years(spark, data_dir))
 
 
-def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_trend_fit(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each series' yearly growth net of seasonality, and how well that fits."""
     return models.trend_fit(read_sales_years(spark, data_dir))
 
 
-def rolling_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_12m(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The trailing twelve-month average, which shows the trend without seasonality."""
     return trends.rolling_average(read_sales_years(spark, data_dir))
 
 
-def yoy_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_acceleration(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether year-over-year growth is speeding up or slowing down."""
     return trends.yoy_acceleration(read_sales_years(spark, data_dir))
 
 
-def demand_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_volatility(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How unsteady each series' demand is."""
     return trends.demand_volatility(read_sales_years(spark, data_dir))
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The holes in every series, and how much of each is due to suppression."""
     return trends.series_gaps(read_raw(spark, data_dir))
 
 
-def gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_estimates(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """An estimate for each suppressed or missing month, from its year and the usual season."""
     return expectations.gap_estimates(read_sales_years(spark, data_dir))
 
 
-def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_outliers(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The figures that lie so far from their year and season that they would distort averages."""
     return expectations.sales_outliers(read_sales_years(spark, data_dir))
 
 
-def published_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_change_audit(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The months whose growth disagrees with the publisher's own percent change."""
     return expectations.published_change_audit(
         read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, SALES_CHANGE)
     )
 
 
-def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_rollup(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Market sales added up to regions and to a national total, per category and month."""
     areas = read_input(spark, data_dir, AREAS)
     return markets.regional_rollup(read_sales_years(spark, data_dir), areas)
 
 
-def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_ranking(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """All markets by yearly sales within each category, to show where stock matters most."""
     return markets.area_ranking(read_sales_years(spark, data_dir))
 
 
-def area_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_vs_national(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each market's growth beside the nation's, to tell local trouble from a weak category."""
     return markets.area_vs_national(read_sales_years(spark, data_dir))
 
 
-def approx_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_growth_percentiles(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The estimated spread of year-over-year growth across markets, per category and year."""
     return markets.growth_percentiles(read_sales_years(spark, data_dir))
 
 
-def subcategory_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def subcategory_share(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each subcategory's yearly share of its parent category's sales."""
     hierarchy = category_hierarchy(read_staged(spark, data_dir))
     return markets.subcategory_share(read_sales_years(spark, data_dir), hierarchy)

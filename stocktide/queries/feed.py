@@ -6,51 +6,51 @@ from pyspark.sql import functions as F
 from stocktide.operators import feed, profiles
 from stocktide.plans import landing
 from stocktide.queries.starting_points import read_raw, warehouse_holding
-from stocktide.sources.inputs import read_input
+from stocktide.sources.inputs import DataFolder, read_input
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import OBSERVATIONS, PAYLOADS, RAW_OBSERVATIONS, SCRAPED_PAGES
 from stocktide.sources.warehouse import Warehouse
 
 
-def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_validation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether each API response may be loaded and, if not, why."""
     return feed.validate_responses(read_input(spark, data_dir, PAYLOADS))
 
 
-def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_decode(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The records of every usable response, old and new, with their fields by name."""
     return feed.decode_records(read_input(spark, data_dir, PAYLOADS))
 
 
-def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_header_drift(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The headers that the API has sent, with their missing, extra and repeated fields."""
     return feed.header_drift(read_input(spark, data_dir, PAYLOADS))
 
 
-def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_revisions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The figures that each new fetch of an area added, revised or withdrew."""
     return feed.revisions(read_input(spark, data_dir, PAYLOADS))
 
 
-def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How much sales figures are still revised at each age, to tell when one has settled."""
     return feed.revision_profile(read_input(spark, data_dir, PAYLOADS))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_freshness(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which areas live on an old snapshot because their later responses were refused."""
     statuses = feed.response_statuses(read_input(spark, data_dir, PAYLOADS))
     return feed.freshness(materialize(statuses))
 
 
-def feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_load(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A new raw table, loaded with the newest usable response of each area."""
     warehouse = Warehouse.temporary(spark)
     landing.load_feed(warehouse, read_input(spark, data_dir, PAYLOADS))
     return warehouse.read(RAW_OBSERVATIONS).drop("_loaded_at")
 
 
-def landing_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_reload(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """What reloading an existing raw table does to each area; a bad response removes nothing."""
     warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
     before = warehouse.current()
@@ -58,23 +58,23 @@ def landing_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.area_report(load, before, warehouse.current())
 
 
-def landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_counts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether both raw tables hold data, and how many rows."""
     raw_tables = (OBSERVATIONS, SCRAPED_PAGES)
     tables = {table.name: read_input(spark, data_dir, table) for table in raw_tables}
     return profiles.table_sizes(tables).withColumn("has_rows", F.col("row_count") > 0)
 
 
-def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The size, period range and number of categories of each area's raw rows."""
     return profiles.raw_profile(read_raw(spark, data_dir))
 
 
-def measure_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_frequency(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The measures in the raw table, most frequent first."""
     return profiles.measure_frequency(read_raw(spark, data_dir))
 
 
-def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_coverage(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """About how many areas and series report in each month and year, to spot partial loads."""
     return profiles.reporting_coverage(read_raw(spark, data_dir))

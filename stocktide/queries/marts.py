@@ -5,63 +5,63 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.operators import dimensions, facts, staging
 from stocktide.plans import marts, monthly
 from stocktide.queries.starting_points import read_raw, read_staged, warehouse_holding
-from stocktide.sources.inputs import read_input
+from stocktide.sources.inputs import DataFolder, read_input
 from stocktide.sources.tables import AREAS, FACT_SALES, PAGE_HISTORY, PAYLOADS, RAW_OBSERVATIONS
 
 
-def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_observations(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The `staging` view: typed observations, without suppressed cells and missing periods."""
     return marts.publish_staging_view(read_staged(spark, data_dir))
 
 
-def staging_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_losses(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many raw rows of each category staging keeps, drops or cannot read."""
     return staging.staging_losses(read_raw(spark, data_dir))
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Year, month, quarter and season of every staged period. An unreadable one is an error."""
     return dimensions.dim_date(read_staged(spark, data_dir))
 
 
-def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_category(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every staged category code with its readable name."""
     return dimensions.dim_category(read_staged(spark, data_dir))
 
 
-def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_region(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The nation and the market areas."""
     return dimensions.dim_region(read_input(spark, data_dir, AREAS))
 
 
-def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_hierarchy(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every category with its parent, top category, depth and path."""
     return dimensions.category_hierarchy(read_staged(spark, data_dir))
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every staged row with its growth against one and twelve rows earlier in its series."""
     return facts.fact_sales(read_raw(spark, data_dir))
 
 
-def fact_sales_mixed_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_mixed_variants(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The fact with adjusted and unadjusted rows in one series, for parity when migrating."""
     return facts.fact_sales(read_raw(spark, data_dir), facts.MIXED_VARIANTS_KEY)
 
 
-def fact_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_calendar(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The fact with growth against the true previous month and the same month a year before."""
     return facts.fact_sales_by_calendar(read_raw(spark, data_dir))
 
 
-def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_build(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The star schema, built from the raw table, stored, and read back joined."""
     warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
     marts.build_marts(warehouse, read_input(spark, data_dir, AREAS))
     return marts.read_star(warehouse.current())
 
 
-def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_incremental_refresh(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The stored fact after merging in the newly fetched areas; it equals a full rebuild."""
     warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
     marts.build_marts(warehouse, strict_periods=False)
@@ -69,7 +69,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT_SALES)
 
 
-def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_refresh(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The size and test results of every table after the whole monthly job."""
     warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS, PAGE_HISTORY)
     return monthly.monthly_refresh(warehouse, data_dir).report

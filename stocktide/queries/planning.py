@@ -4,51 +4,95 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.measures import INVENTORIES
 from stocktide.operators import models, planning, trends
-from stocktide.queries.starting_points import read_sales_years
-
-PLAN_YEAR = 2026
-
-
-def order_window(spark: SparkSession, data_dir: str, plan_year: int = PLAN_YEAR) -> DataFrame:
+from stocktide.operators.slices import EVERYTHING, Selection
+from stocktide.plans.buying import PLAN_YEAR, replan, selected_years
+from stocktide.queries.starting_points import read_raw, read_sales_years, warehouse_holding
+from stocktide.sources.inputs import DataFolder, read_input
+from stocktide.sources.tables import PAYLOADS, RAW_OBSERVATIONS
+
+
+def order_window(
+    spark: SparkSession,
+    data_dir: DataFolder,
+    plan_year: int = PLAN_YEAR,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
     """When orders must be placed to land before the peak, given six to eight weeks of lead time."""
-    return planning.order_window(read_sales_years(spark, data_dir), plan_year)
+    return planning.order_window(_years(spark, data_dir, selection), plan_year)
 
 
-def stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_risk(
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The months in which stocking for a typical month leaves too little or too much."""
-    return planning.stock_risk(read_sales_years(spark, data_dir))
+    return planning.stock_risk(_years(spark, data_dir, selection))
 
 
-def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def months_of_supply(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How long reported stock would last, and where it has outgrown or fallen behind sales."""
     return planning.months_of_supply(
         read_sales_years(spark, data_dir), read_sales_years(spark, data_dir, INVENTORIES)
     )
 
 
-def calendar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_fit(
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = EVERYTHING
+) -> DataFrame:
     """For which categories the action calendar's peak and markdown months hold true."""
-    return planning.calendar_fit(read_sales_years(spark, data_dir))
+    return planning.calendar_fit(_years(spark, data_dir, selection))
 
 
-def negative_yoy_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_yoy_alert(
+    spark: SparkSession, data_dir: DataFolder, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The months by which a category has run below last year twice or more in a row."""
-    return trends.negative_yoy_streaks(read_sales_years(spark, data_dir))
+    return trends.negative_yoy_streaks(_years(spark, data_dir, selection))
 
 
-def inventory_plan(spark: SparkSession, data_dir: str, plan_year: int = PLAN_YEAR) -> DataFrame:
+def inventory_plan(
+    spark: SparkSession,
+    data_dir: DataFolder,
+    plan_year: int = PLAN_YEAR,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
     """A monthly buying plan from seasonality, recent demand, risk, action and lead time."""
-    return planning.inventory_plan(read_sales_years(spark, data_dir), plan_year)
-
-
-def demand_forecast(spark: SparkSession, data_dir: str, plan_year: int = PLAN_YEAR) -> DataFrame:
+    return planning.inventory_plan(_years(spark, data_dir, selection), plan_year)
+
+
+def inventory_replan(
+    spark: SparkSession,
+    data_dir: DataFolder,
+    plan_year: int = PLAN_YEAR,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """The buying plan after reloading the feed, beside the plan from before."""
+    warehouse = warehouse_holding(spark, data_dir, RAW_OBSERVATIONS)
+    payloads = read_input(spark, data_dir, PAYLOADS)
+    return replan(warehouse, payloads, plan_year, selection).plan_changes
+
+
+def demand_forecast(
+    spark: SparkSession,
+    data_dir: DataFolder,
+    plan_year: int = PLAN_YEAR,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
     """Monthly forecasts for the plan year, and for the year before it as a backtest."""
-    return models.demand_forecast(read_sales_years(spark, data_dir), [plan_year - 1, plan_year])
+    return models.demand_forecast(_years(spark, data_dir, selection), [plan_year - 1, plan_year])
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str, plan_year: int = PLAN_YEAR) -> DataFrame:
+def forecast_accuracy(
+    spark: SparkSession,
+    data_dir: DataFolder,
+    plan_year: int = PLAN_YEAR,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
     """How far to trust the forecast in each category, from backtests of the last three years."""
     tested_years = range(plan_year - 3, plan_year)
     return models.forecast_accuracy(
-        models.demand_forecast(read_sales_years(spark, data_dir), tested_years)
+        models.demand_forecast(_years(spark, data_dir, selection), tested_years)
     )
+
+
+def _years(spark: SparkSession, data_dir: DataFolder, selection: Selection) -> DataFrame:
+    return selected_years(read_raw(spark, data_dir), selection)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.sources.inputs import read_input, stream_input
+from stocktide.sources.inputs import DataFolder, read_input, stream_input
 from stocktide.sources.tables import (
     ACTION_CALENDAR,
     AREAS,
@@ -21,7 +21,7 @@ from stocktide.streaming.pages import follow_fetches, follow_history
 from stocktide.streaming.sales import follow_action_calendar, follow_downturns, follow_snapshots
 
 
-def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_refresh(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The fact, kept current from arriving API responses."""
     warehouse = Warehouse.temporary(spark)
     payloads = stream_input(spark, data_dir, PAYLOADS)
@@ -29,7 +29,7 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT_SALES)
 
 
-def stream_page_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_append(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The page history, to which each arriving fetch is appended exactly once."""
     warehouse = Warehouse.temporary(spark)
     fetches = stream_input(spark, data_dir, FETCHES)
@@ -37,21 +37,21 @@ def stream_page_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PAGE_HISTORY).drop("_loaded_at")
 
 
-def stream_corpus_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corpus_current(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The corpus, kept current from arriving history rows."""
     warehouse = Warehouse.temporary(spark)
     follow_history(warehouse, stream_input(spark, data_dir, SCRAPED_PAGES))
     return warehouse.read(CORPUS)
 
 
-def stream_action_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_action_calendar(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every area's action calendar, kept current from arriving observations."""
     warehouse = Warehouse.temporary(spark)
     follow_action_calendar(warehouse, stream_input(spark, data_dir, OBSERVATIONS))
     return warehouse.read(ACTION_CALENDAR)
 
 
-def stream_downturn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_downturn_alerts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A live alert per series for two months below last year, honouring late corrections."""
     warehouse = Warehouse.temporary(spark)
     follow_downturns(warehouse, stream_input(spark, data_dir, OBSERVATIONS))

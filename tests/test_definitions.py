@@ -19,6 +19,7 @@ SIZE_DEPENDENT = [
     "check_unique_grain",
     "corpus_search",
     "corpus_upsert",
+    "dashboard_refresh_export",
     "dashboard_request_batch",
     "fact_sales",
     "fact_sales_calendar",
@@ -27,6 +28,7 @@ SIZE_DEPENDENT = [
     "growth_alignment_audit",
     "kpi_labels",
     "landing_reload",
+    "mart_incremental_refresh",
     "measure_frequency",
     "page_versions",
 ]

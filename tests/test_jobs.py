@@ -6,7 +6,8 @@ The broken responses and pages are made up for the tests.
 import pytest
 from pyspark.errors import PySparkException
 
-from stocktide.plans import landing, marts, monthly, pages
+from stocktide.operators.slices import Selection
+from stocktide.plans import buying, landing, marts, monthly, pages
 from stocktide.sources.tables import (
     AREAS,
     CORPUS,
@@ -16,6 +17,7 @@ from stocktide.sources.tables import (
     FETCH_LOG,
     FETCHES,
     HTML_PAGES,
+    INVENTORY_PLAN,
     KNOWLEDGE_INDEX,
     PAGE_HISTORY,
     PAYLOADS,
@@ -142,7 +144,9 @@ def test_a_refresh_equals_a_rebuild_but_writes_only_the_new_areas(warehouse):
 def test_an_area_whose_new_snapshot_is_all_suppressed_leaves_the_marts(warehouse):
     first = responses(snapshot(1, "US", [1]), snapshot(2, "east", [2], "722"))
     marts.refresh_marts(warehouse, first)
+    base = warehouse.current().folders[FACT_SALES.name]
     marts.refresh_marts(warehouse, responses(snapshot(3, "east", ["(S)"], "722")))
+    assert warehouse.current().folders[FACT_SALES.name][:-1] == base
     assert values(warehouse.read(FACT_SALES), "region_code") == ["US"]
     assert values(warehouse.read(DIM_CATEGORY), "category_code") == ["448"]
 
@@ -187,6 +191,43 @@ def test_html_is_loaded_as_markdown_and_only_once(warehouse):
     assert keyed(warehouse.read(CORPUS), "slug", "content") == {"a": "# Title\n\nText"}
 
 
+def test_html_that_returns_to_an_earlier_text_becomes_current_again(warehouse):
+    for text, appended in (("A", 1), ("B", 1), ("A", 1), ("A", 0)):
+        fetched = frame(HTML_PAGES, [{"page_id": 1, "url": "https://a.example", "html": text}])
+        assert pages.load_html_pages(warehouse, fetched).appended == appended
+        assert values(warehouse.read(CORPUS), "content") == [text]
+
+
+def test_html_without_a_site_is_loaded_and_without_an_address_is_logged(warehouse):
+    rows = [{"page_id": n, "url": url, "html": "text"} for n, url in enumerate(["a/b", None])]
+    load = pages.load_html_pages(warehouse, frame(HTML_PAGES, rows))
+    assert (load.attempted, load.loaded, load.failed) == (2, 1, 1)
+    assert values(warehouse.read(CORPUS), "slug", "source_name") == [("a_b", "unknown site")]
+
+
+def test_text_decides_between_pages_of_the_same_time_and_url(warehouse):
+    for offered, kept in (("m", "m"), ("a", "m"), ("z", "z")):
+        pages.merge_corpus(warehouse, frame(SCRAPED_PAGES, [page("a", offered, 5)]))
+        assert values(warehouse.read(CORPUS), "content") == [kept]
+
+
+def test_replanning_follows_the_reloaded_figures_of_the_selection(warehouse):
+    codes = {"kept": "448", "revised": "448", "unselected": "722"}
+    first = (snapshot(n, area, [10] * 12, codes[area]) for n, area in enumerate(codes))
+    landing.load_feed(warehouse, responses(*first))
+    offered = responses(snapshot(5, "revised", [10] * 10 + [21]), snapshot(6, "new", [5] * 24))
+    plan = buying.replan(warehouse, offered, 2026, Selection(["448"], 2024, 2025))
+    assert values(plan.plan_changes.groupBy("geo_level", "change").count()) == [
+        ("kept", "kept", 12),
+        ("new", "added", 12),
+        ("revised", "removed", 1),
+        ("revised", "replanned", 11),
+    ]
+    assert keyed(plan.order_window, "geo_level", "peak_month")["revised"] == 11
+    assert set(values(plan.demand_forecast, "geo_level", "forecast")) == {("new", 5)}
+    assert warehouse.read(INVENTORY_PLAN).count() == 35
+
+
 def test_a_late_page_does_not_replace_a_newer_one(warehouse):
     pages.merge_corpus(
         warehouse, frame(SCRAPED_PAGES, [page("a", "stored", 5), page("b", "stored", 5)])
