@@ -158,23 +158,31 @@ def _greedy_cover(candidates: list[tuple[str, int, list[int]]], training: Traini
     """Keep taking the term that explains the most in toxic documents not yet explained.
 
     The rare words of an often copied toxic page look like insults by their counts, but add nothing
-    once the real insults in it are known.
+    once the real insults in it are known. Of equally telling terms the longest wins. A chosen stem
+    brings its candidate words along, since only whole words allow many edits.
     """
     explained, chosen = Counter(), []
-    queue = [(against - len(uses), term, against, uses) for term, against, uses in candidates]
+    queue = [(cost - len(uses), _brevity(term), term, cost, uses) for term, cost, uses in candidates]
     heapq.heapify(queue)
     while queue and len(chosen) < training.max_terms:
-        expected, term, against, uses = heapq.heappop(queue)
+        expected, brevity, term, cost, uses = heapq.heappop(queue)
         news = {doc: min(n, _TELLING_USES - explained[doc]) for doc, n in Counter(uses).items()}
-        gain = sum(news.values()) - against
+        gain = sum(news.values()) - cost
         if 2 * gain < training.min_support:
             continue
         if gain < -expected:
-            heapq.heappush(queue, (-gain, term, against, uses))
+            heapq.heappush(queue, (-gain, brevity, term, cost, uses))
         else:
             chosen.append(term)
             explained.update(news)
-    return chosen
+    stems = tuple(term.removesuffix(STEM_MARK) for term in chosen if term.endswith(STEM_MARK))
+    words = {term for term, *_ in candidates if not term.endswith(STEM_MARK)} - set(chosen)
+    chosen += sorted(word for word in words if word.startswith(stems))
+    return chosen[: training.max_terms]
+
+
+def _brevity(term: str) -> int:
+    return -len(term.removesuffix(STEM_MARK))
 
 
 def _with_reliabilities(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
