@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.support.columns import WORD, let, words_of
+from stocktide.functions.arrays import let
+from stocktide.llm.support.columns import WORD, words_of
 from stocktide.llm.support.shuffles import salted_join, settle
 
 SYMBOLS = r"[#*$%&|<>]"

@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import let, running
 from stocktide.llm.pii_labelers import DETECTORS, LABELERS, NEIGHBOURS, SHAPES, candidate_spans
-from stocktide.llm.support.columns import let, running, with_text
+from stocktide.llm.support.columns import with_text
 from stocktide.llm.weak_supervision import LabelModel, fit_classifier, fit_label_model
 
 _BLOCK_CHARS = 1024

@@ -1,7 +1,6 @@
-"""Native expressions over texts and arrays."""
+"""Native expressions over the columns of documents."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +13,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once even if the body uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, by doubling: n log n steps, not n squared."""
-
-    def widen(partial: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(
-            partial, lambda x, i: F.when(i >= reach, combine(x, partial[i - reach])).otherwise(x)
-        )
-
-    def scan(items: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(levels, items, widen)
-
-    return let(values, scan)
-
-
 def unused_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
