@@ -40,6 +40,9 @@ _MAX_CANDIDATES = 20_000
 _MAX_HARMLESS = 100_000
 _HIT = pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32()})
 
+# Each term, its uses in clean documents, and the toxic documents of its other uses.
+_Candidates = list[tuple[str, int, list[int]]]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -151,15 +154,16 @@ def _learn_terms(sample: DataFrame, training: Training) -> list[str]:
         .groupBy("term", "against")
         .agg(F.collect_list("document"))
     )
-    return _greedy_cover(explained.collect(), training)
+    found = explained.collect()
+    core = _greedy_cover(found, training)
+    return [*core, *_further_words(found, core, training)][: training.max_terms]
 
 
-def _greedy_cover(candidates: list[tuple[str, int, list[int]]], training: Training) -> list[str]:
+def _greedy_cover(candidates: _Candidates, training: Training) -> list[str]:
     """Keep taking the term that explains the most in toxic documents not yet explained.
 
     The rare words of an often copied toxic page look like insults by their counts, but add nothing
-    once the real insults in it are known. Of equally telling terms the longest wins. A chosen stem
-    brings its candidate words along, since only whole words allow many edits.
+    once the real insults in it are known. Of equally telling terms the longest wins.
     """
     explained, chosen = Counter(), []
     queue = [(cost - len(uses), _brevity(term), term, cost, uses) for term, cost, uses in candidates]
@@ -175,10 +179,26 @@ def _greedy_cover(candidates: list[tuple[str, int, list[int]]], training: Traini
         else:
             chosen.append(term)
             explained.update(news)
-    stems = tuple(term.removesuffix(STEM_MARK) for term in chosen if term.endswith(STEM_MARK))
-    words = {term for term, *_ in candidates if not term.endswith(STEM_MARK)} - set(chosen)
-    chosen += sorted(word for word in words if word.startswith(stems))
-    return chosen[: training.max_terms]
+    return chosen
+
+
+def _further_words(candidates: _Candidates, core: list[str], training: Training) -> list[str]:
+    """Words that the cover did not need, but that are no bystanders either.
+
+    Copies of a page share their core terms, so a word that occurs with many different sets of them
+    stands on its own. The words of a core stem count too, as only whole words allow many edits.
+    """
+    chosen, company = set(core), defaultdict(frozenset)
+    for term, _, uses in candidates:
+        if term in chosen:
+            company.update({doc: company[doc] | {term} for doc in uses})
+    stems = tuple(term.removesuffix(STEM_MARK) for term in core if term.endswith(STEM_MARK))
+    return sorted(
+        term
+        for term, _, uses in candidates
+        if term not in chosen and not term.endswith(STEM_MARK)
+        if term.startswith(stems) or len({company[doc] for doc in uses}) >= 2 * training.min_support
+    )
 
 
 def _brevity(term: str) -> int:
