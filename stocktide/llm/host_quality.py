@@ -142,8 +142,8 @@ def _repeated_words(words: Column, width: int) -> Column:
         starts = let(F.sort_array(entries), repeated_starts)
         return F.when(has_repeats, let(starts, covered)).otherwise(0)
 
+    def window(first: Column, i: Column) -> Column:
+        return F.concat_ws(" ", first, *(words[i + n] for n in range(1, width)))
+
     first_words = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    windows = F.transform(
-        first_words, lambda word, i: F.concat_ws(" ", word, *(words[i + n] for n in range(1, width)))
-    )
-    return let(windows, count)
+    return let(F.transform(first_words, window), count)

@@ -62,7 +62,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Fit the network to a bounded sample of `text` and `lang`, giving each language equal weight.
+    """Fit the network to a bounded sample of `text` for each `lang`.
 
     Rows without a language or a letter teach nothing, and copies count once. The same rows give the
     same model, in any order. Without usable rows the model knows no language.
@@ -108,11 +108,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _batches(
     excerpts: pa.Array, counts: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows and their classes, from excerpts that are sorted by class."""
+    """Random windows and their classes, from excerpts that are sorted by class.
+
+    A class is drawn by the root of its size. That lifts a rare language, without letting a stray
+    label on a few documents rival the language that they are really in.
+    """
     data, offsets = as_buffer(excerpts)
-    firsts = np.cumsum(counts) - counts
+    firsts, shares = np.cumsum(counts) - counts, np.sqrt(counts) / np.sqrt(counts).sum()
     while True:
-        classes = random.integers(len(counts), size=_WINDOWS_PER_STEP)
+        classes = random.choice(len(counts), _WINDOWS_PER_STEP, p=shares)
         chosen = firsts[classes] + random.integers(counts[classes])
         begins, ends = offsets[chosen], offsets[chosen + 1]
         starts = random.integers(begins, np.maximum(ends - WINDOW_BYTES, begins), endpoint=True)

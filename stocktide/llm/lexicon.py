@@ -60,7 +60,7 @@ class FuzzyLexicon:
         self._forget_states()
 
     def match(self, word: str) -> Match | None:
-        """The term with the fewest edits within its allowance; of several, the one sorting first."""
+        """The term with the fewest edits within its allowance; of several, the first by name."""
         if len(self._states) > self._max_states:
             self._forget_states()
         state = self._start

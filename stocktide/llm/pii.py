@@ -2,8 +2,8 @@
 
 Detectors propose spans, and regex, gazetteer and context labelers vote on them (`pii_labelers`).
 Spark counts the combinations of votes and traits over the whole corpus. From these counts, whose
-number is bounded, expectation-maximisation estimates each labeler's reliability, and its soft labels
-train the span classifier (`weak_supervision`). Texts are only ever read by native expressions.
+number is bounded, expectation-maximisation estimates each labeler's reliability, and its soft
+labels train the span classifier (`weak_supervision`). Only native expressions ever read a text.
 """
 
 from dataclasses import dataclass

@@ -199,11 +199,11 @@ def _matches(text: Column, number: int) -> Column:
     pattern = DETECTORS[number].pattern
 
     def locate(values: Column, gaps: Column) -> Column:
+        def describe(end: Column, i: Column) -> Column:
+            return _candidate(number, values[i], end, F.right(gaps[i], F.lit(CONTEXT_CHARS)))
+
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(
-            running(steps, lambda a, b: a + b),
-            lambda end, i: _candidate(number, values[i], end, F.right(gaps[i], F.lit(CONTEXT_CHARS))),
-        )
+        return F.transform(running(steps, lambda a, b: a + b), describe)
 
     def if_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda g: locate(values, g)))

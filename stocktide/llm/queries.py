@@ -1,7 +1,7 @@
 """Each corpus operator applied to the whole tables of a data folder, with production settings.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and
-`embeddings` (vec_id, embedding). Bulky results such as ids and edited texts are reported as digests.
+`embeddings` (vec_id, embedding). Bulky results such as ids and edited texts appear as digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -81,8 +81,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     def of_text(content: bytes) -> int:
         words = content.lower().split()
-        shingles = zip(*(words[n:] for n in range(min(shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
         return np.packbits(votes > len(hashes) // 2).view("<i8").item()
 
@@ -95,7 +95,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def linked_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """Distinct values of `fingerprint`, each with the least one that links connect it to: `root`."""
+    """Distinct values of `fingerprint`, each with its `root`, the least one linked to it."""
     masks = _bucket_masks(fingerprints.count(), max_distance, shard_size)
     trees = settle(_shard_trees(fingerprints, masks, shard_size))
     roots = component_roots(_links(trees, max_distance)).withColumnRenamed("node", "fingerprint")

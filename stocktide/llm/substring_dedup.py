@@ -110,10 +110,11 @@ class _WindowHashes:
 
     @cached_property
     def _weights(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(2**64, size=self.width, dtype=np.uint64) | 1
+        random = np.random.default_rng(self.seed)
+        return random.integers(2**64, size=self.width, dtype=np.uint64) | 1
 
     def _of_sequences(self, words: list[bytes], length: int) -> np.ndarray:
-        hashes = np.fromiter(map(xxh3_64_intdigest, words, repeat(self.seed)), np.uint64, len(words))
+        hashes = np.fromiter(map(xxh3_64_intdigest, words, repeat(self.seed)), np.uint64)
         return np.correlate(hashes, self._weights[:length]).view(np.int64)
 
 

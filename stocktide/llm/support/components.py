@@ -25,7 +25,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The least node of a component has no row. Large-star and small-star steps alternate until only
     stars remain (Kiveris et al., 2014). That takes few rounds even on a long chain and never adds
-    to the number of links. A hub is reduced by partial aggregates and by joins that Spark can split.
+    to the number of links. A hub meets only partial aggregates and joins that Spark can split.
     """
     links = settle(links.distinct())
     while not _are_stars(links):

@@ -2,7 +2,7 @@
 
     <folder>/tokens/*.arrows   batches of `input_ids` and `attention_mask`, both fixed-size lists
     <folder>/documents/        Parquet: the file and position of each document
-    <folder>/files/            Parquet: the files in order, with the tokens and sequences before each
+    <folder>/files/            Parquet: each file, with the tokens and sequences before it
 
 The ids of all documents run on from one sequence to the next, and only the last sequence of a file
 is padded. `files` is written last and alone says which files count. Every task attempt writes

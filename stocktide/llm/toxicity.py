@@ -9,6 +9,7 @@ from labelled documents, so any language that the labels cover is covered.
 """
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -27,6 +28,8 @@ from stocktide.llm.support.workers import batch_column
 
 THRESHOLD = 0.3
 
+# Labelled sets often hold far more toxic text than a corpus; the thresholds assume at most this.
+USUAL_TOXIC_SHARE = 0.15
 STEM_LENGTHS = (4, 5, 7)
 MAX_TERM_LENGTH = 30
 # How far a match with no, one or two edits is trusted before any labels are seen.
@@ -49,7 +52,8 @@ class Training:
     """The model learns from at most `max_docs` labelled documents, and up to `max_terms` terms.
 
     A term needs `min_support` uses in toxic documents, which must be `min_precision` of all its
-    uses. `known_terms` enter the lexicon whatever the labels say.
+    uses; both tighten if toxic text exceeds its usual share. `known_terms` enter the lexicon
+    whatever the labels say.
     """
 
     max_docs: int = 30_000
@@ -119,12 +123,25 @@ def train_toxicity_model(
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
+    sample, training = _rebalanced(sample, training)
     known = (term.lower() for term in training.known_terms)
     model = ToxicityModel(tuple(sorted({*known, *_learn_terms(sample, training)})))
     model = _with_reliabilities(model, sample)
     return replace(model, curve=_fit_curve(model, sample))
 
 
+def _rebalanced(sample: DataFrame, training: Training) -> tuple[DataFrame, Training]:
+    """Add `clean`, a document's weight against its words, and keep chance support as unlikely."""
+    size, toxic = F.octet_length("text"), F.col("toxic")
+    toxic_bytes, all_bytes = sample.agg(F.sum(F.when(toxic, size)), F.sum(size)).first()
+    usual = USUAL_TOXIC_SHARE
+    share = max(usual, (toxic_bytes or 0) / ((all_bytes or 0) + 1))
+    weight = share / (1 - share) * (1 - usual) / usual
+    min_support = round(training.min_support * math.log(usual, share))
+    weighted = sample.withColumn("clean", F.when(toxic, 0).otherwise(round(weight)))
+    return weighted, replace(training, min_support=min_support)
+
+
 def _learn_terms(sample: DataFrame, training: Training) -> list[str]:
     """Words and stems that mark toxic documents, without those that merely keep them company."""
 
@@ -138,11 +155,11 @@ def _learn_terms(sample: DataFrame, training: Training) -> list[str]:
 
     text, toxic = F.col("text"), F.col("toxic")
     terms = F.explode(batch_column(all_terms, "array<string>", text.cast("binary")))
-    uses = sample.select(F.xxhash64(text).alias("document"), toxic, terms.alias("term"))
+    uses = sample.select(F.xxhash64(text).alias("document"), toxic, "clean", terms.alias("term"))
     support, against = F.col("support"), F.col("against")
     candidates = settle(
         uses.groupBy("term")
-        .agg(F.count_if(toxic).alias("support"), F.count_if(~toxic).alias("against"))
+        .agg(F.count_if(toxic).alias("support"), F.sum("clean").alias("against"))
         .where(support >= training.min_support)
         .where(support >= training.min_precision * (support + against))
         .orderBy(F.desc(support - against), "term")
@@ -166,7 +183,9 @@ def _greedy_cover(candidates: _Candidates, training: Training) -> list[str]:
     once the real insults in it are known. Of equally telling terms the longest wins.
     """
     explained, chosen = Counter(), []
-    queue = [(cost - len(uses), _brevity(term), term, cost, uses) for term, cost, uses in candidates]
+    queue = [
+        (cost - len(uses), _brevity(term), term, cost, uses) for term, cost, uses in candidates
+    ]
     heapq.heapify(queue)
     while queue and len(chosen) < training.max_terms:
         expected, brevity, term, cost, uses = heapq.heappop(queue)
@@ -216,9 +235,9 @@ def _with_reliabilities(model: ToxicityModel, sample: DataFrame) -> ToxicityMode
     kind = "array<struct<word: string, term: string, edits: int>>"
     hits = F.inline(batch_column(hits_of, kind, F.col("text").cast("binary")))
     words = settle(
-        sample.select("toxic", hits)
+        sample.select("toxic", "clean", hits)
         .groupBy("word", "term", "edits")
-        .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+        .agg(F.count_if("toxic").alias("bad"), F.sum("clean").alias("good"))
     )
     is_harmless = (F.col("good") >= 2) & (F.col("good") > F.col("bad"))
     is_harmless &= F.col("word") != F.col("term")

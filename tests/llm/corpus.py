@@ -30,13 +30,16 @@ ODD_TEXTS = [
     "a" * 3000,
 ]
 
+ODD_IDS = [(None, "without an id"), (-5, "twice"), (-5, "twice"), (-5, "unlike")]
+
 _SYLLABLES = "ba de ki lo mu ra sen tor vil wex".split()
 
 
 def prose(dice: Random, n_words: int) -> str:
     """Invented words in sentences and lines."""
     ends = dice.choices([" ", ". ", ", ", ".\n"], [20, 2, 1, 1], k=n_words)
-    return "".join("".join(dice.choices(_SYLLABLES, k=dice.randint(1, 4))) + e for e in ends).strip()
+    invented = ("".join(dice.choices(_SYLLABLES, k=dice.randint(1, 4))) + end for end in ends)
+    return "".join(invented).strip()
 
 
 def words(text: str | None) -> list[str]:

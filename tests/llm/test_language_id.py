@@ -1,4 +1,4 @@
-"""The network's gradients, and its accuracy on held-out texts of languages made up for the tests."""
+"""The network's gradients, and its held-out accuracy on languages made up for the tests."""
 
 from random import Random
 
@@ -27,6 +27,7 @@ def labelled(dice, count):
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "12 !", "digits"), (1, None, "void"), (1, "abc", None)]
+    odd.append((2, "abcdef ghabc", "stray"))
     docs = with_clashes(documents(labelled(Random(17), 400) + odd), "excerpt", "row", "group")
     return train_language_model(docs, Training(docs_per_language=50, steps=50))
 
@@ -61,7 +62,7 @@ def test_held_out_texts_get_their_language(model):
     rows = labelled(Random(18), 300)
     found = keyed(identify_languages(documents(rows).drop("lang"), model), "doc_id", "lang_pred")
     assert found == {doc_id: language for doc_id, _, language in rows}
-    assert model.languages == ("down", "kana", "up")
+    assert model.languages == ("down", "kana", "stray", "up")
 
 
 def test_every_part_of_a_long_text_counts(model):

@@ -11,7 +11,7 @@ from stocktide.llm.packing import cheapest_cuts, pack_documents, padded_sequence
 from stocktide.llm.support.encoding import TOKEN_ID, tokenizer_file
 from tests.building import values
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, with_clashes
+from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, library_ids, prose, with_clashes
 
 TOKENIZER, END = "byte_bpe_50k.json", 50256
 
@@ -38,8 +38,9 @@ def test_the_queue_finds_the_same_cost_as_trying_every_transition(seed):
 
 def test_the_pieces_spell_the_corpus_in_order_across_shards(spark):
     dice = Random(1)
-    texts = [*ODD_TEXTS, prose(dice, 30_000), *(prose(dice, dice.randint(1, 90)) for _ in range(150))]
-    rows = [(None, "without an id"), (-5, "twice"), (-5, "twice"), (-5, "unlike"), *enumerate(texts)]
+    texts = [*ODD_TEXTS, prose(dice, 30_000)]
+    texts += [prose(dice, dice.randint(1, 90)) for _ in range(150)]
+    rows = [*ODD_IDS, *enumerate(texts)]
     docs = with_clashes(documents(dice.sample(rows, len(rows))), "shard", "ids", "start", "offset")
     pieces = pack(docs, shard_bytes=20_000).collect()
     pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))

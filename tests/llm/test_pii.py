@@ -36,14 +36,15 @@ def digits(match):
     return [int(character) for character in match if character.isdigit()]
 
 
-def passes_luhn(numbers):
-    return sum(sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(reversed(numbers))) % 10 == 0
+def is_card(match):
+    terms = [sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(reversed(digits(match)))]
+    return 14 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
 }
 
@@ -71,7 +72,7 @@ def masked(texts, classifier):
 def test_certain_spans_equal_the_plain_patterns_on_random_text(classifier):
     dice = Random(15)
     pieces = [*"..@@+ -_(a1é🧵\n", "25", "256", "0007", "1.2.3", "a@b.c", "+1 202", "555 0143", CARD]
-    texts = [*ODD_TEXTS, *("".join(dice.choices(pieces, k=dice.randint(1, 25))) for _ in range(3000))]
+    texts = ["".join(dice.choices(pieces, k=dice.randint(1, 25))) for _ in range(3000)] + ODD_TEXTS
     spans = personal_spans(F.col("text"), classifier)
     found = keyed(documents(enumerate(texts)).withColumn("spans", spans), "doc_id", "spans")
     for doc_id, text in enumerate(texts):

@@ -1,4 +1,7 @@
-"""Every stage's decisions reach the packed tokens. Insults and addresses are made up for the tests."""
+"""Every stage's decisions reach the packed tokens.
+
+The insults and addresses are made up for the tests.
+"""
 
 from collections import defaultdict
 from random import Random
@@ -45,7 +48,8 @@ def test_stages_pass_odd_rows_and_further_columns_on(spark, tiny_data):
         before, docs = docs, settle(stage(spark, docs, tiny_data))
         assert docs.dtypes == before.dtypes and set(values(docs, "identity")) == {"mine"}
     assert values(docs, "doc_id") == [None, 0, 3, 3, 4, 5, 6, 7, 8]
-    assert values(pack(spark, docs, tiny_data).where("start = 0"), "doc_id") == values(docs, "doc_id")
+    first_pieces = pack(spark, docs, tiny_data).where("start = 0")
+    assert values(first_pieces, "doc_id") == values(docs, "doc_id")
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):

@@ -96,13 +96,14 @@ def test_languages_of_held_out_documents(spark, small_data):
 
 
 def test_held_out_toxicity_labels_are_predicted_but_never_learned(spark, small_data, tmp_path):
-    labels = pq.read_table(f"{small_data}/labels.parquet").to_pylist()
-    held_out = {row["doc_id"]: row["toxic"] for row in labels if crc32(b"%d" % row["doc_id"]) % 4 == 2}
+    labels = keyed(queries.read_table(spark, small_data, "labels"), "doc_id", "toxic")
+    held_out = {n: toxic for n, toxic in labels.items() if crc32(b"%d" % n) % 4 == 2}
     scores = queries.toxicity_scores(spark, small_data)
     predicted = keyed(scores.where("held_out"), "doc_id", "predicted")
     assert not any(predicted[doc_id] for doc_id, toxic in held_out.items() if not toxic)
     assert sum(predicted[doc_id] for doc_id in held_out) > sum(held_out.values()) / 2
 
     land(tmp_path, DOCUMENTS, pq.read_table(f"{small_data}/documents.parquet").to_pylist())
-    land(tmp_path, LABELS, [row | {"toxic": 1} if row["doc_id"] in held_out else row for row in labels])
+    falsified = labels | dict.fromkeys(held_out, 1)
+    land(tmp_path, LABELS, [{"doc_id": n, "toxic": toxic} for n, toxic in falsified.items()])
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), scores)

@@ -48,7 +48,8 @@ def flipped(dice, value, bits):
 @pytest.mark.parametrize("radius", [0, 4, 20])
 def test_a_tree_finds_exactly_the_values_within_the_radius(radius):
     dice = Random(radius)
-    numbers = list({flipped(dice, dice.choice([0, 2**64 - 1]), dice.randint(0, 8)) for _ in range(400)})
+    centres = dice.choices([0, 2**64 - 1], k=400)
+    numbers = list({flipped(dice, centre, dice.randint(0, 8)) for centre in centres})
     stored, probes = np.array(numbers[:250], np.uint64), np.array(numbers[200:], np.uint64)
     found = search_tree(stored, np.array(build_tree(stored)), probes, radius)
     expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
@@ -96,7 +97,8 @@ def test_a_single_shingle_has_sparks_own_hash(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(Random(10), 3000)
-    rows = [(7, f"{text} more"), (2, text), (2, text), (None, text), (None, "no id"), (5, None), (4, "")]
+    rows = [(7, f"{text} more"), (2, text), (2, text), (None, text)]
+    rows += [(None, "no id"), (5, None), (4, "")]
     docs = with_clashes(documents(rows), "identity", "row", "fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

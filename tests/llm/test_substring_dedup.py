@@ -29,7 +29,7 @@ def assert_as_brute_force(rows, width):
         kept = tuple(word for at, word in enumerate(words(text)) if at not in gone)
         expected[doc_id, kept, len(words(text)), len(gone)] += 1
     found = remove_repeats(documents(rows), width).collect()
-    assert Counter((r.doc_id, tuple(words(r.text)), r.n_words, r.n_removed) for r in found) == expected
+    assert Counter((n, tuple(words(text)), *counts) for n, text, *counts in found) == expected
 
 
 def branching_rows(seed):
@@ -50,9 +50,9 @@ def test_copies_near_copies_and_passages_around_fifty_words(spark):
     dice = Random(6)
     long, passage = words(prose(dice, 40_000)), words(prose(dice, 80))
     edited = [word if dice.random() > 0.02 else "edit" for word in long]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(long), "\n".join(long), " ".join(edited), "la " * 5000]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(long), "\n".join(long), " ".join(edited)]
     texts += [f"{prose(dice, 20)} {' '.join(passage[:n])} x{n}" for n in (49, 50, 80, 51, 49, 80)]
-    assert_as_brute_force(list(enumerate([*texts, "la " * 60])), 50)
+    assert_as_brute_force(list(enumerate([*texts, "la " * 5000, "la " * 60])), 50)
 
 
 def test_a_nonbranching_passage_is_one_span_that_names_its_source(spark):

@@ -41,7 +41,8 @@ def test_a_sample_is_bounded_per_group_and_keeps_a_small_group_whole(spark):
 
 
 def test_a_crowded_key_is_dealt_over_tasks_without_adaptive_execution(spark):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1))
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1)
+    rows = spark.range(9000).withColumn("key", key)
     plain_shuffles = {
         GROUP_ROWS_SETTING: "50",
         "spark.sql.adaptive.enabled": "false",

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from stocktide.llm.support.encoding import pack_ids, tokenizer_file
 from stocktide.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.building import values
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, with_clashes
+from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, library_ids, prose, with_clashes
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -24,7 +24,7 @@ def write(docs, folder, end_id=2, **options):
 def written(spark, tmp_path_factory):
     dice, folder = Random(3), tmp_path_factory.mktemp("tokens") / "with space"
     texts = [*ODD_TEXTS, prose(dice, 20_000), *(prose(dice, 70) for _ in range(100))]
-    rows = [(None, "without an id"), (-1, "twice"), (-1, "twice"), (-1, "unlike"), *enumerate(texts)]
+    rows = [*ODD_IDS, *enumerate(texts)]
     docs = with_clashes(documents(dice.sample(rows, len(rows))), "file", "position", "n_tokens")
     files = sorted(write(docs, folder, sequence_length=16, shard_bytes=16_000).collect())
     ids = [[*ids, 2] for ids in library_ids(TOKENIZER, (text for _, text in rows))]

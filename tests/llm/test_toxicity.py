@@ -100,6 +100,13 @@ def test_held_out_documents_are_told_apart(learned):
     assert flagged(texts, learned) == [True] * 50 + [False] * 200
 
 
+def test_mostly_toxic_labels_do_not_make_everyday_words_insults(spark):
+    dice = Random(24)
+    texts = [abusive(dice) for _ in range(400)] + [prose(dice, 40) for _ in range(100)]
+    marks = labels((n, int(n < 400)) for n in range(len(texts)))
+    assert train_toxicity_model(documents(enumerate(texts)), marks).terms == tuple(sorted(INSULTS))
+
+
 def test_misspellings_count_but_harmless_neighbours_and_bystanders_do_not(learned):
     misspelled = ["you n1tw1t, you DUNCE", "you nittwit, you blokhed", "you d*nce and nunbskul"]
     assert flagged(misspelled, learned) == [True] * 3
@@ -112,8 +119,9 @@ def test_odd_texts_score_as_harmless_and_a_long_one_is_read_to_its_end(learned):
 
 
 def test_filtering_keeps_clean_rows_as_they_are(learned):
-    docs = with_clashes(documents([(1, "dunce nitwit"), (2, None), (2, None), (None, "ok")]), "score")
-    assert values(drop_toxic(docs, learned), "doc_id", "score") == [(None, "mine"), *[(2, "mine")] * 2]
+    docs = documents([(1, "dunce nitwit"), (2, None), (2, None), (None, "ok")])
+    kept = drop_toxic(with_clashes(docs, "score"), learned)
+    assert values(kept, "doc_id", "score") == [(None, "mine"), *[(2, "mine")] * 2]
     assert drop_toxic(documents([]), learned).collect() == []
 
 

@@ -27,7 +27,8 @@ def vectors(rows):
 
 def nearest(rows, asked, k, file_components=2**18, **options):
     index = build_index(vectors(rows), file_components)
-    return values(search(index, vectors(asked).withColumnRenamed("vec_id", "query_id"), k, **options))
+    queries = vectors(asked).withColumnRenamed("vec_id", "query_id")
+    return values(search(index, queries, k, **options))
 
 
 def brute_force(rows, asked, k):
