@@ -106,7 +106,7 @@ def _fit_month_factors(all_years: pa.Array) -> pa.Array:
             if not unsettled.any():
                 break
         else:
-            warnings.warn(f"The factors of {unsettled.sum()} series did not converge.", stacklevel=2)
+            warnings.warn(f"The fit of {unsettled.sum()} series did not converge.", stacklevel=2)
         return factors[:, 0] / factors.mean(2)
 
     year_rows = all_years.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 12)
@@ -125,9 +125,9 @@ def demand_forecast(
     """Twelve monthly forecasts per series and target year, from all earlier years.
 
     The trend is the median yearly growth between like months (after Hirsch, Slack and Smith, 1982).
-    Every year is carried forward by that trend, and a month's forecast is the median of the results,
-    so an outlier or a shock year does not move it. Both medians weigh recent years more. A series
-    needs `MIN_MONTHS` figures and a complete last year. `actual` allows a backtest.
+    Every year is carried forward by that trend, and a month's forecast is the median of the
+    results, so an outlier or a shock year does not move it. Both medians weigh recent years more.
+    A series needs `MIN_MONTHS` figures and a complete last year. `actual` allows a backtest.
     """
     so_far = Window.partitionBy(*SERIES).orderBy("year")
     origins = (

@@ -50,7 +50,8 @@ def test_summaries_use_the_pages_own_weightiest_words(spark, request, data):
 
 
 def test_a_summary_opens_like_its_page_and_draws_on_all_of_it(spark):
-    text = "# Wool\n\n[Coats](https://x.example) sell well. " + "More. " * 5000 + "| tweed | tweed |"
+    text = "# Wool\n\n[Coats](https://x.example) sell well. "
+    text += "More. " * 5000 + "| tweed | tweed |"
     long_words = " ".join(letter * 30 for letter in "abcdefg") + " " + "z" * 31
     pages = corpus(page("a", text), page("copy", text), page("long", f"More {long_words}"))
     wiki = frame(WIKI_PAGES, [{"wiki_path": "w", "body": "---\ntitle: hidden\n---\nmore"}])
@@ -64,8 +65,9 @@ def test_a_summary_opens_like_its_page_and_draws_on_all_of_it(spark):
 def test_a_product_is_described_by_its_first_listing_on_its_newest_page(spark):
     old = "[**Robe** $9](/robe) [**Tee** $5](/tee) [**Tee** $4](/tee)"
     new = (
-        '[New ** Silk\n  robe ** from $ 3, $1,250.50 **Sale** $7](/robe "title") [**Robe** $1](/robe)'
-        "[**No price**](/a) [No name $3](/b) [** ** $3](/c) [**No address** $3]() [**Cut** $3](/d\n)"
+        '[New ** Silk\n  robe ** from $ 3, $1,250.50 **Sale** $7](/robe "title")'
+        "[**Robe** $1](/robe) [**No price**](/a) [No name $3](/b) [** ** $3](/c)"
+        "[**No address** $3]() [**Cut** $3](/d\n)"
     )
     catalog = product_catalog(corpus(page("z", old, 1), page("a", new, 2, source="shop")))
     assert values(catalog) == [

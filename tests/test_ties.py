@@ -43,5 +43,5 @@ def test_requests_for_a_flat_area(spark, flat_data):
 def test_a_flat_series_is_planned_for_january(spark, flat_data):
     peaks = keyed(planning.order_window(spark, flat_data), "geo_level", "peak_month")
     assert peaks == dict.fromkeys(LEVELS, 1) | {FALLING: 2}
-    fit = keyed(planning.calendar_fit(spark, flat_data), "category_code", "peak_fits", "trough_fits")
-    assert fit["448"] == (0, len(LEVELS))
+    fit = planning.calendar_fit(spark, flat_data)
+    assert keyed(fit, "category_code", "peak_fits", "trough_fits")["448"] == (0, len(LEVELS))
