@@ -112,14 +112,17 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a bounded sample of the documents that `labels` marks `toxic`, 1, or not, 0.
 
-    Null ids, labels and texts teach nothing. Copies of a text count once, as toxic if any of them
-    is. Without labels the model has the known terms only and the prior curve.
+    Null ids, labels and texts teach nothing. An id with several texts stands for the greatest.
+    Copies of a text count once, as toxic if any of them is. Without labels the model has the known
+    terms only and the prior curve.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = settle(
         docs.select("doc_id", "text")
         .dropna()
         .join(F.broadcast(bounded_sample(marks, training.max_docs)), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
@@ -147,7 +150,7 @@ def _learn_terms(sample: DataFrame, training: Training) -> list[str]:
 
     def terms_of(text: bytes) -> list[str]:
         words = {word for word in set(tokens_of(text)) if 1 < len(word) <= MAX_TERM_LENGTH}
-        stems = Counter(w[:n] + STEM_MARK for n in STEM_LENGTHS for w in words if len(w) > n)
+        stems = Counter(stem for word in words for stem in _stems(word))
         return [*words, *stems, *(stem for stem, uses in stems.items() if uses >= _TELLING_USES)]
 
     def all_terms(texts: pa.Array) -> pa.Array:
@@ -171,11 +174,21 @@ def _learn_terms(sample: DataFrame, training: Training) -> list[str]:
         .groupBy("term", "against")
         .agg(F.collect_list("document"))
     )
-    found = explained.collect()
+    found = _without_idle_stems(explained.collect())
     core = _greedy_cover(found, training)
     return [*core, *_further_words(found, core, training)][: training.max_terms]
 
 
+def _without_idle_stems(candidates: _Candidates) -> _Candidates:
+    """A stem that owes most of its support to one word would only add that word's lookalikes."""
+    by_one_word = Counter()
+    for term, _, uses in candidates:
+        if not term.endswith(STEM_MARK):
+            for stem in _stems(term):
+                by_one_word[stem] = max(by_one_word[stem], len(uses))
+    return [row for row in candidates if 3 * by_one_word[row[0]] < 2 * len(row[2])]
+
+
 def _greedy_cover(candidates: _Candidates, training: Training) -> list[str]:
     """Keep taking the term that explains the most in toxic documents not yet explained.
 
@@ -220,6 +233,10 @@ def _further_words(candidates: _Candidates, core: list[str], training: Training)
     )
 
 
+def _stems(word: str) -> list[str]:
+    return [word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word)]
+
+
 def _brevity(term: str) -> int:
     return -len(term.removesuffix(STEM_MARK))
 
