@@ -41,7 +41,9 @@ def salted_join(
         .select(key, F.ceil(F.col(size) / limit).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    # Rows without a key match nothing, so they may go to any task.
+    salt = F.when(F.isnull(key), F.xxhash64(spread)).otherwise(F.pmod(F.xxhash64(spread), salts))
+    dealt = rows.join(crowded, key, "left").withColumn("_salt", salt)
     copied = table.join(crowded, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

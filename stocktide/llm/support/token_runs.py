@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.support.encoding import TOKEN_ID, Vocabulary, load_vocabulary, pack_ids
+from stocktide.llm.support.shuffles import settle
 from stocktide.llm.support.workers import Batches, batch_column, map_batches, slices
 
 SHARD_BYTES = 32 * 1024 * 1024
+MAX_SHARDS = 250_000
 RUN_TOKENS = 4 * 1024 * 1024
 
 _DRAWS_PER_SHARD = 16
@@ -56,13 +58,16 @@ def ordered_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
 
     Range partitioning would balance rows instead of bytes, and draw other bounds in every run.
     Here a document's hash and size decide whether it is drawn, so equal input gives equal shards.
-    Only the drawn ids, `_DRAWS_PER_SHARD` for each partition, are collected.
+    Only the drawn ids are collected, `_DRAWS_PER_SHARD` for each shard. Their number is bounded,
+    because beyond `MAX_SHARDS` the shards grow instead, and then simply hold more runs.
     """
     doc_id = F.col("doc_id").cast("long")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
     is_drawn = F.pmod(F.xxhash64(doc_id), F.lit(max(1, shard_bytes // _DRAWS_PER_SHARD))) < size
-    drawn = docs.where(doc_id.isNotNull() & is_drawn).select(doc_id).distinct().toArrow()
-    bounds = np.sort(drawn.column(0).to_numpy())[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD]
+    drawn = settle(docs.where(doc_id.isNotNull() & is_drawn).select(doc_id).distinct())
+    thinning = 1 + drawn.count() // (MAX_SHARDS * _DRAWS_PER_SHARD)
+    kept = drawn.where(F.hash(doc_id) % thinning == 0).toArrow()
+    bounds = np.sort(kept.column(0).to_numpy())[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD]
 
     def shard_of(ids: pa.Array) -> pa.Array:
         filled = ids.fill_null(np.iinfo(np.int64).min).to_numpy()

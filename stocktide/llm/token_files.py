@@ -15,12 +15,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.llm.support.encoding import TOKEN_ID, Vocabulary
+from stocktide.llm.support.shuffles import settle
 from stocktide.llm.support.token_runs import SHARD_BYTES, TokenRun, map_token_runs
 from stocktide.llm.support.workers import Batches, from_buffer, ship_package
+from stocktide.scaling.windows import Groups
 from stocktide.sources.files import Files
 
 SEQUENCES_PER_BATCH = 256
@@ -68,16 +70,16 @@ def write_token_files(
     written = map_token_runs(docs, write, _DOCUMENTS, tokenizer_path, end_id, shard_bytes)
     written.write.parquet(f"{folder}/documents")
 
-    so_far = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)
-    files = (
+    files = settle(
         _documents(spark, folder)
         .groupBy("file")
         .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("n_sequences", F.ceil(F.col("n_tokens") / sequence_length))
-        .withColumn("first_token", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
-        .withColumn("first_sequence", F.sum("n_sequences").over(so_far) - F.col("n_sequences"))
     )
-    files.write.parquet(f"{folder}/files")
+    sizes = {"first_token": F.col("n_tokens"), "first_sequence": F.col("n_sequences")}
+    totals = Groups.measure(files, keys=[]).with_running_sums(files, ["file"], sizes)
+    starts = {name: F.col(name) - size for name, size in sizes.items()}
+    totals.withColumns(starts).write.parquet(f"{folder}/files")
     return list_token_files(spark, folder)
 
 

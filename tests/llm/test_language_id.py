@@ -68,7 +68,8 @@ def test_held_out_texts_get_their_language(model):
 def test_every_part_of_a_long_text_counts(model):
     dice = Random(19)
     mixed = f"{text_in('up', dice, 20_000)} {text_in('down', dice, 60_000)}"
-    assert model.probabilities(pa.array([mixed]))[0] == pytest.approx([0.75, 0, 0.25], abs=0.05)
+    shares = dict(zip(model.languages, model.probabilities(pa.array([mixed]))[0]))
+    assert shares == pytest.approx({"down": 0.75, "up": 0.25, "kana": 0, "stray": 0}, abs=0.05)
 
 
 def test_odd_rows_are_all_answered(model):

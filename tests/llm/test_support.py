@@ -8,13 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.llm.support import encoding, workers
+from stocktide.llm.support import encoding, token_runs, workers
 from stocktide.llm.support.components import component_roots, local_roots
 from stocktide.llm.support.sampling import bounded_sample
 from stocktide.llm.support.shuffles import salted_join
 from stocktide.scaling.windows import GROUP_ROWS_SETTING
 from tests.building import keyed, settings, values
-from tests.llm.corpus import ODD_TEXTS, jumbled_texts, library_ids, prose
+from tests.llm.corpus import ODD_TEXTS, documents, jumbled_texts, library_ids, prose
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -34,6 +34,16 @@ def test_slices_cover_every_row_once(monkeypatch):
     assert sum(parts, []) == texts and len(parts) > 1 and all(parts)
 
 
+@pytest.mark.parametrize(("max_shards", "expected"), [(1000, range(30, 50)), (4, range(2, 6))])
+def test_shards_ascend_and_grow_once_they_are_too_many(spark, monkeypatch, max_shards, expected):
+    monkeypatch.setattr(token_runs, "MAX_SHARDS", max_shards)
+    docs = documents((n, "x" * 36) for n in reversed(range(4000)))
+    shards = token_runs.ordered_shards(docs, 10_000)
+    rows = shards.select("doc_id", F.spark_partition_id()).collect()
+    assert [doc_id for doc_id, _ in rows] == list(range(4000))
+    assert len({shard for _, shard in rows}) in expected
+
+
 def test_a_sample_is_bounded_per_group_and_keeps_a_small_group_whole(spark):
     rows = spark.range(50_000).select("id", (F.col("id") < 7).alias("is_rare"))
     sample = bounded_sample(rows, 100, per=F.col("is_rare"))
