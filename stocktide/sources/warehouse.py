@@ -87,7 +87,8 @@ class Draft(Release):
     def adopt(self, table: Table, *paths: str) -> None:
         """Make existing Parquet data the table's content without copying it.
 
-        The data is only ever read, and must stay as it is for as long as releases list it.
+        The data is only ever read, and must stay as it is for as long as releases list it. Several
+        paths must be the table's folders in another warehouse.
         """
         self.folders[table.name] = [Files(self.spark, path).absolute(path) for path in paths]
 
@@ -106,7 +107,8 @@ class Draft(Release):
         added = change = self._combine(table, [folder])
         stored = self.folders.setdefault(table.name, [])
         if stored and table.key:
-            (keys or added).select(*table.key).distinct().write.parquet(f"{folder}.keys")
+            displaced = added if keys is None else keys
+            displaced.select(*table.key).distinct().write.parquet(f"{folder}.keys")
             change = self._keys(table, [folder])
         if not (stored and change.isEmpty()):
             stored.append(folder)
