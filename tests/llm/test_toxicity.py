@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.llm.lexicon import STEM_MARK, FuzzyLexicon, Match, allowed_edits
+from stocktide.llm.term_learning import Training
 from stocktide.llm.toxicity import (
     THRESHOLD,
     ToxicityModel,
-    Training,
     drop_toxic,
     toxicity_score,
     train_toxicity_model,
@@ -107,6 +107,18 @@ def test_mostly_toxic_labels_do_not_make_everyday_words_insults(spark):
     assert train_toxicity_model(documents(enumerate(texts)), marks).terms == tuple(sorted(INSULTS))
 
 
+def test_hundreds_of_edited_copies_of_a_toxic_page_do_not_taint_its_other_words(spark):
+    dice = Random(25)
+    insults = [f"{first}{second}oaf" for first in "cfgh" for second in "jpq"]
+    bystanders = [f"zep{letter}" for letter in "abcdefghij"]
+    page = [*insults, *bystanders]
+    toxic = [" ".join(word for word in page if dice.random() > 0.05) for _ in range(300)]
+    toxic += [" ".join(dice.sample(insults, 3)) for _ in range(200)]
+    texts = [f"{text} {prose(dice, 10)}" for text in toxic] + [prose(dice, 200) for _ in range(400)]
+    marks = labels((n, int(n < len(toxic))) for n in range(len(texts)))
+    assert train_toxicity_model(documents(enumerate(texts)), marks).terms == tuple(insults)
+
+
 def test_misspellings_count_but_harmless_neighbours_and_bystanders_do_not(learned):
     misspelled = ["you n1tw1t, you DUNCE", "you nittwit, you blokhed", "you d*nce and nunbskul"]
     assert flagged(misspelled, learned) == [True] * 3
