@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.arrays import let, running
 from stocktide.functions.literals import look_up
 
-# Decoded in this order, with the ampersand last so that nothing is decoded twice.
+# The entities that are decoded. Any other stays as it is.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 BLOCK_TAGS = (
@@ -37,9 +37,8 @@ OUTLINE_TAGS = {
 }
 # What each tag of the outline becomes in markdown.
 TAG_MARKDOWN = {
-    **{"<p>": "\n\n", "</h>": "\n\n", "<br>": "\n", "</li><li>": "\n- ", "<li>": "\n- "},
+    **{"<p>": "\n\n", "</h>": "\n\n", "<br>": "\n", "<li>": "\n- ", "</li>": "\n"},
     **{f"<h{level}>": f"\n\n{'#' * level} " for level in range(1, 7)},
-    "</li>": "\n",
 }
 
 _ATTRIBUTES = r"""(?:[^<>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -91,10 +90,14 @@ def to_markdown(outline: Column) -> Column:
     """The headings, list items, links and paragraphs of an `article`."""
     text = _rewrite_each(outline, r"<h\d>", _on_one_line)
     text = F.replace(_rewrite_each(text, "<a ", _as_link), F.lit("</a>"))
-    text = F.regexp_replace(text, _LOOSE_SPACE, " ")
-    text = F.regexp_replace(text, r"(<li>)(?: |<p>|<br>)++|(>) | (?=<)", "$1$2")
-    for tag, markdown in TAG_MARKDOWN.items():
-        text = F.replace(text, F.lit(tag), F.lit(markdown))
+    text = F.regexp_replace(text, r"(<li>)(?:\s|<p>|<br>)++|</li>\s*+(?=<li>)", "$1")
+
+    def render(piece: Column) -> Column:
+        tag = F.concat(F.lit("<"), F.substring_index(piece, ">", 1), F.lit(">"))
+        words = F.regexp_replace(F.substring_index(piece, ">", -1), _LOOSE_SPACE, " ")
+        return F.concat_ws("", look_up(TAG_MARKDOWN, tag), F.trim(words))
+
+    text = F.array_join(F.transform(F.split(F.concat(F.lit("<p>"), text), "<"), render), "")
     return _decode_entities(F.btrim(F.regexp_replace(text, r"\n{3,}", "\n\n"), F.lit(" \n")))
 
 
@@ -192,6 +195,10 @@ def _as_link(piece: Column) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    def decode(piece: Column, i: Column) -> Column:
+        name = F.substring_index(piece, ";", 1)
+        character = look_up(ENTITIES, F.concat(F.lit("&"), F.left(piece, F.length(name) + 1)))
+        decoded = F.concat(character, F.substr(piece, F.length(name) + 2))
+        return F.when(i == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
+
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")

@@ -40,6 +40,8 @@ MARKDOWN = {
     "<li><p>-5% in May</p></li>": "- -5% in May",
     '<a href="/x"><h2>Title</h2><p>teaser</p></a>': "## [Title](/x)\n\n[teaser](/x)",
     "see<a href='$1\\<'> this </a>and <a href=i><img></a>": "see [this]($1\\<) and [](i)",
+    "p": "p",
+    "R&D &amp &copy; &&gt;": "R&D &amp &copy; &>",
     "</nav>a<nav>b<nav>hidden</nav>c": "a\n\nb\n\nc",
 }
 HEADINGS = {
