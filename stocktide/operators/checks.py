@@ -88,12 +88,18 @@ def value_counts(
     """
     counts = []
     for model, rows in models.items():
-        if columns := _tested_values(model, declared):
-            values = rows.select(*by, *(value.alias(name) for name, value in columns.items()))
+        if columns := _tested_columns(model, declared):
+            values = [_tested_value(*column) for column in columns.items()]
+            if any(columns.values()):
+                counted = rows.select(*by, *values, F.lit(1).alias("count"))
+            else:
+                # Patterns of nulls are few, so the rows are merged before they are multiplied.
+                counted = rows.groupBy(*by, *values).count()
             counts.append(
-                values.unpivot(list(by), list(columns), "column_name", "value")
-                .groupBy(*by, F.lit(model).alias("model"), "column_name", "value")
-                .agg(F.count("*").alias("row_count"))
+                counted.unpivot([*by, "count"], list(columns), "column_name", "value")
+                .groupBy(*by, "column_name", "value")
+                .agg(F.sum("count").alias("row_count"))
+                .withColumn("model", F.lit(model))
             )
     return reduce(DataFrame.unionByName, counts)
 
@@ -152,12 +158,16 @@ def _listed_tests(declared: Sequence[ModelChecks]) -> list[dict[str, str | None]
     ]
 
 
-def _tested_values(model: str, declared: Sequence[ModelChecks]) -> dict[str, Column]:
-    values = {}
+def _tested_columns(model: str, declared: Sequence[ModelChecks]) -> dict[str, bool]:
+    """The model's columns that any test reads, and whether one compares their values."""
+    columns = {}
     for test in _listed_tests(declared):
-        name = test["column_name"]
-        if test["check_name"] != "not_null" and model in (test["model"], test["parent"]):
-            values[name] = F.col(name).cast("string")
-        elif model == test["model"]:
-            values.setdefault(name, F.when(F.isnotnull(name), ""))
-    return values
+        if model in (test["model"], test["parent"]):
+            name = test["column_name"]
+            columns[name] = columns.get(name) or test["check_name"] != "not_null"
+    return columns
+
+
+def _tested_value(name: str, is_compared: bool) -> Column:
+    value = F.col(name).cast("string") if is_compared else F.when(F.isnotnull(name), "")
+    return value.alias(name)
