@@ -8,6 +8,7 @@ import heapq
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +26,10 @@ MAX_TERM_LENGTH = 30
 # A second use of a term in a document still adds evidence, but further ones do not.
 TELLING_USES = 2
 
+_SUPPORT_PER_DOCUMENT = 3
 _MAX_COMPANION_SHARE = 0.75
 _MAX_CANDIDATES = 20_000
+_COUNTS = pa.map_(pa.string(), pa.int32())
 
 # Each term, its uses in clean documents, and the toxic documents of its other uses.
 _Candidates = list[tuple[str, int, list[int]]]
@@ -61,33 +64,43 @@ def rebalanced(sample: DataFrame, training: Training) -> tuple[DataFrame, Traini
 
 
 def learn_terms(sample: DataFrame, training: Training) -> list[str]:
-    """The lexicon for a `rebalanced` sample."""
+    """The lexicon for a `rebalanced` sample.
 
-    def terms_of(text: bytes) -> list[str]:
+    A stem's precision counts every word that it begins, since abuse piles up words of one family
+    and a clean text has one by chance. Its support counts only a few of them, and so needs several
+    documents.
+    """
+
+    def terms_of(text: bytes) -> Counter:
         words = {word for word in set(tokens_of(text)) if 1 < len(word) <= MAX_TERM_LENGTH}
-        stems = Counter(stem for word in words for stem in _stems(word))
-        return [*words, *stems, *(stem for stem, uses in stems.items() if uses >= TELLING_USES)]
+        return Counter(chain(words, *map(_stems, words)))
 
     def all_terms(texts: pa.Array) -> pa.Array:
-        return pa.array((terms_of(text.as_py()) for text in texts), pa.list_(pa.string()))
-
-    text, toxic = F.col("text"), F.col("toxic")
-    terms = F.explode(batch_column(all_terms, "array<string>", text.cast("binary")))
-    uses = sample.select(F.xxhash64(text).alias("document"), toxic, "clean", terms.alias("term"))
-    support, against = F.col("support"), F.col("against")
+        return pa.concat_arrays([pa.array([terms_of(text.as_py())], _COUNTS) for text in texts])
+
+    text, toxic, clean, words = map(F.col, ("text", "toxic", "clean", "words"))
+    terms = F.explode(batch_column(all_terms, "map<string, int>", text.cast("binary")))
+    document = F.xxhash64(text).alias("document")
+    uses = sample.select(document, toxic, clean, terms.alias("term", "words"))
+    support = F.least(words, F.lit(_SUPPORT_PER_DOCUMENT))
+    in_toxic, in_clean = F.sum(F.when(toxic, words)), F.sum(clean * words)
     candidates = settle(
         uses.groupBy("term")
-        .agg(F.count_if(toxic).alias("support"), F.sum("clean").alias("against"))
-        .where(support >= training.min_support)
-        .where(support >= training.min_precision * (support + against))
-        .orderBy(F.desc(support - against), "term")
+        .agg(
+            F.sum(F.when(toxic, support)).alias("support"),
+            F.sum(clean * F.least(words, F.lit(TELLING_USES))).alias("against"),
+            (in_toxic / (in_toxic + in_clean)).alias("precision"),
+        )
+        .where(F.col("support") >= training.min_support)
+        .where(F.col("precision") >= training.min_precision)
+        .orderBy(F.desc(F.col("support") - F.col("against")), "term")
         .limit(_MAX_CANDIDATES)
     )
     explained = (
         uses.where(toxic)
         .join(F.broadcast(candidates), "term")
         .groupBy("term", "against")
-        .agg(F.collect_list("document"))
+        .agg(F.flatten(F.collect_list(F.array_repeat("document", support))))
     )
     found = _without_idle_stems(explained.collect())
     core = _greedy_cover(found, training)
@@ -151,12 +164,15 @@ def _is_varied(company: list[frozenset[str]], training: Training) -> bool:
     """Whether the core terms of a word's documents differ more than copies of a few pages would.
 
     Documents that resemble the commonest set are left aside, so that they cannot drown the others.
+    Where they are most, the others may be heavily edited copies too, and must be twice as diverse.
     """
     commonest = max(Counter(company).items(), key=lambda item: (item[1], sorted(item[0])))[0]
     others = [terms for terms in company if 2 * len(terms & commonest) <= len(terms | commonest)]
     repeats = sum(count**2 for count in Counter(others).values())
     closest = max(Counter(term for terms in others for term in terms).values(), default=0)
-    is_diverse = len(others) ** 2 > 2 * training.min_support * repeats
+    is_copied = 2 * len(others) < len(company)
+    needed = 2 * training.min_support if is_copied else training.min_support - 1
+    is_diverse = len(others) ** 2 > needed * repeats
     return is_diverse and closest <= _MAX_COMPANION_SHARE * len(others)
 
 

@@ -2,7 +2,8 @@
 
 Each word that matches a term (see `lexicon`) is evidence. It weighs as much as matches of that term
 with that many edits proved reliable, times the chance that its context is abuse and not quotation
-(see `abuse_context`). A logistic curve turns the sum into a probability.
+(see `abuse_context`). A text's only match is often an accident, so it weighs no more than such lone
+matches proved reliable. A logistic curve turns the sum into a probability.
 
 The terms, their reliabilities, the harmless words that resemble them and the curve are all learned
 from labelled documents, so any language that the labels cover is covered.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.abuse_context import abuse_chance, tokens_of
-from stocktide.llm.lexicon import FuzzyLexicon, Match
+from stocktide.llm.lexicon import STEM_MARK, FuzzyLexicon, Match
 from stocktide.llm.support.sampling import bounded_sample
 from stocktide.llm.support.shuffles import settle
 from stocktide.llm.support.workers import batch_column
@@ -29,6 +30,8 @@ THRESHOLD = 0.3
 
 # How far a match with no, one or two edits is trusted before any labels are seen.
 PRIOR_RELIABILITY = (0.9, 0.7, 0.5)
+# A stem begins harmless words too, so alone it is trusted this far until labels show more.
+PRIOR_LONE_STEM = 0.45
 # The intercept and slope of the curve over log(1 + evidence) before any labels are seen.
 PRIOR_CURVE = (-3.0, 7.0)
 
@@ -42,6 +45,7 @@ class ToxicityModel:
 
     terms: tuple[str, ...]
     reliability: Mapping[Match, float] = field(default_factory=dict)
+    lone_reliability: Mapping[Match, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset()
     curve: tuple[float, float] = PRIOR_CURVE
 
@@ -59,11 +63,16 @@ class ToxicityModel:
         for at, token in enumerate(tokens):
             if token in matches:
                 uses[token] += abuse_chance(tokens, at)
-        return sum(self._trust(matches[word]) * min(n, TELLING_USES) for word, n in uses.items())
+        trust = self._trust if len(matches) > 1 else self._lone_trust
+        return sum(trust(matches[word]) * min(n, TELLING_USES) for word, n in uses.items())
 
     def _trust(self, match: Match) -> float:
         return self.reliability.get(match, PRIOR_RELIABILITY[match.edits])
 
+    def _lone_trust(self, match: Match) -> float:
+        prior = PRIOR_LONE_STEM if match.term.endswith(STEM_MARK) else 1.0
+        return min(self._trust(match), self.lone_reliability.get(match, prior))
+
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The probability that the text is toxic.
@@ -115,22 +124,35 @@ def _with_reliabilities(model: ToxicityModel, sample: DataFrame) -> ToxicityMode
         return pa.array(hits, pa.list_(_HIT))
 
     kind = "array<struct<word: string, term: string, edits: int>>"
-    hits = F.inline(batch_column(hits_of, kind, F.col("text").cast("binary")))
-    words = settle(
-        sample.select("toxic", "clean", hits)
-        .groupBy("word", "term", "edits")
-        .agg(F.count_if("toxic").alias("bad"), F.sum("clean").alias("good"))
+    hits = batch_column(hits_of, kind, F.col("text").cast("binary"))
+    matched = settle(sample.select("toxic", "clean", hits.alias("hits")))
+    votes = F.count_if("toxic").alias("bad"), F.sum("clean").alias("good")
+    innocents = (
+        matched.select("toxic", "clean", F.inline("hits"))
+        .where(F.col("word") != F.col("term"))
+        .groupBy("word")
+        .agg(*votes)
+        .where((F.col("good") >= 2) & (F.col("good") > F.col("bad")))
+        .orderBy(F.desc("good"), "word")
+    )
+    harmless = frozenset(row.word for row in innocents.take(_MAX_HARMLESS))
+
+    def without_harmless(found: pa.Array) -> pa.Array:
+        kept = [[hit for hit in row.as_py() if hit["word"] not in harmless] for row in found]
+        return pa.array(kept, pa.list_(_HIT))
+
+    counted = (
+        matched.withColumn("hits", batch_column(without_harmless, kind, F.col("hits")))
+        .select("toxic", "clean", (F.size("hits") == 1).alias("is_lone"), F.inline("hits"))
+        .groupBy("is_lone", "edits", "term")
+        .agg(*votes)
     )
-    is_harmless = (F.col("good") >= 2) & (F.col("good") > F.col("bad"))
-    is_harmless &= F.col("word") != F.col("term")
-    harmless = words.where(is_harmless).orderBy(F.desc("good"), "word").take(_MAX_HARMLESS)
-    others = words.where(~is_harmless).groupBy("edits", "term").agg(F.sum("bad"), F.sum("good"))
-    # Matches that are no more often right than wrong are worth nothing.
-    reliability = {
-        Match(edits, term): max(0.0, (bad - good + PRIOR_RELIABILITY[edits]) / (bad + good + 1))
-        for edits, term, bad, good in others.collect()
-    }
-    return replace(model, reliability=reliability, harmless=frozenset(row.word for row in harmless))
+    in_company, alone = {}, {}
+    for is_lone, edits, term, bad, good in counted.collect():
+        # Matches that are no more often right than wrong are worth nothing.
+        worth = max(0.0, (bad - good + PRIOR_RELIABILITY[edits]) / (bad + good + 1))
+        (alone if is_lone else in_company)[Match(edits, term)] = worth
+    return replace(model, reliability=in_company, lone_reliability=alone, harmless=harmless)
 
 
 def _fit_curve(model: ToxicityModel, sample: DataFrame) -> tuple[float, float]:

@@ -119,6 +119,20 @@ def test_hundreds_of_edited_copies_of_a_toxic_page_do_not_taint_its_other_words(
     assert train_toxicity_model(documents(enumerate(texts)), marks).terms == tuple(insults)
 
 
+def test_a_word_family_is_abuse_when_piled_up_but_not_when_met_once(spark):
+    dice = Random(26)
+    family = [f"grump{first}{second}" for first in "aeiouy" for second in "cfghjpqz"]
+
+    def text(uses):
+        return " ".join([prose(dice, 30), *dice.sample(family, uses)])
+
+    texts = [text(6) for _ in range(20)] + [text(int(n < 25)) for n in range(400)]
+    marks = labels((n, int(n < 20)) for n in range(len(texts)))
+    model = train_toxicity_model(documents(enumerate(texts)), marks)
+    held_out = [text(uses) for uses in (3, 1, 0) for _ in range(20)]
+    assert flagged(held_out, model) == [True] * 20 + [False] * 40
+
+
 def test_misspellings_count_but_harmless_neighbours_and_bystanders_do_not(learned):
     misspelled = ["you n1tw1t, you DUNCE", "you nittwit, you blokhed", "you d*nce and nunbskul"]
     assert flagged(misspelled, learned) == [True] * 3
