@@ -1,16 +1,17 @@
 """HTML to markdown by native expressions.
 
-A page is split once into tags and text, so nothing inside a comment, a script or an attribute is
-ever taken for markup. Depth counters over the tags find the article and the site's furniture at any
-nesting. What remains is written as an *outline*: markup with only the few bare tags that markdown
-can show, and with every other angle bracket as an entity.
+A page is read tag by tag, so nothing inside a comment, a script or an attribute is ever taken for
+markup. It is first split into *sections*: the landmark tags and the stretches between them. Depth
+counters over these few find the article and the site's furniture at any nesting. Only what remains
+is split into all its tags, and written as an *outline*: markup with only the few bare tags that
+markdown can show, and with every other angle bracket as an entity.
 
 Repeated groups are possessive, so a long page neither backtracks nor overflows the stack.
 """
 
 from collections.abc import Callable
-from functools import partial
-from operator import add
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ _ATTRIBUTES = r"""(?:[^<>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _ANY_TAG = rf"<(?:/?[a-z]|[!?]){_ATTRIBUTES}>"
 _LOOSE_SPACE = r"\s(?:\s+|(?<! ))"
 _HREF = (
-    r"""(?i)\A<a(?:[^"'\s]+|"[^"]*"|'[^']*'|\s(?!href\s*=))*+\shref\s*=\s*+["']?+"""
+    r"""(?i)\A<a(?=[\s/])(?:[^"'\s]+|"[^"]*"|'[^']*'|\s(?!href\s*=))*+\shref\s*=\s*+["']?+"""
     r"""((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 )
 
@@ -65,7 +66,10 @@ _HEAD = (
     rf"(?:[^<]+|(?!</?(?:head|body)[\s/>])(?:{_UNRENDERED}|{_ANY_TAG}|<))*+(?=</head|<body)"
     rf"|(?:\s+|{_UNRENDERED}|{_opening('title')}[^<]*+|</title\s*>|{_opening('meta|link|base')})*+)"
 )
-_TOKEN = f"(?is)[^<]+|{_UNRENDERED}|{_HEAD}|{_ANY_TAG}|<"
+_MARKUP = f"{_UNRENDERED}|{_HEAD}|{_ANY_TAG}|<"
+_TOKEN = f"(?is)[^<]+|{_MARKUP}"
+_LANDMARK = rf"<(/?(?:article|{'|'.join(FURNITURE_TAGS)}))(?=[\s/>]){_ATTRIBUTES}>"
+_SECTION = f"(?is){_LANDMARK}|(?:[^<]+|(?!{_LANDMARK})(?:{_MARKUP}))++"
 
 # In the outline, a heading or link ends at its closing tag, or at the next block if it has none.
 _HEADING_TEXT = r"(?:[^<]+|<(?!/?h))*+(?=</h>)|(?:\s|<p>)*+(?:[^<]+|<(?=br|/?a))*+"
@@ -75,30 +79,38 @@ _LINK_TEXT = r"(?:[^<]+|<(?!/a))*+(?=</a>)|(?:[^<]+|<br>)*+"
 def article(html: Column) -> Column:
     """The outline of the first article, or of the whole page, without the site's furniture."""
 
-    def named(token: Column) -> Column:
-        name = F.lower(F.regexp_extract(token, r"\A<(/?[^\s/>]*)", 1))
-        is_tag = token.startswith("<") & (token != "<")
-        return F.struct(F.when(is_tag, name).alias("tag"), token.alias("source"))
+    def named(section: Column) -> Column:
+        name = F.lower(F.regexp_extract(section, rf"(?is)\A{_LANDMARK}\z", 1))
+        return F.struct(name.alias("tag"), section.alias("source"))
 
-    tokens = F.transform(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TOKEN), 0), named)
-    for name in FURNITURE_TAGS:
-        tokens = let(tokens, partial(_without_elements, name))
-    return F.array_join(F.transform(let(tokens, _first_article), _outlined), "")
+    def tokens_of(section: Column) -> Column:
+        return F.regexp_extract_all(section["source"], F.lit(_TOKEN), 0)
+
+    page = F.coalesce(html, F.lit(""))
+    sections = F.transform(F.regexp_extract_all(page, F.lit(_SECTION), 0), named)
+    sections = F.aggregate(F.lit(list(FURNITURE_TAGS)), sections, _without_elements)
+    tokens = F.flatten(F.transform(let(sections, _first_article), tokens_of))
+    return F.array_join(F.transform(tokens, _outlined), "")
 
 
 def to_markdown(outline: Column) -> Column:
     """The headings, list items, links and paragraphs of an `article`."""
-    text = _rewrite_each(outline, r"<h\d>", _on_one_line)
-    text = F.replace(_rewrite_each(text, "<a ", _as_link), F.lit("</a>"))
-    text = F.regexp_replace(text, r"(<li>)(?:\s|<p>|<br>)++|</li>\s*+(?=<li>)", "$1")
+
+    def with_links(text: Column) -> Column:
+        return F.replace(_rewrite_after(text, "<a ", _as_link), F.lit("</a>"))
+
+    def with_tight_items(text: Column) -> Column:
+        return F.regexp_replace(text, r"<(?:/li>\s*+<)?li>(?:\s|<p>|<br>)*+", "<li>")
 
     def render(piece: Column) -> Column:
         tag = F.concat(F.lit("<"), F.substring_index(piece, ">", 1), F.lit(">"))
         words = F.regexp_replace(F.substring_index(piece, ">", -1), _LOOSE_SPACE, " ")
         return F.concat_ws("", look_up(TAG_MARKDOWN, tag), F.trim(words))
 
+    text = _rewrite_after(outline, "<h", _on_one_line)
+    text = _if_any(_if_any(text, ["<a ", "</a>"], with_links), ["<li>"], with_tight_items)
     text = F.array_join(F.transform(F.split(F.concat(F.lit("<p>"), text), "<"), render), "")
-    return _decode_entities(F.btrim(F.regexp_replace(text, r"\n{3,}", "\n\n"), F.lit(" \n")))
+    return _decode_entities(F.btrim(F.regexp_replace(text, r"\n\n\n+", "\n\n"), F.lit(" \n")))
 
 
 def first_heading(outline: Column) -> Column:
@@ -108,20 +120,19 @@ def first_heading(outline: Column) -> Column:
     return F.trim(F.regexp_replace(_decode_entities(text), _LOOSE_SPACE, " "))
 
 
-def _places(tokens: Column, name: str) -> Column:
+def _places(sections: Column, name: Column) -> Column:
     """Where the opening and closing tags of this name stand, counting from 1."""
-    return F.array_compact(
-        F.transform(tokens, lambda token, i: F.when(token["tag"].isin(name, f"/{name}"), i + 1))
-    )
+    tags = name, F.concat(F.lit("/"), name)
+    return F.array_compact(F.transform(sections, lambda s, i: F.when(s["tag"].isin(*tags), i + 1)))
 
 
-def _depths(tokens: Column, places: Column, name: str) -> Column:
+def _depths(sections: Column, places: Column, name: Column) -> Column:
     """After each of the `_places`, the number of opening tags so far less that of closing ones."""
-    steps = F.transform(places, lambda at: F.when(tokens[at - 1]["tag"] == name, 1).otherwise(-1))
+    steps = F.transform(places, lambda at: F.when(sections[at - 1]["tag"] == name, 1).otherwise(-1))
     return running(steps, add)
 
 
-def _without_elements(name: str, tokens: Column) -> Column:
+def _without_elements(sections: Column, name: Column) -> Column:
     """Drop closed elements of this name: whatever has a lesser depth both before and after it."""
 
     def are_enclosed(depths: Column) -> Column:
@@ -133,72 +144,81 @@ def _without_elements(name: str, tokens: Column) -> Column:
     def between(places: Column) -> Column:
         def stretch(is_enclosed: Column, i: Column) -> Column:
             start = F.coalesce(F.get(places, i - 1), F.lit(1))
-            end = F.coalesce(F.get(places, i), F.size(tokens) + 1)
-            return F.slice(tokens, start, F.when(is_enclosed, 0).otherwise(end - start))
+            end = F.coalesce(F.get(places, i), F.size(sections) + 1)
+            return F.slice(sections, start, F.when(is_enclosed, 0).otherwise(end - start))
 
-        depths = F.array_prepend(_depths(tokens, places, name), 0)
+        depths = F.array_prepend(_depths(sections, places, name), 0)
         return F.flatten(F.transform(let(depths, are_enclosed), stretch))
 
-    return let(_places(tokens, name), between)
+    return let(_places(sections, name), between)
+
 
+def _first_article(sections: Column) -> Column:
+    name = F.lit("article")
 
-def _first_article(tokens: Column) -> Column:
     def until_closed(rest: Column) -> Column:
         def end(places: Column) -> Column:
-            closing = F.array_position(_depths(rest, places, "article"), 0).cast("int")
+            closing = F.array_position(_depths(rest, places, name), 0).cast("int")
             return F.coalesce(F.get(places, closing - 1), F.size(rest))
 
-        return F.slice(rest, 1, let(_places(rest, "article"), end))
+        return F.slice(rest, 1, let(_places(rest, name), end))
 
-    start = F.array_position(tokens["tag"], "article").cast("int")
-    from_start = F.slice(tokens, start, F.size(tokens))
-    return F.when(start > 0, let(from_start, until_closed)).otherwise(tokens)
+    start = F.array_position(sections["tag"], name).cast("int")
+    from_start = F.slice(sections, start, F.size(sections))
+    return F.when(start > 0, let(from_start, until_closed)).otherwise(sections)
 
 
 def _outlined(token: Column) -> Column:
     def escaped(text: Column) -> Column:
         return F.replace(F.replace(text, F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
 
-    tag, source = token["tag"], token["source"]
-    link = F.concat(F.lit("<a "), escaped(F.regexp_extract(source, _HREF, 1)), F.lit(">"))
+    link = F.concat(F.lit("<a "), escaped(F.regexp_extract(token, _HREF, 1)), F.lit(">"))
     return (
-        F.when(tag.isNull(), escaped(source))
-        .when((tag == "a") & source.rlike(_HREF), link)
-        .otherwise(look_up(OUTLINE_TAGS, tag))
+        F.when(~token.startswith("<") & ~token.contains(">"), token)
+        .when(~token.startswith("<") | (token == "<"), escaped(token))
+        .when(token.rlike(_HREF), link)
+        .otherwise(look_up(OUTLINE_TAGS, F.lower(F.regexp_extract(token, r"\A<(/?[^\s/>]*)", 1))))
     )
 
 
-def _rewrite_each(outline: Column, opening: str, rewrite: Callable[[Column], Column]) -> Column:
-    """Rewrite each piece of the outline that runs from such an opening tag to the next."""
-    pieces = F.split(outline, f"(?={opening})")
-    rewritten = F.transform(
-        pieces, lambda piece: F.when(piece.rlike(f"^{opening}"), rewrite(piece)).otherwise(piece)
-    )
+def _if_any(text: Column, marks: list[str], change: Callable[[Column], Column]) -> Column:
+    """Change the text if it holds any of the marks. Looking costs far less than a regex pass."""
+
+    def changed(value: Column) -> Column:
+        return F.when(reduce(or_, map(value.contains, marks)), change(value)).otherwise(value)
+
+    return let(text, changed)
+
+
+def _rewrite_after(text: Column, mark: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Replace each mark, and the piece of text up to the next, by what becomes of that piece."""
+    pieces = F.split(text, mark)
+    rewritten = F.transform(pieces, lambda piece, i: F.when(i > 0, rewrite(piece)).otherwise(piece))
     return F.array_join(rewritten, "")
 
 
 def _on_one_line(piece: Column) -> Column:
-    parts = rf"(?s)\A(<h\d>(?:{_HEADING_TEXT}))(.*)"
-    heading, rest = (F.regexp_extract(piece, parts, group) for group in (1, 2))
-    return F.concat(F.regexp_replace(heading, "<p>|<br>", " "), rest)
+    start = rf"\A\d>(?:{_HEADING_TEXT})"
+    heading, rest = F.regexp_extract(piece, start, 0), F.regexp_replace(piece, start, "")
+    return F.concat(F.lit("<h"), F.regexp_replace(heading, "<p>|<br>", " "), rest)
 
 
 def _as_link(piece: Column) -> Column:
     """A markdown link cannot span lines, so each line of the text gets a link of its own."""
-    parts = rf"(?s)\A<a ([^>]*)>({_LINK_TEXT})(.*)"
-    address, text, rest = (F.regexp_extract(piece, parts, group) for group in (1, 2, 3))
+    start = rf"\A([^>]*)>({_LINK_TEXT})"
+    address, text = (F.regexp_extract(piece, start, group) for group in (1, 2))
     template = F.concat(F.lit("$1[$2]("), F.regexp_replace(address, r"[\\$]", r"\\$0"), F.lit(")"))
     line = r"(?<![^>])(\s*+)([^<]*[^<\s])"
     wordless = F.concat(F.lit("[]("), address, F.lit(")"), text)
     linked = F.when(text.rlike(line), F.regexp_replace(text, line, template)).otherwise(wordless)
-    return F.concat(linked, rest)
+    return F.concat(linked, F.regexp_replace(piece, start, ""))
 
 
 def _decode_entities(text: Column) -> Column:
-    def decode(piece: Column, i: Column) -> Column:
+    def decode(piece: Column) -> Column:
         name = F.substring_index(piece, ";", 1)
         character = look_up(ENTITIES, F.concat(F.lit("&"), F.left(piece, F.length(name) + 1)))
         decoded = F.concat(character, F.substr(piece, F.length(name) + 2))
-        return F.when(i == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
+        return F.coalesce(decoded, F.concat(F.lit("&"), piece))
 
-    return F.array_join(F.transform(F.split(text, "&"), decode), "")
+    return _rewrite_after(text, "&", decode)

@@ -70,6 +70,15 @@ def test_headings(spark):
     assert convert(HEADINGS, "heading") == HEADINGS
 
 
+def test_only_whole_landmark_tags_divide_a_page(spark):
+    pages = {
+        "<navy>a</navy> <articles>b</articles>": "a b",
+        '<i title="<nav>">a</i><NAV id="n">menu</NAV> b': "a\n\nb",
+        "1 <<nav>menu</nav>b> 2": "1 <\n\nb> 2",
+    }
+    assert convert(pages, "markdown") == pages
+
+
 @pytest.mark.parametrize("depth", [6, 50, 3000])
 @pytest.mark.parametrize("name", ["article", "nav", "footer"])
 def test_elements_nest_to_any_depth(spark, name, depth):
