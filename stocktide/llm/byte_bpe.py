@@ -13,9 +13,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from stocktide.llm.support.encoding import TOKEN_ID, ChunkEncoder
 from stocktide.llm.support.workers import as_buffer, batch_column, from_buffer, slices
@@ -38,8 +39,9 @@ class ByteBpe:
     """Column functions that encode and decode by a rank file, which is read here and broadcast.
 
     The file has a line for each token: its bytes in base 64, a space and its rank, which is its id.
-    Each match of `split_pattern` is encoded on its own, and there are no special tokens. Ids are
-    binary, as `support.encoding` describes.
+    Each match of `split_pattern` is encoded on its own, and there are no special tokens. The
+    pattern has Oniguruma's syntax, as in a tokenizer's JSON file; there `{1,3}+` is not possessive.
+    Ids are binary, as `support.encoding` describes.
 
     Null counts as empty, in both directions, and texts of any length are encoded whole. Of equal
     merges the leftmost comes first. Each row is handled alone, so repeated rows, other columns and
@@ -116,7 +118,8 @@ class _Codec:
         pieces = self._model.id_to_piece(list(range(len(tokens))))
         self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._bytes = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
-        self._pre_tokens = regex.compile(split_pattern).findall
+        # Unlike Python's regex engines, this one knows the same letters and digits as tiktoken.
+        self._pre_tokens = Split(Regex(split_pattern), "removed", invert=True).pre_tokenize_str
         self._encoder = ChunkEncoder(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -133,7 +136,7 @@ class _Codec:
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         pieces, chunk_ends = [], [0]
         for chunk in chunks:
-            pieces += [_as_letters(match.encode()) for match in self._pre_tokens(chunk)]
+            pieces += [_as_letters(match.encode()) for match, _ in self._pre_tokens(chunk)]
             chunk_ends.append(len(pieces))
         merged = self._model.encode(pieces, num_threads=1) if pieces else []
         # A pre-token that is a token stands for itself, even if no chain of merges leads to it.

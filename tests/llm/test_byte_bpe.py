@@ -22,6 +22,11 @@ def rank_file(tokens):
     return b"".join(b"%s %d\n" % (base64.b64encode(token), n) for n, token in enumerate(tokens))
 
 
+def library_encoding(path, pattern=SPLIT_PATTERN):
+    ranks = {token: n for n, token in enumerate(parse_ranks(Path(path).read_bytes()))}
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.mark.parametrize(
     ("name", "pattern"),
     [
@@ -34,8 +39,7 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name, pattern):
     dice, path = Random(4), tokenizer_file(name)
     texts = [*ODD_TEXTS, prose(dice, 50_000), *jumbled_texts(dice, 2000)]
     rows = [(None, "twice"), (None, "twice"), *enumerate(texts)]
-    ranks = {token: n for n, token in enumerate(parse_ranks(Path(path).read_bytes()))}
-    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    library = library_encoding(path, pattern)
 
     trip = ByteBpe(spark, path, pattern).round_trip(F.col("text"))
     found = with_clashes(documents(rows), "ids", "decoded").withColumn("trip", trip)
@@ -45,6 +49,17 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name, pattern):
     ]
 
 
+def test_every_script_of_unicode_is_split_as_tiktoken_splits_it(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    # An apostrophe joins a symbol before it, but not a letter or digit.
+    probes = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 512]) for start in range(0, len(probes), 512)]
+    ids = ByteBpe(spark, path).encode(F.col("text"))
+    found = documents(enumerate(texts)).withColumn("ids", ids)
+    expected = map(pack_ids, map(library_encoding(path).encode_ordinary, texts))
+    assert values(found, "doc_id", "ids") == list(enumerate(expected))
+
+
 def test_ties_merge_leftmost_and_an_unreachable_token_stands_for_itself(spark, tmp_path):
     (tmp_path / "ranks").write_bytes(rank_file([*SINGLE_BYTES, b"aa", b"xyz"]))
     bpe = ByteBpe(spark, str(tmp_path / "ranks"))
