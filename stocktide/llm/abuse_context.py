@@ -24,15 +24,27 @@ _OPENING_QUOTE = r"""[«„]|(?<![^\s(\[:])["'“‘](?=\S)"""
 _CLOSING_QUOTE = r"""[»”]|(?<=\S)["'“’](?!\w)"""
 _TOKEN = re.compile(rf"{_WORD}|[«»\n]")
 _QUOTE = re.compile(rf"""(?=["'“”‘’«»„])(?:({_OPENING_QUOTE})|{_CLOSING_QUOTE})""")
+_BREAKS = b'!"#%&()+,-./:;<=>?[]{|}'
+_BREAKS_AS_SPACES = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
 _OPEN, _CLOSE, _LINE_END = "«", "»", "\n"
 
 
+def lower_case(text: str) -> str:
+    """Lower case with one form of sigma, so that a word's letters do not depend on what follows."""
+    return text.lower().replace("ς", "σ")
+
+
 def tokens_of(text: bytes) -> list[str]:
     """Words in lower case with lookalikes undone, line ends, and quotation marks as « and »."""
-    plain = text.translate(LOOKALIKES).decode(errors="replace").lower()
+    plain = lower_case(text.translate(LOOKALIKES).decode(errors="replace"))
     return _TOKEN.findall(_QUOTE.sub(lambda mark: _OPEN if mark[1] else _CLOSE, plain))
 
 
+def runs_of(text: bytes) -> set[bytes]:
+    """Distinct pieces of the text that together hold its words; far cheaper than its tokens."""
+    return set(text.translate(_BREAKS_AS_SPACES).lower().split())
+
+
 def abuse_chance(tokens: list[str], at: int) -> float:
     """How likely the token is used rather than mentioned, by the tokens around it in its line."""
     before = _until_line_end(tokens[max(0, at - CONTEXT_TOKENS) : at][::-1])

@@ -10,7 +10,7 @@ from labelled documents, so any language that the labels cover is covered.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.abuse_context import abuse_chance, tokens_of
+from stocktide.llm.abuse_context import abuse_chance, lower_case, runs_of, tokens_of
 from stocktide.llm.lexicon import STEM_MARK, FuzzyLexicon, Match
 from stocktide.llm.support.sampling import bounded_sample
 from stocktide.llm.support.shuffles import settle
@@ -36,6 +36,7 @@ PRIOR_LONE_STEM = 0.45
 PRIOR_CURVE = (-3.0, 7.0)
 
 _MAX_HARMLESS = 100_000
+_MAX_CLEARED, _MAX_CLEARED_BYTES = 300_000, 32
 _HIT = pa.struct({"word": pa.string(), "term": pa.string(), "edits": pa.int32()})
 
 
@@ -49,17 +50,26 @@ class ToxicityModel:
     harmless: frozenset[str] = frozenset()
     curve: tuple[float, float] = PRIOR_CURVE
 
-    def matches(self, tokens: Iterable[str]) -> dict[str, Match]:
-        """The distinct words that match a term and are not known to be harmless."""
-        match = _load_lexicon(self.terms).match
-        return {word: found for word in set(tokens) - self.harmless if (found := match(word))}
-
-    def evidence(self, text: bytes) -> float:
-        """The summed weight of all matches in the text."""
-        tokens = tokens_of(text)
-        if not (matches := self.matches(tokens)):
+    def matches(self, text: bytes, cleared: set[bytes]) -> dict[str, Match]:
+        """The text's distinct words that match a term and are not known to be harmless.
+
+        `cleared` remembers, from one text to the next, those `runs_of` them that hold no match.
+        Most runs of a text have been met before, and need not be split and matched again.
+        """
+        runs, match = runs_of(text) - cleared, _load_lexicon(self.terms).match
+        words = set(tokens_of(b" ".join(runs))) - self.harmless
+        matches = {word: found for word in words if (found := match(word))}
+        if not matches and len(cleared) < _MAX_CLEARED:
+            cleared.update(run for run in runs if len(run) <= _MAX_CLEARED_BYTES)
+        return matches
+
+    def evidence(self, text: bytes, cleared: set[bytes]) -> float:
+        """The summed weight of all `matches` in the text."""
+        if not (matches := self.matches(text, cleared)):
             return 0.0
-        uses = defaultdict(float)
+        # No context reaches beyond its line.
+        lines = [line for line in text.split(b"\n") if self.matches(line, cleared)]
+        tokens, uses = tokens_of(b"\n".join(lines)), defaultdict(float)
         for at, token in enumerate(tokens):
             if token in matches:
                 uses[token] += abuse_chance(tokens, at)
@@ -109,7 +119,7 @@ def train_toxicity_model(
         .agg(F.max("toxic").alias("toxic"))
     )
     sample, training = rebalanced(sample, training)
-    known = (term.lower() for term in training.known_terms)
+    known = map(lower_case, training.known_terms)
     model = ToxicityModel(tuple(sorted({*known, *learn_terms(sample, training)})))
     model = _with_reliabilities(model, sample)
     return replace(model, curve=_fit_curve(model, sample))
@@ -117,9 +127,10 @@ def train_toxicity_model(
 
 def _with_reliabilities(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Learn which matching words are harmless, and how well the other matches predict the label."""
+    cleared = set()
 
     def hits_of(texts: pa.Array) -> pa.Array:
-        found = (model.matches(tokens_of(text.as_py())).items() for text in texts)
+        found = (model.matches(text.as_py(), cleared).items() for text in texts)
         hits = [[(word, match.term, match.edits) for word, match in items] for items in found]
         return pa.array(hits, pa.list_(_HIT))
 
@@ -172,8 +183,11 @@ def _fit_curve(model: ToxicityModel, sample: DataFrame) -> tuple[float, float]:
 
 
 def _evidence(text: Column, model: ToxicityModel) -> Column:
+    cleared = set()
+
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array([model.evidence(content.as_py() or b"") for content in texts], pa.float64())
+        weights = [model.evidence(content.as_py() or b"", cleared) for content in texts]
+        return pa.array(weights, pa.float64())
 
     return batch_column(weigh, "double", text.cast("binary"))
 

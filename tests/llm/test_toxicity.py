@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.llm.abuse_context import tokens_of
 from stocktide.llm.lexicon import STEM_MARK, FuzzyLexicon, Match, allowed_edits
 from stocktide.llm.term_learning import Training
 from stocktide.llm.toxicity import (
@@ -79,6 +80,17 @@ def test_the_automaton_agrees_with_edit_distances(max_states):
         assert lexicon.match(word) == min(matches, default=None)
 
 
+def test_remembering_harmless_runs_hides_no_match():
+    dice, model, cleared = Random(27), ToxicityModel(INSULTS), set()
+    pieces = [*"  \n\t\xa0\"'“«(:*,", "dunce", "n1twit", "isn't", "du", "nce", "calm"]
+    match = FuzzyLexicon(INSULTS).match
+    for _ in range(5000):
+        text = "".join(dice.choices(pieces, k=dice.randint(0, 10))).encode()
+        expected = {word: match(word) for word in tokens_of(text) if match(word)}
+        assert model.matches(text, cleared) == expected
+    assert b"calm" in cleared
+
+
 def test_context_separates_quotation_from_abuse(spark):
     verdicts = {
         "You are a nitwit.": True,
