@@ -6,7 +6,6 @@ far less than arrays of numbers; `id_array` unpacks them.
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from stocktide.llm.support.workers import as_buffer, batch_column, from_buffer
+from stocktide.llm.support.workers import as_buffer, batch_column, from_buffer, worker_model
 
 TOKEN_ID = np.dtype("<u4")
 MAX_REMEMBERED_CHUNKS = 650_000
@@ -137,7 +136,6 @@ class Vocabulary:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-@lru_cache(maxsize=1)
 def load_vocabulary(definition: str) -> Vocabulary:
-    """The tokenizer with this JSON definition, built once per Python worker."""
-    return Vocabulary(definition)
+    """The tokenizer with this JSON definition, kept from task to task by each Python worker."""
+    return worker_model(Vocabulary, definition)

@@ -1,11 +1,13 @@
 """Running this package's Python code in tasks, over Arrow batches of bounded size."""
 
+import gc
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,13 @@ from stocktide.sources.files import Files
 from stocktide.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
+Model = TypeVar("Model")
 
-SLICE_BYTES = 4 * 1024 * 1024
+# The arrays that work through a slice are many times its size.
+SLICE_BYTES = 1024 * 1024
 
 _supplied_contexts = weakref.WeakSet()
+_held_model = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -52,6 +57,21 @@ def batch_column(function: Callable[..., pa.Array], kind: str, *arguments: Colum
     return F.arrow_udf(function, kind)(*arguments)
 
 
+def worker_model(build: Callable[..., Model], source: Hashable) -> Model:
+    """`build(source)`, kept until this Python worker is asked for another model of any kind.
+
+    Spark reuses its workers from job to job, so models that were kept side by side would add up.
+    """
+    model = _held_model.get((build, source))
+    if model is None:
+        _held_model.clear()
+        # Models hold cycles of references, which only a collection frees.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        model = _held_model[build, source] = build(source)
+    return model
+
+
 def row_values(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows as Python values, converted one at a time."""
     for row in zip(*batch.columns):

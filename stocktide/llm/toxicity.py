@@ -12,7 +12,6 @@ from labelled documents, so any language that the labels cover is covered.
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from stocktide.llm.abuse_context import abuse_chance, lower_case, runs_of, token
 from stocktide.llm.lexicon import STEM_MARK, FuzzyLexicon, Match
 from stocktide.llm.support.sampling import bounded_sample
 from stocktide.llm.support.shuffles import settle
-from stocktide.llm.support.workers import batch_column
+from stocktide.llm.support.workers import batch_column, worker_model
 from stocktide.llm.term_learning import TELLING_USES, Training, learn_terms, rebalanced
 
 THRESHOLD = 0.3
@@ -56,7 +55,7 @@ class ToxicityModel:
         `cleared` remembers, from one text to the next, those `runs_of` them that hold no match.
         Most runs of a text have been met before, and need not be split and matched again.
         """
-        runs, match = runs_of(text) - cleared, _load_lexicon(self.terms).match
+        runs, match = runs_of(text) - cleared, worker_model(FuzzyLexicon, self.terms).match
         words = set(tokens_of(b" ".join(runs))) - self.harmless
         matches = {word: found for word in words if (found := match(word))}
         if not matches and len(cleared) < _MAX_CLEARED:
@@ -152,9 +151,12 @@ def _with_reliabilities(model: ToxicityModel, sample: DataFrame) -> ToxicityMode
         kept = [[hit for hit in row.as_py() if hit["word"] not in harmless] for row in found]
         return pa.array(kept, pa.list_(_HIT))
 
+    # Before a plain `inline` Spark would compute the hits a second time, to skip empty ones, and
+    # start a second Python worker per core for it that then stays in the executor's memory.
     counted = (
         matched.withColumn("hits", batch_column(without_harmless, kind, F.col("hits")))
-        .select("toxic", "clean", (F.size("hits") == 1).alias("is_lone"), F.inline("hits"))
+        .select("toxic", "clean", (F.size("hits") == 1).alias("is_lone"), F.inline_outer("hits"))
+        .where(F.col("term").isNotNull())
         .groupBy("is_lone", "edits", "term")
         .agg(*votes)
     )
@@ -190,6 +192,3 @@ def _evidence(text: Column, model: ToxicityModel) -> Column:
         return pa.array(weights, pa.float64())
 
     return batch_column(weigh, "double", text.cast("binary"))
-
-
-_load_lexicon = lru_cache(maxsize=1)(FuzzyLexicon)

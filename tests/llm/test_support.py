@@ -1,5 +1,6 @@
 """The shared building blocks: chunked encoding, samples, salted joins and components."""
 
+import weakref
 from pathlib import Path
 from random import Random
 
@@ -12,6 +13,7 @@ from stocktide.llm.support import encoding, token_runs, workers
 from stocktide.llm.support.components import component_roots, local_roots
 from stocktide.llm.support.sampling import bounded_sample
 from stocktide.llm.support.shuffles import salted_join
+from stocktide.llm.toxicity import ToxicityModel
 from stocktide.scaling.windows import GROUP_ROWS_SETTING
 from tests.building import keyed, settings, values
 from tests.llm.corpus import ODD_TEXTS, documents, jumbled_texts, library_ids, prose
@@ -27,6 +29,14 @@ def test_chunks_give_the_ids_of_whole_texts_however_little_is_remembered(name, m
         assert found == [encoding.pack_ids(ids) for ids in library_ids(name, texts)]
 
 
+def test_a_worker_keeps_its_vocabulary_only_until_it_needs_another_model():
+    definition = Path(encoding.tokenizer_file("byte_bpe_50k.json")).read_text("utf-8")
+    vocabulary = weakref.ref(encoding.load_vocabulary(definition))
+    assert encoding.load_vocabulary(definition) is vocabulary()
+    assert list(ToxicityModel(("term",)).matches(b"a term", set())) == ["term"]
+    assert vocabulary() is None
+
+
 def test_slices_cover_every_row_once(monkeypatch):
     monkeypatch.setattr(workers, "SLICE_BYTES", 10)
     texts = ["x" * 25, None, "abc", "", "x" * 9, "y"]

@@ -112,6 +112,22 @@ def test_held_out_documents_are_told_apart(learned):
     assert flagged(texts, learned) == [True] * 50 + [False] * 200
 
 
+def test_training_needs_one_python_worker_per_task(spark, monkeypatch, capsys):
+    dice = Random(27)
+    texts = [abusive(dice) for _ in range(30)] + [prose(dice, 40) for _ in range(100)]
+    docs = documents(enumerate(texts))
+    collect, python_steps = type(docs).collect, []
+
+    def watched(rows):
+        rows.explain()
+        python_steps.append(capsys.readouterr().out.count("ArrowEvalPython"))
+        return collect(rows)
+
+    monkeypatch.setattr(type(docs), "collect", watched)
+    train_toxicity_model(docs, labels((n, int(n < 30)) for n in range(len(texts))))
+    assert max(python_steps) == 1
+
+
 def test_mostly_toxic_labels_do_not_make_everyday_words_insults(spark):
     dice = Random(24)
     texts = [abusive(dice) for _ in range(400)] + [prose(dice, 40) for _ in range(100)]
