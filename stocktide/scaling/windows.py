@@ -5,6 +5,7 @@ Ordinary groups take a plain window; oversized ones are sorted into ranges that
 Both ways give the same rows, so a misjudged size can cost time but never change a result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,11 +17,17 @@ from stocktide.sources.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.stocktide.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
+TASK_ROWS_SETTING = "spark.stocktide.rowsPerSortTask"
+DEFAULT_TASK_ROWS = 500_000
 
 # A group at the limit is sampled about this often, which estimates its size to within 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
 # With more oversized groups than this, all groups are treated as oversized.
 _MAX_LISTED_GROUPS = 1000
+# By default Spark streams a shuffle to this many tasks. For more, each sender buffers all its rows,
+# which takes more memory than sorting up to `_MAX_OVERFILL` times the usual rows.
+_STREAMED_TASKS = 200
+_MAX_OVERFILL = 8
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -32,6 +39,26 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def gather(rows: DataFrame, keys: Sequence[str], sorted_rows: int) -> DataFrame:
+    """Bring each group into one task, with enough tasks to sort `sorted_rows` rows in all.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about the memory of a
+    sort. It leaves a stated number of tasks alone, so only small inputs are left to it.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(sorted_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if needed <= 1:
+        return rows.repartition(*keys)
+    if needed <= _STREAMED_TASKS * _MAX_OVERFILL:
+        needed = min(needed, _STREAMED_TASKS)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    if len(keys) == 1:
+        return rows.repartition(tasks, *keys)
+    # Hashing would put every value of the first key, such as an area, into every written file, and
+    # each task that totals those files by it would have to hold the totals of all values.
+    return rows.repartitionByRange(tasks, *keys)
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first rows of each group, numbered by `position`.
 
@@ -43,10 +70,11 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by `keys`, and the condition that holds for rows of its oversized groups."""
+    """A grouping of about `total_rows` by `keys`, and the condition for its oversized groups."""
 
     keys: tuple[str, ...]
     max_rows: int
+    total_rows: int
     is_oversized: Column | None
 
     @classmethod
@@ -59,13 +87,16 @@ class Groups:
         max_rows = max_group_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
         group_hash = _group_hash(keys)
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group_hash).count()
-        large = sizes.where(F.col("count") > max_rows * fraction).take(_MAX_LISTED_GROUPS + 1)
-        if not large:
-            return cls(tuple(keys), max_rows, None)
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        sizes = sample.groupBy(group_hash.alias("group")).count()
+        # All ordinary groups are added up in one row, under null.
+        listed = F.when(F.col("count") > max_rows * fraction, F.col("group"))
+        totals = dict(sizes.groupBy(listed).sum("count").take(_MAX_LISTED_GROUPS + 2))
+        large = [group for group in totals if group is not None]
         if len(large) > _MAX_LISTED_GROUPS:
-            return cls(tuple(keys), max_rows, F.lit(True))
-        return cls(tuple(keys), max_rows, group_hash.isin([row[0] for row in large]))
+            return cls(tuple(keys), max_rows, round(sample.count() / fraction), F.lit(True))
+        is_oversized = group_hash.isin(large) if large else None
+        return cls(tuple(keys), max_rows, round(sum(totals.values()) / fraction), is_oversized)
 
     def apply(self, rows: DataFrame, ordinary: Step, oversized: Step) -> DataFrame:
         """Send each group through the step that suits its size."""
@@ -79,7 +110,7 @@ class Groups:
         """Add columns over a plain window, which is the way for ordinary groups."""
         window = Window.partitionBy("_group", *self.keys).orderBy(*order)
         # Shuffling by the keys alone lets a later aggregation by them stay where it is.
-        gathered = rows.repartition(*self.keys) if self.keys else rows
+        gathered = gather(rows, self.keys, self.total_rows) if self.keys else rows
         hashed = gathered.withColumn("_group", _group_hash(self.keys))
         return hashed.withColumns(columns(window)).drop("_group")
 
