@@ -14,7 +14,7 @@ from stocktide.functions.cells import figure
 from stocktide.functions.measures import SALES, Measure
 from stocktide.functions.periods import has_period, month_index, real_month_index
 from stocktide.scaling.joins import lookup, prefilter
-from stocktide.scaling.windows import Groups
+from stocktide.scaling.windows import Groups, gather
 from stocktide.sources.scratch import materialize
 
 # Header names: the fields that are landed, the field that carries the true period, and the
@@ -150,11 +150,14 @@ def header_drift(payloads: DataFrame) -> DataFrame:
 
 def revisions(payloads: DataFrame) -> DataFrame:
     """The cells that each usable response added, revised or removed since its area's last one."""
+    usable = materialize(response_statuses(payloads).where(F.col("status") == USABLE))
+    # A response is compared at most twice: with the one before it and the one after it.
+    compared_records = 2 * (usable.agg(F.sum("records")).first()[0] or 0)
     # Bodies are shuffled rather than their records, which are several times larger. A comparison
     # then lies in one task, and is never larger than two responses.
-    sides = _delivered_once(payloads).join(_comparison_sides(payloads), "payload_id")
+    sides = _delivered_once(payloads).join(_comparison_sides(usable), "payload_id")
     cells = (
-        _records(sides.repartition("comparison"))
+        _records(gather(sides, ["comparison"], compared_records))
         .withColumnRenamed("time_slot_id", "period")
         .dropna(subset=_CELL)
         .where(has_period(F.col("period")))
@@ -201,9 +204,8 @@ def revision_profile(payloads: DataFrame, measure: Measure = SALES) -> DataFrame
     )
 
 
-def _comparison_sides(payloads: DataFrame) -> DataFrame:
+def _comparison_sides(usable: DataFrame) -> DataFrame:
     """Two rows for each usable response that has a predecessor: one for it, one for that."""
-    usable = materialize(response_statuses(payloads).where(F.col("status") == USABLE))
     pairs = Groups.measure(usable, ["geo_level"]).with_lags(
         usable, ["fetched_at", "payload_id"], {"previous_payload_id": ("payload_id", 1)}
     )
