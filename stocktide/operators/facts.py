@@ -17,7 +17,7 @@ from stocktide.functions.arithmetic import growth
 from stocktide.functions.periods import real_month_index
 from stocktide.operators.staging import stage_observations
 from stocktide.scaling.joins import lookup
-from stocktide.scaling.windows import Groups, first_rows
+from stocktide.scaling.windows import Groups, Sections, first_rows
 from stocktide.sources.scratch import materialize
 
 SERIES_KEY = ("geo_level", "category_code", "data_type_code", "seasonally_adj")
@@ -30,13 +30,18 @@ MIXED_VARIANTS_KEY = ("geo_level", "category_code", "data_type_code")
 GROWTH_STEPS = {"month_over_month_pct": 1, "year_over_year_pct": 12}
 
 
-def fact_sales(raw: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
+def fact_sales(
+    raw: DataFrame, series_key: Sequence[str] = SERIES_KEY, sections: Sections = None
+) -> DataFrame:
     """Growth against the rows one and twelve places earlier in the same series.
 
     Further columns in `series_key`, such as a store or a brand, are carried into the result.
+    `sections` adds columns made from the series key alone. They lead the sort that finds the
+    growth, so that a write partitioned by them need not sort the rows again.
     """
     staged, series = _staged(raw, series_key), Groups.measure(raw, series_key)
-    return _as_fact(_with_earlier_rows(staged, series, ["sales_millions"]), series_key)
+    based = _with_earlier_rows(staged, series, ["sales_millions"], sections)
+    return _as_fact(based, series_key, sections)
 
 
 def fact_sales_by_calendar(raw: DataFrame, series_key: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -129,7 +134,9 @@ def _with_month_index(staged: DataFrame) -> DataFrame:
     return staged.withColumn("month_index", real_month_index(F.col("period")))
 
 
-def _with_earlier_rows(staged: DataFrame, series: Groups, columns: Sequence[str]) -> DataFrame:
+def _with_earlier_rows(
+    staged: DataFrame, series: Groups, columns: Sequence[str], sections: Sections = None
+) -> DataFrame:
     """Rows that tie in this order are interchangeable, so the input's order does not matter."""
     order = [
         F.asc_nulls_last(column)
@@ -141,10 +148,10 @@ def _with_earlier_rows(staged: DataFrame, series: Groups, columns: Sequence[str]
         for column in columns
         for step in GROWTH_STEPS.values()
     }
-    return series.with_lags(staged, order, lags)
+    return series.with_lags(staged, order, lags, sections)
 
 
-def _as_fact(based: DataFrame, series_key: Sequence[str]) -> DataFrame:
+def _as_fact(based: DataFrame, series_key: Sequence[str], sections: Sections = None) -> DataFrame:
     return based.select(
         "period",
         "category_code",
@@ -154,4 +161,5 @@ def _as_fact(based: DataFrame, series_key: Sequence[str]) -> DataFrame:
         *_extra_keys(series_key),
         "sales_millions",
         *(_growth(step).alias(name) for name, step in GROWTH_STEPS.items()),
+        *(sections or ()),
     )

@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators import dimensions
+from stocktide.operators import dimensions, facts
 from stocktide.operators.checks import ModelChecks, value_counts
-from stocktide.operators.facts import fact_sales
 from stocktide.operators.staging import stage_observations
 from stocktide.plans.landing import FeedLoad, reload_areas
 from stocktide.scaling.threads import side_by_side
@@ -22,7 +21,7 @@ from stocktide.sources.tables import (
     RAW_OBSERVATIONS,
     Table,
 )
-from stocktide.sources.warehouse import Draft, Release, Warehouse
+from stocktide.sources.warehouse import Draft, Release, Warehouse, partition_columns
 
 STAGING_VIEW = "staging"
 
@@ -52,6 +51,11 @@ def publish_staging_view(staged: DataFrame) -> DataFrame:
     return staged
 
 
+def fact_sales(raw: DataFrame) -> DataFrame:
+    """The fact in the order of its stored partitions, so that one sort also serves the write."""
+    return facts.fact_sales(raw, sections=partition_columns(FACT_SALES))
+
+
 def build_marts(
     warehouse: Warehouse, areas: DataFrame | None = None, strict_periods: bool = True
 ) -> None:

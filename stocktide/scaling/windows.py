@@ -32,6 +32,7 @@ _MAX_OVERFILL = 8
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+Sections = dict[str, Column] | None
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -106,18 +107,30 @@ class Groups:
             oversized(rows.where(self.is_oversized))
         )
 
-    def with_window(self, rows: DataFrame, order: Order, columns: WindowColumns) -> DataFrame:
-        """Add columns over a plain window, which is the way for ordinary groups."""
-        window = Window.partitionBy("_group", *self.keys).orderBy(*order)
+    def with_window(
+        self, rows: DataFrame, order: Order, columns: WindowColumns, sections: Sections = None
+    ) -> DataFrame:
+        """Add columns over a plain window, which is the way for ordinary groups.
+
+        `sections` are further columns, made from the keys alone, that lead each task's sort.
+        """
+        leading = {**(sections or {}), "_group": _group_hash(self.keys)}
+        window = Window.partitionBy(*leading, *self.keys).orderBy(*order)
         # Shuffling by the keys alone lets a later aggregation by them stay where it is.
         gathered = gather(rows, self.keys, self.total_rows) if self.keys else rows
-        hashed = gathered.withColumn("_group", _group_hash(self.keys))
-        return hashed.withColumns(columns(window)).drop("_group")
+        return gathered.withColumns(leading).withColumns(columns(window)).drop("_group")
 
     def with_lags(
-        self, rows: DataFrame, order: Order, lags: Mapping[str, tuple[str, int]]
+        self,
+        rows: DataFrame,
+        order: Order,
+        lags: Mapping[str, tuple[str, int]],
+        sections: Sections = None,
     ) -> DataFrame:
-        """Add a column for each `name: (column, offset)`: the value that many rows earlier."""
+        """Add a column for each `name: (column, offset)`: the value that many rows earlier.
+
+        See `with_window` for `sections`. Oversized groups get their columns but not their order.
+        """
 
         def lagged(window: WindowSpec) -> dict[str, Column]:
             return {name: F.lag(*lag).over(window) for name, lag in lags.items()}
@@ -135,9 +148,12 @@ class Groups:
                 .withColumns(lagged(Window.partitionBy("_block", *self.keys).orderBy("_row")))
                 .where(F.col("_block") == own_block)
                 .select(*part.columns, *lags)
+                .withColumns(sections or {})
             )
 
-        return self.apply(rows, lambda part: self.with_window(part, order, lagged), oversized)
+        return self.apply(
+            rows, lambda part: self.with_window(part, order, lagged, sections), oversized
+        )
 
     def with_running_sums(
         self, rows: DataFrame, order: Order, amounts: Mapping[str, Column]

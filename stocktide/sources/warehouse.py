@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,14 @@ class ConcurrentPublishError(RuntimeError):
     """Another job published while this one was writing. Nothing changed; run this one again."""
 
 
+def partition_columns(table: Table) -> dict[str, Column]:
+    """The column by which the table's files are partitioned, if any.
+
+    Rows that already hold it, and are sorted by it, are written without being sorted again.
+    """
+    return {table.partition.name: F.expr(table.partition.sql)} if table.partition else {}
+
+
 class Release:
     """All tables as they stood at one moment. Later jobs do not affect it."""
 
@@ -118,9 +126,10 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
-        schema = StructType.fromDDL(table.schema)
-        by = {table.partition.name: F.expr(table.partition.sql)} if table.partition else {}
-        rows.select(*schema.names).to(schema).withColumns(by).write.partitionBy(*by).parquet(folder)
+        schema, by = StructType.fromDDL(table.stored_schema), partition_columns(table)
+        missing = {name: column for name, column in by.items() if name not in rows.columns}
+        stored = rows.withColumns(missing).select(*schema.names).to(schema)
+        stored.write.partitionBy(*by).parquet(folder)
         return folder
 
     def _merge_recent_folders(self, table: Table) -> None:
