@@ -10,10 +10,13 @@ from stocktide.functions.measures import SALES
 from stocktide.operators import kpis, slices
 from stocktide.operators.requests import export_requests
 from stocktide.plans.marts import publish_staging_view, staging
+from stocktide.scaling.joins import fits_broadcast, prefilter
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import DIM_CATEGORY, DIM_DATE, FACT_SALES, WAREHOUSE_TABLES
 from stocktide.sources.warehouse import Release
 
+_TOTALS_KEY = (*kpis.PER_AREA, "category_code", "year")
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -45,11 +48,12 @@ def dashboard(
         shown = slices.resolve_categories(shown, categories)
     dates = release.read(DIM_DATE).where(F.col("year").between(year_min, year_max))
     sliced = slices.star_slice(fact, dates, shown)
-    totals = kpis.month_totals(sliced, [*kpis.PER_AREA, "category_code", "year"])
     if categories is None:
         selected = slices.default_series(release.read(FACT_SALES))
+        totals = _selected_totals(sliced, selected)
         sliced = sliced.join(selected, selected.columns, "left_semi")
-        totals = totals.join(selected, selected.columns, "left_semi")
+    else:
+        totals = kpis.month_totals(sliced, _TOTALS_KEY)
     totals = materialize(totals)
     return Dashboard(
         headlines=kpis.headline_figures(totals),
@@ -75,3 +79,15 @@ def run_sql(
         release.read(table).createOrReplaceTempView(table.name)
     publish_staging_view(staging(release))
     return release.spark.sql(sql, args=dict(parameters or {}))
+
+
+def _selected_totals(sliced: DataFrame, selected: DataFrame) -> DataFrame:
+    """The monthly totals of the selected series.
+
+    Totals are nearly as many as rows, so other series are dropped before a task has to hold theirs.
+    """
+    if fits_broadcast(selected):
+        kept = sliced.join(F.broadcast(selected), selected.columns, "left_semi")
+        return kpis.month_totals(kept, _TOTALS_KEY)
+    likely = kpis.month_totals(prefilter(sliced, selected), _TOTALS_KEY)
+    return likely.join(selected, selected.columns, "left_semi")
