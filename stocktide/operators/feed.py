@@ -14,7 +14,7 @@ from stocktide.functions.cells import figure
 from stocktide.functions.measures import SALES, Measure
 from stocktide.functions.periods import has_period, month_index, real_month_index
 from stocktide.scaling.joins import lookup, prefilter
-from stocktide.scaling.windows import Groups, gather
+from stocktide.scaling.windows import Groups, gather, merge_bulky_rows
 from stocktide.sources.scratch import materialize
 
 # Header names: the fields that are landed, the field that carries the true period, and the
@@ -121,8 +121,10 @@ def decode_records(payloads: DataFrame) -> DataFrame:
 
 def snapshot_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The records of the chosen responses, shaped like raw observations. No other is decoded."""
-    likely = prefilter(payloads, snapshots.select("payload_id"))
-    chosen = _delivered_once(likely).join(snapshots, "payload_id", "left_semi")
+    likely = prefilter(payloads.where(_succeeded()), snapshots.select("payload_id"))
+    records = snapshots.agg(F.sum("records")).first()[0] or 0
+    once = merge_bulky_rows(likely, "payload_id", _delivered_once, records)
+    chosen = once.join(snapshots, "payload_id", "left_semi")
     return _records(chosen).select(*RECORD_FIELDS, "geo_level")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stocktide.scaling.joins import lookup
+from stocktide.scaling.joins import broadcast_if_small, lookup
 from stocktide.sources.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.stocktide.maxGroupRows"
@@ -28,6 +28,8 @@ _MAX_LISTED_GROUPS = 1000
 # which takes more memory than sorting up to `_MAX_OVERFILL` times the usual rows.
 _STREAMED_TASKS = 200
 _MAX_OVERFILL = 8
+# More bulky rows of one key than this are merged where they are read, before they meet in one task.
+_MAX_BULKY_ROWS = 32
 
 Order = Sequence[Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -46,13 +48,9 @@ def gather(rows: DataFrame, keys: Sequence[str], sorted_rows: int) -> DataFrame:
     Adaptive execution sizes tasks by compressed bytes, which say little about the memory of a
     sort. It leaves a stated number of tasks alone, so only small inputs are left to it.
     """
-    spark = rows.sparkSession
-    needed = math.ceil(sorted_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    if needed <= 1:
+    tasks = _sort_tasks(rows.sparkSession, sorted_rows)
+    if not tasks:
         return rows.repartition(*keys)
-    if needed <= _STREAMED_TASKS * _MAX_OVERFILL:
-        needed = min(needed, _STREAMED_TASKS)
-    tasks = max(needed, spark.sparkContext.defaultParallelism)
     if len(keys) == 1:
         return rows.repartition(tasks, *keys)
     # Hashing would put every value of the first key, such as an area, into every written file, and
@@ -60,6 +58,24 @@ def gather(rows: DataFrame, keys: Sequence[str], sorted_rows: int) -> DataFrame:
     return rows.repartitionByRange(tasks, *keys)
 
 
+def merge_bulky_rows(rows: DataFrame, key: str, merge: Step, sorted_rows: int) -> DataFrame:
+    """Keep one row per key with `merge`, for rows that weigh as much as `sorted_rows` small ones.
+
+    Spark merges texts by sorting them, first in the tasks that read them, and those are sized by
+    compressed bytes. The rows are therefore gathered unmerged, except under a crowded key, whose
+    rows pass through `merge` twice.
+    """
+    if not _sort_tasks(rows.sparkSession, sorted_rows):
+        return merge(rows)
+    sizes = rows.groupBy(key).count()
+    crowded = materialize(sizes.where(F.col("count") > _MAX_BULKY_ROWS).select(key).toDF("_key"))
+    if not crowded.isEmpty():
+        listed, is_listed = broadcast_if_small(crowded), F.col(key).eqNullSafe(F.col("_key"))
+        merged = merge(rows.join(listed, is_listed, "left_semi"))
+        rows = rows.join(listed, is_listed, "left_anti").unionByName(merged)
+    return merge(gather(rows, [key], sorted_rows))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first rows of each group, numbered by `position`.
 
@@ -200,6 +216,16 @@ class Groups:
         return lookup(ranged, materialize(subtotals.withColumns(earlier)), [*self.keys, "_range"])
 
 
+def _sort_tasks(spark: SparkSession, sorted_rows: int) -> int | None:
+    """The number of tasks that should sort so many rows, or None if one task could."""
+    needed = math.ceil(sorted_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if needed <= 1:
+        return None
+    if needed <= _STREAMED_TASKS * _MAX_OVERFILL:
+        needed = min(needed, _STREAMED_TASKS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     """One number per group, by which rows sort much faster than by several texts.
 
