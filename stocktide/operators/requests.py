@@ -74,7 +74,15 @@ def export_requests(
         F.explode("category_codes").alias("category_code"),
     )
     matched = fan_out(wanted, sales, SERIES, F.col("request_id")).where(_in_asked_years())
-    return in_display_order(matched.select("request_id", *SLICE_COLUMNS), by="request_id")
+    exported = matched.select("request_id", *SLICE_COLUMNS)
+    return in_display_order(exported, by="request_id", row_count=_most_matches(wanted, sales))
+
+
+def _most_matches(wanted: DataFrame, sales: DataFrame) -> int:
+    """How many rows the wanted series would give if every request asked for all years."""
+    askers = wanted.groupBy(*SERIES).agg(F.count("*").alias("askers"))
+    sizes = sales.groupBy(*SERIES).count().join(askers, list(SERIES))
+    return sizes.agg(F.sum(F.col("askers") * F.col("count"))).first()[0] or 0
 
 
 def _in_asked_years() -> Column:

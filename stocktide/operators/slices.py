@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.labels import CATEGORY_NAMES, category_name
 from stocktide.functions.measures import SALES
 from stocktide.functions.periods import calendar_columns, period_year
+from stocktide.scaling.windows import sort_rows
 from stocktide.sources.scratch import materialize
 
 # The dashboard's default categories and years.
@@ -92,13 +93,14 @@ def star_slice(fact: DataFrame, dates: DataFrame, categories: DataFrame) -> Data
     return _as_slice(joined, keep=["category_code"])
 
 
-def in_display_order(sliced: DataFrame, by: str = "geo_level") -> DataFrame:
+def in_display_order(sliced: DataFrame, by: str = "geo_level", row_count: int = 0) -> DataFrame:
     """The rows of each value of `by`, by period and then category name.
 
     The figures come last in the order, so that a sort can split a much-corrected cell over tasks.
+    An estimated `row_count` sizes those tasks by rows instead of by compressed bytes.
     """
     figures = [name for name in SLICE_COLUMNS[-3:] if name in sliced.columns]
-    return sliced.orderBy(by, "period", "category_name", *figures)
+    return sort_rows(sliced, [by, "period", "category_name", *figures], row_count)
 
 
 def category_list(categories: DataFrame) -> DataFrame:

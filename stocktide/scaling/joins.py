@@ -12,6 +12,8 @@ DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _BYTES_PER_ROW = 32
 _ASKERS_PER_TASK = 1000
+# A hash table cannot spill, so with more askers than this per shuffle partition a join sorts.
+_MAX_HASHED_ASKERS = 500_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -62,10 +64,15 @@ def fan_out(askers: DataFrame, rows: DataFrame, keys: Sequence[str], spread: Col
     """Give each asker all rows of its keys, dealing the askers of a popular key out by `spread`.
 
     Adaptive execution goes by a join's input, so it overlooks a key that is large only as output.
+    Each task keeps its askers in a hash table, past which the rows stream without being sorted.
     """
     needed = F.ceil(F.count("*") / _ASKERS_PER_TASK).alias("_salts")
-    salts, count = materialize(askers.groupBy(*keys).agg(needed)), F.col("_salts")
+    sizes = materialize(askers.groupBy(*keys).agg(needed, F.count("*").alias("_askers")))
+    salts, count = sizes.drop("_askers"), F.col("_salts")
     dealt = askers.join(salts, list(keys)).withColumn("_salt", F.pmod(F.xxhash64(spread), count))
+    partitions = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if (sizes.agg(F.sum("_askers")).first()[0] or 0) <= partitions * _MAX_HASHED_ASKERS:
+        dealt = dealt.hint("shuffle_hash")
     each_salt = F.explode(F.sequence(F.lit(0), count - 1))
     copied = rows.join(salts, list(keys)).withColumn("_salt", each_salt)
     return dealt.join(copied, [*keys, "_salts", "_salt"]).drop("_salts", "_salt")

@@ -58,6 +58,13 @@ def gather(rows: DataFrame, keys: Sequence[str], sorted_rows: int) -> DataFrame:
     return rows.repartitionByRange(tasks, *keys)
 
 
+def sort_rows(rows: DataFrame, order: Order, sorted_rows: int) -> DataFrame:
+    """Sort all rows, about `sorted_rows` in number, in as many tasks as `gather` would take."""
+    if tasks := _sort_tasks(rows.sparkSession, sorted_rows):
+        rows = rows.repartitionByRange(tasks, *order)
+    return rows.orderBy(*order)
+
+
 def merge_bulky_rows(rows: DataFrame, key: str, merge: Step, sorted_rows: int) -> DataFrame:
     """Keep one row per key with `merge`, for rows that weigh as much as `sorted_rows` small ones.
 
