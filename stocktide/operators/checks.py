@@ -84,23 +84,14 @@ def value_counts(
     """All that the tests need of the models, from one scan each: rows by `column_name` and `value`.
 
     Where only nulls are tested, all other values count as ''. Counts add up, so they can be kept
-    for the parts of a table, named by `by`, and be renewed part by part.
+    for the parts of a table, named by `by`, and be renewed part by part. Models that are given the
+    very same DataFrame share its scan.
     """
-    counts = []
+    columns_of = {}
     for model, rows in models.items():
-        if columns := _tested_columns(model, declared):
-            values = [_tested_value(*column) for column in columns.items()]
-            if any(columns.values()):
-                counted = rows.select(*by, *values, F.lit(1).alias("count"))
-            else:
-                # Patterns of nulls are few, so the rows are merged before they are multiplied.
-                counted = rows.groupBy(*by, *values).count()
-            counts.append(
-                counted.unpivot([*by, "count"], list(columns), "column_name", "value")
-                .groupBy(*by, "column_name", "value")
-                .agg(F.sum("count").alias("row_count"))
-                .withColumn("model", F.lit(model))
-            )
+        for name, is_compared in _tested_columns(model, declared).items():
+            columns_of.setdefault(rows, []).append((model, name, is_compared))
+    counts = [_count_values(rows, columns, by) for rows, columns in columns_of.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -168,6 +159,27 @@ def _tested_columns(model: str, declared: Sequence[ModelChecks]) -> dict[str, bo
     return columns
 
 
+def _count_values(
+    rows: DataFrame, columns: Sequence[tuple[str, str, bool]], by: Sequence[str]
+) -> DataFrame:
+    """`value_counts` for each model, column name and whether its values are compared."""
+    models, names, compared = map(list, zip(*columns, strict=True))
+    values = {str(n): _tested_value(name, compared[n]) for n, name in enumerate(names)}
+    tested = rows.select(*by, *(value.alias(number) for number, value in values.items()))
+    if any(compared):
+        counted = tested.withColumn("count", F.lit(1))
+    else:
+        # Patterns of nulls are few, so the rows are merged before they are multiplied.
+        counted = tested.groupBy(*by, *values).count()
+    number = F.col("number").cast("int")
+    model, name = F.lit(models)[number].alias("model"), F.lit(names)[number].alias("column_name")
+    return (
+        counted.unpivot([*by, "count"], list(values), "number", "value")
+        .groupBy(*by, "number", "value")
+        .agg(F.sum("count").alias("row_count"))
+        .select(*by, name, "value", "row_count", model)
+    )
+
+
 def _tested_value(name: str, is_compared: bool) -> Column:
-    value = F.col(name).cast("string") if is_compared else F.when(F.isnotnull(name), "")
-    return value.alias(name)
+    return F.col(name).cast("string") if is_compared else F.when(F.isnotnull(name), "")

@@ -6,6 +6,7 @@ The broken responses and pages are made up for the tests.
 import pytest
 from pyspark.errors import PySparkException
 
+from stocktide.operators.checks import value_counts
 from stocktide.operators.slices import Selection
 from stocktide.plans import buying, landing, marts, monthly, pages
 from stocktide.sources.tables import (
@@ -19,6 +20,7 @@ from stocktide.sources.tables import (
     HTML_PAGES,
     INVENTORY_PLAN,
     KNOWLEDGE_INDEX,
+    MART_COUNTS,
     PAGE_HISTORY,
     PAYLOADS,
     QUALITY_REPORT,
@@ -29,8 +31,10 @@ from stocktide.sources.tables import (
     TARGETS,
     WIKI_PAGES,
 )
+from stocktide.sources.warehouse import Draft
 from tests.building import (
     HEADER,
+    cell,
     fetch,
     frame,
     keyed,
@@ -141,6 +145,36 @@ def test_a_refresh_equals_a_rebuild_but_writes_only_the_new_areas(warehouse):
         assert_same_rows(merged.read(table), warehouse.read(table))
 
 
+def test_one_scan_of_the_written_fact_gives_the_counts_of_staging_too(warehouse, monkeypatch):
+    # The incomplete and malformed cells are made up for the test.
+    odd = [cell(1), cell(1), cell("z", category_code=None), cell("", ""), cell(2, None), cell(None)]
+    reloaded = [cell(3, geo_level="east"), cell(4, geo_level="west")]
+    with warehouse.publish() as draft:
+        draft.replace(RAW_OBSERVATIONS, frame(RAW_OBSERVATIONS, odd + reloaded))
+    scans, write = [], Draft._write
+
+    def watched(draft, table, rows):
+        if table == MART_COUNTS:
+            rows.collect()
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            scans.append(plan.partition("Initial Plan")[0].count("FileScan"))
+        return write(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "_write", watched)
+    marts.build_marts(warehouse, strict_periods=False)
+    fetched = responses(snapshot(1, "east", [5, "z"], None), snapshot(2, "west", ["(S)"]))
+    marts.refresh_marts(warehouse, fetched, strict_periods=False)
+    release = warehouse.current()
+    models = {
+        FACT_SALES.name: release.read(FACT_SALES),
+        marts.STAGING_VIEW: marts.staging(release).withColumnRenamed("geo_level", "region_code"),
+    }
+    stored = release.read(MART_COUNTS)
+    counted = value_counts(models, marts.MART_CHECKS, by=MART_COUNTS.key)
+    assert_same_rows(stored, counted.select(*stored.columns))
+    assert scans == [1, 1]
+
+
 def test_an_area_whose_new_snapshot_is_all_suppressed_leaves_the_marts(warehouse):
     first = responses(snapshot(1, "US", [1]), snapshot(2, "east", [2], "722"))
     marts.refresh_marts(warehouse, first)
