Keep cells that occur once out of the shuffles of check_unique_grain

Symptom: check_unique_grain shuffled 399 MB to find the repeats in 42 MB of observations.
Evidence: Every cell crossed the network twice: 96 MB as a hash to be counted, and 265 MB as a whole row for a join that kept 3% of them.
Fix: A series' year is counted in one row, and cells that are not repeated are dropped in the scan, by a broadcast filter of bounded size. The final grouping still compares the keys exactly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 696 -> 497 s, shuffle 4.38 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.82 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 570 -> 239 MB; at 6 GB of input CPU 2692 -> 1751 s, shuffle 26.32 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.90 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 813 -> 687 s, shuffle 5.25 -> 2.86 GB, spill 0.00 -> 0.14 GB, read 0.86 -> 0.92 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 705 -> 1049 MB.

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.literals import constant
+from stocktide.functions.periods import MONTHS, period_month
 from stocktide.operators.facts import SERIES_KEY
+from stocktide.scaling.joins import prefilter
 from stocktide.sources.scratch import materialize
 
 _TEST_FIELDS = "model string, column_name string, check_name string, parent string"
@@ -43,13 +45,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> Data
 
 def repeated_cells(staged: DataFrame) -> DataFrame:
     """The cells staged more than once. More than one of `distinct_values` means a conflict."""
-    cell = [*SERIES_KEY, "period"]
     # Counting hashes first leaves only the few repeated cells for the costly distinct counts.
-    hashed = staged.withColumn("cell_hash", F.xxhash64(*cell))
-    suspects = materialize(repeated_keys(hashed, ["cell_hash"]).select("cell_hash"))
+    dated = _with_year_hash_and_month(staged)
+    cell_hash = F.xxhash64("year_hash", "month").alias("cell_hash")
+    suspects = materialize(_repeated_months(dated).select(cell_hash))
+    likely = prefilter(dated.select("*", cell_hash), suspects)
     return repeated_keys(
-        hashed.join(suspects, "cell_hash", "left_semi"),
-        cell,
+        likely.join(suspects, "cell_hash", "left_semi"),
+        [*SERIES_KEY, "period"],
         F.count_distinct("_loaded_at").alias("loads"),
         F.count_distinct("sales_millions").alias("distinct_values"),
         F.min("sales_millions").alias("min_sales"),
@@ -136,6 +139,23 @@ def reconcile_counts(check_name: str, expected: DataFrame, actual: DataFrame) ->
     )
 
 
+def _with_year_hash_and_month(staged: DataFrame) -> DataFrame:
+    """Hash each row's series and year. A stray period is the first month of a year of its own."""
+    period, month = F.col("period"), F.col("month")
+    in_year = month.between(1, 12)
+    year = F.when(in_year, F.substring(period, 1, 4)).otherwise(period)
+    return staged.withColumn("month", period_month(period)).withColumns(
+        {"year_hash": F.xxhash64(*SERIES_KEY, year), "month": F.when(in_year, month).otherwise(1)}
+    )
+
+
+def _repeated_months(dated: DataFrame) -> DataFrame:
+    """Each `year_hash` and `month` with several rows. A year's counts are shuffled as one row."""
+    repeated = [F.when(F.count_if(F.col("month") == month) > 1, month) for month in MONTHS]
+    years = dated.groupBy("year_hash").agg(F.array(*repeated).alias("months"))
+    return years.select("year_hash", F.explode("months").alias("month")).dropna()
+
+
 def _listed_tests(declared: Sequence[ModelChecks]) -> list[dict[str, str | None]]:
     return [
         {"model": checks.model, "column_name": column, "check_name": name, "parent": parent}

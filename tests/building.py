@@ -116,6 +116,22 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
 
 
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Compute the rows, and give the columns and the number of rows of each shuffle on the way."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(node.schema().fieldNames()), written))
+        children = node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

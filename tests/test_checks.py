@@ -8,6 +8,8 @@ from stocktide.operators.staging import stage_observations
 from stocktide.plans import quality
 from stocktide.plans.landing import load_feed
 from stocktide.plans.marts import MART_CHECKS, REQUIRED_COLUMNS, build_marts
+from stocktide.scaling.joins import BROADCAST_BYTES_SETTING
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import (
     DIM_DATE,
     FACT_SALES,
@@ -16,7 +18,7 @@ from stocktide.sources.tables import (
     QUALITY_REPORT,
     RAW_OBSERVATIONS,
 )
-from tests.building import cell, day, frame, keyed, snapshot, values
+from tests.building import cell, day, frame, keyed, months, settings, shuffles, snapshot, values
 
 
 @pytest.fixture
@@ -84,3 +86,32 @@ def test_repeats_are_told_from_conflicts(spark):
         "2024-01": (2, 1, 1, 12.0),
         "2024-02": (3, 2, 2, 3.0),
     }
+
+
+def test_stray_periods_repeat_only_themselves_and_null_keys_never(spark):
+    # The malformed periods are made up for the test.
+    periods = ["", "2024", "2024-00", "2024-01", "2024-1", "2024-13", "2024-Q1", "2024/01"]
+    once = [cell(1, period, geo_level="east") for period in periods]
+    twice = [cell("z", period) for period in periods] + [cell(1, category_code=None), cell(1, None)]
+    found = checks.repeated_cells(stage_observations(frame(OBSERVATIONS, once + twice * 2)))
+    assert values(found, "geo_level", "period", "row_count", "distinct_values", "min_sales") == [
+        ("US", period, 2, 0, None) for period in periods
+    ]
+
+
+@pytest.mark.parametrize("limit", ["100000", "64"])
+def test_cells_that_occur_once_are_not_shuffled_one_by_one(spark, monkeypatch, limit):
+    rows = [row for area in range(100) for row in months(range(1, 25), geo_level=f"M{area}")]
+    staged, shuffled = stage_observations(frame(OBSERVATIONS, rows + rows[:5])), []
+
+    def watched(suspects):
+        shuffled.extend(shuffles(suspects))
+        return materialize(suspects)
+
+    monkeypatch.setattr(checks, "materialize", watched)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: limit}
+    with settings(spark, limits):
+        found = checks.repeated_cells(staged)
+        shuffled.extend(shuffles(found))
+        assert [row.row_count for row in found.collect()] == [2] * 5
+    assert 0 < sum(count for _, count in shuffled) < len(rows) / 3
