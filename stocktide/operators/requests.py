Shuffle less with the monthly totals of dashboard_request_batch

Symptom: dashboard_request_batch shuffled 194 MB for 43 MB of input.
Evidence: 82 MB were monthly totals and partial summaries that each carried their setting's area, category list and years. All totals also met the list of every asked series, which takes a further shuffle once it is too long to broadcast.
Fix: Distinct settings are numbered once, totals carry only that number, and a setting's months are summarised in one place. Totals are joined only to the short list of popular series before they meet their settings.
Effect: at 1 GB of input CPU 583 -> 532 s, shuffle 2.32 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 2234 -> 1912 s, shuffle 17.16 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.83 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 521 -> 520 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -14,6 +14,7 @@ from stocktide.operators.slices import (
     in_display_order,
 )
 from stocktide.scaling.joins import fan_out, lookup, prefilter
+from stocktide.sources.scratch import materialize
 
 _SETTING = ("geo_level", "category_codes", "year_min", "year_max")
 
@@ -40,17 +41,17 @@ def answer_requests(
     """
     asked = normalize_requests(requests, defaults)
     settings = asked.select(*_SETTING).distinct()
-    wanted = settings.withColumn("category_code", F.explode("category_codes"))
-    sales = prefilter(staged.where(SALES.matches()), wanted.select(*SERIES).distinct())
-    dated = sales.withColumns(calendar_columns(F.col("period"), strict=False))
-    totals = kpis.month_totals(dated, [*SERIES, "year"])
-    matched = fan_out(wanted, totals, SERIES, F.struct(*_SETTING)).where(_in_asked_years())
+    # The numbers are written out, because a recomputed task could number its rows differently.
+    numbered = materialize(settings.withColumn("setting_id", F.monotonically_increasing_id()))
+    identified = lookup(asked, numbered, _SETTING).select(
+        "request_id", "setting_id", F.size("category_codes").alias("categories")
+    )
     status = (
-        F.when(F.size("category_codes") == 0, "no_categories")
+        F.when(F.col("categories") == 0, "no_categories")
         .when(F.col("row_count").isNull(), "no_data")
         .otherwise("ok")
     )
-    return lookup(asked, kpis.headline_figures(matched, _SETTING), _SETTING).select(
+    return lookup(identified, _setting_figures(numbered, staged), ["setting_id"]).select(
         "request_id",
         status.alias("status"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
@@ -78,6 +79,20 @@ def export_requests(
     return in_display_order(exported, by="request_id", row_count=_most_matches(wanted, sales))
 
 
+def _setting_figures(settings: DataFrame, staged: DataFrame) -> DataFrame:
+    """The headline figures by `setting_id`, which is all of a setting that its totals carry."""
+    wanted = settings.withColumn("category_code", F.explode("category_codes"))
+    sales = prefilter(staged.where(SALES.matches()), wanted.select(*SERIES).distinct())
+    dated = sales.withColumns(calendar_columns(F.col("period"), strict=False))
+    totals = kpis.month_totals(dated, [*SERIES, "year"])
+    matched = fan_out(wanted, totals, SERIES, F.col("setting_id"), prefiltered=True)
+    monthly = kpis.roll_up(matched.where(_in_asked_years()), ["setting_id"])
+    # A setting has one row per month by now, and those weigh less than their partial summaries.
+    # A stated number of tasks keeps these narrow rows from being merged into a few large sorts.
+    tasks = int(settings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return kpis.headline_figures(monthly.repartition(tasks, "setting_id"), ["setting_id"])
+
+
 def _most_matches(wanted: DataFrame, sales: DataFrame) -> int:
     """How many rows the wanted series would give if every request asked for all years."""
     askers = wanted.groupBy(*SERIES).agg(F.count("*").alias("askers"))

@@ -60,21 +60,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*packed)
 
 
-def fan_out(askers: DataFrame, rows: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+def fan_out(
+    askers: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: Column,
+    prefiltered: bool = False,
+) -> DataFrame:
     """Give each asker all rows of its keys, dealing the askers of a popular key out by `spread`.
 
     Adaptive execution goes by a join's input, so it overlooks a key that is large only as output.
     Each task keeps its askers in a hash table, past which the rows stream without being sorted.
+
+    The rows first meet the list of all asked keys, which drops the others but takes a shuffle once
+    it is long. Rows that are `prefiltered` meet only the far shorter list of popular keys.
     """
     needed = F.ceil(F.count("*") / _ASKERS_PER_TASK).alias("_salts")
     sizes = materialize(askers.groupBy(*keys).agg(needed, F.count("*").alias("_askers")))
     salts, count = sizes.drop("_askers"), F.col("_salts")
-    dealt = askers.join(salts, list(keys)).withColumn("_salt", F.pmod(F.xxhash64(spread), count))
+    if prefiltered:
+        salts = materialize(salts.where(count > 1))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if prefiltered:
+            return side.join(salts, list(keys), "left").fillna({"_salts": 1})
+        return side.join(salts, list(keys))
+
+    dealt = with_salts(askers).withColumn("_salt", F.pmod(F.xxhash64(spread), count))
     partitions = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if (sizes.agg(F.sum("_askers")).first()[0] or 0) <= partitions * _MAX_HASHED_ASKERS:
         dealt = dealt.hint("shuffle_hash")
     each_salt = F.explode(F.sequence(F.lit(0), count - 1))
-    copied = rows.join(salts, list(keys)).withColumn("_salt", each_salt)
+    copied = with_salts(rows).withColumn("_salt", each_salt)
     return dealt.join(copied, [*keys, "_salts", "_salt"]).drop("_salts", "_salt")
 
 

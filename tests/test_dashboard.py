@@ -12,9 +12,10 @@ from stocktide.operators.staging import stage_observations
 from stocktide.plans.dashboard import dashboard, run_sql
 from stocktide.plans.marts import build_marts
 from stocktide.queries.dashboard import sales_slice
+from stocktide.scaling import joins
 from stocktide.sources.tables import OBSERVATIONS, RAW_OBSERVATIONS, REQUESTS, Table
 from stocktide.sources.warehouse import Warehouse
-from tests.building import HOLIDAY_YEAR, cell, frame, keyed, months, values
+from tests.building import HOLIDAY_YEAR, cell, frame, keyed, months, settings, shuffles, values
 from tests.comparing import assert_same_rows
 
 TWO_YEARS = HOLIDAY_YEAR + [1.5 * value for value in HOLIDAY_YEAR]
@@ -162,6 +163,42 @@ def test_every_request_gets_figures_or_a_reason(spark):
     }
 
 
+def test_popular_rare_repeated_and_incomplete_requests_keep_their_own_answers(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ASKERS_PER_TASK", 1)
+    requests = [
+        {"request_id": 1, "geo_level": "US"},
+        {"request_id": 1, "geo_level": "US"},
+        {"request_id": 1, "geo_level": "US", "year_max": 2023},
+        {"request_id": 2, "geo_level": "east"},
+        {"request_id": 3, "geo_level": None},
+        {"request_id": 4, "geo_level": None, "category_codes": []},
+        {"request_id": None, "geo_level": "US", "year_min": 2024},
+    ]
+    east = [cell(8, "2024-13", geo_level="east")] * 2 + [cell("z", geo_level="east")]
+    rows = staged([*months(TWO_YEARS), *east, cell(1, geo_level=None)])
+    answers = answer_requests(frame(REQUESTS, requests), rows)
+    assert values(answers, "request_id", "status", "row_count", "avg_sales", "peak_month") == [
+        (None, "ok", 12, 150, 12),
+        (1, "ok", 12, 100, 12),
+        (1, "ok", 24, 125, 12),
+        (1, "ok", 24, 125, 12),
+        (2, "ok", 3, 8, 13),
+        (3, "no_data", 0, None, None),
+        (4, "no_categories", 0, None, None),
+    ]
+
+
+def test_totals_are_shuffled_twice_and_never_carry_a_requests_filters(spark):
+    areas = [f"M{area}" for area in range(1000)]
+    requests = [{"request_id": n, "geo_level": area} for n, area in enumerate(areas)]
+    rows = [row for area in areas for row in months(TWO_YEARS, geo_level=area)]
+    # The list of all asked series is larger than this.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        shuffled = shuffles(answer_requests(frame(REQUESTS, requests), staged(rows)))
+    assert [count for _, count in shuffled].count(len(rows)) == 2
+    assert all(count <= len(requests) for names, count in shuffled if "category_codes" in names)
+
+
 def test_the_stored_marts_give_the_same_tabs_as_the_raw_rows(release):
     tabs = dashboard(release)
     direct = totals(months(TWO_YEARS), by=["geo_level", "year"])
